@@ -1,0 +1,3 @@
+-- Passing through the warehouse changes nothing in a daily run.
+-- uses: daily_features
+SELECT * FROM daily_features
