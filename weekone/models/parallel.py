@@ -1,0 +1,16 @@
+"""Fitting independent models side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_FITS = 4
+
+
+def fit_each(spark: SparkSession, fit: Callable, settings: Iterable) -> list:
+    """``fit`` for each setting, a few at a time, so that executors do not idle between steps."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in settings]
+        return [finished.result() for finished in fits]
