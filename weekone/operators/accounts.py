@@ -27,11 +27,6 @@ def account_profiles(accounts: DataFrame) -> DataFrame:
     )
 
 
-def account_factor(rules: Rules) -> Column:
-    """How often each transaction of a profiled account counts; once if it has no account row."""
-    return F.coalesce("versions" if rules.distinct_rows else "account_rows", F.lit(1))
-
-
 def is_early(opened: Column, rules: Rules) -> Column:
     """Whether a row is dated on or after ``opened``, and within the age limit."""
     return F.datediff("transaction_date", opened).between(0, rules.age_limit_days)
@@ -45,12 +40,13 @@ def within_age_limit(rules: Rules) -> Column:
 def with_account_terms(days: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Add the account's profile to rows that are already reduced to days.
 
-    Also adds ``factor`` (see :func:`account_factor`) and ``early_open``, the least opening date
-    for which the day is early, or null if it is early for none.
+    Also adds ``factor``, how often each of the account's transactions counts, and
+    ``early_open``, the least opening date for which the day is early, if there is one.
     """
+    profiles = account_profiles(accounts.distinct() if rules.distinct_rows else accounts)
     early_open = F.array_min(F.filter("open_dates", lambda opened: is_early(opened, rules)))
     return (
-        days.join(account_profiles(accounts), "account_id", "left")
-        .withColumns({"early_open": early_open, "factor": account_factor(rules)})
+        days.join(profiles, "account_id", "left")
+        .withColumns({"early_open": early_open, "factor": F.coalesce("account_rows", F.lit(1))})
         .drop("open_dates")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekone.functions.labels import all_labels, first_label
 from weekone.functions.measures import NET_MEASURES, net_measures
 from weekone.functions.numbers import money_total, repeated, total
-from weekone.operators.accounts import account_factor, within_age_limit
+from weekone.operators.accounts import within_age_limit
 from weekone.operators.changes import side_by_side
 from weekone.operators.days import DAY_KEY
 from weekone.operators.lookup import qualifying_rows
@@ -95,7 +95,7 @@ def variant_features(portfolio: Portfolio) -> DataFrame:
             F.lit(name).alias("variant"),
             kept.alias("kept"),
             anchor_date(rules).alias("anchor_date"),
-            account_factor(rules).alias("factor"),
+            F.coalesce("versions" if rules.distinct_rows else "account_rows", F.lit(1)).alias("factor"),
             *(F.col(name)[measure].alias(measure) for measure in NET_MEASURES),
         )
 
