@@ -6,7 +6,7 @@ kept by hand must instead be rejected line by line, so their cells are checked h
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 # Possessive quantifiers keep matching linear and free of recursion on very long cells.
 _CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -42,12 +42,17 @@ def calendar_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
-def cell_value(text: Column, kind: DataType) -> Column:
-    """The value of a cell; null if the text is not in the form or range of its type."""
-    if isinstance(kind, DateType):
+def holds_dates(field: StructField) -> bool:
+    """Whether a column is cut to calendar dates: any with ``date`` or ``Date`` in its name is."""
+    return "date" in field.name or "Date" in field.name or isinstance(field.dataType, DateType)
+
+
+def cell_value(text: Column, field: StructField) -> Column:
+    """The value of a cell in the column ``field``; null if it has the wrong form or range."""
+    if holds_dates(field):
         return calendar_date(text)
-    if isinstance(kind, IntegralType):
-        return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(kind)
-    if isinstance(kind, DecimalType):
-        return F.regexp_extract(text, _MONEY, 1).try_cast(kind)
-    return text
+    if isinstance(field.dataType, IntegralType):
+        return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(field.dataType)
+    if isinstance(field.dataType, DecimalType):
+        return F.regexp_extract(text, _MONEY, 1).try_cast(field.dataType)
+    return text.try_cast(field.dataType)

@@ -9,8 +9,8 @@ from weekone.functions.dates import each_day
 from weekone.plans import daily
 from weekone.rules import DAILY
 from weekone.schemas import FEATURES, RUN_LOG
+from weekone.sources.columns import literal_rows
 from weekone.sources.inputs import Inputs, read_file
-from weekone.sources.scratch import literal_rows
 from weekone.sources.tables import Table
 
 
@@ -34,13 +34,12 @@ def catch_up(
     attempts = scheduled.unionByName(log_copy.read().join(scheduled, "run_id", "left_anti"))
 
     missed = missed_dates(attempts, first_run, last_run)
-    delivered = {day for note in table.notes() for day in note.get("caught_up", ())}
-    due = [day for day in missed if day.isoformat() not in delivered]
-    added = table.read().limit(0)
+    delivered = table.noted("caught_up", [])
+    due = [day for day in missed if str(day) not in delivered]
+    added = literal_rows(spark, [], FEATURES)
     if due:
-        portfolio = inputs.read(spark, DAILY.lookback(due[0], due[-1]))
-        rows = daily.replay(portfolio, due[0], due[-1]).where(daily.run_date_of_row().isin(due))
-        added = table.append(rows, {"caught_up": [day.isoformat() for day in due]})
+        rows = daily.replay_dates(inputs.read(spark, DAILY.lookback(due[0], due[-1])), due)
+        added = table.append(rows, {"caught_up": [*delivered, *map(str, due)]})
     if missed:
         log_copy.replace(attempts.unionByName(_successes(attempts, missed)))
     return added.select(daily.run_date_of_row(), *FEATURES.names)

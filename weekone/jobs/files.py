@@ -11,10 +11,18 @@ from pyspark.sql.types import StringType
 from weekone.operators.joins import skew_safe_join
 from weekone.plans import historical
 from weekone.quality.extracts import draw_accounts
-from weekone.schemas import FEATURES, HISTORY_LEDGER, LOOKUP, LOOKUP_LINES, QA_LINES, QA_ROWS, schema_of
+from weekone.schemas import (
+    FEATURES,
+    HISTORY_LEDGER,
+    LOOKUP,
+    LOOKUP_LINES,
+    QA_LINES,
+    QA_ROWS,
+    schema_of,
+)
+from weekone.scratch import materialize
 from weekone.sources.inputs import Inputs, read_lookup, write_csv
 from weekone.sources.records import QA_HEADER, lookup_records, qa_records, read_lines, verdict
-from weekone.sources.scratch import materialize
 from weekone.sources.tables import Table, append_routed
 
 QA_TABLE = schema_of(QA_LINES["line_id"], *QA_ROWS)
@@ -28,8 +36,8 @@ def load_qa(spark: SparkSession, lines: str, target: str, quarantine: str) -> Da
     Returns the accepted rows.
     """
     tables = {
-        "accepted": Table(spark, target, QA_TABLE),
         "rejected": Table(spark, quarantine, QA_QUARANTINE),
+        "accepted": Table(spark, target, QA_TABLE),
     }
     records = qa_records(read_lines(spark, lines, QA_LINES))
     return append_routed(records, verdict(), tables)["accepted"]
@@ -63,11 +71,11 @@ def export_sample(
     their features in ``features.csv``. Returns the draw.
     """
     portfolio = inputs.read(spark, columns=HISTORY_LEDGER)
-    drawn = materialize(draw_accounts(materialize(historical.features(portfolio)), per_cohort, seed))
+    drawn = materialize(draw_accounts(historical.features(portfolio), per_cohort, seed))
     their_accounts = drawn.select("account_id", F.col("draw_number").alias(QA_HEADER[0])).join(
         portfolio.accounts, "account_id", "left"
     )
-    extract = skew_safe_join(portfolio.ledger, materialize(their_accounts)).select(*QA_HEADER)
-    write_csv(extract.hint("rebalance", "account_id"), f"{target}/transactions.csv")
+    rows = skew_safe_join(portfolio.ledger, materialize(their_accounts), ["account_id"])
+    write_csv(rows.select(*QA_HEADER).hint("rebalance", "account_id"), f"{target}/transactions.csv")
     write_csv(drawn.select(FEATURES.names), f"{target}/features.csv")
     return drawn.select("cohort_month", "draw_number", "account_id", "cohort_accounts")

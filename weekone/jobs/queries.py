@@ -14,9 +14,10 @@ from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
 from weekone.functions.dates import each_day
 from weekone.jobs import catch_up, features, files, ledger_tables, refresh, upsert
 from weekone.schemas import FEATURES
+from weekone.scratch import materialize, scratch_folder
+from weekone.sources.columns import literal_rows
 from weekone.sources.dataset import Dataset
 from weekone.sources.inputs import Inputs
-from weekone.sources.scratch import literal_rows, materialize, scratch_folder
 from weekone.sources.tables import Table
 from weekone.sources.warehouse import Warehouse, WarehouseTable, embedded_warehouse
 

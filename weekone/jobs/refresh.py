@@ -1,43 +1,51 @@
 """Keeping stored historical features true when postings arrive or the lookup changes.
 
-Both updates first find the accounts that can be affected, recompute only those and merge only
-the rows that differ.
+Both updates first find the accounts that can be affected, recompute those and merge only the
+rows that differ.
 """
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import instant
+from weekone.functions.measures import has_account_and_date
 from weekone.jobs.files import load_lookup
 from weekone.operators.accounts import account_profiles
 from weekone.operators.changes import with_changes
-from weekone.operators.joins import broadcast_if_small, null_safe_join, skew_safe_join
-from weekone.operators.lookup import qualifying_rows
+from weekone.operators.joins import narrowed_if_few, null_safe_join
+from weekone.operators.lookup import card_use, ready_for_joins
 from weekone.plans import historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
-from weekone.schemas import CODES, FEATURES, LOOKUP, POSTING_COLUMNS
+from weekone.schemas import CODES, FEATURES, LOOKUP
+from weekone.scratch import materialize
 from weekone.sources.inputs import Inputs
-from weekone.sources.scratch import materialize
 from weekone.sources.tables import KeyedTable
 
+POSTING_TIME_REACHED = "posting_time_reached"
+
 
 def stored_features(spark: SparkSession, location: str) -> KeyedTable:
+    """The table that :func:`build` writes and the two updates keep current."""
     return KeyedTable(spark, location, FEATURES)
 
 
 def build(
     spark: SparkSession, inputs: Inputs, target: str, posted_before: datetime | None = None
 ) -> None:
-    """Store the historical features, optionally only from the rows posted before a given time."""
+    """Store the historical features for later updates.
+
+    With ``posted_before``, only the rows that were in the ledger by then are used.
+    """
     portfolio = inputs.read(spark)
     if posted_before:
         portfolio = portfolio.known_before(posted_before)
     reached = posted_before or _latest_posting(portfolio.ledger) or datetime.min
-    stored_features(spark, target).replace(historical.features(portfolio), _progress(reached))
+    notes = {POSTING_TIME_REACHED: reached.isoformat()}
+    stored_features(spark, target).replace(historical.features(portfolio), notes)
 
 
 def refresh(spark: SparkSession, inputs: Inputs, target: str) -> DataFrame:
@@ -46,13 +54,13 @@ def refresh(spark: SparkSession, inputs: Inputs, target: str) -> DataFrame:
     Returns the inserted and updated rows. Rows without a posting time cannot be told from new
     ones, so they are looked at every time; an account that comes out the same is not written.
     """
-    table = _existing(spark, target)
-    reached = datetime.fromisoformat(table.latest("posting_time_reached"))
-    portfolio, posted = inputs.read(spark), F.col("time_post")
-    arrived = portfolio.where(posted.isNull() | (posted >= instant(reached)))
-    stored = table.read()
-    changes = _recomputed(portfolio, stored, _reachable_accounts(arrived, stored))
-    table.merge(changes, note=_progress(_latest_posting(arrived.ledger) or reached))
+    table, portfolio = _existing(spark, target), inputs.read(spark)
+    since, posted = datetime.fromisoformat(table.noted(POSTING_TIME_REACHED)), F.col("time_post")
+    arrived = portfolio.ledger.where(posted.isNull() | (posted >= instant(since)))
+    # Taken first, so that rows which reach a live warehouse during this run are seen by the next.
+    reached = _latest_posting(arrived) or since
+    changes = _changes(table.read(), portfolio, card_use(arrived, portfolio.lookup, HISTORICAL))
+    table.merge(changes, notes={POSTING_TIME_REACHED: reached.isoformat()})
     return changes
 
 
@@ -64,10 +72,10 @@ def reclassify(
     Returns the inserted, updated and deleted rows.
     """
     table, old = _existing(spark, target), inputs.read(spark)
-    edition = load_lookup(spark, new_lookup, quarantine).select(LOOKUP.names)
-    moved = broadcast_if_small(regrouped_codes(old.lookup, edition))
-    touched = null_safe_join(old.ledger, moved, CODES, "left_semi").select("account_id").distinct()
-    changes = _recomputed(replace(old, lookup=broadcast_if_small(edition)), table.read(), touched)
+    edition = ready_for_joins(load_lookup(spark, new_lookup, quarantine).select(LOOKUP.names))
+    moved = ready_for_joins(materialize(regrouped_codes(old.lookup, edition)))
+    regrouped = null_safe_join(old.ledger.where(has_account_and_date()), moved, CODES, "left_semi")
+    changes = _changes(table.read(), replace(old, lookup=edition), regrouped)
     table.merge(changes, delete=F.col("change") == "deleted")
     return changes
 
@@ -84,50 +92,40 @@ def regrouped_codes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _reachable_accounts(arrived: Portfolio, stored: DataFrame) -> DataFrame:
-    """The accounts with a new row that is not dated too late to matter.
+def _changes(stored: DataFrame, portfolio: Portfolio, changed_rows: DataFrame) -> DataFrame:
+    """How the portfolio's features differ from the stored ones, given the ledger rows at issue."""
+    affected = materialize(_affected_accounts(changed_rows, stored, portfolio.accounts))
+    ledger, accounts = narrowed_if_few(affected, portfolio.ledger, portfolio.accounts)
+    current = historical.features(Portfolio(ledger, accounts, portfolio.lookup))
+    before, after = (rows.join(affected, "account_id", "left_semi") for rows in (stored, current))
+    return materialize(with_changes(before, after).where(F.col("change") != "unchanged"))
+
+
+def _affected_accounts(
+    changed_rows: DataFrame, stored: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The accounts with a changed row that is not dated too late to matter.
 
     A week ends on the stored seventh day or, if its anchor moves, within a week of the age
     limit. That rules out most postings, which belong to long-established accounts.
     """
-    rules = HISTORICAL
-    earliest_new = (
-        qualifying_rows(arrived.ledger, arrived.lookup, rules)
-        .groupBy("account_id")
-        .agg(F.min("transaction_date").alias("earliest_new"))
-    )
-    last_moved_end = F.date_add("last_open", rules.age_limit_days + rules.week_days - 1)
-    in_reach = F.col("earliest_new") <= F.greatest("seventh_tran_date", last_moved_end)
+    earliest = changed_rows.groupBy("account_id").agg(F.min("transaction_date").alias("earliest"))
+    last_moved_end = F.date_add("last_open", HISTORICAL.age_limit_days + HISTORICAL.week_days - 1)
+    in_reach = F.col("earliest") <= F.greatest("seventh_tran_date", last_moved_end)
     return (
-        earliest_new.join(stored, "account_id", "left")
-        .join(account_profiles(arrived.accounts), "account_id", "left")
-        .where(F.col("seventh_tran_date").isNull() | in_reach)
+        earliest.join(stored, "account_id", "left")
+        .join(account_profiles(accounts), "account_id", "left")
+        .where(F.isnull("seventh_tran_date") | in_reach)
         .select("account_id")
     )
 
 
-def _recomputed(portfolio: Portfolio, stored: DataFrame, account_ids: DataFrame) -> DataFrame:
-    chosen = materialize(account_ids)
-    narrowed = Portfolio(
-        skew_safe_join(portfolio.ledger.drop(*POSTING_COLUMNS), chosen, "left_semi"),
-        portfolio.accounts,
-        portfolio.lookup,
-    )
-    before = stored.join(chosen, "account_id", "left_semi")
-    changes = with_changes(before, historical.features(narrowed))
-    return materialize(changes.where(F.col("change") != "unchanged"))
-
-
 def _existing(spark: SparkSession, location: str) -> KeyedTable:
     table = stored_features(spark, location)
-    if not table.exists():
+    if table.noted(POSTING_TIME_REACHED) is None:
         raise FileNotFoundError(f"there are no stored features at {location}; build them first")
     return table
 
 
 def _latest_posting(ledger: DataFrame) -> datetime | None:
     return ledger.agg(F.max("time_post")).first()[0]
-
-
-def _progress(reached: date | datetime) -> dict[str, str]:
-    return {"posting_time_reached": reached.isoformat()}

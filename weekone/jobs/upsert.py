@@ -22,6 +22,7 @@ CURRENT_FEATURES = schema_of(*FEATURES, source=StringType(), run_date=DateType()
 
 
 def current_features(spark: SparkSession, location: str) -> KeyedTable:
+    """The table that :func:`backfill` and :func:`merge_daily` write."""
     return KeyedTable(spark, location, CURRENT_FEATURES, precedence="run_date")
 
 
@@ -31,7 +32,9 @@ def backfill(spark: SparkSession, inputs: Inputs, target: str, run_date: date) -
     current_features(spark, target).merge(_from_run(rows, "historical", run_date))
 
 
-def merge_daily(spark: SparkSession, inputs: Inputs, target: str, run_dates: Sequence[date]) -> None:
+def merge_daily(
+    spark: SparkSession, inputs: Inputs, target: str, run_dates: Sequence[date]
+) -> None:
     """Merge daily runs into the table of current features, one at a time."""
     portfolio = inputs.read(spark, DAILY.lookback(min(run_dates), max(run_dates)))
     table = current_features(spark, target)

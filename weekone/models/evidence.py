@@ -8,13 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekone.operators.distributions import (
-    cumulative,
-    decile_cuts,
-    feature_values,
-    with_bins,
-    with_cohorts,
-)
+from weekone.operators.distributions import deciles_below, feature_values, with_cohorts
+from weekone.operators.ranks import running_totals
 
 
 def with_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -23,6 +18,7 @@ def with_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def labelled(rows: DataFrame) -> DataFrame:
+    """The rows whose outcome is decided."""
     return rows.where(F.isnotnull("went_bad"))
 
 
@@ -45,7 +41,7 @@ def separation(values: DataFrame, by: Sequence[str]) -> DataFrame:
     pairs = F.max(good_total).cast("double") * F.max(bad_total)
     gap = F.try_divide("bad_through", bad_total) - F.try_divide("good_through", good_total)
     return (
-        cumulative(outcome_counts(values, by), by, ["good", "bad"])
+        running_totals(outcome_counts(values, by), by, ["value"], ["good", "bad"])
         .groupBy(*by)
         .agg(
             F.sum("good").alias("good_accounts"),
@@ -57,16 +53,20 @@ def separation(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def feature_separation(rows: DataFrame) -> DataFrame:
+    """The :func:`separation` of each feature, by cohort and over all accounts."""
     values = feature_values(with_cohorts(rows), "cohort_month", "went_bad")
     return separation(values, ["feature", "cohort_month"])
 
 
 def evidence_weights(rows: DataFrame) -> DataFrame:
-    """Weight of evidence in each decile bin of each feature, and its information value."""
+    """Weight of evidence in each decile bin of each feature, and its information value.
+
+    Every bin gets half an account more of each outcome, so that no weight is infinite.
+    """
     counts = outcome_counts(feature_values(rows, "went_bad"), ["feature"])
     bins = (
-        with_bins(counts, decile_cuts(counts, "accounts"))
-        .groupBy("feature", "bin_number")
+        running_totals(counts, ["feature"], ["value"], ["accounts"])
+        .groupBy("feature", deciles_below("accounts").alias("deciles_below"))
         .agg(
             F.min("value").alias("low_value"),
             F.max("value").alias("high_value"),
@@ -82,9 +82,14 @@ def evidence_weights(rows: DataFrame) -> DataFrame:
 
     good, bad = F.col("good_share"), F.col("bad_share")
     weight = F.log(good / bad)
-    shares = bins.withColumns({"good_share": share("good_accounts"), "bad_share": share("bad_accounts")})
-    return shares.select(
-        *bins.columns,
+    shares = {"good_share": share("good_accounts"), "bad_share": share("bad_accounts")}
+    return bins.withColumns(shares).select(
+        "feature",
+        (F.row_number().over(feature.orderBy("deciles_below")) - 1).alias("bin_number"),
+        "low_value",
+        "high_value",
+        "good_accounts",
+        "bad_accounts",
         weight.alias("evidence_weight"),
         F.sum((good - bad) * weight).over(feature).alias("information_value"),
     )

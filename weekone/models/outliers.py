@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekone.models.scaling import Scaling
-from weekone.operators.distributions import with_ranks
+from weekone.operators.ranks import with_positions
 from weekone.schemas import FEATURES, MODEL_INPUTS
-from weekone.sources.scratch import materialize
+from weekone.scratch import materialize
 
 # Added to every variance, so that features which nearly repeat each other can be inverted.
 RIDGE = 0.01
 
 
 def rank_unusual(features: DataFrame) -> DataFrame:
-    """Add to materialized feature rows their Mahalanobis distance from the typical account.
+    """Rank feature rows by their Mahalanobis distance from the typical account.
 
     The distance allows for correlation, so it also finds values that are odd only together,
     such as a small purchase that uses up a whole limit. ``unusual_rank`` is 1 for the farthest
-    account and equal for equal distances; ``main_feature`` adds most to the distance.
+    account, ``unusual_score`` is the distance, and ``main_feature`` adds most to it.
     """
+    features = materialize(features)
     zeros = (0.0,) * len(MODEL_INPUTS)
     scaling = Scaling.fit(features) or Scaling(zeros, zeros)
     axes = [f"{name}_scaled" for name in MODEL_INPUTS]
@@ -28,23 +29,23 @@ def rank_unusual(features: DataFrame) -> DataFrame:
     products = points.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in axes for b in axes))
     covariance = np.reshape(products.first(), (len(axes), len(axes)))
     precision = np.linalg.inv(covariance + RIDGE * np.eye(len(axes))).tolist()
+    coordinates = [F.col(axis) for axis in axes]
     parts = [
-        F.col(axis) * sum(F.col(other) * weight for other, weight in zip(axes, weights))
-        for axis, weights in zip(axes, precision)
+        own * sum(other * weight for other, weight in zip(coordinates, weights))
+        for own, weights in zip(coordinates, precision)
     ]
     largest = F.greatest(
         *(F.struct(p.alias("part"), F.lit(n).alias("name")) for p, n in zip(parts, MODEL_INPUTS))
     )
-    distances = points.select(
+    scored = points.select(
         *FEATURES.names,
-        F.sqrt(F.greatest(sum(parts), F.lit(0.0))).alias("value"),
+        F.sqrt(F.greatest(sum(parts), F.lit(0.0))).alias("unusual_score"),
         largest["name"].alias("main_feature"),
     )
-    farther = F.col("accounts_total") - F.col("accounts_through")
-    return with_ranks(materialize(distances), [], farther + 1).select(
+    return with_positions(scored, [F.desc("unusual_score"), "account_id"]).select(
         "account_id",
-        F.col("rank").alias("unusual_rank"),
-        F.col("value").alias("unusual_score"),
+        F.col("position").alias("unusual_rank"),
+        "unusual_score",
         "main_feature",
         *FEATURES.names[1:],
     )

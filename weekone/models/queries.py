@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from weekone.defaults import FIRST_RUN, RUN_DATE
 from weekone.models import bands, evidence, outliers, risk, scorecard, segments
 from weekone.plans.queries import account_features
+from weekone.scratch import scratch_folder
 from weekone.sources.dataset import Dataset
 from weekone.sources.inputs import Inputs
-from weekone.sources.scratch import scratch_folder
 
 
 def feature_evidence_weights(spark: SparkSession, data_dir: str) -> DataFrame:

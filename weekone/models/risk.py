@@ -16,8 +16,9 @@ from weekone.operators.joins import null_safe_join
 from weekone.plans import daily, historical
 from weekone.rules import DAILY
 from weekone.schemas import HISTORY_LEDGER, OUTCOMES, schema_of
+from weekone.scratch import materialize
+from weekone.sources.columns import literal_rows
 from weekone.sources.inputs import Inputs, read_file
-from weekone.sources.scratch import literal_rows, materialize
 from weekone.sources.tables import DatedTable, Table
 
 QUALITY = schema_of(
@@ -47,9 +48,9 @@ _MONTHLY_MODELS = schema_of(
 
 
 def history_with_outcomes(spark: SparkSession, inputs: Inputs, outcomes: str) -> DataFrame:
-    """Every account's historical features and outcome, materialized for repeated passes."""
+    """Every account's historical features beside its outcome."""
     features = historical.features(inputs.read(spark, columns=HISTORY_LEDGER))
-    return materialize(with_outcomes(features, read_file(spark, outcomes, OUTCOMES)))
+    return with_outcomes(features, read_file(spark, outcomes, OUTCOMES))
 
 
 def fit_scorecard(
@@ -60,7 +61,7 @@ def fit_scorecard(
     penalty: float = scorecard.PENALTY,
 ) -> DataFrame:
     """Fit and store a scorecard on all labelled accounts, and score every account with it."""
-    rows = history_with_outcomes(spark, inputs, outcomes)
+    rows = materialize(history_with_outcomes(spark, inputs, outcomes))
     scored = _save_and_score(scorecard.fit(labelled(rows), penalty), model, rows)
     return scored.select("account_id", F.isnotnull("went_bad").alias("trained_on"), "p_bad")
 
@@ -69,7 +70,7 @@ def score_later_accounts(
     spark: SparkSession, inputs: Inputs, outcomes: str, model: str, quality: str, split_date: date
 ) -> DataFrame:
     """Train on the weeks that ended before a date and score the rest, storing how well that did."""
-    rows = history_with_outcomes(spark, inputs, outcomes)
+    rows = materialize(history_with_outcomes(spark, inputs, outcomes))
     earlier = F.col("seventh_tran_date") < split_date
     card = scorecard.fit_tuned(labelled(rows.where(earlier)))
     scored = _save_and_score(card, model, rows.where(~earlier))
@@ -89,7 +90,8 @@ def train_daily_model(
     last_run = run_date - timedelta(1)
     if last_run < first_run:
         return None
-    replayed = daily.replay(inputs.read(spark, DAILY.lookback(first_run, last_run)), first_run, last_run)
+    portfolio = inputs.read(spark, DAILY.lookback(first_run, last_run))
+    replayed = daily.replay(portfolio, first_run, last_run)
     known = labelled(read_file(spark, outcomes, OUTCOMES)).where(F.col("decided_on") < run_date)
     card = scorecard.fit(materialize(daily.earliest_rows(replayed).join(known, "account_id")))
     if card:
@@ -103,18 +105,20 @@ def score_daily(
     """Score a daily run's accounts with a stored model, replacing that date's earlier scores."""
     card = Scorecard.load(spark, model)
     rows = daily.features(inputs.read(spark, DAILY.lookback(run_date)), run_date)
-    scores = rows.select("*", F.lit(card.training_accounts).alias("training_accounts"), card.p_bad())
+    trained_on = F.lit(card.training_accounts)
+    scores = rows.withColumns({"training_accounts": trained_on, "p_bad": card.p_bad()})
     week_end = run_date - timedelta(1)
     return daily_scores(spark, target).replace_period(scores, (week_end, week_end))
 
 
 def daily_scores(spark: SparkSession, location: str) -> DatedTable:
+    """The table that :func:`score_daily` writes."""
     return DatedTable(spark, location, DAILY_SCORES, "seventh_tran_date")
 
 
 def backtest(spark: SparkSession, inputs: Inputs, outcomes: str, quality: str) -> DataFrame:
-    """Score each monthly cohort with a model that knew only the outcomes decided before it began."""
-    rows = history_with_outcomes(spark, inputs, outcomes).select("*", cohort_month())
+    """Score each monthly cohort with a model that knew only outcomes decided before it began."""
+    rows = materialize(history_with_outcomes(spark, inputs, outcomes).select("*", cohort_month()))
     decided = labelled(rows).where(F.isnotnull("decided_on"))
     known_in = F.greatest("cohort_month", month_of("decided_on"))
 
@@ -123,7 +127,8 @@ def backtest(spark: SparkSession, inputs: Inputs, outcomes: str, quality: str) -
         return card and (month, card.training_accounts, card.training_bad, card.log_coefficients())
 
     months = [row.cohort_month for row in rows.select("cohort_month").distinct().collect()]
-    models = literal_rows(spark, filter(None, fit_each(spark, month_model, months)), _MONTHLY_MODELS)
+    fitted = fit_each(spark, month_model, months)
+    models = literal_rows(spark, filter(None, fitted), _MONTHLY_MODELS)
     # There is at most one model per calendar month.
     scored = rows.join(F.broadcast(models), "cohort_month").select(
         "account_id",

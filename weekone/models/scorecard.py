@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from weekone.models.parallel import fit_each
 from weekone.models.scaling import Scaling, log_features
 from weekone.schemas import MODEL_INPUTS, schema_of
-from weekone.sources.scratch import literal_rows
+from weekone.sources.columns import literal_rows
 from weekone.sources.tables import Table
 
 PENALTY = 0.005
@@ -83,7 +84,9 @@ def bad_probability(coefficients: Sequence[float] | Column) -> Column:
     return (1 / (1 + F.exp(-sum(terms, coefficients[0])))).alias("p_bad")
 
 
-def fit(training: DataFrame, penalty: float = PENALTY, max_steps: int = MAX_STEPS) -> Scorecard | None:
+def fit(
+    training: DataFrame, penalty: float = PENALTY, max_steps: int = MAX_STEPS
+) -> Scorecard | None:
     """Minimize the mean log loss plus ``penalty`` times the sum of the squared weights.
 
     ``training`` holds labelled feature rows. Returns None unless it has both outcomes.
@@ -103,10 +106,8 @@ def fit_tuned(training: DataFrame) -> Scorecard | None:
     # Too few rows to have both outcomes on both sides cannot tell the penalties apart.
     if training.select(held_out, "went_bad").distinct().count() < 4:
         return fit(training)
-    scaling = Scaling.fit(fitting)
-    candidates = fit_each(
-        training.sparkSession, lambda penalty: _solve(fitting, scaling, penalty), CANDIDATE_PENALTIES
-    )
+    with_penalty = partial(_solve, fitting, Scaling.fit(fitting))
+    candidates = fit_each(training.sparkSession, with_penalty, CANDIDATE_PENALTIES)
     losses = checking.agg(*(F.avg(log_loss(card.p_bad())) for card in candidates)).first()
     return fit(training, min(zip(losses, CANDIDATE_PENALTIES))[1])
 
@@ -121,7 +122,7 @@ def _solve(
 ) -> Scorecard:
     # Spark halves the squared weights, and would otherwise penalize them on a scale of its own.
     estimator = LogisticRegression(
-        regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=max_steps
+        regParam=2 * penalty, standardization=False, tol=GRADIENT_TOLERANCE / 10, maxIter=max_steps
     )
     model = estimator.fit(
         training.select(scaling.vector(), F.col("went_bad").cast("double").alias("label"))

@@ -12,7 +12,8 @@ from weekone.models.parallel import fit_each
 from weekone.models.scaling import Scaling
 from weekone.models.scorecard import NotConverged
 from weekone.schemas import MODEL_INPUTS, schema_of
-from weekone.sources.scratch import literal_rows
+from weekone.scratch import materialize
+from weekone.sources.columns import literal_rows
 from weekone.sources.tables import Table
 
 Centres = Sequence[Sequence[float]]
@@ -61,10 +62,11 @@ class Segments:
 
 
 def segment_accounts(features: DataFrame, model: str, count: int = 5, seed: int = 0) -> DataFrame:
-    """Group materialized feature rows into ``count`` segments, and store those at ``model``."""
+    """Group feature rows into ``count`` segments, and store those at ``model``."""
+    features = materialize(features)
     spark, scaling = features.sparkSession, Scaling.fit(features)
     if scaling is None:
-        return features.select("account_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
+        return features.selectExpr("account_id", "1 AS segment", "0D AS distance")
     points = _points(features, scaling)
     centres, groups = _settle(points, _starting_centres(features, scaling, count, seed), count)
     segments = Segments(scaling, [g.mean for g in groups], [g.accounts for g in groups])

@@ -1,4 +1,4 @@
-"""Exact statistics of feature rows. The rows are read more than once, so materialize them."""
+"""Exact statistics of feature rows: summaries, percentiles, rank correlations and drift."""
 
 from datetime import date
 from itertools import combinations
@@ -7,46 +7,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import cohort_month
+from weekone.functions.numbers import total
 from weekone.operators.distributions import (
     DECILES,
     account_ranks,
-    cumulative,
-    decile_cuts,
+    deciles_below,
     feature_values,
-    holds_position,
-    with_bins,
+    value_counts,
     with_cohorts,
 )
-from weekone.operators.joins import null_safe_join
+from weekone.operators.ranks import running_totals
 from weekone.schemas import MODEL_INPUTS
 
 
 def cohort_summary(features: DataFrame) -> DataFrame:
     """Counts, extremes, median, mean and deviation of each feature, by cohort and overall."""
-    group, value = ["cohort_month", "feature"], F.col("value")
-    values = feature_values(with_cohorts(features), "cohort_month")
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("accounts"))
-    medians = cumulative(counts, group, ["accounts"]).where(holds_position("accounts", 1, 2))
-    moments = values.groupBy(*group).agg(
-        F.count("*").alias("accounts"),
-        F.count_if(value == 0).alias("zero_accounts"),
-        F.count_if(value < 0).alias("negative_accounts"),
+    group = ["cohort_month", "feature"]
+    value, accounts, size = F.col("value"), F.col("accounts"), F.col("accounts_total")
+    counts = value_counts(feature_values(with_cohorts(features), "cohort_month"), group)
+    weighted = counts.withColumn("sum", value * accounts)
+    ordered = running_totals(weighted, group, ["value"], ["accounts", "sum"])
+    # Subtracting in decimals makes the deviations of a constant feature exactly 0.
+    deviation = (value * size - F.col("sum_total")).cast("double") / size
+    variance = F.try_divide(F.sum(accounts * deviation * deviation), F.sum(accounts) - 1)
+    return ordered.groupBy(*group).agg(
+        F.sum(accounts).alias("accounts"),
+        total(F.when(value == 0, accounts)).alias("zero_accounts"),
+        total(F.when(value < 0, accounts)).alias("negative_accounts"),
         F.min(value).alias("min_value"),
+        F.min(F.when(2 * F.col("accounts_through") >= size, value)).alias("median_value"),
         F.max(value).alias("max_value"),
-        (F.sum(value).cast("double") / F.count("*")).alias("mean_value"),
-        F.stddev_samp(value).alias("stddev_value"),
-    )
-    summary = null_safe_join(moments, medians.select(*group, "value"), group, "inner")
-    return summary.select(
-        *group,
-        "accounts",
-        "zero_accounts",
-        "negative_accounts",
-        "min_value",
-        value.alias("median_value"),
-        "max_value",
-        "mean_value",
-        "stddev_value",
+        (F.sum("sum").cast("double") / F.sum(accounts)).alias("mean_value"),
+        F.sqrt(variance).alias("stddev_value"),
     )
 
 
@@ -59,48 +51,80 @@ def percentiles(features: DataFrame) -> DataFrame:
 def rank_correlations(features: DataFrame) -> DataFrame:
     """Spearman's coefficient for each pair of features; null where one of them is constant."""
     # Twice the distance from the mean rank is a whole number, and exactly 0 for a constant.
-    centred = 2 * F.col("accounts_through") - F.col("ties") - F.col("accounts_total")
+    centred = 2 * F.col("accounts_through") - F.col("accounts") - F.col("accounts_total")
 
     def product(first: str, second: str) -> Column:
-        return F.sum(F.col(first) * F.col(second))
+        return F.expr(f"sum({first} * {second})")
 
     def pair(first: str, second: str) -> Column:
-        spread = F.sqrt(product(first, first) * product(second, second))
-        bounded = F.greatest(F.least(product(first, second) / spread, F.lit(1.0)), F.lit(-1.0))
         return F.struct(
             F.lit(first).alias("feature_a"),
             F.lit(second).alias("feature_b"),
-            F.count("*").alias("accounts"),
-            F.when(spread > 0, bounded).alias("correlation"),
+            product(first, second).alias("shared"),
+            F.sqrt(product(first, first) * product(second, second)).alias("spread"),
         )
 
     pairs = F.array(*(pair(*names) for names in combinations(MODEL_INPUTS, 2)))
-    ranks = account_ranks(features, centred.cast("double"))
-    return ranks.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    coefficient = F.greatest(F.least(F.col("shared") / F.col("spread"), F.lit(1.0)), F.lit(-1.0))
+    correlation = F.when(F.col("spread") > 0, coefficient).alias("correlation")
+    return (
+        account_ranks(features, centred.cast("double"))
+        .agg(F.count("*").alias("accounts"), pairs.alias("pairs"))
+        .select("accounts", F.inline("pairs"))
+        .select("feature_a", "feature_b", "accounts", correlation)
+    )
 
 
 def drift(features: DataFrame, baseline_before: date) -> DataFrame:
-    """The population stability index of each feature in each cohort after the baseline."""
-    cohort = F.when(F.col("seventh_tran_date") >= baseline_before, cohort_month())
-    values = feature_values(features, cohort.alias("cohort_month"))
+    """The population stability index of each feature in each cohort after the baseline.
+
+    The bins are cut at the baseline's deciles. Every bin gets half an account more, so that an
+    empty one does not make the index infinite.
+    """
     in_baseline = F.isnull("cohort_month")
-    counts = values.where(in_baseline).groupBy("feature", "value").agg(F.count("*").alias("accounts"))
-    histogram = F.array(*(F.count_if(F.col("bin_number") == n) for n in range(DECILES)))
-    smoothed = F.transform(
-        F.slice("histogram", 1, "bins"),
-        lambda accounts: (accounts + 0.5) / (F.col("accounts") + 0.5 * F.col("bins")),
-    )
-    populations = (
-        with_bins(values, decile_cuts(counts, "accounts"))
-        .groupBy("feature", "cohort_month", "bins")
-        .agg(F.count("*").alias("accounts"), histogram.alias("histogram"))
-        .withColumn("shares", smoothed)
+    expected = F.max(F.when(in_baseline, F.col("histogram"))).over(Window.partitionBy("feature"))
+
+    def is_bin(_: Column, slot: Column) -> Column:
+        return (F.get("expected", slot) > 0) | (slot == DECILES - 1)
+
+    def shares(histogram: str) -> Column:
+        smoothed = F.transform(F.filter(histogram, is_bin), lambda accounts: accounts + 0.5)
+        return F.transform(smoothed, lambda accounts: accounts / _array_sum(smoothed))
+
+    terms = F.zip_with(
+        shares("histogram"), shares("expected"), lambda new, old: (new - old) * F.log(new / old)
     )
-    expected = F.max(F.when(in_baseline, F.col("shares"))).over(Window.partitionBy("feature"))
-    terms = F.zip_with("shares", "expected", lambda new, old: (new - old) * F.log(new / old))
-    psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     return (
-        populations.withColumn("expected", expected)
+        _decile_histograms(features, baseline_before)
+        .withColumn("expected", expected)
         .where(~in_baseline)
-        .select("feature", "cohort_month", "accounts", "bins", psi.alias("psi"))
+        .withColumn("terms", terms)
+        .withColumns({"bins": F.size("terms"), "psi": _array_sum(F.col("terms"))})
+        .select("feature", "cohort_month", "accounts", "bins", "psi")
     )
+
+
+def _decile_histograms(features: DataFrame, baseline_before: date) -> DataFrame:
+    """Each cohort's accounts by the number of baseline deciles below their value.
+
+    The baseline itself has a null ``cohort_month``.
+    """
+    cohort = F.when(F.col("seventh_tran_date") >= baseline_before, cohort_month())
+    values = feature_values(features, cohort.alias("cohort_month"))
+    counts = value_counts(values, ["feature", "cohort_month"]).withColumn(
+        "baseline", F.when(F.isnull("cohort_month"), F.col("accounts")).otherwise(0)
+    )
+    # The baseline comes last among equal values, so that it counts as below none of them.
+    order = ["value", F.asc_nulls_last("cohort_month")]
+    slots = (total(F.when(F.col("slot") == slot, F.col("accounts"))) for slot in range(DECILES))
+    return (
+        running_totals(counts, ["feature"], order, ["baseline"])
+        .where("baseline_total > 0")
+        .withColumn("slot", deciles_below("baseline"))
+        .groupBy("feature", "cohort_month")
+        .agg(F.sum("accounts").alias("accounts"), F.array(*slots).alias("histogram"))
+    )
+
+
+def _array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

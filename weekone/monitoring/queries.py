@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, LAST_RUN
 from weekone.monitoring import profiles, review, sketches
-from weekone.plans import daily, historical
+from weekone.plans import daily
 from weekone.plans.queries import account_features
 from weekone.sources.dataset import Dataset
-from weekone.sources.scratch import materialize
 
 
 def cohort_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def review_queue(
 ) -> DataFrame:
     """For each daily cohort, the accounts with the most cash advances and watch-list debits."""
     daily_rows = daily.replay(Dataset(spark, data_dir).portfolio(), first_run, last_run)
-    return review.queue(materialize(daily_rows), per_day)
+    return review.queue(daily_rows, per_day)
 
 
 def watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated portfolio-wide quantiles of the features, to set caps and cut-offs."""
-    return sketches.feature_quantiles(historical.features(Dataset(spark, data_dir).portfolio()))
+    return sketches.feature_quantiles(account_features(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from weekone.functions.measures import is_debit
 from weekone.functions.numbers import total
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.ranks import top_of_each
-from weekone.plans.audit import rows_through_week
+from weekone.plans.audit import rows_in_weeks
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
 
@@ -29,9 +29,9 @@ def queue(daily_rows: DataFrame, per_day: int) -> DataFrame:
 def merchant_codes(portfolio: Portfolio, outcomes: DataFrame) -> DataFrame:
     """First-week debits and the later bad rate of every merchant code, listed or not."""
     code = F.col("merchant_category_code")
-    debits = rows_through_week(portfolio).where(is_debit() & code.isNotNull())
+    debits = portfolio.ledger.where(is_debit() & code.isNotNull())
     usage = (
-        qualifying_rows(debits, portfolio.lookup, HISTORICAL)
+        rows_in_weeks(qualifying_rows(debits, portfolio.lookup, HISTORICAL), portfolio)
         .groupBy("account_id", code)
         .agg(
             F.sum(F.col("matches") * F.col("factor")).alias("debit_rows"),

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekone.functions.measures import has_account_and_date, is_debit
-from weekone.operators.joins import frequent_keys, is_one_of
-from weekone.operators.lookup import in_groups
+from weekone.functions.measures import is_debit
+from weekone.operators.joins import heavy_keys
+from weekone.operators.lookup import card_use, in_groups
 from weekone.rules import DAILY, PURCHASES
 from weekone.schemas import MODEL_INPUTS, MONEY
 
@@ -28,11 +28,12 @@ def feature_quantiles(features: DataFrame, levels: Sequence[int] = FEATURE_LEVEL
         F.count("*").alias("accounts"),
         *(_quantiles(F.col(name).cast(MONEY), levels).alias(name) for name in MODEL_INPUTS),
     ).where("accounts > 0")
-    return sketched.unpivot("accounts", list(MODEL_INPUTS), "feature", "estimate").select(
-        "feature",
-        "accounts",
-        F.inline(F.arrays_zip(F.lit(list(levels)).alias("level_percent"), "estimate")),
-    ).select("feature", "level_percent", "accounts", "estimate")
+    by_level = F.arrays_zip(F.lit(list(levels)).alias("level_percent"), "estimate")
+    return (
+        sketched.unpivot("accounts", list(MODEL_INPUTS), "feature", "estimate")
+        .select("feature", "accounts", F.inline(by_level))
+        .select("feature", "level_percent", "accounts", "estimate")
+    )
 
 
 def amount_quantiles(
@@ -61,11 +62,9 @@ def lookback_accounts(
     Each day is sketched once, and its sketch is merged into every look-back that covers it.
     """
     oldest, newest = DAILY.lookback(first_run, last_run)
-    rows = ledger.where(has_account_and_date() & F.col("transaction_date").between(oldest, newest))
-    days = (
-        in_groups(rows, lookup, DAILY.qualifying_groups)
-        .groupBy("transaction_date")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("account_id", REGISTER_BITS).alias("seen"))
+    use = card_use(ledger.where(F.col("transaction_date").between(oldest, newest)), lookup, DAILY)
+    days = use.groupBy("transaction_date").agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("account_id", REGISTER_BITS).alias("seen")
     )
     covering_runs = F.sequence(
         F.greatest(F.date_add("transaction_date", 1), F.lit(first_run)),
@@ -82,26 +81,11 @@ def lookback_accounts(
 
 
 def heavy_accounts(ledger: DataFrame, must_share: float, may_share: float) -> DataFrame:
-    """Every account with ``must_share`` of the rows, and none with less than ``may_share``.
-
-    A frequent-items sketch names a bounded set of candidates, and a second pass over the one
-    column counts them exactly. Neither pass shuffles the other accounts.
-    """
+    """Every account with ``must_share`` of the rows, and none with less than ``may_share``."""
     if not 0 < may_share <= must_share < 1:
         raise ValueError("the shares must satisfy 0 < may_share <= must_share < 1")
-    candidates = frequent_keys(ledger, "account_id", must_share / 2)
-    candidate = F.when(is_one_of("account_id", candidates), F.col("account_id"))
-    counts = (
-        ledger.where(F.isnotnull("account_id"))
-        .groupBy(candidate.alias("account_id"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    listed = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("candidates"),
-        F.sum("estimated_rows").alias("total_rows"),
-    ).select(F.inline("candidates"), "total_rows")
-    heavy = F.col("estimated_rows") / F.col("total_rows") >= (must_share + may_share) / 2
-    return listed.where(F.isnotnull("account_id") & heavy)
+    heavy = heavy_keys(ledger, F.col("account_id"), (must_share + may_share) / 2)
+    return heavy.withColumnsRenamed({"key": "account_id", "key_rows": "estimated_rows"})
 
 
 def _quantiles(value: Column, levels: Sequence[int]) -> Column:

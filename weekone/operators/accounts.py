@@ -4,6 +4,8 @@ The account table has no key, and the features count a transaction once for ever
 account. A profile keeps that number as a factor, along with all else that the rows can affect.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from weekone.rules import Rules
 def account_profiles(accounts: DataFrame) -> DataFrame:
     """One row per account id. Spark computes only the columns that a plan goes on to use."""
     return (
-        accounts.where(F.col("account_id").isNotNull())
+        accounts.where(F.isnotnull("account_id"))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("account_rows"),
@@ -27,26 +29,33 @@ def account_profiles(accounts: DataFrame) -> DataFrame:
     )
 
 
-def is_early(opened: Column, rules: Rules) -> Column:
-    """Whether a row is dated on or after ``opened``, and within the age limit."""
-    return F.datediff("transaction_date", opened).between(0, rules.age_limit_days)
-
+def with_profiles(rows: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
+    """Add the account's profile and ``factor``, how often each of its transactions counts.
 
-def within_age_limit(rules: Rules) -> Column:
-    """Whether ``first_date`` is at most the age limit after some opening date of the account."""
-    return F.datediff("first_date", "last_open") <= rules.age_limit_days
+    ``rows`` must already be reduced to a few per account, such as its days or its weeks.
+    """
+    profiles = account_profiles(accounts.distinct() if rules.distinct_rows else accounts)
+    joined = rows.join(profiles, "account_id", "left")
+    return joined.withColumn("factor", F.coalesce("account_rows", F.lit(1)))
 
 
 def with_account_terms(days: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
-    """Add the account's profile to rows that are already reduced to days.
+    """Add the profile and ``early_open``, the least opening date for which the day is early."""
+    early_open = least_opening(lambda opened: is_early(opened, rules))
+    profiled = with_profiles(days, accounts, rules)
+    return profiled.withColumn("early_open", early_open).drop("open_dates")
 
-    Also adds ``factor``, how often each of the account's transactions counts, and
-    ``early_open``, the least opening date for which the day is early, if there is one.
-    """
-    profiles = account_profiles(accounts.distinct() if rules.distinct_rows else accounts)
-    early_open = F.array_min(F.filter("open_dates", lambda opened: is_early(opened, rules)))
-    return (
-        days.join(profiles, "account_id", "left")
-        .withColumns({"early_open": early_open, "factor": F.coalesce("account_rows", F.lit(1))})
-        .drop("open_dates")
-    )
+
+def least_opening(condition: Callable[[Column], Column]) -> Column:
+    """The earliest of a profile's opening dates that meets ``condition``; null if none does."""
+    return F.array_min(F.filter("open_dates", condition))
+
+
+def is_early(opened: Column, rules: Rules) -> Column:
+    """Whether a row is dated on or after ``opened``, and within the age limit."""
+    return F.datediff("transaction_date", opened).between(0, rules.age_limit_days)
+
+
+def within_age_limit(rules: Rules, opened: Column | str = "last_open") -> Column:
+    """Whether ``first_date`` is at most the age limit after an opening, by default the last."""
+    return F.datediff("first_date", opened) <= rules.age_limit_days

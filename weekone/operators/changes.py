@@ -1,6 +1,4 @@
-"""Comparing two versions of a keyed table."""
-
-from collections.abc import Sequence
+"""Comparing new rows with stored ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +6,36 @@ from pyspark.sql import functions as F
 from weekone.functions.labels import first_label
 
 
-def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either side, with each side's values in the structs ``old`` and ``new``.
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among those ``seen``; nulls equal each other.
+
+    Unlike an anti join, grouping merges copies before the shuffle, so a flood of one row does
+    not land in a single task.
+    """
+    marked = seen.select(*rows.columns, F.lit(True).alias("seen"))
+    return (
+        rows.unionByName(marked, allowMissingColumns=True)
+        .groupBy(rows.columns)
+        .agg(F.max("seen").alias("seen"))
+        .where(F.isnull("seen"))
+        .drop("seen")
+    )
+
+
+def with_changes(old: DataFrame, new: DataFrame, key: str = "account_id") -> DataFrame:
+    """Each key's new row, or its old one if it was deleted, with its ``change``.
 
     ``change`` is ``inserted``, ``deleted``, ``updated`` or ``unchanged``.
     """
-    values = F.struct(*(name for name in new.columns if name not in key))
-    before, after = F.col("old"), F.col("new")
+    values = F.struct(*(name for name in new.columns if name != key))
+    before, after = F.col("before"), F.col("after")
     change = first_label(
         {"inserted": before.isNull(), "deleted": after.isNull(), "updated": before != after},
         otherwise="unchanged",
     )
     return (
-        old.select(*key, values.alias("old"))
-        .join(new.select(*key, values.alias("new")), list(key), "full")
-        .withColumn("change", change)
+        old.select(key, values.alias("before"))
+        .join(new.select(key, values.alias("after")), key, "full")
+        .withColumn("latest", F.coalesce(after, before))
+        .select(key, "latest.*", change.alias("change"))
     )
-
-
-def with_changes(old: DataFrame, new: DataFrame, key: Sequence[str] = ("account_id",)) -> DataFrame:
-    """Each key's new row, or its old one if it was deleted, with its ``change``."""
-    latest = side_by_side(old, new, key).withColumn("latest", F.coalesce("new", "old"))
-    return latest.select(*key, "latest.*", "change")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from weekone.functions.measures import net_measures
-from weekone.operators.lookup import qualifying_rows
+from weekone.operators.lookup import card_use, qualifying_rows
 from weekone.portfolio import Portfolio
 from weekone.rules import Rules
 from weekone.schemas import MONEY_TOTAL, schema_of
@@ -35,6 +35,7 @@ def counted_rows(portfolio: Portfolio, rules: Rules) -> DataFrame:
 
 
 def sums(measures: Mapping[str, Column]) -> list[Column]:
+    """The sum of each measure, under the measure's name."""
     return [F.sum(measure).alias(name) for name, measure in measures.items()]
 
 
@@ -45,4 +46,4 @@ def day_totals(portfolio: Portfolio, rules: Rules) -> DataFrame:
 
 def active_days(portfolio: Portfolio, rules: Rules) -> DataFrame:
     """Each account and day with a qualifying row. Reads only the ids, dates and codes."""
-    return qualifying_rows(portfolio.ledger, portfolio.lookup, rules).select(*DAY_KEY).distinct()
+    return card_use(portfolio.ledger, portfolio.lookup, rules).select(*DAY_KEY).distinct()

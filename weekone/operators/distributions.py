@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import cohort_month
-from weekone.operators.ranks import magnitude_band, running_totals
+from weekone.operators.joins import skew_safe_join
+from weekone.operators.ranks import running_totals
 from weekone.schemas import MODEL_INPUTS, MONEY
+from weekone.scratch import materialize
 
 DECILES = 10
-TIE_SPLITS = 64
 
 
 def feature_values(features: DataFrame, *keep: str | Column) -> DataFrame:
@@ -22,64 +23,38 @@ def feature_values(features: DataFrame, *keep: str | Column) -> DataFrame:
     return typed.unpivot(typed.columns[: len(keep)], list(MODEL_INPUTS), "feature", "value")
 
 
+def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of ``accounts`` with each distinct ``value`` in each group."""
+    return values.groupBy(*by, "value").agg(F.count("*").alias("accounts"))
+
+
 def with_cohorts(features: DataFrame) -> DataFrame:
     """Each row twice: under its ``cohort_month``, and under null for all accounts together."""
     return features.withColumn("cohort_month", F.explode(F.array(cohort_month(), F.lit(None))))
 
 
-def cumulative(counts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Running totals of per-value counts, in ascending order of ``value``."""
-    return running_totals(counts, by, "value", magnitude_band(F.col("value")), measures)
-
-
-def holds_position(count: str, numerator: int, denominator: int) -> Column:
-    """Whether a value is the one at position ``ceil(n * numerator / denominator)``."""
-    through, position = F.col(f"{count}_through"), F.col(f"{count}_total") * numerator
-    return ((through - F.col(count)) * denominator < position) & (position <= through * denominator)
-
-
-def decile_cuts(counts: DataFrame, count: str) -> DataFrame:
-    """One row per feature, with its distinct inner deciles in the array ``cuts``."""
-    is_cut = F.greatest(*(holds_position(count, k, DECILES) for k in range(1, DECILES)))
-    cuts = cumulative(counts, ["feature"], [count]).where(is_cut)
-    return cuts.groupBy("feature").agg(F.collect_list("value").alias("cuts"))
-
+def deciles_below(count: str) -> Column:
+    """How many of the nine inner deciles lie strictly below a value, from its running count.
 
-def with_bins(values: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``bin_number``, the number of cut points below the value, and the number of ``bins``."""
-    below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
-    # The cuts are at most six rows of nine values.
-    binned = values.join(F.broadcast(cuts), "feature")
-    return binned.withColumns({"bin_number": below, "bins": F.size("cuts") + 1}).drop("cuts")
-
-
-def with_ranks(values: DataFrame, by: Sequence[str], rank: Column) -> DataFrame:
-    """Add to accounts' values their ``rank`` within each group of ``by``.
-
-    ``rank`` may use ``ties``, ``accounts_through`` and ``accounts_total``: the accounts with an
-    equal value, with at most that value, and in all. A common value's accounts are split so
-    that they do not land in one task when the ranks are joined back, and its rank is copied to
-    just the splits that it has.
+    The k-th decile is the value at position ``ceil(k * n / 10)``. Values with equal results lie
+    between the same cut points; where deciles coincide, some results never occur.
     """
-    split = values.withColumn("split", F.pmod(F.hash("account_id"), F.lit(TIE_SPLITS)))
-    counts = split.groupBy(*by, "value").agg(
-        F.count("*").alias("accounts"), F.expr("bit_or(shiftleft(1L, split))").alias("splits")
-    )
-    every_split = F.sequence(F.lit(0), F.lit(TIE_SPLITS - 1))
-    own_splits = F.filter(every_split, lambda number: F.getbit("splits", number) == 1)
-    ranks = (
-        cumulative(counts, by, ["accounts"])
-        .withColumnRenamed("accounts", "ties")
-        .select(*by, "value", rank.alias("rank"), F.explode(own_splits).alias("split"))
-    )
-    return split.join(ranks, [*by, "value", "split"]).drop("split")
+    tenths = F.expr(f"({count}_through - {count}) * {DECILES} DIV {count}_total")
+    return F.least(tenths, F.lit(DECILES - 1))
 
 
 def account_ranks(features: DataFrame, rank: Column) -> DataFrame:
-    """One row per account, with the ``rank`` of each feature in the column of that feature."""
+    """One row per account, with the ``rank`` of each feature in the column of that feature.
+
+    ``rank`` may use ``accounts``, ``accounts_through`` and ``accounts_total``: the accounts with
+    an equal value, with at most that value, and in all.
+    """
+    values = feature_values(materialize(features), "account_id")
+    counts = running_totals(value_counts(values, ["feature"]), ["feature"], ["value"], ["accounts"])
+    ranks = materialize(counts.select("feature", "value", rank.alias("rank")))
     own = {name: F.when(F.col("feature") == name, F.col("rank")) for name in MODEL_INPUTS}
     return (
-        with_ranks(feature_values(features, "account_id"), ["feature"], rank)
+        skew_safe_join(values, ranks, ["feature", "value"])
         .groupBy("account_id")
         .agg(*(F.max(value).alias(name) for name, value in own.items()))
     )

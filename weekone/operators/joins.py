@@ -1,4 +1,4 @@
-"""Joins of ledger rows to a table keyed by one integer column, safe against hot keys."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,14 +6,21 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from weekone.scratch import materialize
 
 BROADCAST_SETTING = "spark.weekone.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A key with this share of the rows is salted; at most 1 / HOT_SHARE keys are ever listed.
-HOT_SHARE = 0.002
-MAX_SALTS = 1024
+# A key with this share of the rows is salted. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.001
+
+# How many salts a key gets for each shuffle partition that its rows would fill.
+SALTS_PER_PARTITION = 4
+
+# One task merges the partitions' frequent-key summaries, so their number is bounded.
+MAX_SUMMARIES = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,64 +28,87 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0 or not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         return False
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType | BinaryType)]
     fixed = F.lit(8 * (len(rows.columns) + 1))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if they fit; otherwise Spark will shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list[int]:
-    """Every key with more than ``share`` of the rows, and possibly some with less.
+def narrowed_if_few(keys: DataFrame, *tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Each table with only the rows of ``keys``, if those can be broadcast; otherwise whole.
 
-    Each partition keeps a summary of at most ``1 / share`` keys; no row is shuffled.
+    This saves work ahead of a plan that would be right on the whole tables too. With many keys,
+    shuffling raw rows to select them would cost more than it saves.
     """
-    keys = rows.select(key).where(F.col(key).isNotNull())
-    return sorted(keys.freqItems([key], share).first()[0])
+    if not fits_broadcast(keys):
+        return tables
+    wanted = F.broadcast(keys.distinct())
+    return tuple(table.join(wanted, keys.columns, "left_semi") for table in tables)
 
 
-def is_one_of(key: str, values: Sequence[int]) -> Column:
-    """``isin`` for hundreds of integers, without one call to the JVM for each."""
-    return F.expr(f"{key} IN ({', '.join(f'{v:d}L' for v in values)})") if values else F.lit(False)
+def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
+    """Every non-null ``key`` with at least ``share`` of the rows: at most ``1 / share`` of them.
+
+    Each comes with its exact ``key_rows`` and the ``total_rows``. A frequent-items sketch names
+    a bounded set of candidates and a second pass counts them, so no other key is shuffled.
+    """
+    keys = rows.select(key.alias("value")).where(F.isnotnull("value"))
+    sketch = keys.coalesce(MAX_SUMMARIES).freqItems(["value"], share / 2)
+    candidates = sketch.select(F.explode("value_freqItems").alias("key"))
+    counts = (
+        keys.join(F.broadcast(candidates), F.col("value") == F.col("key"), "left")
+        .groupBy("key")
+        .agg(F.count("*").alias("key_rows"))
+    )
+    with_total = counts.agg(
+        F.collect_list(F.struct("key", "key_rows")).alias("counts"),
+        F.sum("key_rows").alias("total_rows"),
+    ).select(F.inline("counts"), "total_rows")
+    heavy = F.col("key_rows") / F.col("total_rows") >= share
+    return with_total.where(F.isnotnull("key") & heavy)
 
 
 def skew_safe_join(
-    rows: DataFrame, other: DataFrame, how: str = "inner", key: str = "account_id"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to ``other``: by broadcast if that fits, otherwise with hot keys salted.
 
-    Both inputs are read once more to choose, so they should be scans or materialized.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The inputs are read more than once to choose, so they should be scans or materialized, and
+    already filtered. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(other):
-        return rows.join(F.broadcast(other), key, how)
-    return salted_join(rows, other, how, key, frequent_keys(rows, key))
+        return rows.join(F.broadcast(other), list(keys), how)
+    return salted_join(rows, other, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, how: str, key: str, hot_keys: Sequence[int]
-) -> DataFrame:
-    """A shuffle join that spreads the rows of each hot key, and of the null key, over many tasks.
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that spreads each hot key, null included, in proportion to its rows.
 
-    Only the hot keys' rows of ``other`` are copied. The salt comes from a row's content and its
-    input partition, so exact copies are spread too and a retried task salts as before.
+    Only the hot keys' rows of ``other`` are copied. The salt is the number of a row's input
+    partition, so that exact copies are spread too and a retried task salts as it did before.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(4 * partitions, MAX_SALTS)
-    hot = is_one_of(key, hot_keys)
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("salt", F.when(F.col(key).isNull() | hot, spread).otherwise(0))
-    copied = other.withColumn("salt", F.explode(every_salt))
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    share = F.col("key_rows") / F.col("total_rows")
+    hot_keys = materialize(
+        heavy_keys(rows, key_hash, HOT_SHARE).select(
+            F.col("key").alias("hot_hash"),
+            F.ceil(share * partitions * SALTS_PER_PARTITION).alias("salts"),
+        )
+    )
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("hot_hash"), "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key. Keeps the key columns of ``rows``."""
     renamed = {key: f"other_{key}" for key in keys}
-    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()))
+    equal = reduce(and_, (F.equal_null(key, name) for key, name in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekone.functions.measures import has_account_and_date
-from weekone.operators.joins import null_safe_join
+from weekone.operators.joins import fits_broadcast, null_safe_join
 from weekone.rules import CASH_ADVANCES, PURCHASES, Rules
 from weekone.schemas import CODES, LOOKUP
 
 
+def ready_for_joins(lookup: DataFrame) -> DataFrame:
+    """Check a lookup's size, once for all the joins that it will enter.
+
+    One that fits is marked for broadcast, in a single partition so that grouping it needs no
+    shuffle. A larger one is shuffled, and adaptive execution splits the busy codes.
+    """
+    return F.broadcast(lookup.coalesce(1)) if fits_broadcast(lookup) else lookup
+
+
 def with_groups(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``tran_group``: once for each matching lookup row, or null without one."""
     return null_safe_join(rows, lookup.select(LOOKUP.names), CODES, "left")
@@ -18,27 +27,31 @@ def with_groups(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def in_groups(rows: DataFrame, lookup: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The rows that the lookup puts in any of ``groups``, never multiplied."""
-    wanted = lookup.where(F.col("tran_group").isin(*groups)).select(*CODES)
+    wanted = lookup.where(F.col("tran_group").isin(*groups))
     return null_safe_join(rows, wanted, CODES, "left_semi")
 
 
 def code_matches(lookup: DataFrame, rules: Rules) -> DataFrame:
     """One row per qualifying code triple, counting its lookup rows and its distinct groups."""
     group = F.col("tran_group")
-    has_group = (F.max((group == name).cast("long")) for name in rules.qualifying_groups)
     return (
         lookup.where(group.isin(*rules.qualifying_groups))
         .groupBy(*CODES)
         .agg(
             F.count("*").alias("matches"),
-            sum(has_group).alias("matched_groups"),
+            F.count_distinct(group).alias("matched_groups"),
             F.count_if(group == PURCHASES).alias("purchase_matches"),
             F.count_if(group == CASH_ADVANCES).alias("cash_matches"),
         )
     )
 
 
+def card_use(ledger: DataFrame, lookup: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that count as use of a card: with an account, a date and a qualifying group."""
+    return in_groups(ledger.where(has_account_and_date()), lookup, rules.qualifying_groups)
+
+
 def qualifying_rows(ledger: DataFrame, lookup: DataFrame, rules: Rules) -> DataFrame:
-    """The rows that count as use of a card, each once, with the columns of :func:`code_matches`."""
+    """The rows of :func:`card_use`, each with the counts of :func:`code_matches`."""
     dated = ledger.where(has_account_and_date())
     return null_safe_join(dated, code_matches(lookup, rules), CODES, "inner")

@@ -1,7 +1,8 @@
 """Exact running totals and ranks over groups of any size.
 
-A window ordered over a whole group runs in one task. Here the order is cut into bands instead.
-Each band is summed on its own, and only the bands' totals meet to give each band its offset.
+A window ordered over a whole group runs in one task. Here the order is cut into ranges of
+similar size instead. Each range is summed on its own, and only the ranges' totals meet to give
+each range its offset.
 """
 
 from collections.abc import Sequence
@@ -9,43 +10,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekone.functions.numbers import signed_log
-
-BANDS_PER_LOG_UNIT = 256
-
-
-def magnitude_band(value: Column) -> Column:
-    """Bands about 0.4% wide, in value order. Some 20,000 of them cover every amount of money."""
-    return F.floor(signed_log(value) * BANDS_PER_LOG_UNIT)
+from weekone.scratch import materialize
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, band: Column, measures: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], measures: Sequence[str]
 ) -> DataFrame:
     """Add ``<measure>_through`` and ``<measure>_total`` within each group of ``by``.
 
-    ``_through`` covers the rows whose ``order`` is at most this row's, ties included. ``band``
-    must never fall as ``order`` rises, and the measures must not be null.
+    ``_through`` sums the rows up to and including this one. No two rows of a group may be equal
+    in ``order``, so add ties up first, and the measures must not be null.
     """
     # As fields of a struct, null group keys match each other in the join.
-    banded = rows.withColumn("band", F.struct(*by, band.alias("number")))
-    group = Window.partitionBy(*(f"band.{name}" for name in by))
-    earlier = group.orderBy("band.number").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.struct(*by, F.spark_partition_id().alias("number"))
+    # The range bounds are drawn at random, so both readers below must share one outcome.
+    parts = materialize(rows.repartitionByRange(*by, *order).withColumn("part", part))
+
+    group = Window.partitionBy(*(f"part.{name}" for name in by))
+    earlier = group.orderBy("part.number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        banded.groupBy("band")
+        parts.groupBy("part")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
-            "band",
+            "part",
             *(F.sum(name).over(earlier).alias(f"{name}_through") for name in measures),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
         )
     )
-    inside = Window.partitionBy("band").orderBy(order)
+    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     through = {
         f"{name}_through": F.coalesce(f"{name}_through", F.lit(0)) + F.sum(name).over(inside)
         for name in measures
     }
-    return banded.join(offsets, "band").withColumns(through).drop("band")
+    return parts.join(offsets, "part").withColumns(through).drop("part")
+
+
+def with_positions(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Number all rows from 1 in ``position``. No two rows may be equal in ``order``."""
+    numbered = running_totals(rows.withColumn("one", F.lit(1)), ["one"], order, ["one"])
+    return numbered.select(*rows.columns, F.col("one_through").alias("position"))
 
 
 def top_of_each(rows: DataFrame, by: str, order: Sequence[Column], count: int) -> DataFrame:
@@ -54,6 +57,7 @@ def top_of_each(rows: DataFrame, by: str, order: Sequence[Column], count: int) -
     Spark keeps only each partition's best rows before the shuffle. The sizes are aggregated
     apart, because a count over the same window would need the whole group in one task.
     """
+    rows = materialize(rows)
     position = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     best = rows.withColumn("position", position).where(F.col("position") <= count)
     return best.join(rows.groupBy(by).agg(F.count("*").alias("group_size")), by)

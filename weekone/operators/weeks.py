@@ -1,8 +1,12 @@
-"""Finding first weeks among an account's days, and adding a week's days up to features."""
+"""Finding first weeks among an account's days, and adding a week up to features.
+
+The windows here are partitioned by account, so they must only run on rows that are already
+reduced to at most a few per account and day.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.numbers import percent_of_limit, total
@@ -11,63 +15,68 @@ from weekone.rules import Rules
 from weekone.schemas import MONEY
 
 
-def by_date() -> WindowSpec:
-    """An account's days in order."""
-    return Window.partitionBy("account_id").orderBy("transaction_date")
-
-
-def over_past_days(aggregate: str, farthest: int, nearest: int) -> Column:
+def over_past_days(aggregate: str, farthest: int | None, nearest: int) -> Column:
     """An aggregate over the account's rows dated ``farthest`` to ``nearest`` days before a row.
 
-    It is written in SQL because only there can a range frame count days on a date column.
+    None reaches back without limit. The window is written in SQL because only there can a range
+    frame count days on a date column.
     """
+    start = "UNBOUNDED" if farthest is None else f"{farthest:d}"
     return F.expr(
         f"{aggregate} OVER (PARTITION BY account_id ORDER BY transaction_date"
-        f" RANGE BETWEEN {farthest:d} PRECEDING AND {nearest:d} PRECEDING)"
+        f" RANGE BETWEEN {start} PRECEDING AND {nearest:d} PRECEDING)"
     )
 
 
-def idle_days() -> Column:
-    """Days since the account's previous row; null on its first."""
-    return F.datediff("transaction_date", F.lag("transaction_date").over(by_date()))
+def starts_episode(idle_days: Column, rules: Rules) -> Column:
+    """Whether a daily run would see no use before a day; ``idle_days`` is null on the first."""
+    return idle_days.isNull() | (idle_days > rules.age_limit_days)
+
+
+def episode_starts(use: DataFrame, rules: Rules) -> DataFrame:
+    """``account_id`` and ``first_date`` of each episode in any number of dated rows of use.
 
+    The calendar is cut into blocks too short to hold the gap between two episodes. Only the
+    first and last use in each block matter then, and only those are shuffled.
+    """
+    block = F.floor(F.unix_date("transaction_date") / (rules.age_limit_days + 1))
+    blocks = use.groupBy("account_id", block.alias("block")).agg(
+        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date")
+    )
+    previous_use = F.lag("last_date").over(Window.partitionBy("account_id").orderBy("block"))
+    return (
+        blocks.withColumn("idle_days", F.datediff("first_date", previous_use))
+        .where(starts_episode(F.col("idle_days"), rules))
+        .select("account_id", "first_date")
+    )
 
-def starts_episode(rules: Rules) -> Column:
-    """Whether a day is the first that a daily run's look-back would see of its account."""
-    return F.coalesce(idle_days() > rules.age_limit_days, F.lit(True))
+
+def landmarks() -> dict[str, Column]:
+    """The dates of an account's day rows whose minimums place its first week.
+
+    They are ``first_date``, the first early day ``first_early``, and ``early_open``, the least
+    opening date that has an early day.
+    """
+    day, opened = F.col("transaction_date"), F.col("early_open")
+    return {"first_date": day, "first_early": F.when(opened.isNotNull(), day), "early_open": opened}
 
 
 def anchor_date(rules: Rules) -> Column:
-    """The day from which the week is counted, from the columns that :func:`with_anchors` adds."""
+    """The day from which the week is counted, given the account's :func:`landmarks`."""
     return F.coalesce("first_early", "first_date") if rules.moving_anchor else F.col("first_date")
 
 
 def with_anchors(days: DataFrame, rules: Rules, only: Column | None = None) -> DataFrame:
-    """Put the landmarks of an account's whole history on each of its days.
+    """Put the account's :func:`landmarks` and its ``anchor_date`` on each of its days.
 
-    They are ``first_date``, the first early day ``first_early``, the least opening date with an
-    early day ``early_open``, and ``anchor_date``. If some days have no qualifying row, ``only``
-    must pick out those that have.
+    If some days have no qualifying row, ``only`` must pick out those that have.
     """
     account = Window.partitionBy("account_id")
-
-    def earliest(day: Column) -> Column:
-        return F.min(day if only is None else F.when(only, day)).over(account)
-
-    day, opened = F.col("transaction_date"), F.col("early_open")
-    landmarks = {
-        "first_date": earliest(day),
-        "first_early": earliest(F.when(opened.isNotNull(), day)),
-        "early_open": earliest(opened),
+    earliest = {
+        name: F.min(day if only is None else F.when(only, day)).over(account)
+        for name, day in landmarks().items()
     }
-    return days.withColumns(landmarks).withColumn("anchor_date", anchor_date(rules))
-
-
-def with_episode_anchors(days: DataFrame, starts: Column) -> DataFrame:
-    """Anchor each day at the latest day, up to itself, on which ``starts`` holds."""
-    marked = days.withColumn("first_date", F.when(starts, F.col("transaction_date")))
-    anchored = marked.withColumn("first_date", F.max("first_date").over(by_date()))
-    return anchored.withColumn("anchor_date", F.col("first_date"))
+    return days.withColumns(earliest).withColumn("anchor_date", anchor_date(rules))
 
 
 def day_offset() -> Column:
@@ -81,14 +90,19 @@ def in_week(rules: Rules) -> Column:
     return inside & within_age_limit(rules) if rules.age_gate else inside
 
 
-def week_features(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Add up anchored days to one feature row per account, ``first_date`` and further keys."""
+def week_features(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """Add up weeks to one feature row per account, ``first_date`` and further keys ``by``.
+
+    ``rows`` are single transactions or day totals. They carry the net measures, the week's
+    ``first_date``, ``anchor_date`` and ``early_open``, and the account's ``factor`` and
+    ``max_limit``.
+    """
 
     def scaled(measure: str) -> Column:
         return total(measure) * F.max("factor")
 
     waited = F.datediff(F.max("anchor_date"), F.min("early_open"))
-    totals = days.groupBy("account_id", "first_date", *by).agg(
+    totals = rows.groupBy("account_id", "first_date", *by).agg(
         F.coalesce(waited, F.lit(0)).cast("long").alias("days_to_ftran"),
         scaled("purchase_amount").cast(MONEY).alias("fwamtprch"),
         scaled("watch_count").alias("fwmccnumth"),

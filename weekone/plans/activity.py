@@ -2,24 +2,26 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import month_of
 from weekone.functions.numbers import total
 from weekone.operators.accounts import account_profiles, within_age_limit
 from weekone.operators.days import active_days
-from weekone.operators.weeks import by_date, idle_days, starts_episode
+from weekone.operators.weeks import starts_episode
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY, Rules
 
 
 def episodes(portfolio: Portfolio, rules: Rules = DAILY) -> DataFrame:
     """Each account's stretches of use, split where it was idle for longer than the age limit."""
+    by_date = Window.partitionBy("account_id").orderBy("transaction_date")
     numbered = (
         active_days(portfolio, rules)
-        .withColumns({"starts": starts_episode(rules), "idle": idle_days()})
-        .withColumn("episode_number", F.count_if("starts").over(by_date()).cast("int"))
+        .withColumn("idle", F.datediff("transaction_date", F.lag("transaction_date").over(by_date)))
+        .withColumn("starts", starts_episode(F.col("idle"), rules))
+        .withColumn("episode_number", F.count_if("starts").over(by_date).cast("int"))
     )
     stretches = numbered.groupBy("account_id", "episode_number").agg(
         F.min("transaction_date").alias("first_date"),

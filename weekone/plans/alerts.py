@@ -1,20 +1,25 @@
 """The first moment at which an account's high-risk count, by the historical rules, gets high.
 
 The count is no plain running sum, because a posting can move the anchor and so bring earlier
-rows into the week or push them out. But the anchor moves only when a day gets its first row.
-That cuts an account's timeline into a few spans with a fixed week, and within a span the count
-is a running sum.
+rows into the week or push them out. But the anchor only ever moves back, apart from one jump
+when the account's first early row arrives. So a day is in the week for at most two spells of
+posting time. Each row adds its measures where a spell begins and takes them back where it
+ends, and the count is the running sum of those steps.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from weekone.functions.dates import minute_number
+from weekone.functions.dates import instant
 from weekone.functions.measures import NET_MEASURES
 from weekone.functions.numbers import money_total, total
+from weekone.operators.days import DAY_KEY
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.ranks import running_totals
+from weekone.operators.weeks import over_past_days
 from weekone.rules import HISTORICAL
 from weekone.schemas import MONEY, schema_of
 
@@ -23,68 +28,85 @@ ALERTS = schema_of(
 )
 
 
-def with_counting_spans(days: DataFrame) -> DataFrame:
-    """Add ``spans``, the stretches of posting time during which each day is in the week.
-
-    ``days`` have their account terms and the time ``arrived`` of their first row, which is null
-    for days that were there from the start. A span's open ends are null too.
-    """
-    account = Window.partitionBy("account_id")
-    so_far, day = account.orderBy("arrived"), F.col("transaction_date")
-    first_early = F.min(F.when(F.isnotnull("early_open"), day)).over(so_far)
-    anchor = F.col("anchor")
-    moved = ~anchor.eqNullSafe(F.lag(anchor).over(so_far))
+def high_count() -> Column:
+    """What a row or a day total adds to ``fwnumthigh``, before its account's factor."""
+    return F.coalesce("cash_count", F.lit(0)) + F.coalesce("watch_count", F.lit(0))
 
-    def span(move: Column, index: Column) -> Column:
-        return move.withField("until", F.get("moves", index + 1)["since"])
 
-    def counts(during: Column) -> Column:
-        was_there = F.coalesce(F.col("arrived") < during["until"], F.lit(True))
-        return was_there & (F.datediff(day, during["anchor"]) < HISTORICAL.week_days)
+def with_spells(days: DataFrame, threshold: int) -> DataFrame:
+    """Add ``spells``: the stretches ``since`` and ``until`` in which each day is in the week.
 
-    # An anchor is one of the account's days, so its moves are bounded by the calendar.
-    return (
-        days.withColumn("anchor", F.coalesce(first_early, F.min(day).over(so_far)))
-        .withColumn("move", F.when(moved, F.struct(F.col("arrived").alias("since"), anchor)))
-        .withColumn("moves", F.sort_array(F.collect_list("move").over(account)))
-        .withColumn("spans", F.filter(F.transform("moves", span), counts))
-        .drop("anchor", "move", "moves")
+    ``days`` have their account terms. New ones also have ``arrived``, the posting time of their
+    first row, and ``rise``, the sum of their rows' positive counts; both are null on days that
+    were there from the start. ``until`` is null while a spell lasts. Accounts that cannot reach
+    ``threshold`` in any order of their rows get no spells.
+    """
+    account, week_days = Window.partitionBy("account_id"), HISTORICAL.week_days
+    arrival = F.coalesce("arrived", instant(datetime.min))
+    timed = days.withColumns(
+        {"arrival": arrival, "early_arrival": F.when(F.isnotnull("early_open"), arrival)}
     )
+    jump = F.min("early_arrival").over(account)
+    before_jump = F.struct(
+        F.col("arrival").alias("since"),
+        F.least(jump, over_past_days("min(arrival)", None, week_days)).alias("until"),
+    )
+    after_jump = F.struct(
+        F.when(jump.isNotNull(), F.greatest("arrival", jump)).alias("since"),
+        over_past_days("min(early_arrival)", None, week_days).alias("until"),
+    )
+    spelled = timed.withColumn("spells", F.array(before_jump, after_jump)).withColumn(
+        "spells", F.filter("spells", lambda spell: _precedes(spell["since"], spell["until"]))
+    )
+    rise = F.when(F.size("spells") > 0, F.greatest("rise", high_count(), F.lit(0)))
+    ceiling = F.sum(rise).over(account) * F.col("factor")
+    spells = F.when(ceiling >= threshold, F.col("spells"))
+    return spelled.select(*days.columns, spells.alias("spells"))
 
 
 def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFrame:
     """Each account's first posting time with a count of at least ``threshold``, and its state.
 
-    ``postings`` are the rows behind the days that arrived; other days bring their own totals.
+    ``days`` come from :func:`with_spells`, materialized. ``postings`` are the rows behind the
+    new days, with their net measures; the other days bring their own totals.
     """
-    counted = days.select("*", F.inline("spans"))
-    span = ["account_id", "factor", "since"]
-    carried = counted.where(F.isnull("arrived")).select(*span, *NET_MEASURES)
-    receiving = counted.where(F.isnotnull("arrived")).select(
-        *span, "until", F.col("transaction_date").alias("day")
+    counted = days.where(F.size("spells") > 0)
+    terms = [*DAY_KEY, "factor", "spells"]
+    carried = counted.where(F.isnull("arrived")).select(*terms, *NET_MEASURES)
+    receiving = counted.where(F.isnotnull("arrived")).select(*terms)
+    rows = (
+        skew_safe_join(postings, receiving, DAY_KEY)
+        .unionByName(carried, allowMissingColumns=True)
+        .select("*", F.inline("spells"))
+        .withColumn("since", F.greatest("since", "time_post"))
+        .where(_precedes(F.col("since"), F.col("until")))
     )
-    posted = skew_safe_join(postings, receiving).where(
-        (F.col("transaction_date") == F.col("day"))
-        & F.coalesce(F.col("time_post") < F.col("until"), F.lit(True))
+    ends = F.array(
+        F.struct(F.col("since").alias("moment"), F.lit(1).alias("sign")),
+        F.struct(F.col("until").alias("moment"), F.lit(-1).alias("sign")),
     )
-    # Rows from before a span all take effect at its start.
+    weight = F.col("sign") * F.col("factor")
     steps = (
-        posted.unionByName(carried, allowMissingColumns=True)
-        .groupBy(*span, F.greatest("time_post", "since").alias("moment"))
+        rows.select("*", F.inline(ends))
+        .where(F.isnotnull("moment"))
+        .groupBy("account_id", "moment")
         .agg(
-            (total("cash_count") + total("watch_count")).alias("high"),
-            money_total("purchase_amount").alias("amount"),
+            total(high_count() * weight).alias("high"),
+            money_total(F.col("purchase_amount") * weight).alias("amount"),
         )
     )
-    moment, factor = F.col("moment"), F.col("factor")
-    high = F.col("high_through") * factor
     return (
-        running_totals(steps, span, "moment", minute_number(moment), ["high", "amount"])
-        .where(moment.isNotNull() & (high >= threshold))
+        running_totals(steps, ["account_id"], ["moment"], ["high", "amount"])
+        .where((F.col("moment") > instant(datetime.min)) & (F.col("high_through") >= threshold))
         .groupBy("account_id")
         .agg(
-            F.min(moment).alias("alert_time"),
-            F.min_by(high, moment).alias("fwnumthigh"),
-            F.min_by(F.col("amount_through") * factor, moment).cast(MONEY).alias("fwamtprch"),
+            F.min("moment").alias("alert_time"),
+            F.min_by("high_through", "moment").alias("fwnumthigh"),
+            F.min_by("amount_through", "moment").cast(MONEY).alias("fwamtprch"),
         )
     )
+
+
+def _precedes(moment: Column, end: Column) -> Column:
+    """Whether there is such a moment and it lies before an end that may never come."""
+    return moment.isNotNull() & (end.isNull() | (moment < end))

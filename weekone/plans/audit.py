@@ -5,26 +5,25 @@ from pyspark.sql import functions as F
 
 from weekone.functions.measures import gross_measures, is_credit, is_debit, is_watch_debit
 from weekone.functions.numbers import total
-from weekone.operators.days import DAY_KEY, active_days, counted_rows, sums
+from weekone.operators.days import DAY_KEY, counted_rows, sums
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.lookup import with_groups
 from weekone.operators.weeks import day_offset, in_week
-from weekone.plans.historical import anchored_days
+from weekone.plans import historical
 from weekone.plans.ledger import ACCOUNT_DAYS
 from weekone.portfolio import Portfolio
 from weekone.rules import CASH_ADVANCES, HISTORICAL, PURCHASES
 from weekone.schemas import MONEY
-from weekone.sources.scratch import materialize
+from weekone.scratch import materialize
 
 
-def rows_through_week(portfolio: Portfolio) -> DataFrame:
-    """The ledger rows of any group up to the end of their account's historical week.
+def rows_in_weeks(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Those ledger ``rows`` that are dated up to the end of their account's historical week.
 
     Each comes once, with its ``anchor_date`` and the ``factor`` by which account rows repeat it.
     """
-    days = anchored_days(active_days(portfolio, HISTORICAL), portfolio.accounts)
-    anchors = days.where(day_offset() == 0).select("account_id", "anchor_date", "factor")
-    return skew_safe_join(portfolio.ledger, materialize(anchors)).where(in_week(HISTORICAL))
+    weeks = historical.weeks(portfolio).select("account_id", "anchor_date", "factor")
+    return skew_safe_join(rows, materialize(weeks), ["account_id"]).where(in_week(HISTORICAL))
 
 
 def week_transactions(portfolio: Portfolio) -> DataFrame:
@@ -32,9 +31,9 @@ def week_transactions(portfolio: Portfolio) -> DataFrame:
     group = F.col("tran_group")
     direction = F.when(is_debit(), 1).when(is_credit(), -1)
     purchase = F.when((group == PURCHASES) & direction.isNotNull(), F.col("transaction_amount"))
+    grouped = with_groups(portfolio.ledger, portfolio.lookup)
     return (
-        with_groups(rows_through_week(portfolio), portfolio.lookup)
-        .where(group.isin(*HISTORICAL.qualifying_groups))
+        rows_in_weeks(grouped.where(group.isin(*HISTORICAL.qualifying_groups)), portfolio)
         .withColumn("account_row", F.explode(F.sequence(F.lit(1), "factor")))
         .select(
             "account_id",
@@ -59,7 +58,7 @@ def week_workings(portfolio: Portfolio) -> DataFrame:
     factor = F.max("factor")
     before_anchor = F.when(day_offset() < 0, F.col("qualifying_rows"))
     return (
-        anchored_days(days, portfolio.accounts)
+        historical.anchored_days(days, portfolio.accounts)
         .where(in_week(HISTORICAL))
         .groupBy("account_id", "first_date", "anchor_date")
         .agg(

@@ -1,10 +1,12 @@
 """Features of the accounts whose first week ended the day before a run date.
 
-A run emits an account if the earliest day that it sees in its look-back starts the week just
-ended. Over a range of run dates, those are the days that follow a long enough idle time, so
-any number of runs takes a single pass over the ledger.
+A run emits an account if the earliest use that it sees in its look-back starts the week just
+ended. The work has two steps. The first finds those weeks from ids, dates and codes alone. The
+second reads whole rows, and keeps only the few that lie in such a week before it compares them
+to remove copies. Any number of run dates takes the same two steps.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,57 +15,74 @@ from pyspark.sql import functions as F
 from weekone.functions.dates import posting_day
 from weekone.functions.labels import first_label
 from weekone.functions.measures import net_measures
-from weekone.operators.accounts import account_profiles, with_account_terms, within_age_limit
-from weekone.operators.days import DAY_KEY, counted_rows, day_totals, sums
-from weekone.operators.joins import null_safe_join
-from weekone.operators.lookup import code_matches, qualifying_rows
-from weekone.operators.weeks import (
-    day_offset,
-    in_week,
-    over_past_days,
-    starts_episode,
-    week_features,
-    with_episode_anchors,
+from weekone.operators.accounts import (
+    account_profiles,
+    least_opening,
+    with_profiles,
+    within_age_limit,
 )
+from weekone.operators.days import DAY_KEY
+from weekone.operators.joins import null_safe_join, skew_safe_join
+from weekone.operators.lookup import card_use, code_matches, qualifying_rows
+from weekone.operators.weeks import day_offset, episode_starts, over_past_days, week_features
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY, Rules
 from weekone.schemas import CODES, WEEK_FEATURES
+from weekone.scratch import materialize
 
 
 def features(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> DataFrame:
     """The rows of one daily run."""
-    return replay(portfolio, run_date, run_date, rules)
+    starts = (
+        _lookback_use(portfolio, run_date, run_date, rules)
+        .groupBy("account_id")
+        .agg(F.min("transaction_date").alias("first_date"))
+    )
+    return week_features(week_rows(portfolio, starts, run_date, run_date, rules), rules)
 
 
-def replay(portfolio: Portfolio, first_run: date, last_run: date, rules: Rules = DAILY) -> DataFrame:
+def replay(
+    portfolio: Portfolio, first_run: date, last_run: date, rules: Rules = DAILY
+) -> DataFrame:
     """The rows of every run from ``first_run`` through ``last_run``, over the ledger as it is."""
-    days = replay_days(portfolio, first_run, last_run, rules)
-    return week_features(week_days(days, portfolio.accounts, first_run, last_run, rules), rules)
+    starts = week_starts(portfolio, first_run, last_run, rules)
+    return week_features(week_rows(portfolio, starts, first_run, last_run, rules), rules)
+
+
+def replay_dates(
+    portfolio: Portfolio, run_dates: Sequence[date], rules: Rules = DAILY
+) -> DataFrame:
+    """Like :func:`replay`, for run dates that need not follow each other."""
+    span = min(run_dates), max(run_dates)
+    wanted = F.col("first_date").isin([rules.week_start(day) for day in run_dates])
+    starts = week_starts(portfolio, *span, rules).where(wanted)
+    return week_features(week_rows(portfolio, starts, *span, rules), rules)
 
 
 def point_in_time(
     portfolio: Portfolio, first_run: date, last_run: date, rules: Rules = DAILY
 ) -> DataFrame:
-    """The rows of the same runs, each seeing only what was posted before its run date."""
-    days = days_as_posted(portfolio.known_before(last_run), first_run, last_run, rules)
-    weeks = known_week_days(days, portfolio.accounts, first_run, last_run, rules)
-    return week_features(weeks, rules)
+    """The rows of a range of runs, each seeing only what was posted before its run date."""
+    known = portfolio.known_before(last_run)
+    starts = known_week_starts(known, first_run, last_run, rules)
+    rows = week_rows(known, starts, first_run, last_run, rules)
+    return week_features(rows.where(posted_in_time(rules)), rules)
 
 
 def progress(
     portfolio: Portfolio, first_run: date, last_run: date, rules: Rules = DAILY
 ) -> DataFrame:
     """For each replayed week, the features as they stood after each of its days."""
-    days = replay_days(portfolio, first_run, last_run, rules)
+    starts = week_starts(portfolio, first_run, last_run, rules)
+    rows = week_rows(portfolio, starts, first_run, last_run, rules)
     counted_on = F.explode(F.sequence(day_offset() + 1, F.lit(rules.week_days)))
-    weeks = week_days(days, portfolio.accounts, first_run, last_run, rules)
     as_of = F.date_add("seventh_tran_date", F.col("day_number") - rules.week_days)
-    return week_features(weeks.withColumn("day_number", counted_on), rules, ["day_number"]).select(
+    return week_features(rows.withColumn("day_number", counted_on), rules, ["day_number"]).select(
         "account_id", "seventh_tran_date", "day_number", as_of.alias("as_of_date"), *WEEK_FEATURES
     )
 
 
-def outcomes(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> DataFrame:
+def exclusions(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> DataFrame:
     """Every account with a row in a run's look-back, and why the run emits it or not."""
     rows = portfolio.dated(*rules.lookback(run_date)).ledger.where(F.isnotnull("account_id"))
     used_on = F.when(F.isnotnull("matches"), F.col("transaction_date"))
@@ -100,74 +119,69 @@ def run_date_of_row() -> Column:
     return F.date_add("seventh_tran_date", 1).alias("run_date")
 
 
-def replay_days(portfolio: Portfolio, first_run: date, last_run: date, rules: Rules) -> DataFrame:
-    """Day totals for the runs' weeks, and each account's last day in the look-back before them."""
-    recent, earlier = _split_lookback(portfolio, first_run, last_run, rules)
-    last_use = earlier.groupBy("account_id").agg(F.max("transaction_date").alias("transaction_date"))
-    return day_totals(recent, rules).unionByName(last_use, allowMissingColumns=True)
-
+def week_starts(portfolio: Portfolio, first_run: date, last_run: date, rules: Rules) -> DataFrame:
+    """``account_id`` and ``first_date`` of each day that is the first use in some look-back."""
+    return episode_starts(_lookback_use(portfolio, first_run, last_run, rules), rules)
 
-def days_as_posted(portfolio: Portfolio, first_run: date, last_run: date, rules: Rules) -> DataFrame:
-    """Like :func:`replay_days`, with each day split by ``known_on``, the day its rows arrived.
 
-    Rows that arrive a week or more late add to no week in time, so they share one part per day.
-    """
-    recent, earlier = _split_lookback(portfolio, first_run, last_run, rules)
-    known_on = F.greatest("transaction_date", posting_day())
-    delay = F.least(F.datediff(known_on, "transaction_date"), F.lit(rules.week_days))
-    parts = (
-        counted_rows(recent, rules)
-        .groupBy(*DAY_KEY, delay.alias("delay"))
-        .agg(F.min(known_on).alias("known_on"), *sums(net_measures(rules)))
-        .drop("delay")
-    )
-    known_to_runs = F.greatest(known_on, F.lit(first_run - timedelta(1))).alias("known_on")
-    last_use = earlier.groupBy("account_id", known_to_runs).agg(
-        F.max("transaction_date").alias("transaction_date")
+def known_week_starts(
+    portfolio: Portfolio, first_run: date, last_run: date, rules: Rules
+) -> DataFrame:
+    """Like :func:`week_starts`, where a day starts or blocks a week only if known by its end."""
+    days = (
+        _lookback_use(portfolio, first_run, last_run, rules)
+        .groupBy(*DAY_KEY)
+        .agg(F.min(_known_on()).alias("known_on"))
+        .withColumn("blocked_on", over_past_days("min(known_on)", rules.age_limit_days, 1))
     )
-    return parts.unionByName(last_use, allowMissingColumns=True)
+    week_end = F.date_add("transaction_date", rules.week_days - 1)
+    unblocked = F.isnull("blocked_on") | (F.col("blocked_on") > week_end)
+    starts = days.where((F.col("known_on") <= week_end) & unblocked)
+    return starts.select("account_id", F.col("transaction_date").alias("first_date"))
 
 
-def week_days(
-    days: DataFrame, accounts: DataFrame, first_run: date, last_run: date, rules: Rules = DAILY
+def week_rows(
+    portfolio: Portfolio, starts: DataFrame, first_run: date, last_run: date, rules: Rules
 ) -> DataFrame:
-    """Those of ``days`` that lie in a week which one of the runs emits, anchored."""
-    anchored = with_episode_anchors(days, starts_episode(rules))
-    return _emitted(anchored, accounts, first_run, last_run, rules)
+    """The transactions of those weeks in ``starts`` that one of the runs emits.
 
+    They are ready for :func:`week_features`, and keep any further column of ``starts``.
+    """
+    earliest, latest = rules.week_start(first_run), rules.week_start(last_run)
+    due = starts.where(F.col("first_date").between(earliest, latest))
+    weeks = with_profiles(due, portfolio.accounts, rules).select(
+        *starts.columns,
+        "factor",
+        "max_limit",
+        least_opening(lambda opened: within_age_limit(rules, opened)).alias("opened"),
+    )
+    if rules.age_gate:
+        weeks = weeks.where(F.isnotnull("opened"))
+
+    ledger = portfolio.dated(earliest, last_run - timedelta(1)).ledger
+    use = qualifying_rows(ledger, portfolio.lookup, rules)
+    rows = (
+        skew_safe_join(use, materialize(weeks), ["account_id"])
+        .withColumn("anchor_date", F.col("first_date"))
+        .where(day_offset().between(0, rules.week_days - 1))
+    )
+    if rules.distinct_rows:
+        rows = rows.distinct()
+    # The week starts within the age limit of this opening, so any use since makes it early.
+    early_open = F.when(F.col("transaction_date") >= F.col("opened"), F.col("opened"))
+    return rows.withColumns({**net_measures(rules), "early_open": early_open})
 
-def known_week_days(
-    days: DataFrame, accounts: DataFrame, first_run: date, last_run: date, rules: Rules = DAILY
-) -> DataFrame:
-    """Like :func:`week_days`, where a row starts, blocks or joins a week only if known by its end."""
-    known_on = F.col("known_on")
-    week_end = F.date_add("transaction_date", rules.week_days - 1)
-    blocked_from = over_past_days("min(known_on)", rules.age_limit_days, 1)
-    starts = (known_on <= week_end) & F.coalesce(blocked_from > week_end, F.lit(True))
-    in_time = F.datediff(known_on, "first_date") < rules.week_days
-    anchored = with_episode_anchors(days, starts).where(in_time)
-    return _emitted(anchored, accounts, first_run, last_run, rules)
 
+def posted_in_time(rules: Rules) -> Column:
+    """Whether one of the :func:`week_rows` was in the ledger when its week's run began."""
+    return F.datediff(_known_on(), "first_date") < rules.week_days
 
-def _emitted(
-    anchored: DataFrame, accounts: DataFrame, first_run: date, last_run: date, rules: Rules
-) -> DataFrame:
-    due = F.col("first_date").between(rules.week_start(first_run), rules.week_start(last_run))
-    return with_account_terms(anchored, accounts, rules).where(due & in_week(rules))
 
+def _known_on() -> Column:
+    """A row's posting day. One that was posted ahead, or at no known time, counts on its date."""
+    return F.greatest("transaction_date", posting_day())
 
-def _split_lookback(
-    portfolio: Portfolio, first_run: date, last_run: date, rules: Rules
-) -> tuple[Portfolio, DataFrame]:
-    """The portfolio within the runs' weeks, and the qualifying look-back rows before them.
 
-    The earlier rows, most of a single run's input, can only show that an account was already
-    in use. They need neither their amounts read nor their copies removed.
-    """
-    if last_run < first_run:
-        raise ValueError("the last run date precedes the first")
-    oldest, newest = rules.lookback(first_run, last_run)
-    weeks_from = rules.week_start(first_run)
-    earlier = portfolio.dated(oldest, weeks_from - timedelta(1))
-    recent = portfolio.dated(weeks_from, newest)
-    return recent, qualifying_rows(earlier.ledger, earlier.lookup, rules)
+def _lookback_use(portfolio: Portfolio, first_run: date, last_run: date, rules: Rules) -> DataFrame:
+    seen = portfolio.dated(*rules.lookback(first_run, last_run))
+    return card_use(seen.ledger, seen.lookup, rules)

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from weekone.functions.measures import net_measures
 from weekone.operators.accounts import is_early, with_account_terms
-from weekone.operators.days import DAY_KEY, day_totals, sums
+from weekone.operators.days import DAY_KEY, active_days, day_totals, sums
 from weekone.operators.lookup import qualifying_rows
-from weekone.operators.weeks import day_offset, in_week, week_features, with_anchors
+from weekone.operators.weeks import (
+    anchor_date,
+    day_offset,
+    in_week,
+    landmarks,
+    week_features,
+    with_anchors,
+)
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL, Rules
 from weekone.schemas import WEEK_FEATURES
@@ -28,6 +35,16 @@ def features(portfolio: Portfolio, rules: Rules = HISTORICAL) -> DataFrame:
     return week_features(days.where(in_week(rules)), rules)
 
 
+def weeks(portfolio: Portfolio) -> DataFrame:
+    """One row per used account: where its week lies, and the account terms that weigh it."""
+    days = with_account_terms(active_days(portfolio, HISTORICAL), portfolio.accounts, HISTORICAL)
+    placed = days.groupBy("account_id").agg(
+        *(F.min(day).alias(name) for name, day in landmarks().items()),
+        *(F.max(name).alias(name) for name in ("factor", "versions", "max_limit", "last_open")),
+    )
+    return placed.withColumn("anchor_date", anchor_date(HISTORICAL))
+
+
 def features_of_extract(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """The same features from rows that each carry their own opening date and limit."""
     opened = F.col("date_open")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from weekone.defaults import FIRST_RUN, LAST_RUN
 from weekone.plans import activity, audit, daily, historical, ledger
 from weekone.sources.dataset import Dataset
-from weekone.sources.scratch import materialize
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical features, computed once for an analysis that reads them several times."""
-    return materialize(historical.features(Dataset(spark, data_dir).portfolio()))
+    """Every account's historical features, without storing them."""
+    return historical.features(Dataset(spark, data_dir).portfolio())
 
 
 def point_in_time_features(

@@ -8,7 +8,7 @@ from weekone.functions.numbers import total
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.ranks import top_of_each
 from weekone.schemas import ACCOUNTS, POSTING_COLUMNS, QA_ROWS
-from weekone.sources.scratch import materialize
+from weekone.scratch import materialize
 
 
 def draw_accounts(features: DataFrame, per_cohort: int, seed: int) -> DataFrame:
@@ -27,8 +27,9 @@ def differences(extract: DataFrame, ledger: DataFrame, accounts: DataFrame) -> D
     """
     filed = extract.select(QA_ROWS.names).where(F.isnotnull("account_id"))
     versions = accounts.groupBy(ACCOUNTS.names).agg(F.count("*").alias("ledger_rows"))
-    holders = filed.select("account_id").distinct().join(versions, "account_id", "left")
-    booked = skew_safe_join(ledger.drop(*POSTING_COLUMNS), materialize(holders)).withColumns(
+    covered = filed.select("account_id").distinct().join(versions, "account_id", "left")
+    rows = skew_safe_join(ledger.drop(*POSTING_COLUMNS), materialize(covered), ["account_id"])
+    booked = rows.withColumns(
         {
             "ledger_rows": F.coalesce("ledger_rows", F.lit(1)),
             # A CSV file cannot tell empty text from a missing value.

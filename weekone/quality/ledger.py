@@ -15,16 +15,18 @@ from weekone.operators.weeks import in_week, with_anchors
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
 from weekone.schemas import CODES
-from weekone.sources.scratch import materialize
+from weekone.scratch import materialize
 
 PASSED = "ok"
 
 
 def check_rows(portfolio: Portfolio) -> DataFrame:
     """Every ledger row, once, with the names of the checks that it fails in ``failed_checks``."""
-    openings = account_profiles(portfolio.accounts).select("account_id", "account_rows", "first_open")
+    profiles = account_profiles(portfolio.accounts)
+    openings = materialize(profiles.select("account_id", "account_rows", "first_open"))
     listed = portfolio.lookup.select(*CODES, F.lit(True).alias("listed")).distinct()
-    rows = null_safe_join(skew_safe_join(portfolio.ledger, openings, "left"), listed, CODES, "left")
+    with_openings = skew_safe_join(portfolio.ledger, openings, ["account_id"], "left")
+    rows = null_safe_join(with_openings, listed, CODES, "left")
     failed = all_labels(
         {
             "no_account_id": F.isnull("account_id"),
@@ -41,6 +43,7 @@ def check_rows(portfolio: Portfolio) -> DataFrame:
 
 
 def check_summary(checked: DataFrame) -> DataFrame:
+    """The rows and the amount under each combination of failed checks."""
     return checked.groupBy("failed_checks").agg(
         F.count("*").alias("ledger_rows"), money_total("transaction_amount").alias("total_amount")
     )
@@ -53,7 +56,7 @@ def repeated_ids(ledger: DataFrame) -> DataFrame:
     """
     counts = ledger.where(F.isnotnull("transaction_id")).groupBy("transaction_id").count()
     repeats = materialize(counts.where("count > 1").select("transaction_id"))
-    rows = skew_safe_join(ledger, repeats, "left_semi", key="transaction_id")
+    rows = skew_safe_join(ledger, repeats, ["transaction_id"], "left_semi")
     contents = rows.groupBy(*ledger.drop("time_post").columns).agg(
         F.count("*").alias("ledger_rows"),
         F.count_distinct(F.struct("time_post")).alias("versions"),
@@ -72,10 +75,10 @@ def repeated_ids(ledger: DataFrame) -> DataFrame:
 
 def sign_profile(ledger: DataFrame, lookup: DataFrame) -> DataFrame:
     """How the amounts of debits and credits are signed, by month and group."""
-    amount = F.col("transaction_amount")
+    amount, month = F.col("transaction_amount"), month_of("transaction_date").alias("month")
     return (
         with_groups(ledger.where(is_debit() | is_credit()), lookup.distinct())
-        .groupBy(month_of("transaction_date").alias("month"), "tran_group", "debit_credit_indicator")
+        .groupBy(month, "tran_group", "debit_credit_indicator")
         .agg(
             F.count_if(amount > 0).alias("positive_rows"),
             F.count_if(amount < 0).alias("negative_rows"),

@@ -7,19 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.labels import all_labels, first_label
-from weekone.functions.measures import NET_MEASURES, net_measures
+from weekone.functions.measures import net_measures
 from weekone.functions.numbers import money_total, repeated, total
 from weekone.operators.accounts import within_age_limit
-from weekone.operators.changes import side_by_side
-from weekone.operators.days import DAY_KEY
+from weekone.operators.joins import skew_safe_join
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.weeks import anchor_date, in_week, week_features
-from weekone.plans import daily
-from weekone.plans.historical import anchored_days
+from weekone.plans import daily, historical
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY, HISTORICAL, Rules
-from weekone.schemas import FEATURES
-from weekone.sources.scratch import materialize
+from weekone.schemas import FEATURES, MONEY, MONEY_TOTAL
+from weekone.scratch import materialize
 
 # The historical rules, with at most one of them swapped for the daily job's.
 VARIANTS = {
@@ -34,81 +32,69 @@ VARIANTS = {
 _VALUES = FEATURES.names[1:]
 
 
-def compare_jobs(historical: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Each historical row against the earliest daily row of its account."""
+def compare_jobs(history: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Each historical feature row against the earliest daily row of its account."""
     earliest = daily.earliest_rows(replayed).select(
         "account_id", "daily_rows", F.struct(*_VALUES).alias("daily")
     )
     compared = F.isnotnull("daily")
     unequal = all_labels({name: F.col(name) != F.col(f"daily.{name}") for name in _VALUES})
     status = first_label({"historical_only": ~compared, "same": unequal == ""}, "different")
-    amount_gap = F.col("daily.fwamtprch") - F.col("fwamtprch")
-    return historical.join(earliest, "account_id", "left").select(
+    return history.join(earliest, "account_id", "left").select(
         "account_id",
         F.coalesce("daily_rows", F.lit(0)).alias("daily_rows"),
         status.alias("status"),
         F.when(compared, unequal).alias("differing_columns"),
-        amount_gap.cast(FEATURES["fwamtprch"].dataType).alias("amount_gap"),
+        (F.col("daily.fwamtprch") - F.col("fwamtprch")).cast(MONEY).alias("amount_gap"),
         (F.col("daily.fwnumthigh") - F.col("fwnumthigh")).alias("count_gap"),
     )
 
 
 def late_posting_errors(portfolio: Portfolio, first_run: date, last_run: date) -> DataFrame:
     """The daily rows that, as served on their day, disagree with the complete ledger."""
-    days = materialize(daily.days_as_posted(portfolio, first_run, last_run, DAILY))
-    served, final = (
-        week_features(weeks_of(days, portfolio.accounts, first_run, last_run), DAILY)
-        for weeks_of in (daily.known_week_days, daily.week_days)
-    )
-    change = F.col("change")
-    status = first_label({"missed": change == "inserted", "withdrawn": change == "deleted"}, "changed")
+    runs = first_run, last_run, DAILY
+    as_served = daily.known_week_starts(portfolio, *runs).withColumn("was_served", F.lit(True))
+    complete = daily.week_starts(portfolio, *runs).withColumn("was_served", F.lit(False))
+    was_served, values = F.col("was_served"), F.struct(*_VALUES)
+    rows = daily.week_rows(portfolio, as_served.unionByName(complete), *runs)
+    counted = rows.where(~was_served | daily.posted_in_time(DAILY))
+
+    served, final = F.col("served"), F.col("final")
+    status = first_label({"missed": served.isNull(), "withdrawn": final.isNull()}, "changed")
     return (
-        side_by_side(served, final, ["account_id", "seventh_tran_date"])
-        .where(change != "unchanged")
+        week_features(counted, DAILY, ["was_served"])
+        .groupBy("account_id", "seventh_tran_date")
+        .agg(
+            F.max(F.when(was_served, values)).alias("served"),
+            F.max(F.when(~was_served, values)).alias("final"),
+        )
+        .where(~served.eqNullSafe(final))
         .select(
             "account_id",
             "seventh_tran_date",
             status.alias("status"),
-            F.col("old.fwamtprch").alias("served_fwamtprch"),
-            F.col("new.fwamtprch").alias("final_fwamtprch"),
-            F.col("old.fwnumthigh").alias("served_fwnumthigh"),
-            F.col("new.fwnumthigh").alias("final_fwnumthigh"),
+            served["fwamtprch"].alias("served_fwamtprch"),
+            final["fwamtprch"].alias("final_fwamtprch"),
+            served["fwnumthigh"].alias("served_fwnumthigh"),
+            final["fwnumthigh"].alias("final_fwnumthigh"),
         )
     )
 
 
 def variant_features(portfolio: Portfolio) -> DataFrame:
-    """Every account's features under every variant, from one pass over the ledger.
+    """Every account's features under every variant.
 
+    No variant's week ends after the baseline's, so the rows of that week serve them all.
     ``kept`` is false where the variant's age gate leaves the account out.
     """
-    rows = qualifying_rows(portfolio.ledger, portfolio.lookup, HISTORICAL)
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-
-    def day_sums(rules: Rules) -> Column:
-        copies = F.lit(1).cast("long") if rules.distinct_rows else F.col("copies")
-        return F.struct(*(F.sum(repeated(m, copies)).alias(n) for n, m in net_measures(rules).items()))
-
-    def view(name: str, rules: Rules) -> Column:
-        kept = F.coalesce(within_age_limit(rules), F.lit(False)) if rules.age_gate else F.lit(True)
-        return F.struct(
-            F.lit(name).alias("variant"),
-            kept.alias("kept"),
-            anchor_date(rules).alias("anchor_date"),
-            F.coalesce("versions" if rules.distinct_rows else "account_rows", F.lit(1)).alias("factor"),
-            *(F.col(name)[measure].alias(measure) for measure in NET_MEASURES),
-        )
-
-    days = versions.groupBy(*DAY_KEY).agg(*(day_sums(r).alias(n) for n, r in VARIANTS.items()))
-    views = F.inline(F.array(*(view(name, rules) for name, rules in VARIANTS.items())))
-    # No variant's week ends after the baseline's, so later days go before rows are multiplied.
-    weeks = (
-        anchored_days(days, portfolio.accounts)
-        .where(in_week(HISTORICAL))
-        .select(*DAY_KEY, "first_date", "early_open", "max_limit", views)
-        .where(in_week(HISTORICAL))
-    )
-    return week_features(weeks, HISTORICAL, ["variant", "kept"])
+    weeks = materialize(historical.weeks(portfolio))
+    use = qualifying_rows(portfolio.ledger, portfolio.lookup, HISTORICAL)
+    rows = skew_safe_join(use, weeks, ["account_id"]).where(in_week(HISTORICAL))
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    views = F.inline(F.array(*(_seen_by(name, rules) for name, rules in VARIANTS.items())))
+    shared = ["account_id", "transaction_date", "first_date", "early_open", "max_limit"]
+    viewed = distinct.select(*shared, views).where(in_week(HISTORICAL))
+    return week_features(viewed, HISTORICAL, ["variant", "kept"])
 
 
 def variant_impact(portfolio: Portfolio) -> DataFrame:
@@ -129,3 +115,20 @@ def variant_impact(portfolio: Portfolio) -> DataFrame:
             total(F.when(kept, F.col("fwnumthigh"))).alias("total_fwnumthigh"),
         )
     )
+
+
+def _seen_by(variant: str, rules: Rules) -> Column:
+    """How one variant anchors and weighs a distinct row that the ledger holds ``copies`` times."""
+    measures, factor = net_measures(rules), F.coalesce("versions", F.lit(1))
+    if not rules.distinct_rows:
+        measures = {name: repeated(value, F.col("copies")) for name, value in measures.items()}
+        factor = F.col("factor")
+    measures["purchase_amount"] = measures["purchase_amount"].cast(MONEY_TOTAL)
+    kept = F.coalesce(within_age_limit(rules), F.lit(False)) if rules.age_gate else F.lit(True)
+    return F.struct(
+        F.lit(variant).alias("variant"),
+        kept.alias("kept"),
+        anchor_date(rules).alias("anchor_date"),
+        factor.alias("factor"),
+        *(value.alias(name) for name, value in measures.items()),
+    )

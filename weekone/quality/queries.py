@@ -24,7 +24,7 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids posted more than once: copies, which the daily job removes, or versions that it counts."""
+    """Ids posted more than once: copies, which the daily job removes, or versions it counts."""
     return ledger.repeated_ids(Dataset(spark, data_dir).ledger())
 
 
@@ -55,7 +55,7 @@ def daily_run_exclusions(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Why each account in a daily run's look-back did or did not get a feature row."""
-    return daily.outcomes(Dataset(spark, data_dir).portfolio(), run_date)
+    return daily.exclusions(Dataset(spark, data_dir).portfolio(), run_date)
 
 
 def feature_parity(

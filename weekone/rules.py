@@ -29,7 +29,8 @@ class Rules:
         subtract_credits: Subtract purchase credits from debits. Adding them instead gives a
             net amount where the ledger stores credits as negative numbers.
         moving_anchor: Count the week from the first use within the age limit after opening,
-            rather than from the very first use. Earlier rows still belong to the week.
+            rather than from the very first use. Earlier rows still belong to the week. Daily
+            runs ignore this: their week is the one that has just ended.
         distinct_rows: Count equal ledger rows once, and likewise equal account rows.
         distinct_lookup: Count equal lookup rows once.
         age_gate: Leave out accounts that were not used by the end of the age limit.
@@ -62,8 +63,10 @@ class Rules:
 
         The span reaches back to the opening of any account that can pass the age gate.
         """
-        oldest = self.week_start(first_run) - timedelta(self.age_limit_days)
-        return oldest, (last_run or first_run) - timedelta(1)
+        last_run = last_run or first_run
+        if last_run < first_run:
+            raise ValueError("the last run date precedes the first")
+        return self.week_start(first_run) - timedelta(self.age_limit_days), last_run - timedelta(1)
 
 
 HISTORICAL = Rules(

@@ -1,6 +1,5 @@
 """Declared schemas of the tables that the library reads and writes."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -55,6 +54,7 @@ WORKING_NAMES = {
     "merchant_sic_class_code": "merchant_category_code",
 }
 STORED_NAMES = {working: stored for stored, working in WORKING_NAMES.items()}
+WORKING_LEDGER = schema_of(**{WORKING_NAMES.get(f.name, f.name): f.dataType for f in LEDGER})
 
 ACCOUNTS = schema_of(account_id=LongType(), date_open=DateType(), original_credit_limit=MONEY)
 
@@ -77,13 +77,13 @@ LEDGER_WITH_GROUPS = schema_of(*LEDGER_WITH_ACCOUNTS, tran_group=StringType())
 
 FEATURES = schema_of(
     account_id=LongType(),
-    seventh_tran_date=DateType(),
-    days_to_ftran=LongType(),
-    fwamtprch=MONEY,
-    fwpctprchcl=MONEY,
-    fwmccnumth=LongType(),
-    fwnumcash=LongType(),
-    fwnumthigh=LongType(),
+    seventh_tran_date=DateType(),  # seventh calendar day of use
+    days_to_ftran=LongType(),  # days from opening to first use
+    fwamtprch=MONEY,  # first-week purchase amount
+    fwpctprchcl=MONEY,  # that amount as a percentage of the credit limit
+    fwmccnumth=LongType(),  # debits at merchants on the watch list
+    fwnumcash=LongType(),  # cash advances, less their reversals
+    fwnumthigh=LongType(),  # the two counts together
 )
 MODEL_INPUTS = tuple(FEATURES.names[2:])
 WEEK_FEATURES = tuple(FEATURES.names[3:])
@@ -92,27 +92,3 @@ LOOKUP_LINES = schema_of(line_no=LongType(), line_text=StringType())
 QA_LINES = schema_of(line_id=LongType(), file_name=StringType(), line_text=StringType())
 RUN_LOG = schema_of(run_id=LongType(), run_date=DateType(), succeeded=BooleanType())
 OUTCOMES = schema_of(account_id=LongType(), went_bad=BooleanType(), decided_on=DateType())
-
-
-def conform(rows: DataFrame, schema: StructType, what: str, strict: bool = False) -> DataFrame:
-    """The declared columns of ``rows``, found by name in any order or letter case.
-
-    A column of another type is cast, which cuts timestamps to calendar dates; with ``strict``
-    it is an error instead. ``what`` names the table in error messages.
-    """
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [name for name in schema.names if name not in found]
-    if missing:
-        raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
-    retyped = [field.name for field in schema if found[field.name] != field.dataType]
-    if strict and retyped:
-        details = (
-            f"{name} is {found[name].simpleString()}, not {schema[name].dataType.simpleString()}"
-            for name in retyped
-        )
-        raise SchemaError(f"in {what}, {'; '.join(details)}")
-    if not retyped and rows.columns == schema.names:
-        return rows
-    return rows.selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    )

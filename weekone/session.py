@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Checkpoints of intermediate results are dropped once nothing refers to them.
+    # Spark drops the checkpoints of intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -16,10 +16,16 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName("weekone").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("weekone")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine alone, with as many shuffle partitions as cores."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session(local | dict(settings or {}))
+    return build_session({**local, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

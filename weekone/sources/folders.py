@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,41 +13,40 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_class(self.location).getFileSystem(
-            spark._jsc.hadoopConfiguration()
-        )
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(self.location)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+    def entries(self) -> list[str]:
+        """The sorted names in the folder, apart from those that Spark's readers ignore."""
+        if not self._files.exists(self._root):
+            return []
+        statuses = self._files.listStatus(self._root)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        # One joined text spares a round trip to the JVM for each of what can be thousands.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = map(posixpath.basename, listing.splitlines())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
-        try:
+        with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, and the folders above it; an existing file is an error."""
-        stream = self._files.create(self._path(name), False)
-        try:
+        with closing(self._files.create(self._path(name), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def adopt(self, source: str, name: str) -> None:
         """Rename the folder ``source`` to the new entry ``name`` of this folder, in one step."""
-        self._files.mkdirs(self._path_class(self.location))
+        self._files.mkdirs(self._root)
         if self.has(name):
             raise FileExistsError(self / name)
         if not self._files.rename(self._path_class(source), self._path(name)):

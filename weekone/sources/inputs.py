@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from weekone.functions.cells import cell_value
 from weekone.functions.dates import Period
-from weekone.operators.joins import broadcast_if_small
+from weekone.operators.lookup import ready_for_joins
 from weekone.portfolio import Portfolio
-from weekone.schemas import ACCOUNTS, LEDGER, LOOKUP, WORKING_NAMES, conform
+from weekone.schemas import ACCOUNTS, LEDGER, LOOKUP, WORKING_NAMES
+from weekone.sources.columns import conform
 from weekone.sources.warehouse import WarehouseTable
 
 Location = str | WarehouseTable
@@ -64,48 +64,38 @@ def read_ledger(
 
 
 def read_accounts(spark: SparkSession, location: Location) -> DataFrame:
+    """Opening dates and credit limits; an account can have several rows."""
     if isinstance(location, WarehouseTable):
         return location.read_by_account(ACCOUNTS)
     return read_file(spark, location, ACCOUNTS)
 
 
 def read_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """The code lookup. Its size is checked here, once for all the joins that it will enter."""
-    return broadcast_if_small(read_file(spark, location, LOOKUP))
+    """The transaction group of each code triple, with its size checked for joining."""
+    return ready_for_joins(read_file(spark, location, LOOKUP, multiline=True))
 
 
 def read_file(
-    spark: SparkSession, location: str, schema: StructType, strict: bool = False
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """The declared columns of a file or folder, by name; a missing one is an error.
 
-    A location that ends in ``.csv`` is read as CSV with a header, any other as Parquet.
+    A location that ends in ``.csv`` is read as CSV with a header, where empty cells are null;
+    any other as Parquet. The schema is applied after opening, because Spark's readers would
+    fill a missing Parquet column with nulls and assign CSV columns by position. ``multiline``
+    allows line breaks inside CSV cells, at the price of reading each file in a single task.
     """
     location = str(location)
     if location.rstrip("/").lower().endswith(".csv"):
-        return _read_csv(spark, location, schema)
+        reader = spark.read.options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+        return conform(reader.csv(location, multiLine=multiline), schema, location)
     return conform(spark.read.parquet(location), schema, location, strict)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a new folder of CSV files, each with a header, keeping text exactly as it is."""
     rows.write.csv(location, **_CSV_DIALECT)
-
-
-def _read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Cells are read as text and typed by name, since Spark applies a CSV schema by position."""
-    cells = spark.read.csv(location, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
-    present = {name.lower() for name in cells.columns}
-    typed = {
-        field.name: _checked_cell(field)
-        for field in schema
-        if field.name in present
-        and isinstance(field.dataType, DateType | DecimalType | IntegralType)
-    }
-    return conform(cells.withColumns(typed), schema, location)
-
-
-def _checked_cell(field: StructField) -> Column:
-    text = F.col(field.name)
-    failure = F.raise_error(F.concat(F.lit(f"cannot read {field.name} from the cell "), text))
-    return F.when(text != "", F.coalesce(cell_value(text, field.dataType), failure))

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from weekone.functions.cells import cell_text, cell_value, split_record
 from weekone.functions.labels import first_label
 from weekone.schemas import LOOKUP, QA_ROWS, SchemaError
+from weekone.scratch import materialize
 from weekone.sources.inputs import read_file
-from weekone.sources.scratch import materialize
 
 # The first cell of a QA line is a counter or a remark, and is thrown away.
 QA_HEADER = ("a", *QA_ROWS.names)
@@ -69,7 +69,7 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 def _typed_records(lines: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
     cells = F.col("cells")
     texts = {f"{name}_text": cell_text(F.get(cells, header.index(name))) for name in schema.names}
-    values = {f.name: cell_value(F.col(f"{f.name}_text"), f.dataType) for f in schema}
+    values = {f.name: cell_value(F.col(f"{f.name}_text"), f) for f in schema}
     faults = {"broken_quoting": cells.isNull(), "wrong_cell_count": F.size(cells) != len(header)}
     for name in schema.names:
         faults[f"bad_{name}"] = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()

@@ -2,31 +2,42 @@
 
 Spark writes each run into a hidden folder, and one rename publishes it as the table's next
 ``load=<number>`` partition. Published files are never changed or removed, so a run that stops
-early leaves the table as it was and readers are never disturbed. The file system must rename
-folders atomically, as HDFS and POSIX file systems do.
+early leaves the table as it was and readers are never disturbed. A table that is only appended
+to is an ordinary partitioned Parquet folder.
+
+The file system must rename folders atomically, as HDFS and POSIX file systems do, and a table
+takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, LongType, StructType
 
-from weekone.functions.dates import Period, each_day, month_of
-from weekone.schemas import conform, schema_of
+from weekone.functions.dates import Period, month_of
+from weekone.schemas import schema_of
+from weekone.sources.columns import conform, literal_rows
 from weekone.sources.folders import Folder
 
-_NOTE = "_note.json"
-_REPLACES_EARLIER = "_REPLACES_EARLIER"
+log = logging.getLogger(__name__)
+
+Notes = Mapping[str, Any]
+
+_NOTES_FILE = "_notes.json"
 
 
 class Table:
     """A table that runs append to, by column name.
 
-    A write can carry a ``note``, a small JSON object that is published in the same step as its
-    rows. Jobs record their progress in notes, so that progress and data cannot disagree.
+    A write can carry ``notes``: JSON values that are published in the same step as its rows and
+    kept until a later write changes them. Jobs record their progress in notes, so that progress
+    and data cannot disagree.
     """
 
     max_loads = 24
@@ -40,93 +51,105 @@ class Table:
         return bool(self._loads())
 
     def read(self) -> DataFrame:
-        return self._scan(self._live_loads()).select(self.schema.names)
+        return self._scan(self._live_loads()).drop("load")
+
+    def read_newest(self, wanted: Callable[[Notes], bool]) -> DataFrame:
+        """The rows of the latest appends, back to the first whose notes are not ``wanted``."""
+        loads = takewhile(lambda load: wanted(self._notes([load])), reversed(self._live_loads()))
+        return self._scan(list(loads)).drop("load")
 
-    def append(self, rows: DataFrame, note: Mapping | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        return self._scan([self._write(self._conform(rows), note)]).select(self.schema.names)
+        load = self._write(self._conform(rows), notes)
+        return self._scan([load]).selectExpr(*self.schema.names)
 
-    def replace(self, rows: DataFrame, note: Mapping | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(self._conform(rows), note, replaces_earlier=True)
-        return self.read()
+        return self.append(rows, {**(notes or {}), "first_live_load": self._next_load()})
 
-    def notes(self) -> Iterator[dict]:
-        """The notes of all writes, newest first."""
-        return (self._note(load) for load in reversed(self._loads()))
-
-    def latest(self, key: str):
-        """The value most recently noted under ``key``, or None."""
-        return next((note[key] for note in self.notes() if key in note), None)
+    def noted(self, key: str, default: Any = None) -> Any:
+        """The value most recently noted under ``key``."""
+        return self._notes().get(key, default)
 
     def is_fragmented(self) -> bool:
         """Whether so many loads have piled up that they are worth folding into one."""
         return len(self._live_loads()) > self.max_loads
 
     def superseded(self) -> list[str]:
-        """Folders whose rows no read needs any more, for the owner's retention policy."""
-        live = set(self._live_loads())
-        return [self.folder / load for load in self._loads() if load not in live]
+        """The folders that no read needs any more, for the owner's retention policy."""
+        unused = set(self._loads()) - set(self._live_loads())
+        return [self.folder / _load_name(load) for load in sorted(unused)]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema, f"the input for {self.folder.location}")
+    def _loads(self) -> list[int]:
+        entries = self.folder.entries()
+        if not all(entry.startswith("load=") for entry in entries):
+            raise ValueError(f"{self.folder.location} holds files that are not loads of a table")
+        return [int(entry.removeprefix("load=")) for entry in entries]
 
-    def _loads(self) -> list[str]:
-        return self.folder.find("load=*")
+    def _next_load(self) -> int:
+        return max(self._loads(), default=0) + 1
 
-    def _live_loads(self) -> list[str]:
-        markers = self.folder.find(f"load=*/{_REPLACES_EARLIER}")
-        oldest = markers[-1].partition("/")[0] if markers else ""
-        return [load for load in self._loads() if load >= oldest]
+    def _live_loads(self) -> list[int]:
+        loads = self._loads()
+        notes = self._notes(loads)
+        first, rewritten = notes.get("first_live_load", 0), set(notes.get("rewritten_loads", ()))
+        return [load for load in loads if load >= first and load not in rewritten]
 
-    def _note(self, load: str) -> dict:
-        name = f"{load}/{_NOTE}"
-        return json.loads(self.folder.read_text(name)) if self.folder.has(name) else {}
+    def _notes(self, loads: Sequence[int] | None = None) -> dict[str, Any]:
+        loads = self._loads() if loads is None else loads
+        if not loads:
+            return {}
+        return json.loads(self.folder.read_text(f"{_load_name(loads[-1])}/{_NOTES_FILE}"))
 
-    def _scan(self, loads: Sequence[str], **stored_too) -> DataFrame:
+    def _scan(self, loads: Sequence[int], **stored_too: DataType) -> DataFrame:
         schema = schema_of(*self.schema, **stored_too, load=LongType())
-        reader = self.spark.read.schema(schema)
         if not loads:
-            return reader.parquet().limit(0)
-        paths = [self.folder / load for load in loads]
-        return reader.option("basePath", self.folder.location).parquet(*paths)
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.location)
+        return reader.parquet(*(self.folder / _load_name(load) for load in loads))
+
+    def _conform(self, rows: DataFrame, **stored_too: DataType) -> DataFrame:
+        schema = schema_of(*self.schema, **stored_too)
+        return conform(rows, schema, f"the input for {self.folder.location}")
 
     def _save(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location)
 
-    def _write(self, rows: DataFrame, note: Mapping | None, replaces_earlier: bool = False) -> str:
+    def _write(self, rows: DataFrame, notes: Notes | None) -> int:
+        load = self._next_load()
         with self.folder.staging() as staging:
             self._save(rows, f"{staging}/rows")
-            return self._publish(f"{staging}/rows", note, replaces_earlier)
-
-    def _publish(self, written: str, note: Mapping | None, replaces_earlier: bool = False) -> str:
-        entries = self.folder.find("[^_.]*")
-        if not all(entry.startswith("load=") for entry in entries):
-            raise ValueError(f"{self.folder.location} holds files that are not loads of a table")
-        staged = Folder(self.spark, written)
-        staged.write_text(_NOTE, json.dumps(note or {}))
-        if replaces_earlier:
-            staged.write_text(_REPLACES_EARLIER, "")
-        number = _number(entries[-1]) + 1 if entries else 1
-        load = f"load={number:09d}"
-        self.folder.adopt(written, load)
+            self._publish(f"{staging}/rows", load, notes)
         return load
 
+    def _publish(self, written: str, load: int, notes: Notes | None = None) -> None:
+        """Fails if another writer has published ``load`` since this write began."""
+        all_notes = {**self._notes(), **(notes or {})}
+        Folder(self.spark, written).write_text(_NOTES_FILE, json.dumps(all_notes))
+        self.folder.adopt(written, _load_name(load))
+        log.info("published %s", self.folder / _load_name(load))
+
 
 def append_routed(
     rows: DataFrame, route: Column, tables: Mapping[str, Table]
 ) -> dict[str, DataFrame]:
     """Append each row to the table that ``route`` names, computing the rows only once.
 
-    The tables must share a file system. Returns what each table received, as stored.
+    The tables must share a file system, and are published in the order given. Returns what each
+    one received, as stored.
     """
-    added = {}
+    loads = {name: table._next_load() for name, table in tables.items()}
+    routed = rows.withColumn("route", route)
+    for column in rows.columns:
+        unwanted = [name for name, table in tables.items() if column not in table.schema.names]
+        if unwanted:
+            kept = F.when(~F.col("route").isin(unwanted), F.col(column))
+            routed = routed.withColumn(column, kept)
     with next(iter(tables.values())).folder.staging() as staging:
-        rows.withColumn("route", route).write.parquet(f"{staging}/rows", partitionBy="route")
+        routed.write.parquet(f"{staging}/rows", partitionBy="route")
         for name, table in tables.items():
-            load = table._publish(f"{staging}/rows/route={name}", None)
-            added[name] = table._scan([load]).drop("load")
-    return added
+            table._publish(f"{staging}/rows/route={name}", loads[name])
+    return {name: table._scan([loads[name]]).drop("load") for name, table in tables.items()}
 
 
 class KeyedTable(Table):
@@ -156,17 +179,16 @@ class KeyedTable(Table):
             order = [F.desc(name) for name in (self.precedence, "load") if name]
             place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
             rows = rows.withColumn("place", place).where("place = 1")
-        return rows.where("deleted IS NOT TRUE").select(self.schema.names)
+        return rows.where("deleted IS NOT TRUE").selectExpr(*self.schema.names)
 
     def merge(
-        self, rows: DataFrame, delete: Column | None = None, note: Mapping | None = None
+        self, rows: DataFrame, delete: Column | None = None, notes: Notes | None = None
     ) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys where ``delete`` holds."""
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
-        stored = schema_of(*self.schema, deleted=BooleanType())
-        self._write(conform(marked, stored, f"the input for {self.folder.location}"), note)
+        self._write(self._conform(marked, deleted=BooleanType()), notes)
         if self.is_fragmented():
-            self.replace(self.read(), note)
+            self.replace(self.read())
 
 
 class DatedTable(Table):
@@ -188,45 +210,50 @@ class DatedTable(Table):
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The whole table, or its rows dated within ``period``."""
-        loads = self._live_loads()
+        periods = self._periods()
+        loads = [load for load, own in periods.items() if _overlap(own, period)]
         rows = self._scan(loads, month=DateType())
         rewritten_by = [
-            F.when(self.day.between(*rewritten), _number(load))
-            for load in reversed(loads[1:])
-            if (rewritten := self._period(load))
+            F.when(self.day.between(*periods[load]), load)
+            for place, load in enumerate(loads)
+            if periods[load] and any(_overlap(periods[old], periods[load]) for old in loads[:place])
         ]
         if rewritten_by:
-            rows = rows.where(F.col("load") >= F.coalesce(*rewritten_by, F.lit(0)))
+            rows = rows.where(F.col("load") >= F.greatest(*rewritten_by, F.lit(0)))
         if period:
             months = [day.replace(day=1) for day in period]
             rows = rows.where(F.col("month").between(*months) & self.day.between(*period))
-        return rows.select(self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def replace_period(self, rows: DataFrame, period: Period) -> DataFrame:
         """Make those of ``rows`` dated within ``period`` the table's rows for it."""
-        note = {"period": [day.isoformat() for day in period]}
-        self._write(self._conform(rows).where(self.day.between(*period)), note)
-        return self.read(period)
-
-    def _period(self, load: str) -> tuple[date, ...]:
-        return tuple(map(date.fromisoformat, self._note(load).get("period", ())))
-
-    def _live_loads(self) -> list[str]:
-        live, rewritten = [], set()
-        for load in reversed(super()._live_loads()):
-            period = self._period(load)
-            days = set(each_day(*period)) if period else set()
-            if not period or days - rewritten:
-                live.insert(0, load)
-            rewritten |= days
-        return live
+        first, last = period
+        periods = {load: own for load, own in self._periods().items() if own}
+        covered = [load for load, own in periods.items() if first <= own[0] and own[1] <= last]
+        periods[self._next_load()] = period
+        notes = {
+            "periods": {load: [day.isoformat() for day in own] for load, own in periods.items()},
+            "rewritten_loads": [*self.noted("rewritten_loads", ()), *covered],
+        }
+        return self.append(rows.where(self.day.between(first, last)), notes)
+
+    def _periods(self) -> dict[int, Period | None]:
+        """The live loads, each with the period that it replaced, if it was written for one."""
+        loads, noted = self._live_loads(), self.noted("periods", {})
+        periods = {int(load): tuple(map(date.fromisoformat, ends)) for load, ends in noted.items()}
+        return {load: periods.get(load) for load in loads}
 
     def _save(self, rows: DataFrame, location: str) -> None:
+        # Rebalancing gathers each day in few files, yet splits a very busy day over many tasks.
         clustered = rows.hint("rebalance", self.day).withColumn("month", month_of(self.day))
-        clustered.sortWithinPartitions("month", self.day).write.parquet(
-            location, partitionBy="month"
-        )
+        ordered = clustered.sortWithinPartitions("month", self.day)
+        ordered.write.parquet(location, partitionBy="month")
+
+
+def _load_name(load: int) -> str:
+    return f"load={load:09d}"
 
 
-def _number(load: str) -> int:
-    return int(load.removeprefix("load="))
+def _overlap(one: Period | None, other: Period | None) -> bool:
+    """Whether two periods share a day; None stands for all time."""
+    return one is None or other is None or (one[0] <= other[1] and other[0] <= one[1])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekone.functions.dates import Period
-from weekone.schemas import SchemaError, conform
+from weekone.session import is_local
+from weekone.sources.columns import conform, require_columns
 
 _TUNING = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -76,8 +77,8 @@ class WarehouseTable:
     def read_by_account(self, schema: StructType) -> DataFrame:
         """All rows, divided among the connections by account id."""
         column = self._columns(schema.names)["account_id"]
-        rows = self.warehouse.select(self.name, remainder_slices(column, self.warehouse.connections))
-        return conform(rows, schema, self.name)
+        slices = remainder_slices(column, self.warehouse.connections)
+        return conform(self.warehouse.select(self.name, slices), schema, self.name)
 
     def read_by_date(
         self, schema: StructType, period: Period | None = None, strict: bool = False
@@ -123,15 +124,13 @@ class WarehouseTable:
                 warehouse.execute(f"DROP TABLE {staging}")
 
     def _columns(self, needed: Sequence[str]) -> dict[str, str]:
-        columns = self.warehouse.quoted(self.warehouse.select(self.name).columns)
-        missing = [name for name in needed if name.lower() not in columns]
-        if missing:
-            raise SchemaError(f"{self.name} lacks the columns {', '.join(missing)}")
-        return columns
+        columns = self.warehouse.select(self.name).columns
+        require_columns(columns, needed, self.name)
+        return self.warehouse.quoted(columns)
 
 
 def remainder_slices(column: str, count: int) -> list[str]:
-    """SQL conditions that put every row in exactly one of ``count`` slices, however ids are spaced."""
+    """SQL conditions that put every row in one of ``count`` slices, however ids are spaced."""
     return [f"ABS(MOD(COALESCE({column}, 0), {count})) = {rest}" for rest in range(count)]
 
 
@@ -173,7 +172,7 @@ def embedded_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 
     It lives inside Spark's own process, so it serves local sessions only.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass a Warehouse")
     url = f"jdbc:derby:memory:weekone_{uuid4().hex}"
     try:

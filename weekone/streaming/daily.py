@@ -1,30 +1,26 @@
 """The daily job without a scheduler: a week's features are emitted as soon as the week closes.
 
-The clock is the newest posting day seen. The state is a table of day totals, to which a batch
-only appends; when the clock moves on, the due runs are computed from it and it is cut back to
-what later runs can still see.
+The clock is the newest posting day seen. The state is a table of recent card use, to which a
+batch only appends, without a shuffle. When the clock moves on, the runs that have become due
+are computed from it, and it is cut back to what later runs can still see: the rows of open
+weeks, and one date for each account that was used before them.
 """
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import posting_day, posting_delay
-from weekone.functions.measures import NET_MEASURES
-from weekone.operators.days import DAY_TOTALS, day_totals
-from weekone.operators.weeks import week_features
-from weekone.plans.daily import week_days
+from weekone.operators.lookup import card_use
+from weekone.operators.weeks import episode_starts, week_features
+from weekone.plans.daily import week_rows
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY
-from weekone.schemas import FEATURES, LEDGER, STORED_NAMES
+from weekone.schemas import FEATURES, LEDGER, STORED_NAMES, WORKING_LEDGER
 from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
-from weekone.streaming.feed import Batch, Feed, without_copies
-
-# For rows from which the stream has already removed the copies.
-_DEDUPLICATED = replace(DAILY, distinct_rows=False)
+from weekone.streaming.feed import Batch, Feed
 
 
 def emit_closed_weeks(
@@ -39,11 +35,11 @@ def emit_closed_weeks(
     """Append each first week's features once no posting can be in time for it any more.
 
     Rows posted more than ``lateness_days`` after their date, or lacking either date, count in
-    no week and go to the table ``set_aside``.
+    no week and go to the table ``set_aside``. The feed must be in posting order.
     """
-    holders, codes = read_accounts(spark, accounts), read_lookup(spark, lookup)
+    codes = read_lookup(spark, lookup)
     features, side_table = Table(spark, target, FEATURES), Table(spark, set_aside, LEDGER)
-    state = Table(spark, f"{feed.progress}/day_totals", DAY_TOTALS)
+    state = Table(spark, f"{feed.progress}/recent_use", WORKING_LEDGER)
     lateness = timedelta(lateness_days)
     in_time = F.coalesce(posting_delay() <= lateness_days, F.lit(False))
 
@@ -53,37 +49,36 @@ def emit_closed_weeks(
             return
         if batch.missing_from(side_table):
             late = batch.rows.where(~in_time).withColumnsRenamed(STORED_NAMES)
-            side_table.append(late, batch.note())
+            side_table.append(late, batch.notes())
         oldest, clock = batch.rows.agg(F.min(posting_day()), F.max(posting_day())).first()
         if clock is None:
             return
-        arrived = day_totals(Portfolio(batch.rows.where(in_time), holders, codes), _DEDUPLICATED)
-        noted = state.latest("next_run")
-        first_run = date.fromisoformat(noted) if noted else oldest - lateness
+        arrived = card_use(batch.rows.where(in_time), codes, DAILY)
+        first_run = date.fromisoformat(state.noted("next_run", str(oldest - lateness)))
         last_run = clock - lateness
         if last_run < first_run:
-            state.append(arrived, batch.note(next_run=noted))
+            state.append(arrived, batch.notes())
             return
-        days = state.read().unionByName(arrived)
+        use = state.read().unionByName(arrived)
         if batch.missing_from(features):
-            closed = week_features(week_days(days, holders, first_run, last_run), DAILY)
-            features.append(closed, batch.note())
+            portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
+            closed = week_rows(portfolio, episode_starts(use, DAILY), first_run, last_run, DAILY)
+            features.append(week_features(closed, DAILY), batch.notes())
         next_run = last_run + timedelta(1)
-        state.replace(_still_needed(days, next_run), batch.note(next_run=next_run.isoformat()))
+        state.replace(_still_needed(use, next_run), batch.notes(next_run=str(next_run)))
 
-    rows = feed.read(spark)
-    feed.run(without_copies(rows.where(in_time)).unionByName(rows.where(~in_time)), handle)
+    feed.run(feed.read(spark), handle)
 
 
-def _still_needed(days: DataFrame, next_run: date) -> DataFrame:
-    """The days of open weeks, and each account's last day before them within the look-back."""
+def _still_needed(use: DataFrame, next_run: date) -> DataFrame:
+    """The rows of open weeks, and each account's last day before them within the look-back."""
     day = F.col("transaction_date")
-    is_open = day >= DAILY.week_start(next_run)
-    return (
-        days.where(day >= DAILY.lookback(next_run)[0])
-        .groupBy("account_id", F.when(is_open, day).alias("open_day"))
-        .agg(
-            F.max(day).alias("transaction_date"),
-            *(F.sum(F.when(is_open, F.col(name))).alias(name) for name in NET_MEASURES),
-        )
+    open_from, seen_from = DAILY.week_start(next_run), DAILY.lookback(next_run)[0]
+    last_use = (
+        use.where((day >= seen_from) & (day < open_from))
+        .groupBy("account_id")
+        .agg(F.max(day).alias("transaction_date"))
     )
+    needed = use.where(day >= open_from).unionByName(last_use, allowMissingColumns=True)
+    # Without rebalancing, every batch's small files would be carried along for good.
+    return needed.hint("rebalance")

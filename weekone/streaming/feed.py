@@ -1,27 +1,13 @@
 """The ledger as a stream of Parquet files, and exactly-once handling of its batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from weekone.functions.dates import minute_number
 from weekone.schemas import LEDGER, WORKING_NAMES
-from weekone.sources.folders import Folder
-from weekone.sources.scratch import cached
-from weekone.sources.tables import Table
-
-# How far behind the newest posting time a copy is still recognised.
-COPY_WINDOW = "1 day"
-
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_CHECK_EVERY_SECONDS = 10
-
-
-class FeedOutOfOrder(RuntimeError):
-    """Rows came so far behind the newest posting time that Spark passed over them."""
+from weekone.sources.tables import Notes, Table
 
 
 @dataclass(frozen=True)
@@ -30,16 +16,18 @@ class Batch:
 
     rows: DataFrame
     number: int
-    stream: str
+    stream_id: str
 
     def missing_from(self, table: Table) -> bool:
         """Whether ``table`` has yet to be written for this batch."""
-        written = table.latest(self.stream)
-        return written is None or written < self.number
+        return table.noted(self._key(), -1) < self.number
 
-    def note(self, **more) -> dict:
-        """The note that marks a write as this batch's."""
-        return {self.stream: self.number, **more}
+    def notes(self, **more: Any) -> Notes:
+        """The notes that mark a write as this batch's."""
+        return {self._key(): self.number, **more}
+
+    def _key(self) -> str:
+        return f"last_batch_of_{self.stream_id}"
 
 
 @dataclass(frozen=True)
@@ -62,73 +50,18 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox).withColumnsRenamed(WORKING_NAMES)
 
-    def run(self, rows: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> None:
+    def run(self, rows: DataFrame, handle: Callable[[Batch], Any], mode: str = "append") -> None:
         """Pass each batch of the streaming ``rows`` to ``handle``."""
-        stream = f"batch of {self.progress.rstrip('/')}"
+        spark = rows.sparkSession
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
-            # Counting runs any stateful step exactly once, however often the handler reads.
-            with cached(batch_rows):
-                if batch_rows.count():
-                    handle(Batch(batch_rows, number, stream))
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(Batch(batch_rows, number, stream_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        query = _start(rows.sparkSession, writer.option("checkpointLocation", self.progress))
+        query = writer.option("checkpointLocation", f"{self.progress}/stream").start()
         try:
-            finished = False
-            while not finished:
-                finished = query.awaitTermination(_CHECK_EVERY_SECONDS)
-                _require_order(query)
+            query.awaitTermination()
         finally:
             query.stop()
-
-
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Drop rows equal to an earlier one, also across batches.
-
-    Copies share a posting time, so a row is remembered only until the feed has moved past it.
-    Rows without a posting time can come at any point and are remembered for good.
-    """
-    timed = rows.withColumn("posted_at", F.col("time_post").cast("timestamp"))
-    return timed.withWatermark("posted_at", COPY_WINDOW).dropDuplicates().drop("posted_at")
-
-
-def deliver_in_posting_order(ledger: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:
-    """Replay a stored ledger into a feed's inbox, pausing after each delivery.
-
-    Deliveries cover consecutive spans of posting time; rows without one are spread over them.
-    """
-    minute = minute_number(F.col("time_post"))
-    fractions = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = ledger.agg(F.percentile_approx(minute, fractions, 100)).first()[0] or []
-    in_order = sum(((minute > end).cast("int") for end in ends[:-1]), F.lit(0))
-    delivery = F.coalesce(in_order, F.pmod(F.hash(*ledger.columns), F.lit(deliveries)))
-    folder = Folder(ledger.sparkSession, inbox)
-    with folder.staging() as waiting:
-        ledger.withColumn("part", delivery).write.parquet(f"{waiting}/rows", partitionBy="part")
-        parts = Folder(ledger.sparkSession, f"{waiting}/rows")
-        for number in range(deliveries):
-            if parts.has(f"part={number}"):
-                folder.adopt(parts / f"part={number}", f"delivery-{number}")
-                yield
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start without batches that only move the watermark: no output here waits for one."""
-    setting = spark.conf.get(_EMPTY_BATCHES)
-    spark.conf.set(_EMPTY_BATCHES, "false")
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_EMPTY_BATCHES, setting)
-
-
-def _require_order(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        skipped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
-        if skipped:
-            raise FeedOutOfOrder(
-                f"batch {progress.batchId} had {skipped} rows posted more than {COPY_WINDOW}"
-                " before rows of an earlier batch; they were not processed"
-            )

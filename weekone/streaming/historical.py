@@ -3,6 +3,9 @@
 No row is too late for these features, since any can move an account's anchor. Both streams
 therefore remember day totals, but only for the days that can still fall in the account's week.
 The state stays a few rows per account, and a batch works only on the accounts that it touches.
+
+The state is a table rather than per-account stream state, because that would send all rows of
+a pooled account to one task. Here they are added up by day before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,13 +14,14 @@ from pyspark.sql import functions as F
 from weekone.functions.measures import NET_MEASURES, net_measures
 from weekone.operators.accounts import with_account_terms
 from weekone.operators.days import DAY_KEY, DAY_TOTALS, sums
+from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.weeks import in_week, week_features, with_anchors
-from weekone.plans.alerts import ALERTS, first_alerts, with_counting_spans
+from weekone.plans.alerts import ALERTS, first_alerts, high_count, with_spells
 from weekone.rules import HISTORICAL
 from weekone.schemas import FEATURES
+from weekone.scratch import materialize
 from weekone.sources.inputs import Location, read_accounts, read_lookup
-from weekone.sources.scratch import cached
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming.feed import Batch, Feed
 
@@ -34,21 +38,27 @@ def keep_features_current(
         if memory.has(batch):
             return
         anchored = with_anchors(memory.days_with(batch), HISTORICAL).where(_can_count())
-        with cached(anchored.withColumn("revised", got_news).where("revised")) as days:
-            if batch.missing_from(table):
-                revised = week_features(days.where(in_week(HISTORICAL)), HISTORICAL)
-                table.merge(revised, note=batch.note())
-            memory.remember(days, batch)
+        days = materialize(anchored.withColumn("revised", got_news).where("revised"))
+        if batch.missing_from(table):
+            revised = week_features(days.where(in_week(HISTORICAL)), HISTORICAL)
+            table.merge(revised, notes=batch.notes())
+        memory.remember(days, batch)
 
     feed.run(feed.read(spark), handle)
 
 
 def raise_early_alerts(
-    spark: SparkSession, feed: Feed, accounts: Location, lookup: str, target: str, threshold: int = 5
+    spark: SparkSession,
+    feed: Feed,
+    accounts: Location,
+    lookup: str,
+    target: str,
+    threshold: int = 5,
 ) -> None:
     """Append an alert the first time an account's high-risk count reaches ``threshold``.
 
     The feed must be in posting order, and rows with equal posting times must arrive together.
+    Rows without a posting time are ignored.
     """
     memory = _WeekMemory(spark, feed, accounts, lookup)
     table = Table(spark, target, ALERTS)
@@ -56,12 +66,12 @@ def raise_early_alerts(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        anchored = with_anchors(with_counting_spans(memory.days_with(batch)), HISTORICAL)
-        with cached(anchored.where(_can_count() | (F.size("spans") > 0))) as days:
-            if batch.missing_from(table):
-                alerts = first_alerts(days, memory.postings(batch), threshold)
-                table.append(alerts.join(table.read(), "account_id", "left_anti"), batch.note())
-            memory.remember(days, batch)
+        anchored = with_anchors(with_spells(memory.days_with(batch), threshold), HISTORICAL)
+        days = materialize(anchored.where(_can_count() | (F.size("spells") > 0)))
+        if batch.missing_from(table):
+            alerts = first_alerts(days, memory.postings(batch), threshold)
+            table.append(alerts.join(table.read(), "account_id", "left_anti"), batch.notes())
+        memory.remember(days, batch)
 
     feed.run(feed.read(spark).where(F.isnotnull("time_post")), handle)
 
@@ -73,41 +83,44 @@ class _WeekMemory:
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, accounts: Location, lookup: str):
-        self.accounts, self.lookup = read_accounts(spark, accounts), read_lookup(spark, lookup)
+        self.accounts = accounts
+        self.lookup = read_lookup(spark, lookup)
         self.table = Table(spark, f"{feed.progress}/day_totals", DAY_TOTALS)
+        self.measures = net_measures(HISTORICAL)
+        self.totals = sums({name: F.col(name) for name in NET_MEASURES})
 
     def has(self, batch: Batch) -> bool:
         return not batch.missing_from(self.table)
 
     def postings(self, batch: Batch) -> DataFrame:
         """The batch's qualifying rows, with their posting times and net measures."""
-        measures = (value.alias(name) for name, value in net_measures(HISTORICAL).items())
-        rows = qualifying_rows(batch.rows, self.lookup, HISTORICAL)
-        return rows.select(*DAY_KEY, "time_post", *measures)
+        rows = qualifying_rows(batch.rows, self.lookup, HISTORICAL).withColumns(self.measures)
+        return rows.select(*DAY_KEY, "time_post", *NET_MEASURES)
 
     def days_with(self, batch: Batch) -> DataFrame:
-        """The remembered and the new days of the batch's accounts, with their account terms.
+        """The batch's day totals beside the remembered ones, with their account terms.
 
-        New days have ``is_new`` set, and ``arrived`` is the posting time of their first row.
+        New days have ``is_new`` set, and the ``arrived`` and ``rise`` that alerts need.
         """
-        new = (
-            self.postings(batch)
-            .groupBy(*DAY_KEY)
-            .agg(*_summed(), F.min("time_post").alias("arrived"), F.lit(True).alias("is_new"))
+        new = self.postings(batch).groupBy(*DAY_KEY).agg(
+            *self.totals,
+            F.min("time_post").alias("arrived"),
+            F.sum(F.greatest(high_count(), F.lit(0))).alias("rise"),
+            F.lit(True).alias("is_new"),
+        )
+        remembered, accounts = narrowed_if_few(
+            batch.rows.select("account_id"),
+            self.table.read(),
+            read_accounts(self.table.spark, self.accounts),
         )
-        touched = batch.rows.select("account_id").distinct()
-        remembered = self.table.read().join(touched, "account_id", "left_semi")
         days = new.unionByName(remembered, allowMissingColumns=True)
-        return with_account_terms(days, self.accounts.join(touched, "account_id", "left_semi"), HISTORICAL)
+        terms = ["factor", "max_limit", "last_open", "early_open"]
+        return with_account_terms(days, accounts, HISTORICAL).select(*days.columns, *terms)
 
     def remember(self, anchored_days: DataFrame, batch: Batch) -> None:
-        self.table.append(anchored_days.where(F.col("is_new") & _can_count()), batch.note())
+        self.table.append(anchored_days.where(F.col("is_new") & _can_count()), batch.notes())
         if self.table.is_fragmented():
-            self.table.replace(self.table.read().groupBy(*DAY_KEY).agg(*_summed()), batch.note())
-
-
-def _summed() -> list[Column]:
-    return sums({name: F.col(name) for name in NET_MEASURES})
+            self.table.replace(self.table.read().groupBy(*DAY_KEY).agg(*self.totals))
 
 
 def _can_count() -> Column:

@@ -4,16 +4,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from weekone.functions.dates import instant
 from weekone.functions.measures import is_credit, is_debit, is_watch_debit
 from weekone.functions.numbers import money_total
+from weekone.operators.changes import unseen_rows
+from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import with_groups
 from weekone.plans.ledger import with_accounts
 from weekone.rules import DAILY
-from weekone.schemas import LEDGER_WITH_GROUPS, MONEY_TOTAL, schema_of
+from weekone.schemas import LEDGER_WITH_GROUPS, MONEY_TOTAL, WORKING_LEDGER, schema_of
+from weekone.scratch import materialize
 from weekone.sources.inputs import Location, read_accounts, read_lookup
-from weekone.sources.scratch import materialize
 from weekone.sources.tables import Table
-from weekone.streaming.feed import Batch, Feed, without_copies
+from weekone.streaming.feed import Batch, Feed
 
 GROUP_TOTALS = schema_of(
     transaction_date=DateType(),
@@ -26,16 +29,45 @@ GROUP_TOTALS = schema_of(
 
 
 def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, target: str) -> None:
-    """Append arriving postings to an enriched table, without the copies that the feed delivers."""
-    holders = materialize(read_accounts(spark, accounts).distinct())
+    """Append arriving postings to an enriched table, without the copies that the feed delivers.
+
+    Copies share a posting time, so a batch is compared only with the stored rows posted since
+    its oldest. In posting order those are next to none; disorder costs time but loses no row,
+    as a watermark would. Rows without a posting time can come at any point, and are kept apart
+    for comparison.
+    """
     groups = read_lookup(spark, lookup).distinct()
     table = Table(spark, target, LEDGER_WITH_GROUPS)
+    untimed = Table(spark, f"{feed.progress}/untimed_rows", WORKING_LEDGER)
+    posted, day = F.col("time_post"), F.col("transaction_date")
+    untimed_day = F.when(posted.isNull(), day)
 
-    def append(batch: Batch) -> None:
+    def handle(batch: Batch) -> None:
+        # The untimed rows are written last, so a batch that they lack can be done again.
+        if not batch.missing_from(untimed):
+            return
         if batch.missing_from(table):
-            table.append(with_groups(with_accounts(batch.rows, holders), groups), batch.note())
+            append_unseen(batch)
+        untimed.append(batch.rows.where(posted.isNull()).distinct(), batch.notes())
+        if untimed.is_fragmented():
+            untimed.replace(untimed.read().distinct().orderBy(day, "account_id", "transaction_id"))
+
+    def append_unseen(batch: Batch) -> None:
+        oldest, newest, *untimed_days = batch.rows.agg(
+            F.min(posted), F.max(posted), F.min(untimed_day), F.max(untimed_day)
+        ).first()
+        seen = untimed.read().where(day.isNull() | day.between(*untimed_days))
+        reached = table.noted("newest_posting", "")
+        if oldest:
+            recent = table.read_newest(lambda notes: notes["newest_posting"] >= str(oldest))
+            seen = seen.unionByName(recent.where(posted >= instant(oldest)).select(seen.columns))
+            reached = max(reached, str(newest))
+        rows = materialize(unseen_rows(batch.rows, seen))
+        (theirs,) = narrowed_if_few(batch.rows.select("account_id"), read_accounts(spark, accounts))
+        enriched = with_groups(with_accounts(rows, materialize(theirs.distinct())), groups)
+        table.append(enriched, batch.notes(newest_posting=reached))
 
-    feed.run(without_copies(feed.read(spark)), append)
+    feed.run(feed.read(spark), handle)
 
 
 def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str) -> None:
@@ -56,4 +88,4 @@ def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str)
         )
     )
     table = Table(spark, target, GROUP_TOTALS)
-    feed.run(totals, lambda batch: table.replace(batch.rows, batch.note()), mode="complete")
+    feed.run(totals, lambda batch: table.replace(batch.rows, batch.notes()), mode="complete")

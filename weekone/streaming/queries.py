@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekone.plans.alerts import ALERTS
 from weekone.schemas import FEATURES, LEDGER_WITH_GROUPS
+from weekone.scratch import scratch_folder
 from weekone.sources.dataset import Dataset
-from weekone.sources.scratch import scratch_folder
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming import daily, historical, ledger
-from weekone.streaming.feed import Feed, deliver_in_posting_order
+from weekone.streaming.feed import Feed
+from weekone.streaming.replay import deliver_in_posting_order
 
 DELIVERIES = 3
 
