@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, RUN_DATE
 from weekone.models import bands, evidence, outliers, risk, scorecard, segments
-from weekone.plans.queries import account_features
+from weekone.plans import historical
 from weekone.scratch import scratch_folder
 from weekone.sources.dataset import Dataset
 from weekone.sources.inputs import Inputs
@@ -63,12 +63,12 @@ def risk_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_week_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Every account's segment of similar first-week behaviour."""
     model = scratch_folder(spark, "segments")
-    return segments.segment_accounts(account_features(spark, data_dir), model, count)
+    return segments.fit_segments(spark, Dataset(spark, data_dir).inputs(), model, count)
 
 
 def unusual_first_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts, ranked by how unusual their first week was, to surface abuse or data faults."""
-    return outliers.rank_unusual(account_features(spark, data_dir))
+    return outliers.rank_unusual(historical.features(Dataset(spark, data_dir).portfolio()))
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 from weekone.models.parallel import fit_each
 from weekone.models.scaling import Scaling
 from weekone.models.scorecard import NotConverged
-from weekone.schemas import MODEL_INPUTS, schema_of
+from weekone.plans import daily, historical
+from weekone.rules import DAILY
+from weekone.schemas import HISTORY_LEDGER, MODEL_INPUTS, schema_of
 from weekone.scratch import materialize
 from weekone.sources.columns import literal_rows
+from weekone.sources.inputs import Inputs
 from weekone.sources.tables import Table
 
 Centres = Sequence[Sequence[float]]
@@ -61,6 +65,20 @@ class Segments:
         return cls(scaling, [row.centre for row in rows], [row.accounts for row in rows])
 
 
+def fit_segments(
+    spark: SparkSession, inputs: Inputs, model: str, count: int = 5, seed: int = 0
+) -> DataFrame:
+    """Group all accounts into segments by their historical features, and store the segments."""
+    features = historical.features(inputs.read(spark, columns=HISTORY_LEDGER))
+    return segment_accounts(features, model, count, seed)
+
+
+def assign_daily(spark: SparkSession, inputs: Inputs, model: str, run_date: date) -> DataFrame:
+    """Assign a daily run's accounts to the stored segments."""
+    rows = daily.features(inputs.read(spark, DAILY.lookback(run_date)), run_date)
+    return Segments.load(spark, model).assign(rows)
+
+
 def segment_accounts(features: DataFrame, model: str, count: int = 5, seed: int = 0) -> DataFrame:
     """Group feature rows into ``count`` segments, and store those at ``model``."""
     features = materialize(features)

@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, LAST_RUN
 from weekone.monitoring import profiles, review, sketches
-from weekone.plans import daily
-from weekone.plans.queries import account_features
+from weekone.plans import daily, historical
 from weekone.sources.dataset import Dataset
 
 
 def cohort_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each feature, by monthly cohort and over all accounts."""
-    return profiles.cohort_summary(account_features(spark, data_dir))
+    return profiles.cohort_summary(_features(spark, data_dir))
 
 
 def feature_drift(
     spark: SparkSession, data_dir: str, baseline_before: date = date(2024, 1, 1)
 ) -> DataFrame:
     """How far each feature's distribution in each new cohort has moved from a baseline."""
-    return profiles.drift(account_features(spark, data_dir), baseline_before)
+    return profiles.drift(_features(spark, data_dir), baseline_before)
 
 
 def feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every account stands in the whole portfolio on each feature."""
-    return profiles.percentiles(account_features(spark, data_dir))
+    return profiles.percentiles(_features(spark, data_dir))
 
 
 def feature_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the features repeat each other, undisturbed by extreme values."""
-    return profiles.rank_correlations(account_features(spark, data_dir))
+    return profiles.rank_correlations(_features(spark, data_dir))
 
 
 def review_queue(
@@ -53,7 +52,7 @@ def watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated portfolio-wide quantiles of the features, to set caps and cut-offs."""
-    return sketches.feature_quantiles(account_features(spark, data_dir))
+    return sketches.feature_quantiles(_features(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +74,7 @@ def approx_heavy_accounts(
 ) -> DataFrame:
     """The pooled accounts that dominate the ledger, whose features are no one card holder's."""
     return sketches.heavy_accounts(Dataset(spark, data_dir).ledger(), must_share, may_share)
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return historical.features(Dataset(spark, data_dir).portfolio())

@@ -10,11 +10,6 @@ from weekone.plans import activity, audit, daily, historical, ledger
 from weekone.sources.dataset import Dataset
 
 
-def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's historical features, without storing them."""
-    return historical.features(Dataset(spark, data_dir).portfolio())
-
-
 def point_in_time_features(
     spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
 ) -> DataFrame:
@@ -41,14 +36,18 @@ def rolling_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.rolling_weeks(Dataset(spark, data_dir).portfolio())
 
 
-def first_week_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_week_transactions(
+    spark: SparkSession, data_dir: str, account_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Audit trail: each transaction behind the historical features, with what it adds."""
-    return audit.week_transactions(Dataset(spark, data_dir).portfolio())
+    return audit.week_transactions(Dataset(spark, data_dir).portfolio().only(account_ids))
 
 
-def first_week_workings(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_week_workings(
+    spark: SparkSession, data_dir: str, account_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Each account's anchor, opening date, limit and gross totals, to retrace its features."""
-    return audit.week_workings(Dataset(spark, data_dir).portfolio())
+    return audit.week_workings(Dataset(spark, data_dir).portfolio().only(account_ids))
 
 
 def activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three inputs of every feature computation, kept together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -32,7 +33,13 @@ class Portfolio:
 
     def below(self, account_cap: int | None) -> "Portfolio":
         """Only the accounts with ids below the cap, for a trial run; all of them without one."""
-        if account_cap is None:
+        return self if account_cap is None else self._accounts(F.col("account_id") < account_cap)
+
+    def only(self, account_ids: Sequence[int] | None) -> "Portfolio":
+        """Only the given accounts, to look into them; all of them without a list."""
+        if account_ids is None:
             return self
-        kept = F.col("account_id") < account_cap
+        return self._accounts(F.col("account_id").isin(list(account_ids)))
+
+    def _accounts(self, kept: Column) -> "Portfolio":
         return Portfolio(self.ledger.where(kept), self.accounts.where(kept), self.lookup)
