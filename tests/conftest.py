@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import awkward, golden
+from tests.support import awkward, golden, risky
 from weekone.operators.joins import BROADCAST_SETTING
 from weekone.session import local_session
 from weekone.sources.dataset import Dataset
@@ -61,3 +61,8 @@ def awkward_data(spark, awkward_dir) -> Dataset:
 @pytest.fixture(scope="session")
 def golden_data(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, golden.write(tmp_path_factory.mktemp("golden")))
+
+
+@pytest.fixture(scope="session")
+def risky_data(spark, tmp_path_factory) -> Dataset:
+    return Dataset(spark, risky.write(tmp_path_factory.mktemp("risky")))

@@ -4,11 +4,9 @@ The sample runs with the usual plans. The awkward portfolio runs with the plans
 so that salted joins and ranks across partitions must give the same rows.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
+from tests.support.batch import started_together
 from tests.support.compare import assert_same_rows, stated
 from weekone import statements
 from weekone.catalog import named_queries
@@ -17,28 +15,21 @@ QUERIES = {name: query for name, query in named_queries().items() if statements.
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, shuffling_spark, sample_dir, awkward_dir) -> Iterator[dict]:
-    """The selected cases, run a few at a time: small queries leave most cores idle."""
+def results(request, spark, shuffling_spark, sample_dir, awkward_dir):
     setups = {"sample": (spark, sample_dir), "awkward": (shuffling_spark, awkward_dir)}
 
     def run(name: str, data: str) -> tuple:
         session, data_dir = setups[data]
         return QUERIES[name](session, data_dir).toArrow(), stated(name, data_dir)
 
-    pool = ThreadPoolExecutor(5)
-    started: dict[tuple, Future] = {}
-    for item in request.session.items:
-        if getattr(item, "module", None) is request.module:
-            case = item.callspec.params["name"], item.callspec.params["data"]
-            started[case] = pool.submit(run, *case)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with started_together(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["awkward", "sample"])
-def test_query_returns_what_its_statement_says(results, name, data):
-    actual, expected = results[name, data].result()
+def test_query_returns_what_its_statement_says(request, results, name, data):
+    actual, expected = results[request.node.name].result()
 
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names

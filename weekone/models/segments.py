@@ -94,12 +94,14 @@ def segment_accounts(features: DataFrame, model: str, count: int = 5, seed: int
 
 def _starting_centres(features: DataFrame, scaling: Scaling, count: int, seed: int) -> Centres:
     """The best of several k-means runs, since one alone can end in a poor local optimum."""
-    if count == 1:
+    distinct_points = features.agg(F.approx_count_distinct(F.struct(*MODEL_INPUTS))).first()[0]
+    # Spark's k-means fails without enough points. Settling then grows segments from one centre.
+    if count == 1 or distinct_points <= count:
         return [[0.0] * len(MODEL_INPUTS)]
     vectors = features.select(scaling.vector())
 
     def attempt(number: int) -> tuple[float, Centres]:
-        model = KMeans(k=count, seed=seed + number, tol=1e-3).fit(vectors)
+        model = KMeans(k=count, seed=seed + number, initSteps=4, tol=1e-3).fit(vectors)
         return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
 
     return min(fit_each(features.sparkSession, attempt, range(RESTARTS)))[1]

@@ -5,7 +5,6 @@ SELECT
   seventh_tran_date,
   CAST(date_trunc('month', seventh_tran_date) AS DATE) AS month,
   went_bad,
-  unnest([1, 2, 3, 4, 5, 6]) AS feature_number,
   unnest(['days_to_ftran', 'fwamtprch', 'fwpctprchcl', 'fwmccnumth', 'fwnumcash', 'fwnumthigh'])
     AS feature,
   CAST(

@@ -135,20 +135,26 @@ def append_routed(
 ) -> dict[str, DataFrame]:
     """Append each row to the table that ``route`` names, computing the rows only once.
 
-    The tables must share a file system, and are published in the order given. Returns what each
-    one received, as stored.
+    The tables must share a file system, and are published in the order given. Their files hold
+    each other's columns too, as nulls. Returns what each table received, as stored.
     """
     loads = {name: table._next_load() for name, table in tables.items()}
-    routed = rows.withColumn("route", route)
-    for column in rows.columns:
-        unwanted = [name for name, table in tables.items() if column not in table.schema.names]
-        if unwanted:
-            kept = F.when(~F.col("route").isin(unwanted), F.col(column))
-            routed = routed.withColumn(column, kept)
+
+    def if_wanted(column: str) -> Column:
+        wanted_by = [name for name, table in tables.items() if column in table.schema.names]
+        return F.when(F.col("route").isin(wanted_by), F.col(column))
+
+    shared = set.intersection(*(set(table.schema.names) for table in tables.values()))
+    routed = rows.withColumn("route", route).withColumns(
+        {column: if_wanted(column) for column in rows.columns if column not in shared}
+    )
     with next(iter(tables.values())).folder.staging() as staging:
-        routed.write.parquet(f"{staging}/rows", partitionBy="route")
+        written = Folder(rows.sparkSession, f"{staging}/rows")
+        routed.write.parquet(written.location, partitionBy="route")
         for name, table in tables.items():
-            table._publish(f"{staging}/rows/route={name}", loads[name])
+            if not written.has(f"route={name}"):
+                rows.limit(0).write.parquet(written / f"route={name}")
+            table._publish(written / f"route={name}", loads[name])
     return {name: table._scan([loads[name]]).drop("load") for name, table in tables.items()}
 
 
