@@ -33,12 +33,6 @@ def posting_delay() -> Column:
     return F.datediff(posting_day(), "transaction_date")
 
 
-def minute_number(moment: Column) -> Column:
-    """Whole minutes from the start of 1970 to a wall-clock time."""
-    days = F.unix_date(moment.cast("date")).cast("long")
-    return (days * 24 + F.hour(moment)) * 60 + F.minute(moment)
-
-
 def each_day(first: date, last: date) -> list[date]:
     """The dates ``first`` through ``last``."""
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]

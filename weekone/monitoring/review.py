@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from weekone.functions.measures import is_debit
 from weekone.functions.numbers import total
+from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.ranks import top_of_each
-from weekone.plans.audit import rows_in_weeks
+from weekone.operators.weeks import in_week, totals_in_weeks
+from weekone.plans import historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
 
@@ -30,13 +32,16 @@ def merchant_codes(portfolio: Portfolio, outcomes: DataFrame) -> DataFrame:
     """First-week debits and the later bad rate of every merchant code, listed or not."""
     code = F.col("merchant_category_code")
     debits = portfolio.ledger.where(is_debit() & code.isNotNull())
+    counts = {"debit_rows": F.col("matches"), "cash_rows": F.col("cash_matches")}
+    days = totals_in_weeks(
+        qualifying_rows(debits, portfolio.lookup, HISTORICAL),
+        lambda rows: rows.groupBy(*DAY_KEY, code).agg(*sums(counts)),
+        historical.weeks(portfolio).select("account_id", "anchor_date", "factor"),
+        in_week(HISTORICAL),
+    )
     usage = (
-        rows_in_weeks(qualifying_rows(debits, portfolio.lookup, HISTORICAL), portfolio)
-        .groupBy("account_id", code)
-        .agg(
-            F.sum(F.col("matches") * F.col("factor")).alias("debit_rows"),
-            F.sum(F.col("cash_matches") * F.col("factor")).alias("cash_rows"),
-        )
+        days.groupBy("account_id", code)
+        .agg(*sums({name: F.col(name) * F.col("factor") for name in counts}))
         .join(outcomes, "account_id", "left")
     )
     listed = usage.sparkSession.tvf.explode(F.lit(list(HISTORICAL.watch_list)))

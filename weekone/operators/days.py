@@ -28,12 +28,16 @@ DAY_TOTALS = schema_of(
 )
 
 
-def counted_rows(portfolio: Portfolio, rules: Rules) -> DataFrame:
-    """The qualifying rows, without exact copies if the rules say so."""
-    rows = qualifying_rows(portfolio.ledger, portfolio.lookup, rules)
+def without_copies(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Whole ledger rows, with equal ones reduced to one if the rules say so."""
     return rows.distinct() if rules.distinct_rows else rows
 
 
+def counted_rows(portfolio: Portfolio, rules: Rules) -> DataFrame:
+    """The qualifying rows, each as often as the rules count it."""
+    return without_copies(qualifying_rows(portfolio.ledger, portfolio.lookup, rules), rules)
+
+
 def sums(measures: Mapping[str, Column]) -> list[Column]:
     """The sum of each measure, under the measure's name."""
     return [F.sum(measure).alias(name) for name, measure in measures.items()]

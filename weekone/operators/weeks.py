@@ -4,15 +4,17 @@ The windows here are partitioned by account, so they must only run on rows that
 reduced to at most a few per account and day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.numbers import percent_of_limit, total
 from weekone.operators.accounts import within_age_limit
+from weekone.operators.joins import fits_broadcast
 from weekone.rules import Rules
 from weekone.schemas import MONEY
+from weekone.scratch import materialize
 
 
 def over_past_days(aggregate: str, farthest: int | None, nearest: int) -> Column:
@@ -90,19 +92,34 @@ def in_week(rules: Rules) -> Column:
     return inside & within_age_limit(rules) if rules.age_gate else inside
 
 
-def week_features(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def totals_in_weeks(
+    rows: DataFrame, add_up: Callable[[DataFrame], DataFrame], weeks: DataFrame, inside: Column
+) -> DataFrame:
+    """Ledger ``rows`` added up by day, each total beside the week that it lies ``inside``.
+
+    Joining after ``add_up`` keeps a pooled account from filling one task. If the weeks can be
+    broadcast, the rows outside them are dropped first and never shuffled at all.
+    """
+    weeks = materialize(weeks.withColumnRenamed("account_id", "week_account"))
+    matched = (F.col("account_id") == F.col("week_account")) & inside
+    if fits_broadcast(weeks):
+        weeks = F.broadcast(weeks)
+        rows = rows.join(weeks, matched, "left_semi")
+    return add_up(rows).join(weeks, matched).drop("week_account")
+
+
+def week_features(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Add up weeks to one feature row per account, ``first_date`` and further keys ``by``.
 
-    ``rows`` are single transactions or day totals. They carry the net measures, the week's
-    ``first_date``, ``anchor_date`` and ``early_open``, and the account's ``factor`` and
-    ``max_limit``.
+    ``days`` carry the net measures, the week's ``first_date``, ``anchor_date`` and
+    ``early_open``, and the account's ``factor`` and ``max_limit``.
     """
 
     def scaled(measure: str) -> Column:
         return total(measure) * F.max("factor")
 
     waited = F.datediff(F.max("anchor_date"), F.min("early_open"))
-    totals = rows.groupBy("account_id", "first_date", *by).agg(
+    totals = days.groupBy("account_id", "first_date", *by).agg(
         F.coalesce(waited, F.lit(0)).cast("long").alias("days_to_ftran"),
         scaled("purchase_amount").cast(MONEY).alias("fwamtprch"),
         scaled("watch_count").alias("fwmccnumth"),

@@ -81,28 +81,26 @@ def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFr
         .withColumn("since", F.greatest("since", "time_post"))
         .where(_precedes(F.col("since"), F.col("until")))
     )
-    ends = F.array(
-        F.struct(F.col("since").alias("moment"), F.lit(1).alias("sign")),
-        F.struct(F.col("until").alias("moment"), F.lit(-1).alias("sign")),
+    high, amount, factor = high_count(), F.col("purchase_amount"), F.col("factor")
+    enters = F.struct(F.col("since").alias("moment"), high.alias("high"), amount.alias("amount"))
+    leaves = F.struct(
+        F.col("until").alias("moment"), (-high).alias("high"), (-amount).alias("amount")
     )
-    weight = F.col("sign") * F.col("factor")
     steps = (
-        rows.select("*", F.inline(ends))
+        rows.select("account_id", factor, F.inline(F.array(enters, leaves)))
         .where(F.isnotnull("moment"))
-        .groupBy("account_id", "moment")
-        .agg(
-            total(high_count() * weight).alias("high"),
-            money_total(F.col("purchase_amount") * weight).alias("amount"),
-        )
+        .groupBy("account_id", factor, "moment")
+        .agg(total("high").alias("high"), money_total("amount").alias("amount"))
     )
+    count = F.col("high_through") * factor
     return (
         running_totals(steps, ["account_id"], ["moment"], ["high", "amount"])
-        .where((F.col("moment") > instant(datetime.min)) & (F.col("high_through") >= threshold))
+        .where((F.col("moment") > instant(datetime.min)) & (count >= threshold))
         .groupBy("account_id")
         .agg(
             F.min("moment").alias("alert_time"),
-            F.min_by("high_through", "moment").alias("fwnumthigh"),
-            F.min_by("amount_through", "moment").cast(MONEY).alias("fwamtprch"),
+            F.min_by(count, "moment").alias("fwnumthigh"),
+            (F.min_by("amount_through", "moment") * F.max(factor)).cast(MONEY).alias("fwamtprch"),
         )
     )
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekone.functions.measures import gross_measures, is_credit, is_debit, is_watch_debit
+from weekone.functions.measures import (
+    gross_measures,
+    has_account_and_date,
+    is_credit,
+    is_debit,
+    is_watch_debit,
+)
 from weekone.functions.numbers import total
 from weekone.operators.days import DAY_KEY, counted_rows, sums
 from weekone.operators.joins import skew_safe_join
@@ -17,23 +23,17 @@ from weekone.schemas import MONEY
 from weekone.scratch import materialize
 
 
-def rows_in_weeks(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
-    """Those ledger ``rows`` that are dated up to the end of their account's historical week.
-
-    Each comes once, with its ``anchor_date`` and the ``factor`` by which account rows repeat it.
-    """
-    weeks = historical.weeks(portfolio).select("account_id", "anchor_date", "factor")
-    return skew_safe_join(rows, materialize(weeks), ["account_id"]).where(in_week(HISTORICAL))
-
-
 def week_transactions(portfolio: Portfolio) -> DataFrame:
     """One row for each time a transaction counts in a week, with what it adds to the features."""
     group = F.col("tran_group")
     direction = F.when(is_debit(), 1).when(is_credit(), -1)
     purchase = F.when((group == PURCHASES) & direction.isNotNull(), F.col("transaction_amount"))
     grouped = with_groups(portfolio.ledger, portfolio.lookup)
+    use = grouped.where(has_account_and_date() & group.isin(*HISTORICAL.qualifying_groups))
+    weeks = historical.weeks(portfolio).select("account_id", "anchor_date", "factor")
     return (
-        rows_in_weeks(grouped.where(group.isin(*HISTORICAL.qualifying_groups)), portfolio)
+        skew_safe_join(use, materialize(weeks), ["account_id"])
+        .where(in_week(HISTORICAL))
         .withColumn("account_row", F.explode(F.sequence(F.lit(1), "factor")))
         .select(
             "account_id",

@@ -2,8 +2,8 @@
 
 A run emits an account if the earliest use that it sees in its look-back starts the week just
 ended. The work has two steps. The first finds those weeks from ids, dates and codes alone. The
-second reads whole rows, and keeps only the few that lie in such a week before it compares them
-to remove copies. Any number of run dates takes the same two steps.
+second reads whole rows for the dates of those weeks only, removes copies and adds them up. Any
+number of run dates takes the same two steps.
 """
 
 from collections.abc import Sequence
@@ -21,14 +21,19 @@ from weekone.operators.accounts import (
     with_profiles,
     within_age_limit,
 )
-from weekone.operators.days import DAY_KEY
-from weekone.operators.joins import null_safe_join, skew_safe_join
+from weekone.operators.days import DAY_KEY, sums, without_copies
+from weekone.operators.joins import null_safe_join
 from weekone.operators.lookup import card_use, code_matches, qualifying_rows
-from weekone.operators.weeks import day_offset, episode_starts, over_past_days, week_features
+from weekone.operators.weeks import (
+    day_offset,
+    episode_starts,
+    over_past_days,
+    totals_in_weeks,
+    week_features,
+)
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY, Rules
 from weekone.schemas import CODES, WEEK_FEATURES
-from weekone.scratch import materialize
 
 
 def features(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> DataFrame:
@@ -38,7 +43,7 @@ def features(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> Data
         .groupBy("account_id")
         .agg(F.min("transaction_date").alias("first_date"))
     )
-    return week_features(week_rows(portfolio, starts, run_date, run_date, rules), rules)
+    return week_features(days_of_weeks(portfolio, starts, run_date, run_date, rules), rules)
 
 
 def replay(
@@ -46,7 +51,7 @@ def replay(
 ) -> DataFrame:
     """The rows of every run from ``first_run`` through ``last_run``, over the ledger as it is."""
     starts = week_starts(portfolio, first_run, last_run, rules)
-    return week_features(week_rows(portfolio, starts, first_run, last_run, rules), rules)
+    return week_features(days_of_weeks(portfolio, starts, first_run, last_run, rules), rules)
 
 
 def replay_dates(
@@ -56,7 +61,7 @@ def replay_dates(
     span = min(run_dates), max(run_dates)
     wanted = F.col("first_date").isin([rules.week_start(day) for day in run_dates])
     starts = week_starts(portfolio, *span, rules).where(wanted)
-    return week_features(week_rows(portfolio, starts, *span, rules), rules)
+    return week_features(days_of_weeks(portfolio, starts, *span, rules), rules)
 
 
 def point_in_time(
@@ -65,8 +70,8 @@ def point_in_time(
     """The rows of a range of runs, each seeing only what was posted before its run date."""
     known = portfolio.known_before(last_run)
     starts = known_week_starts(known, first_run, last_run, rules)
-    rows = week_rows(known, starts, first_run, last_run, rules)
-    return week_features(rows.where(posted_in_time(rules)), rules)
+    days = days_of_weeks(known, starts, first_run, last_run, rules)
+    return week_features(days.where(posted_in_time(rules)), rules)
 
 
 def progress(
@@ -74,10 +79,10 @@ def progress(
 ) -> DataFrame:
     """For each replayed week, the features as they stood after each of its days."""
     starts = week_starts(portfolio, first_run, last_run, rules)
-    rows = week_rows(portfolio, starts, first_run, last_run, rules)
+    days = days_of_weeks(portfolio, starts, first_run, last_run, rules)
     counted_on = F.explode(F.sequence(day_offset() + 1, F.lit(rules.week_days)))
     as_of = F.date_add("seventh_tran_date", F.col("day_number") - rules.week_days)
-    return week_features(rows.withColumn("day_number", counted_on), rules, ["day_number"]).select(
+    return week_features(days.withColumn("day_number", counted_on), rules, ["day_number"]).select(
         "account_id", "seventh_tran_date", "day_number", as_of.alias("as_of_date"), *WEEK_FEATURES
     )
 
@@ -140,17 +145,19 @@ def known_week_starts(
     return starts.select("account_id", F.col("transaction_date").alias("first_date"))
 
 
-def week_rows(
+def days_of_weeks(
     portfolio: Portfolio, starts: DataFrame, first_run: date, last_run: date, rules: Rules
 ) -> DataFrame:
-    """The transactions of those weeks in ``starts`` that one of the runs emits.
+    """The day totals of those weeks in ``starts`` that one of the runs emits.
 
-    They are ready for :func:`week_features`, and keep any further column of ``starts``.
+    They are ready for :func:`week_features`, and keep any further column of ``starts``. Each
+    day is split by ``known_on``, the day on which its rows reached the ledger.
     """
     earliest, latest = rules.week_start(first_run), rules.week_start(last_run)
     due = starts.where(F.col("first_date").between(earliest, latest))
     weeks = with_profiles(due, portfolio.accounts, rules).select(
         *starts.columns,
+        F.col("first_date").alias("anchor_date"),
         "factor",
         "max_limit",
         least_opening(lambda opened: within_age_limit(rules, opened)).alias("opened"),
@@ -158,23 +165,23 @@ def week_rows(
     if rules.age_gate:
         weeks = weeks.where(F.isnotnull("opened"))
 
-    ledger = portfolio.dated(earliest, last_run - timedelta(1)).ledger
-    use = qualifying_rows(ledger, portfolio.lookup, rules)
-    rows = (
-        skew_safe_join(use, materialize(weeks), ["account_id"])
-        .withColumn("anchor_date", F.col("first_date"))
-        .where(day_offset().between(0, rules.week_days - 1))
-    )
-    if rules.distinct_rows:
-        rows = rows.distinct()
+    def add_up(rows: DataFrame) -> DataFrame:
+        # Rows that are a week or more late are in time for no run, so they share one part.
+        known_on = F.least(_known_on(), F.date_add("transaction_date", rules.week_days))
+        parts = without_copies(rows, rules).groupBy(*DAY_KEY, known_on.alias("known_on"))
+        return parts.agg(*sums(net_measures(rules)))
+
+    recent = portfolio.dated(earliest, last_run - timedelta(1))
+    use = qualifying_rows(recent.ledger, recent.lookup, rules)
+    days = totals_in_weeks(use, add_up, weeks, day_offset().between(0, rules.week_days - 1))
     # The week starts within the age limit of this opening, so any use since makes it early.
     early_open = F.when(F.col("transaction_date") >= F.col("opened"), F.col("opened"))
-    return rows.withColumns({**net_measures(rules), "early_open": early_open})
+    return days.withColumn("early_open", early_open)
 
 
 def posted_in_time(rules: Rules) -> Column:
-    """Whether one of the :func:`week_rows` was in the ledger when its week's run began."""
-    return F.datediff(_known_on(), "first_date") < rules.week_days
+    """Whether a part of the :func:`days_of_weeks` was in the ledger when its week's run began."""
+    return F.datediff("known_on", "first_date") < rules.week_days
 
 
 def _known_on() -> Column:

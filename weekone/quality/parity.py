@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.labels import all_labels, first_label
-from weekone.functions.measures import net_measures
+from weekone.functions.measures import NET_MEASURES, net_measures
 from weekone.functions.numbers import money_total, repeated, total
 from weekone.operators.accounts import within_age_limit
-from weekone.operators.joins import skew_safe_join
+from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
-from weekone.operators.weeks import anchor_date, in_week, week_features
+from weekone.operators.weeks import anchor_date, in_week, totals_in_weeks, week_features
 from weekone.plans import daily, historical
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY, HISTORICAL, Rules
-from weekone.schemas import FEATURES, MONEY, MONEY_TOTAL
-from weekone.scratch import materialize
+from weekone.schemas import FEATURES, MONEY
 
 # The historical rules, with at most one of them swapped for the daily job's.
 VARIANTS = {
@@ -56,8 +55,8 @@ def late_posting_errors(portfolio: Portfolio, first_run: date, last_run: date) -
     as_served = daily.known_week_starts(portfolio, *runs).withColumn("was_served", F.lit(True))
     complete = daily.week_starts(portfolio, *runs).withColumn("was_served", F.lit(False))
     was_served, values = F.col("was_served"), F.struct(*_VALUES)
-    rows = daily.week_rows(portfolio, as_served.unionByName(complete), *runs)
-    counted = rows.where(~was_served | daily.posted_in_time(DAILY))
+    days = daily.days_of_weeks(portfolio, as_served.unionByName(complete), *runs)
+    counted = days.where(~was_served | daily.posted_in_time(DAILY))
 
     served, final = F.col("served"), F.col("final")
     status = first_label({"missed": served.isNull(), "withdrawn": final.isNull()}, "changed")
@@ -87,13 +86,11 @@ def variant_features(portfolio: Portfolio) -> DataFrame:
     No variant's week ends after the baseline's, so the rows of that week serve them all.
     ``kept`` is false where the variant's age gate leaves the account out.
     """
-    weeks = materialize(historical.weeks(portfolio))
     use = qualifying_rows(portfolio.ledger, portfolio.lookup, HISTORICAL)
-    rows = skew_safe_join(use, weeks, ["account_id"]).where(in_week(HISTORICAL))
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    days = totals_in_weeks(use, _days_by_variant, historical.weeks(portfolio), in_week(HISTORICAL))
     views = F.inline(F.array(*(_seen_by(name, rules) for name, rules in VARIANTS.items())))
-    shared = ["account_id", "transaction_date", "first_date", "early_open", "max_limit"]
-    viewed = distinct.select(*shared, views).where(in_week(HISTORICAL))
+    shared = [*DAY_KEY, "first_date", "early_open", "max_limit"]
+    viewed = days.select(*shared, views).where(in_week(HISTORICAL))
     return week_features(viewed, HISTORICAL, ["variant", "kept"])
 
 
@@ -117,18 +114,28 @@ def variant_impact(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def _days_by_variant(rows: DataFrame) -> DataFrame:
+    """Each account and day, with a struct of net measures in the column of each variant."""
+
+    def day_sums(rules: Rules) -> Column:
+        measures = net_measures(rules)
+        if not rules.distinct_rows:
+            measures = {name: repeated(value, F.col("copies")) for name, value in measures.items()}
+        return F.struct(*sums(measures))
+
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    by_variant = (day_sums(rules).alias(variant) for variant, rules in VARIANTS.items())
+    return distinct.groupBy(*DAY_KEY).agg(*by_variant)
+
+
 def _seen_by(variant: str, rules: Rules) -> Column:
-    """How one variant anchors and weighs a distinct row that the ledger holds ``copies`` times."""
-    measures, factor = net_measures(rules), F.coalesce("versions", F.lit(1))
-    if not rules.distinct_rows:
-        measures = {name: repeated(value, F.col("copies")) for name, value in measures.items()}
-        factor = F.col("factor")
-    measures["purchase_amount"] = measures["purchase_amount"].cast(MONEY_TOTAL)
+    """How one variant anchors, gates and weighs a day."""
     kept = F.coalesce(within_age_limit(rules), F.lit(False)) if rules.age_gate else F.lit(True)
+    factor = F.coalesce("versions", F.lit(1)) if rules.distinct_rows else F.col("factor")
     return F.struct(
         F.lit(variant).alias("variant"),
         kept.alias("kept"),
         anchor_date(rules).alias("anchor_date"),
         factor.alias("factor"),
-        *(value.alias(name) for name, value in measures.items()),
+        *(F.col(f"{variant}.{measure}") for measure in NET_MEASURES),
     )

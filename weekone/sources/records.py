@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from weekone.functions.cells import cell_text, cell_value, split_record
 from weekone.functions.labels import first_label
-from weekone.schemas import LOOKUP, QA_ROWS, SchemaError
+from weekone.schemas import LOOKUP, QA_ROWS
 from weekone.scratch import materialize
+from weekone.sources.columns import require_columns
 from weekone.sources.inputs import read_file
 
 # The first cell of a QA line is a counter or a remark, and is thrown away.
@@ -47,9 +48,7 @@ def lookup_records(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.col("line_text") != "")
     header = filled.orderBy("line_no").first()
     names = [name.lower() for name in next(csv.reader([header.line_text]))] if header else []
-    missing = [name for name in LOOKUP.names if name not in names]
-    if missing:
-        raise SchemaError(f"the header of the lookup file lacks {', '.join(missing)}")
+    require_columns(names, LOOKUP.names, "the header of the lookup file")
     return _typed_records(filled.where(F.col("line_no") > header.line_no), names, LOOKUP)
 
 
@@ -67,15 +66,14 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 
 
 def _typed_records(lines: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
+    """Cells that ``schema`` does not name are dropped, and date columns cut to calendar dates."""
     cells = F.col("cells")
-    texts = {f"{name}_text": cell_text(F.get(cells, header.index(name))) for name in schema.names}
-    values = {f.name: cell_value(F.col(f"{f.name}_text"), f) for f in schema}
+    texts = {name: F.get(cells, header.index(name)) for name in schema.names}
     faults = {"broken_quoting": cells.isNull(), "wrong_cell_count": F.size(cells) != len(header)}
-    for name in schema.names:
-        faults[f"bad_{name}"] = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
+    faults |= {f"bad_{name}": F.isnull(name) & text.isNotNull() for name, text in texts.items()}
+    # Unquoting all cells in one step keeps the generated code small enough for the JVM to compile.
     return (
-        lines.withColumn("cells", split_record(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns(values)
+        lines.withColumn("cells", F.transform(split_record(F.col("line_text")), cell_text))
+        .withColumns({field.name: cell_value(texts[field.name], field) for field in schema})
         .select(*lines.columns, *schema.names, first_label(faults).alias("reason"))
     )

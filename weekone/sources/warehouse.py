@@ -174,6 +174,9 @@ def embedded_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """
     if not is_local(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass a Warehouse")
+    # Derby would otherwise leave a log file in the working directory.
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
     url = f"jdbc:derby:memory:weekone_{uuid4().hex}"
     try:
         yield Warehouse(spark, f"{url};create=true")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weekone.functions.dates import posting_day, posting_delay
 from weekone.operators.lookup import card_use
 from weekone.operators.weeks import episode_starts, week_features
-from weekone.plans.daily import week_rows
+from weekone.plans.daily import days_of_weeks
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY
 from weekone.schemas import FEATURES, LEDGER, STORED_NAMES, WORKING_LEDGER
@@ -62,7 +62,8 @@ def emit_closed_weeks(
         use = state.read().unionByName(arrived)
         if batch.missing_from(features):
             portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
-            closed = week_rows(portfolio, episode_starts(use, DAILY), first_run, last_run, DAILY)
+            starts = episode_starts(use, DAILY)
+            closed = days_of_weeks(portfolio, starts, first_run, last_run, DAILY)
             features.append(week_features(closed, DAILY), batch.notes())
         next_run = last_run + timedelta(1)
         state.replace(_still_needed(use, next_run), batch.notes(next_run=str(next_run)))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekone.functions.dates import minute_number
+from weekone.functions.dates import posting_day
 from weekone.sources.folders import Folder
 
 
@@ -14,10 +14,11 @@ def deliver_in_posting_order(ledger: DataFrame, inbox: str, deliveries: int) ->
 
     Deliveries cover consecutive spans of posting time; rows without one are spread over them.
     """
-    minute = minute_number(F.col("time_post"))
+    hour = F.unix_date(posting_day()) * 24 + F.hour("time_post")
+    hours = ledger.groupBy(hour.alias("hour")).count()
     fractions = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = ledger.agg(F.percentile_approx(minute, fractions, 100)).first()[0] or []
-    in_order = sum(((minute > end).cast("int") for end in ends[:-1]), F.lit(0))
+    ends = hours.agg(F.percentile("hour", fractions, F.col("count"))).first()[0] or []
+    in_order = sum(((hour > end).cast("int") for end in ends[:-1]), F.lit(0))
     delivery = F.coalesce(in_order, F.pmod(F.hash(*ledger.columns), F.lit(deliveries)))
     folder = Folder(ledger.sparkSession, inbox)
     with folder.staging() as waiting:
