@@ -69,19 +69,26 @@ def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
 
 
 def skew_safe_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``other``: by broadcast if that fits, otherwise with hot keys salted.
 
-    The inputs are read more than once to choose, so they should be scans or materialized, and
-    already filtered. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The inputs are read more than
+    once to choose, so they should be scans or materialized, and already filtered. If ``rows``
+    are costly, ``skewed_like`` can name the scan they come from, to find the hot keys there.
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
-    return salted_join(rows, other, keys, how)
+    return _salted_join(rows, other, keys, how, rows if skewed_like is None else skewed_like)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, skewed_like: DataFrame
+) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, in proportion to its rows.
 
     Only the hot keys' rows of ``other`` are copied. The salt is the number of a row's input
@@ -91,7 +98,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     share = F.col("key_rows") / F.col("total_rows")
     hot_keys = materialize(
-        heavy_keys(rows, key_hash, HOT_SHARE).select(
+        heavy_keys(skewed_like, key_hash, HOT_SHARE).select(
             F.col("key").alias("hot_hash"),
             F.ceil(share * partitions * SALTS_PER_PARTITION).alias("salts"),
         )

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops the checkpoints of intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

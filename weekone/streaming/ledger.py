@@ -1,6 +1,6 @@
 """Streams that keep ledger tables current: the enriched postings, and totals per day and group."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
@@ -27,45 +27,39 @@ GROUP_TOTALS = schema_of(
     watch_debits=LongType(),
 )
 
+# Noted with every append as ISO text, which sorts like the time itself.
+_NEWEST_POSTING = "newest_posting"
+
 
 def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, target: str) -> None:
     """Append arriving postings to an enriched table, without the copies that the feed delivers.
 
     Copies share a posting time, so a batch is compared only with the stored rows posted since
-    its oldest. In posting order those are next to none; disorder costs time but loses no row,
-    as a watermark would. Rows without a posting time can come at any point, and are kept apart
-    for comparison.
+    its oldest. In posting order those are next to none. Disorder costs time, but unlike with a
+    watermark it loses no row. Rows without a posting time can come at any point, and are kept
+    apart for comparison.
     """
     groups = read_lookup(spark, lookup).distinct()
     table = Table(spark, target, LEDGER_WITH_GROUPS)
     untimed = Table(spark, f"{feed.progress}/untimed_rows", WORKING_LEDGER)
-    posted, day = F.col("time_post"), F.col("transaction_date")
-    untimed_day = F.when(posted.isNull(), day)
+
+    def enriched(rows: DataFrame, batch: Batch) -> DataFrame:
+        (theirs,) = narrowed_if_few(batch.rows.select("account_id"), read_accounts(spark, accounts))
+        joined = with_accounts(rows, materialize(theirs.distinct()), skewed_like=batch.rows)
+        return with_groups(joined, groups)
 
     def handle(batch: Batch) -> None:
         # The untimed rows are written last, so a batch that they lack can be done again.
         if not batch.missing_from(untimed):
             return
         if batch.missing_from(table):
-            append_unseen(batch)
-        untimed.append(batch.rows.where(posted.isNull()).distinct(), batch.notes())
+            extent = _extent(batch.rows)
+            rows = unseen_rows(batch.rows, _possible_originals(extent, table, untimed))
+            newest = max(table.noted(_NEWEST_POSTING, ""), str(extent.newest or ""))
+            table.append(enriched(rows, batch), {**batch.notes(), _NEWEST_POSTING: newest})
+        untimed.append(batch.rows.where(F.isnull("time_post")).distinct(), batch.notes())
         if untimed.is_fragmented():
-            untimed.replace(untimed.read().distinct().orderBy(day, "account_id", "transaction_id"))
-
-    def append_unseen(batch: Batch) -> None:
-        oldest, newest, *untimed_days = batch.rows.agg(
-            F.min(posted), F.max(posted), F.min(untimed_day), F.max(untimed_day)
-        ).first()
-        seen = untimed.read().where(day.isNull() | day.between(*untimed_days))
-        reached = table.noted("newest_posting", "")
-        if oldest:
-            recent = table.read_newest(lambda notes: notes["newest_posting"] >= str(oldest))
-            seen = seen.unionByName(recent.where(posted >= instant(oldest)).select(seen.columns))
-            reached = max(reached, str(newest))
-        rows = materialize(unseen_rows(batch.rows, seen))
-        (theirs,) = narrowed_if_few(batch.rows.select("account_id"), read_accounts(spark, accounts))
-        enriched = with_groups(with_accounts(rows, materialize(theirs.distinct())), groups)
-        table.append(enriched, batch.notes(newest_posting=reached))
+            untimed.replace(untimed.read().distinct().orderBy("transaction_date", "transaction_id"))
 
     feed.run(feed.read(spark), handle)
 
@@ -73,7 +67,8 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
 def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str) -> None:
     """Keep totals per day and transaction group, corrected however late a posting comes.
 
-    There is no watermark: the state is one row per calendar day and group.
+    There is no watermark: the state is one row per calendar day and group. Spark fixes the
+    number of state partitions at the first start, and a few are enough for any ledger.
     """
     dated = feed.read(spark).where(F.isnotnull("transaction_date"))
     amount = F.col("transaction_amount")
@@ -88,4 +83,27 @@ def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str)
         )
     )
     table = Table(spark, target, GROUP_TOTALS)
-    feed.run(totals, lambda batch: table.replace(batch.rows, batch.notes()), mode="complete")
+    feed.run(totals, lambda batch: table.replace(batch.rows), mode="complete")
+
+
+def _extent(rows: DataFrame) -> Row:
+    """The span of a batch's posting times, and that of the dates of its rows without one."""
+    untimed_day = F.when(F.isnull("time_post"), F.col("transaction_date"))
+    return rows.agg(
+        F.min("time_post").alias("oldest"),
+        F.max("time_post").alias("newest"),
+        F.min(untimed_day).alias("first_untimed"),
+        F.max(untimed_day).alias("last_untimed"),
+    ).first()
+
+
+def _possible_originals(extent: Row, table: Table, untimed: Table) -> DataFrame:
+    """The stored rows of which a batch with this extent could hold copies."""
+    day = F.col("transaction_date")
+    same_days = day.isNull() | day.between(extent.first_untimed, extent.last_untimed)
+    rows = untimed.read().where(same_days)
+    if extent.oldest is None:
+        return rows
+    recent = table.read_newest(lambda notes: notes[_NEWEST_POSTING] >= str(extent.oldest))
+    overlapping = recent.where(F.col("time_post") >= instant(extent.oldest))
+    return rows.unionByName(overlapping.select(rows.columns))

@@ -12,6 +12,7 @@ from weekone.plans.alerts import ALERTS
 from weekone.schemas import FEATURES, LEDGER_WITH_GROUPS
 from weekone.scratch import scratch_folder
 from weekone.sources.dataset import Dataset
+from weekone.sources.folders import Folder
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming import daily, historical, ledger
 from weekone.streaming.feed import Feed
@@ -66,8 +67,8 @@ def _static(data: Dataset) -> tuple[str, str]:
 
 
 def _deliveries(data: Dataset) -> Iterator[Feed]:
-    """The same new feed, once after each delivery to it."""
-    work = scratch_folder(data.spark, "feed")
-    feed = Feed(f"{work}/inbox", f"{work}/progress")
-    for _ in deliver_in_posting_order(data.read("card_transactions"), feed.inbox, DELIVERIES):
-        yield feed
+    """The same new feed, once after each delivery to it. Afterwards the feed is removed."""
+    with Folder(data.spark, scratch_folder(data.spark, "feed")).staging() as work:
+        feed = Feed(f"{work}/inbox", f"{work}/progress")
+        for _ in deliver_in_posting_order(data.read("card_transactions"), feed.inbox, DELIVERIES):
+            yield feed
