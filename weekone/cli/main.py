@@ -30,6 +30,7 @@ JOBS = {
     "daily": features.run_daily,
     "replay": features.run_replay,
     "cycle": features.run_cycle,
+    "audit": features.audit_table,
     "catch-up": catch_up.catch_up,
     "backfill-current": upsert.backfill,
     "merge-daily": upsert.merge_daily,

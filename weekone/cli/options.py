@@ -75,6 +75,7 @@ HELP = {
     "target": "where the job writes",
     "threshold": "count of high-risk transactions that raises an alert",
     "typed_rows": "table for the accepted rows",
+    "waits": "numbers of days by which the runs might be put off",
     "watch_list": "merchant category codes at which a debit counts as high-risk",
     "week_days": "calendar days in the observed period",
 }

@@ -1,0 +1,18 @@
+-- The accounts that a backfill and its daily runs leave in the table more than once.
+-- uses: backfill_then_daily
+SELECT
+  account_id,
+  CASE
+    WHEN count(DISTINCT stored) = 1 THEN 'copies'
+    WHEN count(DISTINCT seventh_tran_date) = 1 THEN 'conflicting'
+    ELSE 'several_weeks'
+  END AS kind,
+  count(*) AS stored_rows,
+  count(DISTINCT stored) AS versions,
+  min(seventh_tran_date) AS first_week_end,
+  max(seventh_tran_date) AS last_week_end,
+  CAST(max(fwamtprch) - min(fwamtprch) AS DECIMAL(18, 2)) AS amount_spread,
+  max(fwnumthigh) - min(fwnumthigh) AS count_spread
+FROM backfill_then_daily stored
+GROUP BY account_id
+HAVING count(*) > 1

@@ -12,6 +12,7 @@ from weekone.operators.weeks import in_week, totals_in_weeks
 from weekone.plans import historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
+from weekone.sources.columns import literal_column
 
 
 def queue(daily_rows: DataFrame, per_day: int) -> DataFrame:
@@ -44,9 +45,9 @@ def merchant_codes(portfolio: Portfolio, outcomes: DataFrame) -> DataFrame:
         .agg(*sums({name: F.col(name) * F.col("factor") for name in counts}))
         .join(outcomes, "account_id", "left")
     )
-    listed = usage.sparkSession.tvf.explode(F.lit(list(HISTORICAL.watch_list)))
+    listed = literal_column(usage.sparkSession, "merchant_category_code", HISTORICAL.watch_list)
     return (
-        usage.unionByName(listed.toDF("merchant_category_code"), allowMissingColumns=True)
+        usage.unionByName(listed, allowMissingColumns=True)
         .groupBy(code, code.isin(*HISTORICAL.watch_list).alias("on_watch_list"))
         .agg(
             total("debit_rows").alias("debit_rows"),

@@ -130,28 +130,39 @@ def week_starts(portfolio: Portfolio, first_run: date, last_run: date, rules: Ru
 
 
 def known_week_starts(
-    portfolio: Portfolio, first_run: date, last_run: date, rules: Rules
+    portfolio: Portfolio, first_run: date, last_run: date, rules: Rules, waits: Sequence[int] = (0,)
 ) -> DataFrame:
-    """Like :func:`week_starts`, where a day starts or blocks a week only if known by its end."""
+    """Like :func:`week_starts`, where a day starts or blocks a week only if its run knew of it.
+
+    Each run may be put off by some days to let postings arrive. The starts are listed for each
+    of these ``waits``, in ``wait_days``.
+    """
     days = (
         _lookback_use(portfolio, first_run, last_run, rules)
         .groupBy(*DAY_KEY)
         .agg(F.min(_known_on()).alias("known_on"))
         .withColumn("blocked_on", over_past_days("min(known_on)", rules.age_limit_days, 1))
+        .withColumnRenamed("transaction_date", "first_date")
+        .withColumn("wait_days", F.explode(F.lit(list(waits))))
     )
-    week_end = F.date_add("transaction_date", rules.week_days - 1)
-    unblocked = F.isnull("blocked_on") | (F.col("blocked_on") > week_end)
-    starts = days.where((F.col("known_on") <= week_end) & unblocked)
-    return starts.select("account_id", F.col("transaction_date").alias("first_date"))
+    blocked = F.coalesce(posted_in_time(rules, "blocked_on"), F.lit(False))
+    starts = days.where(posted_in_time(rules) & ~blocked)
+    return starts.select("account_id", "first_date", "wait_days")
 
 
 def days_of_weeks(
-    portfolio: Portfolio, starts: DataFrame, first_run: date, last_run: date, rules: Rules
+    portfolio: Portfolio,
+    starts: DataFrame,
+    first_run: date,
+    last_run: date,
+    rules: Rules,
+    longest_wait: int = 0,
 ) -> DataFrame:
     """The day totals of those weeks in ``starts`` that one of the runs emits.
 
     They are ready for :func:`week_features`, and keep any further column of ``starts``. Each
-    day is split by ``known_on``, the day on which its rows reached the ledger.
+    day is split by ``known_on``, the day on which its rows reached the ledger. The rows that
+    came too late for a run even after ``longest_wait`` share one part.
     """
     earliest, latest = rules.week_start(first_run), rules.week_start(last_run)
     due = starts.where(F.col("first_date").between(earliest, latest))
@@ -166,9 +177,9 @@ def days_of_weeks(
         weeks = weeks.where(F.isnotnull("opened"))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        # Rows that are a week or more late are in time for no run, so they share one part.
-        known_on = F.least(_known_on(), F.date_add("transaction_date", rules.week_days))
-        parts = without_copies(rows, rules).groupBy(*DAY_KEY, known_on.alias("known_on"))
+        too_late = F.date_add("transaction_date", rules.week_days + longest_wait)
+        known_on = F.least(_known_on(), too_late).alias("known_on")
+        parts = without_copies(rows, rules).groupBy(*DAY_KEY, known_on)
         return parts.agg(*sums(net_measures(rules)))
 
     recent = portfolio.dated(earliest, last_run - timedelta(1))
@@ -179,9 +190,9 @@ def days_of_weeks(
     return days.withColumn("early_open", early_open)
 
 
-def posted_in_time(rules: Rules) -> Column:
-    """Whether a part of the :func:`days_of_weeks` was in the ledger when its week's run began."""
-    return F.datediff("known_on", "first_date") < rules.week_days
+def posted_in_time(rules: Rules, posted_on: str = "known_on") -> Column:
+    """Whether a posting day precedes the run for a week, put off by its ``wait_days``."""
+    return F.datediff(posted_on, "first_date") < F.col("wait_days") + rules.week_days
 
 
 def _known_on() -> Column:

@@ -1,7 +1,6 @@
-"""Why one account can get different features: the two jobs' rules, and late postings."""
+"""How the two jobs' different rules give one account different features."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from weekone.operators.lookup import qualifying_rows
 from weekone.operators.weeks import anchor_date, in_week, totals_in_weeks, week_features
 from weekone.plans import daily, historical
 from weekone.portfolio import Portfolio
-from weekone.rules import DAILY, HISTORICAL, Rules
+from weekone.rules import HISTORICAL, Rules
 from weekone.schemas import FEATURES, MONEY
+from weekone.sources.columns import literal_column
 
 # The historical rules, with at most one of them swapped for the daily job's.
 VARIANTS = {
@@ -49,37 +49,6 @@ def compare_jobs(history: DataFrame, replayed: DataFrame) -> DataFrame:
     )
 
 
-def late_posting_errors(portfolio: Portfolio, first_run: date, last_run: date) -> DataFrame:
-    """The daily rows that, as served on their day, disagree with the complete ledger."""
-    runs = first_run, last_run, DAILY
-    as_served = daily.known_week_starts(portfolio, *runs).withColumn("was_served", F.lit(True))
-    complete = daily.week_starts(portfolio, *runs).withColumn("was_served", F.lit(False))
-    was_served, values = F.col("was_served"), F.struct(*_VALUES)
-    days = daily.days_of_weeks(portfolio, as_served.unionByName(complete), *runs)
-    counted = days.where(~was_served | daily.posted_in_time(DAILY))
-
-    served, final = F.col("served"), F.col("final")
-    status = first_label({"missed": served.isNull(), "withdrawn": final.isNull()}, "changed")
-    return (
-        week_features(counted, DAILY, ["was_served"])
-        .groupBy("account_id", "seventh_tran_date")
-        .agg(
-            F.max(F.when(was_served, values)).alias("served"),
-            F.max(F.when(~was_served, values)).alias("final"),
-        )
-        .where(~served.eqNullSafe(final))
-        .select(
-            "account_id",
-            "seventh_tran_date",
-            status.alias("status"),
-            served["fwamtprch"].alias("served_fwamtprch"),
-            final["fwamtprch"].alias("final_fwamtprch"),
-            served["fwnumthigh"].alias("served_fwnumthigh"),
-            final["fwnumthigh"].alias("final_fwnumthigh"),
-        )
-    )
-
-
 def variant_features(portfolio: Portfolio) -> DataFrame:
     """Every account's features under every variant.
 
@@ -100,8 +69,7 @@ def variant_impact(portfolio: Portfolio) -> DataFrame:
     baseline = F.max(F.when(F.col("variant") == "baseline", values))
     changed = ~kept | (values != baseline.over(Window.partitionBy("account_id")))
     compared = variant_features(portfolio).withColumn("changed", changed)
-    # A row of nulls for each variant counts nowhere, but lists it even if no account qualifies.
-    listed = compared.sparkSession.tvf.explode(F.lit(list(VARIANTS))).toDF("variant")
+    listed = literal_column(compared.sparkSession, "variant", VARIANTS)
     return (
         compared.unionByName(listed, allowMissingColumns=True)
         .groupBy("variant")

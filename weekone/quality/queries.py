@@ -1,12 +1,13 @@
 """Data-quality queries over a data folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
 from weekone.plans import daily, historical
-from weekone.quality import dimensions, extracts, ledger, parity
+from weekone.quality import dimensions, extracts, lateness, ledger, parity
 from weekone.sources.dataset import Dataset
 from weekone.sources.records import accepted_rows, qa_records
 
@@ -76,4 +77,15 @@ def late_posting_impact(
     spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
 ) -> DataFrame:
     """The daily rows that were wrong or missing because transactions were posted after the run."""
-    return parity.late_posting_errors(Dataset(spark, data_dir).portfolio(), first_run, last_run)
+    return lateness.late_posting_errors(Dataset(spark, data_dir).portfolio(), first_run, last_run)
+
+
+def run_delay_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    waits: Sequence[int] = lateness.WAITS,
+    first_run: date = FIRST_RUN,
+    last_run: date = LAST_RUN,
+) -> DataFrame:
+    """How many daily rows would be right if the job waited some days for late postings."""
+    return lateness.errors_by_wait(Dataset(spark, data_dir).portfolio(), first_run, last_run, waits)

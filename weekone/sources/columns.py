@@ -47,6 +47,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def literal_column(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """One row per value, so that a report can list it even if no data falls under it."""
+    return spark.tvf.explode(F.lit(list(values))).toDF(name)
+
+
 def _converted(field: StructField, stored: DataType) -> Column:
     value = F.col(field.name)
     if not isinstance(stored, StringType):

@@ -65,9 +65,14 @@ def read_ledger(
 
 def read_accounts(spark: SparkSession, location: Location) -> DataFrame:
     """Opening dates and credit limits; an account can have several rows."""
+    return read_by_account(spark, location, ACCOUNTS)
+
+
+def read_by_account(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
+    """The whole of a table with a few rows per account, from files or from the warehouse."""
     if isinstance(location, WarehouseTable):
-        return location.read_by_account(ACCOUNTS)
-    return read_file(spark, location, ACCOUNTS)
+        return location.read_by_account(schema)
+    return read_file(spark, location, schema)
 
 
 def read_lookup(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables in a relational warehouse, read and written in parallel over JDBC."""
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
@@ -15,6 +16,8 @@ from weekone.functions.dates import Period
 from weekone.session import is_local
 from weekone.sources.columns import conform, require_columns
 
+log = logging.getLogger(__name__)
+
 _TUNING = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
@@ -53,9 +56,10 @@ class Warehouse:
         with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
             yield connection
 
-    def execute(self, statement: str) -> None:
+    def execute(self, statement: str) -> int:
+        """Run one statement, and return the number of rows that it changed."""
         with self.connect() as connection:
-            connection.createStatement().executeUpdate(statement)
+            return connection.createStatement().executeUpdate(statement)
 
     def quoted(self, columns: Sequence[str]) -> dict[str, str]:
         """The columns as SQL identifiers, by their lower-case names."""
@@ -114,7 +118,7 @@ class WarehouseTable:
         staging = f"{self.name}_staging_{uuid4().hex[:12]}"
         try:
             warehouse.create(staging, rows)
-            warehouse.execute(
+            added = warehouse.execute(
                 f"INSERT INTO {self.name} ({', '.join(stored[name] for name in staged)})"
                 f" SELECT DISTINCT {', '.join(staged.values())} FROM {staging}"
             )
@@ -122,6 +126,7 @@ class WarehouseTable:
             # Failing here would hide the first error, or report a committed append as failed.
             with suppress(Py4JJavaError):
                 warehouse.execute(f"DROP TABLE {staging}")
+        log.info("appended %d rows to %s", added, self.name)
 
     def _columns(self, needed: Sequence[str]) -> dict[str, str]:
         columns = self.warehouse.select(self.name).columns
@@ -139,17 +144,14 @@ def date_slices(
 ) -> list[str]:
     """SQL conditions for about ``count`` slices: quiet days are joined and busy ones split."""
     fair_share = sum(rows_by_day.values()) / count
-    runs: list[list] = []
-    for day in sorted(filter(None, rows_by_day)):
-        if runs and runs[-1][2] + rows_by_day[day] <= fair_share:
-            runs[-1][1:] = day, runs[-1][2] + rows_by_day[day]
-        else:
-            runs.append([day, day, rows_by_day[day]])
-    sized = [(_dated(column, first, last), rows) for first, last, rows in runs]
+    sizes = {
+        _dated(column, days[0], days[-1]): sum(rows_by_day[day] for day in days)
+        for days in _stretches(rows_by_day, fair_share)
+    }
     if None in rows_by_day:
-        sized.append((f"{column} IS NULL", rows_by_day[None]))
+        sizes[f"{column} IS NULL"] = rows_by_day[None]
     slices = []
-    for condition, rows in sized:
+    for condition, rows in sizes.items():
         if rows <= fair_share:
             slices.append(condition)
         else:
@@ -158,6 +160,19 @@ def date_slices(
     return slices
 
 
+def _stretches(rows_by_day: Mapping[date | None, int], most_rows: float) -> Iterator[list[date]]:
+    """Neighbouring days with at most ``most_rows`` rows together, or one busier day alone."""
+    days, rows = [], 0
+    for day in sorted(filter(None, rows_by_day)):
+        if days and rows + rows_by_day[day] > most_rows:
+            yield days
+            days, rows = [], 0
+        days.append(day)
+        rows += rows_by_day[day]
+    if days:
+        yield days
+
+
 def _dated(column: str, first: date, last: date) -> str:
     """A range condition that also covers the whole last day of a timestamp column."""
     start = f"{column} >= CAST('{first}' AS DATE)"

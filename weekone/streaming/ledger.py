@@ -14,6 +14,7 @@ from weekone.plans.ledger import with_accounts
 from weekone.rules import DAILY
 from weekone.schemas import LEDGER_WITH_GROUPS, MONEY_TOTAL, WORKING_LEDGER, schema_of
 from weekone.scratch import materialize
+from weekone.session import session_with
 from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
 from weekone.streaming.feed import Batch, Feed
@@ -27,6 +28,9 @@ GROUP_TOTALS = schema_of(
     watch_debits=LongType(),
 )
 
+# Spark commits one state store per partition and batch, and the totals are few for any ledger.
+TOTALS_STATE_PARTITIONS = 8
+
 # Noted with every append as ISO text, which sorts like the time itself.
 _NEWEST_POSTING = "newest_posting"
 
@@ -67,9 +71,9 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
 def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str) -> None:
     """Keep totals per day and transaction group, corrected however late a posting comes.
 
-    There is no watermark: the state is one row per calendar day and group. Spark fixes the
-    number of state partitions at the first start, and a few are enough for any ledger.
+    There is no watermark: the state is one row per calendar day and group.
     """
+    spark = session_with(spark, {"spark.sql.shuffle.partitions": str(TOTALS_STATE_PARTITIONS)})
     dated = feed.read(spark).where(F.isnotnull("transaction_date"))
     amount = F.col("transaction_amount")
     totals = (
