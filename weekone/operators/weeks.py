@@ -4,11 +4,12 @@ The windows here are partitioned by account, so they must only run on rows that
 reduced to at most a few per account and day.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekone.functions.measures import NET_MEASURES
 from weekone.functions.numbers import percent_of_limit, total
 from weekone.operators.accounts import within_age_limit
 from weekone.operators.joins import fits_broadcast
@@ -114,26 +115,23 @@ def week_features(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> Data
     ``days`` carry the net measures, the week's ``first_date``, ``anchor_date`` and
     ``early_open``, and the account's ``factor`` and ``max_limit``.
     """
-
-    def scaled(measure: str) -> Column:
-        return total(measure) * F.max("factor")
-
-    waited = F.datediff(F.max("anchor_date"), F.min("early_open"))
-    totals = days.groupBy("account_id", "first_date", *by).agg(
+    seventh_day = F.date_add("first_date", rules.week_days - 1).alias("seventh_tran_date")
+    measures = {name: F.col(name) for name in NET_MEASURES}
+    features = feature_aggregates(measures, F.col("anchor_date"), F.col("factor"))
+    return days.groupBy("account_id", seventh_day, *by).agg(*features)
+
+
+def feature_aggregates(
+    measures: Mapping[str, Column], anchor: Column, factor: Column
+) -> list[Column]:
+    """The six features, as aggregates over the days of one week."""
+    purchases, cash, watched = (total(measures[name]) * F.max(factor) for name in NET_MEASURES)
+    waited = F.datediff(F.max(anchor), F.min("early_open"))
+    return [
         F.coalesce(waited, F.lit(0)).cast("long").alias("days_to_ftran"),
-        scaled("purchase_amount").cast(MONEY).alias("fwamtprch"),
-        scaled("watch_count").alias("fwmccnumth"),
-        scaled("cash_count").alias("fwnumcash"),
-        F.max("max_limit").alias("max_limit"),
-    )
-    return totals.select(
-        "account_id",
-        F.date_add("first_date", rules.week_days - 1).alias("seventh_tran_date"),
-        "days_to_ftran",
-        "fwamtprch",
-        percent_of_limit(F.col("fwamtprch"), F.col("max_limit")).alias("fwpctprchcl"),
-        "fwmccnumth",
-        "fwnumcash",
-        (F.col("fwnumcash") + F.col("fwmccnumth")).alias("fwnumthigh"),
-        *by,
-    )
+        purchases.cast(MONEY).alias("fwamtprch"),
+        percent_of_limit(purchases, F.max("max_limit")).alias("fwpctprchcl"),
+        watched.alias("fwmccnumth"),
+        cash.alias("fwnumcash"),
+        (cash + watched).alias("fwnumthigh"),
+    ]

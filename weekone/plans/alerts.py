@@ -33,61 +33,48 @@ def high_count() -> Column:
     return F.coalesce("cash_count", F.lit(0)) + F.coalesce("watch_count", F.lit(0))
 
 
-def with_spells(days: DataFrame, threshold: int) -> DataFrame:
-    """Add ``spells``: the stretches ``since`` and ``until`` in which each day is in the week.
+def with_exits(days: DataFrame, threshold: int) -> DataFrame:
+    """Add the posting times that bound each day's spells, and whether those can matter.
 
     ``days`` have their account terms. New ones also have ``arrived``, the posting time of their
     first row, and ``rise``, the sum of their rows' positive counts; both are null on days that
-    were there from the start. ``until`` is null while a spell lasts. Accounts that cannot reach
-    ``threshold`` in any order of their rows get no spells.
+    were there from the start.
+
+    ``jump`` is the arrival of the account's first early row. ``exit_before_jump`` and
+    ``exit_after_jump`` are the arrivals of a day, or an early day, at least a week older; each
+    is null until that happens. ``may_alert`` is false if a day has no spell, or if its account
+    cannot reach ``threshold`` in any order of its rows.
     """
     account, week_days = Window.partitionBy("account_id"), HISTORICAL.week_days
     arrival = F.coalesce("arrived", instant(datetime.min))
-    timed = days.withColumns(
-        {"arrival": arrival, "early_arrival": F.when(F.isnotnull("early_open"), arrival)}
-    )
-    jump = F.min("early_arrival").over(account)
-    before_jump = F.struct(
-        F.col("arrival").alias("since"),
-        F.least(jump, over_past_days("min(arrival)", None, week_days)).alias("until"),
-    )
-    after_jump = F.struct(
-        F.when(jump.isNotNull(), F.greatest("arrival", jump)).alias("since"),
-        over_past_days("min(early_arrival)", None, week_days).alias("until"),
-    )
-    spelled = timed.withColumn("spells", F.array(before_jump, after_jump)).withColumn(
-        "spells", F.filter("spells", lambda spell: _precedes(spell["since"], spell["until"]))
-    )
-    rise = F.when(F.size("spells") > 0, F.greatest("rise", high_count(), F.lit(0)))
-    ceiling = F.sum(rise).over(account) * F.col("factor")
-    spells = F.when(ceiling >= threshold, F.col("spells"))
-    return spelled.select(*days.columns, spells.alias("spells"))
+    arrivals = {"arrival": arrival, "early_arrival": F.when(F.isnotnull("early_open"), arrival)}
+    exits = {
+        "jump": F.min("early_arrival").over(account),
+        "exit_before_jump": over_past_days("min(arrival)", None, week_days),
+        "exit_after_jump": over_past_days("min(early_arrival)", None, week_days),
+    }
+    has_spell = F.coalesce(*(since for since, _ in _spells(F.col("arrival")))).isNotNull()
+    rise = F.when(has_spell, F.greatest("rise", high_count(), F.lit(0)))
+    may_alert = has_spell & (F.sum(rise).over(account) * F.col("factor") >= threshold)
+    bounded = days.withColumns(arrivals).withColumns(exits)
+    return bounded.select(*days.columns, *exits, may_alert.alias("may_alert"))
 
 
 def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFrame:
     """Each account's first posting time with a count of at least ``threshold``, and its state.
 
-    ``days`` come from :func:`with_spells`, materialized. ``postings`` are the rows behind the
+    ``days`` come from :func:`with_exits`, materialized. ``postings`` are the rows behind the
     new days, with their net measures; the other days bring their own totals.
     """
-    counted = days.where(F.size("spells") > 0)
-    terms = [*DAY_KEY, "factor", "spells"]
-    carried = counted.where(F.isnull("arrived")).select(*terms, *NET_MEASURES)
-    receiving = counted.where(F.isnotnull("arrived")).select(*terms)
-    rows = (
-        skew_safe_join(postings, receiving, DAY_KEY)
-        .unionByName(carried, allowMissingColumns=True)
-        .select("*", F.inline("spells"))
-        .withColumn("since", F.greatest("since", "time_post"))
-        .where(_precedes(F.col("since"), F.col("until")))
-    )
-    high, amount, factor = high_count(), F.col("purchase_amount"), F.col("factor")
-    enters = F.struct(F.col("since").alias("moment"), high.alias("high"), amount.alias("amount"))
-    leaves = F.struct(
-        F.col("until").alias("moment"), (-high).alias("high"), (-amount).alias("amount")
+    terms = [*DAY_KEY, "factor", "jump", "exit_before_jump", "exit_after_jump"]
+    start, factor = instant(datetime.min), F.col("factor")
+    new_days = days.where("may_alert AND arrived IS NOT NULL").select(*terms)
+    old_days = days.where("may_alert AND arrived IS NULL").select(*terms, *NET_MEASURES)
+    rows = skew_safe_join(postings, new_days, DAY_KEY).unionByName(
+        old_days.withColumn("time_post", start)
     )
     steps = (
-        rows.select("account_id", factor, F.inline(F.array(enters, leaves)))
+        rows.select("account_id", factor, F.inline(_steps()))
         .where(F.isnotnull("moment"))
         .groupBy("account_id", factor, "moment")
         .agg(total("high").alias("high"), money_total("amount").alias("amount"))
@@ -95,7 +82,7 @@ def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFr
     count = F.col("high_through") * factor
     return (
         running_totals(steps, ["account_id"], ["moment"], ["high", "amount"])
-        .where((F.col("moment") > instant(datetime.min)) & (count >= threshold))
+        .where((F.col("moment") > start) & (count >= threshold))
         .groupBy("account_id")
         .agg(
             F.min("moment").alias("alert_time"),
@@ -105,6 +92,30 @@ def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFr
     )
 
 
-def _precedes(moment: Column, end: Column) -> Column:
-    """Whether there is such a moment and it lies before an end that may never come."""
-    return moment.isNotNull() & (end.isNull() | (moment < end))
+def _steps() -> Column:
+    """The moments at which a row enters or leaves the week, with what that adds."""
+
+    def step(moment: Column, high: Column, amount: Column) -> Column:
+        return F.struct(moment.alias("moment"), high.alias("high"), amount.alias("amount"))
+
+    high, amount, steps = high_count(), F.col("purchase_amount"), []
+    for since, until in _spells(F.col("time_post")):
+        steps += [step(since, high, amount), step(until, -high, -amount)]
+    return F.array(*steps)
+
+
+def _spells(arrival: Column) -> list[tuple[Column, Column]]:
+    """Start and end of the spell before the jump and of the one after it.
+
+    The end is null while a spell lasts, and both are null if it never comes about.
+    """
+
+    def spell(since: Column, until: Column) -> tuple[Column, Column]:
+        happens = since.isNotNull() & (until.isNull() | (since < until))
+        return F.when(happens, since), F.when(happens, until)
+
+    jump = F.col("jump")
+    return [
+        spell(arrival, F.least(jump, "exit_before_jump")),
+        spell(F.when(jump.isNotNull(), F.greatest(arrival, jump)), F.col("exit_after_jump")),
+    ]

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.functions.labels import all_labels, first_label
@@ -11,12 +11,11 @@ from weekone.functions.numbers import money_total, repeated, total
 from weekone.operators.accounts import within_age_limit
 from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
-from weekone.operators.weeks import anchor_date, in_week, totals_in_weeks, week_features
+from weekone.operators.weeks import anchor_date, feature_aggregates, in_week, totals_in_weeks
 from weekone.plans import daily, historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL, Rules
 from weekone.schemas import FEATURES, MONEY
-from weekone.sources.columns import literal_column
 
 # The historical rules, with at most one of them swapped for the daily job's.
 VARIANTS = {
@@ -50,36 +49,31 @@ def compare_jobs(history: DataFrame, replayed: DataFrame) -> DataFrame:
 
 
 def variant_features(portfolio: Portfolio) -> DataFrame:
-    """Every account's features under every variant.
+    """One row per account, with a struct of features in the column of each variant.
 
-    No variant's week ends after the baseline's, so the rows of that week serve them all.
-    ``kept`` is false where the variant's age gate leaves the account out.
+    The struct is null where the variant leaves the account out. No variant's week ends after the
+    baseline's, so the days of that week serve them all.
     """
     use = qualifying_rows(portfolio.ledger, portfolio.lookup, HISTORICAL)
     days = totals_in_weeks(use, _days_by_variant, historical.weeks(portfolio), in_week(HISTORICAL))
-    views = F.inline(F.array(*(_seen_by(name, rules) for name, rules in VARIANTS.items())))
-    shared = [*DAY_KEY, "first_date", "early_open", "max_limit"]
-    viewed = days.select(*shared, views).where(in_week(HISTORICAL))
-    return week_features(viewed, HISTORICAL, ["variant", "kept"])
+    return days.groupBy("account_id").agg(*(_features_under(name) for name in VARIANTS))
 
 
 def variant_impact(portfolio: Portfolio) -> DataFrame:
     """For each variant, how many accounts it changes and where it takes the feature totals."""
-    values, kept = F.struct(*_VALUES), F.col("kept")
-    baseline = F.max(F.when(F.col("variant") == "baseline", values))
-    changed = ~kept | (values != baseline.over(Window.partitionBy("account_id")))
-    compared = variant_features(portfolio).withColumn("changed", changed)
-    listed = literal_column(compared.sparkSession, "variant", VARIANTS)
-    return (
-        compared.unionByName(listed, allowMissingColumns=True)
-        .groupBy("variant")
-        .agg(
-            F.count_if(kept).alias("accounts"),
-            F.count_if("changed").alias("changed_accounts"),
-            money_total(F.when(kept, F.col("fwamtprch"))).alias("total_fwamtprch"),
-            total(F.when(kept, F.col("fwnumthigh"))).alias("total_fwnumthigh"),
+
+    def impact(variant: str) -> Column:
+        features = F.col(variant)
+        return F.struct(
+            F.lit(variant).alias("variant"),
+            F.count(features).alias("accounts"),
+            F.count_if(~features.eqNullSafe(F.col("baseline"))).alias("changed_accounts"),
+            money_total(features["fwamtprch"]).alias("total_fwamtprch"),
+            total(features["fwnumthigh"]).alias("total_fwnumthigh"),
         )
-    )
+
+    impacts = variant_features(portfolio).agg(F.array(*map(impact, VARIANTS)).alias("impacts"))
+    return impacts.select(F.inline("impacts"))
 
 
 def _days_by_variant(rows: DataFrame) -> DataFrame:
@@ -96,14 +90,13 @@ def _days_by_variant(rows: DataFrame) -> DataFrame:
     return distinct.groupBy(*DAY_KEY).agg(*by_variant)
 
 
-def _seen_by(variant: str, rules: Rules) -> Column:
-    """How one variant anchors, gates and weighs a day."""
-    kept = F.coalesce(within_age_limit(rules), F.lit(False)) if rules.age_gate else F.lit(True)
+def _features_under(variant: str) -> Column:
+    rules = VARIANTS[variant]
+    anchor = anchor_date(rules)
+    inside = F.datediff("transaction_date", anchor) < rules.week_days
+    measures = {name: F.when(inside, F.col(f"{variant}.{name}")) for name in NET_MEASURES}
     factor = F.coalesce("versions", F.lit(1)) if rules.distinct_rows else F.col("factor")
-    return F.struct(
-        F.lit(variant).alias("variant"),
-        kept.alias("kept"),
-        anchor_date(rules).alias("anchor_date"),
-        factor.alias("factor"),
-        *(F.col(f"{variant}.{measure}") for measure in NET_MEASURES),
-    )
+    features = F.struct(*feature_aggregates(measures, anchor, factor))
+    if rules.age_gate:
+        features = F.when(F.bool_or(within_age_limit(rules)), features)
+    return features.alias(variant)

@@ -17,7 +17,7 @@ from weekone.operators.days import DAY_KEY, DAY_TOTALS, sums
 from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.weeks import in_week, week_features, with_anchors
-from weekone.plans.alerts import ALERTS, first_alerts, high_count, with_spells
+from weekone.plans.alerts import ALERTS, first_alerts, high_count, with_exits
 from weekone.rules import HISTORICAL
 from weekone.schemas import FEATURES
 from weekone.scratch import materialize
@@ -66,8 +66,8 @@ def raise_early_alerts(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        anchored = with_anchors(with_spells(memory.days_with(batch), threshold), HISTORICAL)
-        days = materialize(anchored.where(_can_count() | (F.size("spells") > 0)))
+        anchored = with_anchors(with_exits(memory.days_with(batch), threshold), HISTORICAL)
+        days = materialize(anchored.where(_can_count() | F.col("may_alert")))
         if batch.missing_from(table):
             alerts = first_alerts(days, memory.postings(batch), threshold)
             table.append(alerts.join(table.read(), "account_id", "left_anti"), batch.notes())
