@@ -53,6 +53,7 @@ def errors_by_wait(
             *(count.alias(f"{name}_rows") for name, count in counts.items()),
             F.try_divide(counts["correct"], F.count("status")).alias("correct_share"),
         )
+        .orderBy("wait_days")
     )
 
 

@@ -96,11 +96,19 @@ def read_file(
     """
     location = str(location)
     if location.rstrip("/").lower().endswith(".csv"):
-        reader = spark.read.options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-        return conform(reader.csv(location, multiLine=multiline), schema, location)
+        return conform(_read_cells(spark, location, multiline), schema, location)
     return conform(spark.read.parquet(location), schema, location, strict)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a new folder of CSV files, each with a header, keeping text exactly as it is."""
     rows.write.csv(location, **_CSV_DIALECT)
+
+
+def _read_cells(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
+    """CSV cells as text. Spark names them by one file's header, so the others' must match it."""
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
+    cells = reader.csv(location)
+    if len(cells.inputFiles()) == 1:
+        return cells
+    return reader.csv(location, cells.schema, enforceSchema=False)
