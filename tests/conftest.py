@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import awkward, golden, risky
 from weekone.operators.joins import BROADCAST_SETTING
-from weekone.session import local_session
+from weekone.session import local_session, session_with
 from weekone.sources.dataset import Dataset
 
 # Tests run many small plans, for which compiling quickly matters more than compiling well.
@@ -33,13 +33,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
     """A session that plans as for huge data: nothing is broadcast, and no partitions merge."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    # No result may depend on the time zone, so this session has an awkward one.
-    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    return session
+    settings = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # No result may depend on the time zone, so this session has an awkward one.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    return session_with(spark, settings)
 
 
 @pytest.fixture(scope="session")

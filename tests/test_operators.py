@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from weekone.operators import joins, ranks
 from weekone.operators.changes import unseen_rows, with_changes
+from weekone.session import session_with
 
 ROWS = 30_000
 
@@ -14,12 +15,13 @@ ROWS = 30_000
 @pytest.fixture(scope="module")
 def cluster(spark):
     """A session with enough shuffle partitions for imbalance to show."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(joins.BROADCAST_SETTING, "1000")
-    return session
+    settings = {
+        joins.BROADCAST_SETTING: "1000",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    return session_with(spark, settings)
 
 
 def skewed(session) -> DataFrame:

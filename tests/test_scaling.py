@@ -8,6 +8,8 @@ from tests.support import golden
 from tests.support.plans import plan_text
 from weekone import scratch
 from weekone.plans import daily, historical, ledger
+from weekone.rules import DAILY
+from weekone.session import session_with
 from weekone.sources.dataset import Dataset
 
 UNWANTED_STEPS = re.compile("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition")
@@ -29,8 +31,7 @@ def test_the_historical_job_reads_eight_columns_once_and_stays_in_the_jvm(golden
 
 @pytest.mark.parametrize("compute", [historical.features, ledger.rolling_weeks])
 def test_ledger_rows_are_added_up_before_every_shuffle(spark, golden_data, compute):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     feeding = shuffle_inputs(plan_text(compute(Dataset(session, golden_data.folder).portfolio())))
 
@@ -41,7 +42,7 @@ def test_ledger_rows_are_added_up_before_every_shuffle(spark, golden_data, compu
 def test_a_daily_run_reads_the_lookback_narrowly_and_whole_rows_for_one_week(golden_data):
     portfolio, run_date = golden_data.portfolio().below(200), golden.RUN_DATE
 
-    search = plan_text(daily.week_starts(portfolio, run_date, run_date, daily.DAILY))
+    search = plan_text(daily.week_starts(portfolio, run_date, run_date, DAILY))
     week = plan_text(daily.features(portfolio, run_date))
 
     assert "GreaterThanOrEqual(transaction_date,2023-12-02)" in search

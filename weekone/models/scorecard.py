@@ -1,5 +1,6 @@
 """A logistic scorecard on the six features: fitting, storing and scoring."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,6 +16,8 @@ from weekone.schemas import MODEL_INPUTS, schema_of
 from weekone.sources.columns import literal_rows
 from weekone.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 PENALTY = 0.005
 CANDIDATE_PENALTIES = (0.0005, 0.005, 0.05)
 MAX_STEPS = 200
@@ -54,6 +57,7 @@ class Scorecard:
         return [self.intercept - sum(s * m for s, m in zip(slopes, self.scaling.means)), *slopes]
 
     def p_bad(self) -> Column:
+        """A feature row's chance of going bad."""
         return bad_probability(self.log_coefficients())
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -67,6 +71,7 @@ class Scorecard:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Scorecard":
+        """The scorecard last stored at ``location``; it gives exactly the same scores."""
         stored = Table(spark, location, SCORECARD_TERMS).read()
         terms = {row.term: row for row in stored.take(len(MODEL_INPUTS) + 1)}
         if not terms:
@@ -93,6 +98,7 @@ def fit(
     """
     accounts, bad = training.agg(F.count("*"), F.count_if("went_bad")).first()
     if bad in (0, accounts):
+        log.warning("no model: %d of the %d training accounts went bad", bad, accounts)
         return None
     card = _solve(training, Scaling.fit(training), penalty, max_steps)
     _require_convergence(card, training)
@@ -113,6 +119,7 @@ def fit_tuned(training: DataFrame) -> Scorecard | None:
 
 
 def log_loss(p_bad: Column) -> Column:
+    """The negative logarithm of the chance that a score gave to a row's actual outcome."""
     likelihood = F.when(F.col("went_bad"), p_bad).otherwise(1 - p_bad)
     return -F.log(F.greatest(likelihood, F.lit(1e-15)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.functions.measures import is_debit
-from weekone.operators.joins import heavy_keys
+from weekone.operators.joins import MAX_SKETCHES, heavy_keys
 from weekone.operators.lookup import card_use, in_groups
 from weekone.rules import DAILY, PURCHASES
 from weekone.schemas import MODEL_INPUTS, MONEY
@@ -24,7 +24,7 @@ REGISTER_BITS = 14
 
 def feature_quantiles(features: DataFrame, levels: Sequence[int] = FEATURE_LEVELS) -> DataFrame:
     """Values of each feature at the given percentiles."""
-    sketched = features.agg(
+    sketched = features.coalesce(MAX_SKETCHES).agg(
         F.count("*").alias("accounts"),
         *(_quantiles(F.col(name).cast(MONEY), levels).alias(name) for name in MODEL_INPUTS),
     ).where("accounts > 0")
@@ -43,6 +43,7 @@ def amount_quantiles(
     amount = F.col("transaction_amount")
     sketched = (
         in_groups(ledger.where(is_debit() & amount.isNotNull()), lookup, [PURCHASES])
+        .coalesce(MAX_SKETCHES)
         .groupBy("merchant_category_code")
         .agg(
             F.count("*").alias("purchase_rows"),
@@ -63,7 +64,7 @@ def lookback_accounts(
     """
     oldest, newest = DAILY.lookback(first_run, last_run)
     use = card_use(ledger.where(F.col("transaction_date").between(oldest, newest)), lookup, DAILY)
-    days = use.groupBy("transaction_date").agg(
+    days = use.coalesce(MAX_SKETCHES).groupBy("transaction_date").agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("account_id", REGISTER_BITS).alias("seen")
     )
     covering_runs = F.sequence(

@@ -19,8 +19,8 @@ HOT_SHARE = 0.001
 # How many salts a key gets for each shuffle partition that its rows would fill.
 SALTS_PER_PARTITION = 4
 
-# One task merges the partitions' frequent-key summaries, so their number is bounded.
-MAX_SUMMARIES = 10_000
+# One task merges a group's sketches from all partitions, so no more partitions than this make one.
+MAX_SKETCHES = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -53,7 +53,7 @@ def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     a bounded set of candidates and a second pass counts them, so no other key is shuffled.
     """
     keys = rows.select(key.alias("value")).where(F.isnotnull("value"))
-    sketch = keys.coalesce(MAX_SUMMARIES).freqItems(["value"], share / 2)
+    sketch = keys.coalesce(MAX_SKETCHES).freqItems(["value"], share / 2)
     candidates = sketch.select(F.explode("value_freqItems").alias("key"))
     counts = (
         keys.join(F.broadcast(candidates), F.col("value") == F.col("key"), "left")

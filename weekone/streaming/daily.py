@@ -6,6 +6,7 @@ are computed from it, and it is cut back to what later runs can still see: the r
 weeks, and one date for each account that was used before them.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
 from weekone.streaming.feed import Batch, Feed
 
+log = logging.getLogger(__name__)
+
 
 def emit_closed_weeks(
     spark: SparkSession,
@@ -56,6 +59,8 @@ def emit_closed_weeks(
         arrived = card_use(batch.rows.where(in_time), codes, DAILY)
         first_run = date.fromisoformat(state.noted("next_run", str(oldest - lateness)))
         last_run = clock - lateness
+        if oldest - lateness < first_run - timedelta(1):
+            log.warning("batch %d is out of order; weeks already emitted lack it", batch.number)
         if last_run < first_run:
             state.append(arrived, batch.notes())
             return
