@@ -23,8 +23,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = local_session(8, SETTINGS)
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    catalog_folder = str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(8, {**SETTINGS, "spark.sql.warehouse.dir": catalog_folder})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -7,7 +7,7 @@ from tests.support.batch import started_together
 from tests.support.build import write_dataset
 from tests.support.compare import assert_same_rows, stated
 from weekone import statements
-from weekone.catalog import named_queries
+from weekone.queries import named_queries
 from weekone.schemas import LEDGER
 
 QUERIES = named_queries()

@@ -9,7 +9,7 @@ import pytest
 from tests.support.batch import started_together
 from tests.support.compare import assert_same_rows, stated
 from weekone import statements
-from weekone.catalog import named_queries
+from weekone.queries import named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if statements.exists(name)}
 

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weekone.catalog import named_queries
 from weekone.cli.options import add_options, arguments_for
 from weekone.jobs import catch_up, features, files, ledger_tables, refresh, upsert
 from weekone.models import risk, segments
+from weekone.queries import named_queries
 from weekone.session import build_session
 from weekone.sources.tables import Table
 from weekone.streaming import daily, historical, ledger

@@ -18,7 +18,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from weekone.functions.dates import Period
-from weekone.sources.inputs import Location
+from weekone.sources.inputs import CATALOG_PREFIX, Location
 from weekone.sources.warehouse import Warehouse
 
 WAREHOUSE_PREFIX = "warehouse:"
@@ -87,7 +87,7 @@ def add_options(parser: ArgumentParser, function: Callable) -> None:
     for leaf in leaves:
         required, text = leaf.default is Parameter.empty, HELP[leaf.name]
         if leaf.annotation == Location:
-            text += f": a path, or {WAREHOUSE_PREFIX}TABLE"
+            text += f": a path, {CATALOG_PREFIX}TABLE or {WAREHOUSE_PREFIX}TABLE"
         if not required and isinstance(leaf.default, int | float | date):
             text += f" (default: {leaf.default})"
         parser.add_argument(

@@ -10,7 +10,7 @@ from weekone.plans import daily
 from weekone.rules import DAILY
 from weekone.schemas import FEATURES, RUN_LOG
 from weekone.sources.columns import literal_rows
-from weekone.sources.inputs import Inputs, read_file
+from weekone.sources.inputs import Inputs, read_table
 from weekone.sources.tables import Table
 
 
@@ -30,7 +30,7 @@ def catch_up(
     only completes the log. Returns the added rows with their run dates.
     """
     table, log_copy = Table(spark, target, FEATURES), Table(spark, own_log, RUN_LOG)
-    scheduled = read_file(spark, run_log, RUN_LOG)
+    scheduled = read_table(spark, run_log, RUN_LOG)
     attempts = scheduled.unionByName(log_copy.read().join(scheduled, "run_id", "left_anti"))
 
     missed = missed_dates(attempts, first_run, last_run)

@@ -18,7 +18,7 @@ from weekone.rules import DAILY
 from weekone.schemas import HISTORY_LEDGER, OUTCOMES, schema_of
 from weekone.scratch import materialize
 from weekone.sources.columns import literal_rows
-from weekone.sources.inputs import Inputs, read_file
+from weekone.sources.inputs import Inputs, read_table
 from weekone.sources.tables import DatedTable, Table
 
 QUALITY = schema_of(
@@ -50,7 +50,7 @@ _MONTHLY_MODELS = schema_of(
 def history_with_outcomes(spark: SparkSession, inputs: Inputs, outcomes: str) -> DataFrame:
     """Every account's historical features beside its outcome."""
     features = historical.features(inputs.read(spark, columns=HISTORY_LEDGER))
-    return with_outcomes(features, read_file(spark, outcomes, OUTCOMES))
+    return with_outcomes(features, read_table(spark, outcomes, OUTCOMES))
 
 
 def fit_scorecard(
@@ -92,7 +92,7 @@ def train_daily_model(
         return None
     portfolio = inputs.read(spark, DAILY.lookback(first_run, last_run))
     replayed = daily.replay(portfolio, first_run, last_run)
-    known = labelled(read_file(spark, outcomes, OUTCOMES)).where(F.col("decided_on") < run_date)
+    known = labelled(read_table(spark, outcomes, OUTCOMES)).where(F.col("decided_on") < run_date)
     card = scorecard.fit(materialize(daily.earliest_rows(replayed).join(known, "account_id")))
     if card:
         card.save(spark, model)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekone.portfolio import Portfolio
 from weekone.schemas import ACCOUNTS, LEDGER, LOOKUP, LOOKUP_LINES, OUTCOMES, QA_LINES, RUN_LOG
-from weekone.sources.inputs import Inputs, read_file, read_ledger, read_lookup, write_csv
+from weekone.sources.inputs import Inputs, read_ledger, read_lookup, read_table, write_csv
 
 TABLES = {
     "card_transactions": LEDGER,
@@ -21,6 +21,8 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of one data folder, as the named queries read them."""
+
     spark: SparkSession
     folder: str
 
@@ -29,7 +31,7 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """A table under its stored column names."""
-        return read_file(self.spark, self.path(table), TABLES[table])
+        return read_table(self.spark, self.path(table), TABLES[table])
 
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.path("card_transactions"))

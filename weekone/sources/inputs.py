@@ -15,6 +15,8 @@ from weekone.sources.warehouse import WarehouseTable
 
 Location = str | WarehouseTable
 
+CATALOG_PREFIX = "catalog:"
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,7 +27,7 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the three inputs lie: each is a path (see :func:`read_file`) or a warehouse table."""
+    """Where the three inputs lie: in the warehouse, or where :func:`read_table` can read."""
 
     ledger: Location
     accounts: Location
@@ -59,7 +61,7 @@ def read_ledger(
     """
     if isinstance(location, WarehouseTable):
         return location.read_by_date(columns, period, strict).withColumnsRenamed(WORKING_NAMES)
-    ledger = read_file(spark, location, columns, strict).withColumnsRenamed(WORKING_NAMES)
+    ledger = read_table(spark, location, columns, strict).withColumnsRenamed(WORKING_NAMES)
     return ledger.where(F.col("transaction_date").between(*period)) if period else ledger
 
 
@@ -72,29 +74,33 @@ def read_by_account(spark: SparkSession, location: Location, schema: StructType)
     """The whole of a table with a few rows per account, from files or from the warehouse."""
     if isinstance(location, WarehouseTable):
         return location.read_by_account(schema)
-    return read_file(spark, location, schema)
+    return read_table(spark, location, schema)
 
 
 def read_lookup(spark: SparkSession, location: str) -> DataFrame:
     """The transaction group of each code triple, with its size checked for joining."""
-    return ready_for_joins(read_file(spark, location, LOOKUP, multiline=True))
+    return ready_for_joins(read_table(spark, location, LOOKUP, multiline=True))
 
 
-def read_file(
+def read_table(
     spark: SparkSession,
     location: str,
     schema: StructType,
     strict: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
-    """The declared columns of a file or folder, by name; a missing one is an error.
+    """The declared columns of a table, by name; a missing one is an error.
+
+    ``catalog:NAME`` is a table of Spark's catalog. A path that ends in ``.csv`` is CSV with a
+    header, where empty cells are null, and any other is Parquet. ``multiline`` allows line breaks
+    inside CSV cells, at the price of reading each file in a single task.
 
-    A location that ends in ``.csv`` is read as CSV with a header, where empty cells are null;
-    any other as Parquet. The schema is applied after opening, because Spark's readers would
-    fill a missing Parquet column with nulls and assign CSV columns by position. ``multiline``
-    allows line breaks inside CSV cells, at the price of reading each file in a single task.
+    The schema is applied after opening, because Spark's readers would fill a missing Parquet
+    column with nulls and assign CSV columns by position.
     """
     location = str(location)
+    if location.startswith(CATALOG_PREFIX):
+        return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), schema, location, strict)
     if location.rstrip("/").lower().endswith(".csv"):
         return conform(_read_cells(spark, location, multiline), schema, location)
     return conform(spark.read.parquet(location), schema, location, strict)

@@ -16,7 +16,7 @@ from weekone.functions.labels import first_label
 from weekone.schemas import LOOKUP, QA_ROWS
 from weekone.scratch import materialize
 from weekone.sources.columns import require_columns
-from weekone.sources.inputs import read_file
+from weekone.sources.inputs import read_table
 
 # The first cell of a QA line is a counter or a remark, and is thrown away.
 QA_HEADER = ("a", *QA_ROWS.names)
@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, location: str, schema: StructType) -> DataFr
     The first column of ``schema`` identifies a line.
     """
     if str(location).rstrip("/").endswith(".parquet"):
-        return read_file(spark, location, schema)
+        return read_table(spark, location, schema)
     lines = spark.read.text(str(location)).select(
         (F.monotonically_increasing_id() + 1).alias(schema.names[0]),
         F.col("_metadata.file_name").alias("file_name"),
