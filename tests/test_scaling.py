@@ -14,6 +14,9 @@ from weekone.sources.dataset import Dataset
 
 UNWANTED_STEPS = re.compile("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition")
 
+# Unless this is off, a running session refuses settings of the whole application.
+GUARD = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+
 
 def shuffle_inputs(plan: str) -> list[str]:
     """The step that feeds each shuffle; a formatted plan numbers it just before the shuffle."""
@@ -59,13 +62,23 @@ def test_nothing_that_failed_its_size_check_is_broadcast(shuffling_spark, golden
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(scratch.CHECKPOINT_SETTING, shared := scratch.scratch_folder(spark, "shared"))
+    shared = scratch.scratch_folder(spark, "shared")
+    session = session_with(spark, {GUARD: "false", scratch.CHECKPOINT_SETTING: shared})
 
     assert scratch.scratch_folder(session, "trial").startswith(f"{shared}/trial-")
 
 
+def test_a_derived_session_inherits_settings_and_leaves_the_original_alone(spark):
+    partitions = "spark.sql.shuffle.partitions"
+    original = session_with(spark, {GUARD: "false", "spark.executor.cores": "3", "own": "kept"})
+    original.conf.unset(GUARD)
+
+    derived = session_with(original, {partitions: "77"})
+
+    assert (derived.conf.get("own"), derived.conf.get(partitions)) == ("kept", "77")
+    assert original.conf.get(partitions) != "77"
+
+
 def test_a_cluster_never_falls_back_on_a_temporary_folder(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(session.conf, "get", lambda name, default: default)

@@ -18,7 +18,14 @@ from tests.support.build import (
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stop_before_publishing
 from weekone.plans.alerts import ALERTS
-from weekone.schemas import FEATURES, LEDGER, LEDGER_WITH_GROUPS, WORKING_LEDGER
+from weekone.schemas import (
+    FEATURES,
+    HISTORY_LEDGER,
+    LEDGER,
+    LEDGER_WITH_GROUPS,
+    WORKING_LEDGER,
+    SchemaError,
+)
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming import daily, historical, ledger
 from weekone.streaming.feed import Feed
@@ -51,6 +58,18 @@ def rig(tmp_path, monkeypatch) -> Rig:
     return Rig(tmp_path)
 
 
+def test_a_feed_that_lacks_a_column_is_refused_but_an_empty_one_is_not(spark, tmp_path):
+    inbox = tmp_path / "the inbox"
+    inbox.mkdir()
+    feed = Feed(str(inbox), f"{tmp_path}/progress")
+    assert feed.read(spark).isStreaming
+
+    write_parquet(inbox / "1.parquet", [], HISTORY_LEDGER)
+
+    with pytest.raises(SchemaError, match="time_post"):
+        feed.read(spark)
+
+
 def test_a_week_is_emitted_once_when_it_closes(spark, rig, tmp_path):
     emitted, set_aside = Table(spark, rig.target, FEATURES), f"{tmp_path}/set_aside"
     just_in_time = posting(3, 1, "2024-03-07", amount=4, posted="2024-03-10 23:59:59")

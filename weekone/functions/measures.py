@@ -14,6 +14,7 @@ NET_MEASURES = ("purchase_amount", "cash_count", "watch_count")
 
 
 def is_debit() -> Column:
+    """Only an exact ``D`` or ``C`` adds to a feature; other rows can still start a week."""
     return F.col("debit_credit_indicator") == "D"
 
 
@@ -22,6 +23,7 @@ def is_credit() -> Column:
 
 
 def is_watch_debit(rules: Rules) -> Column:
+    """A debit at a listed merchant, in any group. Credits there are not subtracted."""
     return is_debit() & F.col("merchant_category_code").isin(*rules.watch_list)
 
 

@@ -11,6 +11,7 @@ from weekone.schemas import MODEL_INPUTS
 
 
 def log_features() -> list[Column]:
+    """The signed logarithms of the six features, so that pooled accounts dominate no fit."""
     return [signed_log(F.col(name)) for name in MODEL_INPUTS]
 
 
@@ -34,6 +35,7 @@ class Scaling:
         return None if means[0] is None else cls(tuple(means), tuple(deviations))
 
     def coordinates(self) -> list[Column]:
+        """A feature row's six values on this scale."""
         return [
             (value - mean) / deviation if deviation else F.lit(0.0)
             for value, mean, deviation in zip(log_features(), self.means, self.deviations)

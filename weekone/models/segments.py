@@ -50,6 +50,7 @@ class Segments:
         return _placed(_points(features, self.scaling), self.centres, self.centres)
 
     def save(self, spark: SparkSession, location: str) -> None:
+        """Store one row per segment, in place of any earlier ones."""
         rows = [
             (number, size, centre, self.scaling.means, self.scaling.deviations)
             for number, (size, centre) in enumerate(zip(self.sizes, self.centres), 1)
@@ -58,6 +59,7 @@ class Segments:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Segments":
+        """The segments last stored at ``location``."""
         rows = sorted(Table(spark, location, SEGMENTS).read().collect())
         if not rows:
             raise FileNotFoundError(f"there are no segments at {location}")

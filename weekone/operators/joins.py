@@ -54,6 +54,7 @@ def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     """
     keys = rows.select(key.alias("value")).where(F.isnotnull("value"))
     sketch = keys.coalesce(MAX_SKETCHES).freqItems(["value"], share / 2)
+    # The sketch holds at most 2 / share keys, however many rows there are.
     candidates = sketch.select(F.explode("value_freqItems").alias("key"))
     counts = (
         keys.join(F.broadcast(candidates), F.col("value") == F.col("key"), "left")
@@ -97,6 +98,7 @@ def _salted_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     share = F.col("key_rows") / F.col("total_rows")
+    # These are at most 1 / HOT_SHARE rows of two numbers.
     hot_keys = materialize(
         heavy_keys(skewed_like, key_hash, HOT_SHARE).select(
             F.col("key").alias("hot_hash"),

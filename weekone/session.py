@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit the library."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,9 +34,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like ``spark`` with some settings changed; ``spark`` itself stays as it is."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Settings of the whole application are refused here, and are shared anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

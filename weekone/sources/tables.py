@@ -51,6 +51,7 @@ class Table:
         return bool(self._loads())
 
     def read(self) -> DataFrame:
+        """The current rows; none if nothing was ever written."""
         return self._scan(self._live_loads()).drop("load")
 
     def read_newest(self, wanted: Callable[[Notes], bool]) -> DataFrame:
@@ -200,8 +201,8 @@ class KeyedTable(Table):
 class DatedTable(Table):
     """A table that is read, and rewritten, by date range.
 
-    It is partitioned by month and clustered by date, so that a read skips the folders of other
-    months and the files of other days. Rows without a date have a partition of their own.
+    It is partitioned by month and each file is sorted by date, so that a read skips the folders
+    of other months and the row groups of other days. Rows without a date have their own folder.
     """
 
     def __init__(
@@ -250,9 +251,8 @@ class DatedTable(Table):
         return {load: periods.get(load) for load in loads}
 
     def _save(self, rows: DataFrame, location: str) -> None:
-        # Rebalancing gathers each day in few files, yet splits a very busy day over many tasks.
-        clustered = rows.hint("rebalance", self.day).withColumn("month", month_of(self.day))
-        ordered = clustered.sortWithinPartitions("month", self.day)
+        with_month = rows.withColumn("month", month_of(self.day))
+        ordered = with_month.sortWithinPartitions("month", self.day)
         ordered.write.parquet(location, partitionBy="month")
 
 

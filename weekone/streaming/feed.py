@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekone.schemas import LEDGER, WORKING_NAMES
+from weekone.sources.columns import conform
 from weekone.sources.tables import Notes, Table
 
 
@@ -44,7 +46,13 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The streaming ledger, under its working names."""
+        """The streaming ledger, under its working names.
+
+        One file is checked first, if any is there, since Spark reads a missing column as null.
+        """
+        files = spark.read.schema(LEDGER).parquet(self.inbox, recursiveFileLookup=True).inputFiles()
+        if files:
+            conform(spark.read.parquet(unquote(max(files))), LEDGER, self.inbox, strict=True)
         reader = spark.readStream.schema(LEDGER).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
