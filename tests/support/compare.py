@@ -42,7 +42,11 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of a named SQL statement on a data folder."""
+    return result_of(statement(name), data_dir)
+
+
+def result_of(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()

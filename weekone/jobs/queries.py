@@ -79,18 +79,6 @@ def backfill_then_daily(
     return Table(spark, target, FEATURES).read()
 
 
-def feature_table_audit(
-    spark: SparkSession,
-    data_dir: str,
-    backfill_date: date = BACKFILL_DATE,
-    run_dates: Sequence[date] = APPENDED_RUNS,
-) -> DataFrame:
-    """The accounts that a backfill and its daily runs leave in the table more than once."""
-    target = scratch_folder(spark, "audit")
-    features.run_cycle(spark, Dataset(spark, data_dir).inputs(), target, backfill_date, run_dates)
-    return features.audit_table(spark, target)
-
-
 def upsert_daily_features(
     spark: SparkSession,
     data_dir: str,
