@@ -71,6 +71,18 @@ def test_each_account_row_counts_and_brings_its_own_opening_date(spark, tmp_path
     )
 
 
+def test_the_largest_amounts_stay_exact_and_a_total_beyond_them_fails(spark, tmp_path):
+    largest = "9999999999999999.99"
+    amounts = [(1, largest), (1, largest), (1, f"-{largest}"), (1, -0.01), (2, largest), (2, 0.01)]
+    ledger = [posting(n, key, "2024-03-01", amount=paid) for n, (key, paid) in enumerate(amounts)]
+    portfolio = Dataset(spark, write_dataset(tmp_path, card_transactions=ledger)).portfolio()
+
+    exact = feature_row(1, FIRST, 0, "9999999999999999.98", 0, 0, 0)
+    assert_same_rows(historical.features(portfolio.only([1])), [exact])
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        historical.features(portfolio.only([2])).collect()
+
+
 @pytest.mark.parametrize(
     ("change", "expected"),
     [

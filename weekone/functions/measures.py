@@ -7,10 +7,10 @@ attaches. A row that matches the lookup twice is weighted by two instead of bein
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekone.functions.numbers import repeated
+from weekone.functions.numbers import repeated, to_cents
 from weekone.rules import Rules
 
-NET_MEASURES = ("purchase_amount", "cash_count", "watch_count")
+NET_MEASURES = ("purchase_cents", "cash_count", "watch_count")
 
 
 def is_debit() -> Column:
@@ -35,10 +35,10 @@ def net_measures(rules: Rules) -> dict[str, Column]:
     """The three additive amounts from which all week features follow."""
     any_group, purchases, cash = _weights(rules)
     debit, credit = is_debit(), is_credit()
-    amount = repeated(F.col("transaction_amount"), purchases)
-    credited = -amount if rules.subtract_credits else amount
+    cents = to_cents(F.col("transaction_amount")) * purchases
+    credited = -cents if rules.subtract_credits else cents
     return {
-        "purchase_amount": F.when(debit, amount).when(credit, credited),
+        "purchase_cents": F.when(debit, cents).when(credit, credited),
         "cash_count": F.when(debit, cash).when(credit, -cash),
         "watch_count": F.when(is_watch_debit(rules), any_group),
     }

@@ -1,5 +1,7 @@
 """Exact money arithmetic and other numeric expressions."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,19 @@ def money_total(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY_TOTAL)
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount in whole cents, which Spark adds up much faster than decimals.
+
+    A sum of cents has room for nine times the largest amount that a feature column can hold.
+    """
+    return (amount * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as an amount of money."""
+    return (cents * Decimal("0.01")).cast(MONEY)
+
+
 def repeated(amount: Column, times: Column) -> Column:
     """``amount * times`` for summing; the usual factors 0 and 1 skip the slow decimal product."""
     return F.when(times == 1, amount).when(times != 0, amount * times)
@@ -26,7 +41,7 @@ def percent_of_limit(amount: Column, limit: Column) -> Column:
 
     Dividing before scaling keeps twenty decimal places, so a near-tie is not mistaken for one.
     """
-    share = F.bround(amount.cast(MONEY) / limit, 4)
+    share = F.bround(amount / limit, 4)
     return F.when(limit > 0, share * 100).otherwise(0).cast(MONEY)
 
 

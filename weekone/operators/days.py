@@ -15,14 +15,14 @@ from weekone.functions.measures import net_measures
 from weekone.operators.lookup import card_use, qualifying_rows
 from weekone.portfolio import Portfolio
 from weekone.rules import Rules
-from weekone.schemas import MONEY_TOTAL, schema_of
+from weekone.schemas import schema_of
 
 DAY_KEY = ("account_id", "transaction_date")
 
 DAY_TOTALS = schema_of(
     account_id=LongType(),
     transaction_date=DateType(),
-    purchase_amount=MONEY_TOTAL,
+    purchase_cents=LongType(),
     cash_count=LongType(),
     watch_count=LongType(),
 )

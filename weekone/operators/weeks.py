@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.measures import NET_MEASURES
-from weekone.functions.numbers import percent_of_limit, total
+from weekone.functions.numbers import from_cents, percent_of_limit, total
 from weekone.operators.accounts import within_age_limit
 from weekone.operators.joins import fits_broadcast
 from weekone.rules import Rules
-from weekone.schemas import MONEY
 from weekone.scratch import materialize
 
 
@@ -125,11 +124,12 @@ def feature_aggregates(
     measures: Mapping[str, Column], anchor: Column, factor: Column
 ) -> list[Column]:
     """The six features, as aggregates over the days of one week."""
-    purchases, cash, watched = (total(measures[name]) * F.max(factor) for name in NET_MEASURES)
+    cents, cash, watched = (total(measures[name]) * F.max(factor) for name in NET_MEASURES)
+    purchases = from_cents(cents)
     waited = F.datediff(F.max(anchor), F.min("early_open"))
     return [
         F.coalesce(waited, F.lit(0)).cast("long").alias("days_to_ftran"),
-        purchases.cast(MONEY).alias("fwamtprch"),
+        purchases.alias("fwamtprch"),
         percent_of_limit(purchases, F.max("max_limit")).alias("fwpctprchcl"),
         watched.alias("fwmccnumth"),
         cash.alias("fwnumcash"),

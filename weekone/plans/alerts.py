@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from weekone.functions.dates import instant
 from weekone.functions.measures import NET_MEASURES
-from weekone.functions.numbers import money_total, total
+from weekone.functions.numbers import from_cents, total
 from weekone.operators.days import DAY_KEY
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.ranks import running_totals
@@ -77,17 +77,17 @@ def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFr
         rows.select("account_id", factor, F.inline(_steps()))
         .where(F.isnotnull("moment"))
         .groupBy("account_id", factor, "moment")
-        .agg(total("high").alias("high"), money_total("amount").alias("amount"))
+        .agg(total("high").alias("high"), total("cents").alias("cents"))
     )
     count = F.col("high_through") * factor
     return (
-        running_totals(steps, ["account_id"], ["moment"], ["high", "amount"])
+        running_totals(steps, ["account_id"], ["moment"], ["high", "cents"])
         .where((F.col("moment") > start) & (count >= threshold))
         .groupBy("account_id")
         .agg(
             F.min("moment").alias("alert_time"),
             F.min_by(count, "moment").alias("fwnumthigh"),
-            (F.min_by("amount_through", "moment") * F.max(factor)).cast(MONEY).alias("fwamtprch"),
+            from_cents(F.min_by("cents_through", "moment") * F.max(factor)).alias("fwamtprch"),
         )
     )
 
@@ -95,12 +95,12 @@ def first_alerts(days: DataFrame, postings: DataFrame, threshold: int) -> DataFr
 def _steps() -> Column:
     """The moments at which a row enters or leaves the week, with what that adds."""
 
-    def step(moment: Column, high: Column, amount: Column) -> Column:
-        return F.struct(moment.alias("moment"), high.alias("high"), amount.alias("amount"))
+    def step(moment: Column, high: Column, cents: Column) -> Column:
+        return F.struct(moment.alias("moment"), high.alias("high"), cents.alias("cents"))
 
-    high, amount, steps = high_count(), F.col("purchase_amount"), []
+    high, cents, steps = high_count(), F.col("purchase_cents"), []
     for since, until in _spells(F.col("time_post")):
-        steps += [step(since, high, amount), step(until, -high, -amount)]
+        steps += [step(since, high, cents), step(until, -high, -cents)]
     return F.array(*steps)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekone.functions.labels import all_labels, first_label
 from weekone.functions.measures import NET_MEASURES, net_measures
-from weekone.functions.numbers import money_total, repeated, total
+from weekone.functions.numbers import money_total, total
 from weekone.operators.accounts import within_age_limit
 from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
@@ -82,7 +82,7 @@ def _days_by_variant(rows: DataFrame) -> DataFrame:
     def day_sums(rules: Rules) -> Column:
         measures = net_measures(rules)
         if not rules.distinct_rows:
-            measures = {name: repeated(value, F.col("copies")) for name, value in measures.items()}
+            measures = {name: value * F.col("copies") for name, value in measures.items()}
         return F.struct(*sums(measures))
 
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
