@@ -1,6 +1,7 @@
 """The streams batch by batch, across restarts and stops in the middle of a batch."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -26,6 +27,7 @@ from weekone.schemas import (
     WORKING_LEDGER,
     SchemaError,
 )
+from weekone.session import session_with
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming import daily, historical, ledger
 from weekone.streaming.feed import Feed
@@ -91,16 +93,32 @@ def test_a_week_is_emitted_once_when_it_closes(spark, rig, tmp_path):
     assert_same_rows(Table(spark, set_aside, LEDGER).read(), [untimed, too_late])
 
 
-def test_the_daily_stream_keeps_one_date_for_past_use_and_forgets_older(spark, rig, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_the_daily_stream_keeps_whole_rows_only_for_open_weeks(spark, rig, tmp_path, adaptive):
+    spark = session_with(spark, {"spark.sql.adaptive.enabled": adaptive})
     established = [posting(number, 1, f"2024-03-{number:02d}") for number in range(1, 21)]
-    open_week = posting(31, 3, "2024-04-20")
-    rig.deliver(*established, posting(30, 2, "2023-12-01"), open_week)
+    dormant, regular = posting(30, 2, "2023-12-01"), posting(31, 1, "2024-04-19")
+    newcomer = posting(32, 3, "2024-04-20")
+    rig.deliver(dormant, *established, regular, newcomer, newcomer)
 
     rig.run(spark, daily.emit_closed_weeks, f"{tmp_path}/set_aside")
 
-    state = Table(spark, f"{rig.feed.progress}/recent_use", WORKING_LEDGER).read()
-    remembered = state.select("account_id", "transaction_date")
-    assert_same_rows(remembered, [established[-1][:2], open_week[:2]])
+    blanks = (None,) * (len(LEDGER) - 2)
+    dates = [(row.account, row.day, *blanks) for row in (established[-1], regular, newcomer)]
+    state = Table(spark, f"{rig.feed.progress}/recent_use", WORKING_LEDGER)
+    assert_same_rows(state.read(), [newcomer, *dates])
+
+
+def test_a_file_is_taken_however_long_ago_it_was_written(spark, rig):
+    rig.deliver(posting(1, 1, "2024-03-01"))
+    Path(rig.feed.inbox, "1.parquet").touch()
+    feed = replace(rig.feed, files_per_batch=None)
+    ledger.keep_group_totals(spark, feed, rig.lookup, rig.target)
+
+    rig.deliver(posting(2, 1, "2024-03-02"))
+    ledger.keep_group_totals(spark, feed, rig.lookup, rig.target)
+
+    assert Table(spark, rig.target, ledger.GROUP_TOTALS).read().count() == 2
 
 
 def test_late_rows_move_the_anchor_both_ways_and_revise_the_stored_row(spark, rig):

@@ -105,6 +105,13 @@ def test_a_folder_with_other_files_is_left_alone(spark, tmp_path, pairs):
     assert [path.name for path in tmp_path.iterdir()] == ["report.txt"]
 
 
+def test_a_table_cannot_be_replaced_by_one_with_other_columns(spark, table, dated):
+    with pytest.raises(SchemaError, match="another table"):
+        DatedTable(spark, table.folder.location, DATED).replace(dated("new", MAR_01))
+
+    assert_same_rows(table.read(), [(1, "a")])
+
+
 def test_routing_also_works_when_one_table_gets_no_row(spark, tmp_path, pairs):
     tables = {name: Table(spark, tmp_path / name, PAIRS) for name in "abc"}
 

@@ -19,7 +19,7 @@ HOT_SHARE = 0.001
 # How many salts a key gets for each shuffle partition that its rows would fill.
 SALTS_PER_PARTITION = 4
 
-# One task merges a group's sketches from all partitions, so no more partitions than this make one.
+# One task merges a group's sketches, one from each partition, so their number is kept to this.
 MAX_SKETCHES = 10_000
 
 

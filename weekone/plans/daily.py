@@ -7,6 +7,7 @@ number of run dates takes the same two steps.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from weekone.operators.accounts import (
     within_age_limit,
 )
 from weekone.operators.days import DAY_KEY, sums, without_copies
-from weekone.operators.joins import null_safe_join
+from weekone.operators.joins import narrowed_if_few, null_safe_join
 from weekone.operators.lookup import card_use, code_matches, qualifying_rows
 from weekone.operators.weeks import (
     day_offset,
@@ -37,12 +38,17 @@ from weekone.schemas import CODES, WEEK_FEATURES
 
 
 def features(portfolio: Portfolio, run_date: date, rules: Rules = DAILY) -> DataFrame:
-    """The rows of one daily run."""
-    starts = (
-        _lookback_use(portfolio, run_date, run_date, rules)
-        .groupBy("account_id")
-        .agg(F.min("transaction_date").alias("first_date"))
-    )
+    """The rows of one daily run.
+
+    Only recently opened accounts can pass the age gate, so where they are few enough to
+    broadcast, the look-back of all other accounts is never shuffled.
+    """
+    use = _lookback_use(portfolio, run_date, run_date, rules)
+    if rules.age_gate:
+        young = portfolio.accounts.where(F.col("date_open") >= rules.lookback(run_date)[0])
+        use, accounts = narrowed_if_few(young.select("account_id"), use, portfolio.accounts)
+        portfolio = replace(portfolio, accounts=accounts)
+    starts = use.groupBy("account_id").agg(F.min("transaction_date").alias("first_date"))
     return week_features(days_of_weeks(portfolio, starts, run_date, run_date, rules), rules)
 
 

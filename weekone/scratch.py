@@ -18,7 +18,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that reads them several times."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets Spark tell them from their originals in a join with those.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def _shared_folder(spark: SparkSession) -> str:

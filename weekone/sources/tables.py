@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, LongType, StructType
 
 from weekone.functions.dates import Period, month_of
-from weekone.schemas import schema_of
+from weekone.schemas import SchemaError, schema_of
 from weekone.sources.columns import conform, literal_rows
 from weekone.sources.folders import Folder
 
@@ -47,9 +47,6 @@ class Table:
         self.schema = schema
         self.folder = Folder(spark, location)
 
-    def exists(self) -> bool:
-        return bool(self._loads())
-
     def read(self) -> DataFrame:
         """The current rows; none if nothing was ever written."""
         return self._scan(self._live_loads()).drop("load")
@@ -88,7 +85,12 @@ class Table:
         return [int(entry.removeprefix("load=")) for entry in entries]
 
     def _next_load(self) -> int:
-        return max(self._loads(), default=0) + 1
+        """The number for a new write. It is refused if the folder holds some other table."""
+        loads, own = self._loads(), self.schema.simpleString()
+        stored = self._notes(loads).get("schema", own)
+        if stored != own:
+            raise SchemaError(f"{self.folder.location} holds another table, of {stored}")
+        return max(loads, default=0) + 1
 
     def _live_loads(self) -> list[int]:
         loads = self._loads()
@@ -125,7 +127,7 @@ class Table:
 
     def _publish(self, written: str, load: int, notes: Notes | None = None) -> None:
         """Fails if another writer has published ``load`` since this write began."""
-        all_notes = {**self._notes(), **(notes or {})}
+        all_notes = {**self._notes(), **(notes or {}), "schema": self.schema.simpleString()}
         Folder(self.spark, written).write_text(_NOTES_FILE, json.dumps(all_notes))
         self.folder.adopt(written, _load_name(load))
         log.info("published %s", self.folder / _load_name(load))

@@ -2,8 +2,8 @@
 
 The clock is the newest posting day seen. The state is a table of recent card use, to which a
 batch only appends, without a shuffle. When the clock moves on, the runs that have become due
-are computed from it, and it is cut back to what later runs can still see: the rows of open
-weeks, and one date for each account that was used before them.
+are computed from it, and it is cut back to what later runs need: the rows of open first weeks,
+and a few dates for each other account in use.
 """
 
 import logging
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import posting_day, posting_delay
+from weekone.operators.joins import skew_safe_join
 from weekone.operators.lookup import card_use
 from weekone.operators.weeks import episode_starts, week_features
 from weekone.plans.daily import days_of_weeks
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY
 from weekone.schemas import FEATURES, LEDGER, STORED_NAMES, WORKING_LEDGER
+from weekone.scratch import materialize
 from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
 from weekone.streaming.feed import Batch, Feed
@@ -65,26 +67,32 @@ def emit_closed_weeks(
             state.append(arrived, batch.notes())
             return
         use = state.read().unionByName(arrived)
+        pending = F.col("first_date") >= DAILY.week_start(first_run)
+        starts = materialize(episode_starts(use, DAILY).where(pending))
         if batch.missing_from(features):
             portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
-            starts = episode_starts(use, DAILY)
             closed = days_of_weeks(portfolio, starts, first_run, last_run, DAILY)
             features.append(week_features(closed, DAILY), batch.notes())
         next_run = last_run + timedelta(1)
-        state.replace(_still_needed(use, next_run), batch.notes(next_run=str(next_run)))
+        state.replace(_still_needed(use, starts, next_run), batch.notes(next_run=str(next_run)))
 
     feed.run(feed.read(spark), handle)
 
 
-def _still_needed(use: DataFrame, next_run: date) -> DataFrame:
-    """The rows of open weeks, and each account's last day before them within the look-back."""
-    day = F.col("transaction_date")
-    open_from, seen_from = DAILY.week_start(next_run), DAILY.lookback(next_run)[0]
-    last_use = (
-        use.where((day >= seen_from) & (day < open_from))
-        .groupBy("account_id")
+def _still_needed(use: DataFrame, starts: DataFrame, next_run: date) -> DataFrame:
+    """The whole rows of open first weeks, and bare dates of other use within the look-back.
+
+    Further rows can only move a week's start back or join it to earlier use, so a row that is in
+    no first week now never will be. Before the open weeks, only an account's last date matters.
+    """
+    day, open_from = F.col("transaction_date"), DAILY.week_start(next_run)
+    dates = (
+        use.where(day >= DAILY.lookback(next_run)[0])
+        .groupBy("account_id", F.when(day >= open_from, day).alias("open_day"))
         .agg(F.max(day).alias("transaction_date"))
+        .drop("open_day")
     )
-    needed = use.where(day >= open_from).unionByName(last_use, allowMissingColumns=True)
-    # Without rebalancing, every batch's small files would be carried along for good.
-    return needed.hint("rebalance")
+    newcomers = starts.where(F.col("first_date") >= open_from).select("account_id")
+    whole = use.where((day >= open_from) & F.isnotnull("time_post"))
+    in_open_weeks = skew_safe_join(whole, newcomers, ["account_id"], "left_semi").distinct()
+    return in_open_weeks.unionByName(dates, allowMissingColumns=True)

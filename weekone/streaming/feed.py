@@ -11,6 +11,9 @@ from weekone.schemas import LEDGER, WORKING_NAMES
 from weekone.sources.columns import conform
 from weekone.sources.tables import Notes, Table
 
+# Spark would otherwise pass over files that were written a week before the newest it has seen.
+_FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,7 +56,7 @@ class Feed:
         files = spark.read.schema(LEDGER).parquet(self.inbox, recursiveFileLookup=True).inputFiles()
         if files:
             conform(spark.read.parquet(unquote(max(files))), LEDGER, self.inbox, strict=True)
-        reader = spark.readStream.schema(LEDGER).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(LEDGER).options(**_FILE_OPTIONS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox).withColumnsRenamed(WORKING_NAMES)

@@ -6,6 +6,9 @@ The state stays a few rows per account, and a batch works only on the accounts t
 
 The state is a table rather than per-account stream state, because that would send all rows of
 a pooled account to one task. Here they are added up by day before they are shuffled.
+
+Accounts are read anew for each batch, so newly opened ones are found. Correcting an account's
+opening date later does not bring back the days that were forgotten under the old one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
