@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from weekone.operators import joins, ranks
 from weekone.operators.changes import unseen_rows, with_changes
+from weekone.scratch import materialize
 from weekone.session import session_with
 
 ROWS = 30_000
@@ -50,6 +51,32 @@ def test_a_salted_join_spreads_hot_and_null_keys(cluster):
     assert largest_task_share(joins.skew_safe_join(rows, other, ["key"], "left")) < 1 / 10
 
 
+def test_copies_of_a_row_in_one_input_partition_are_shared_by_many_tasks(cluster):
+    rows, other = skewed(cluster).coalesce(1), cluster.range(ROWS).toDF("key")
+
+    assert largest_task_share(joins.salted_join(rows, other, ["key"], "left")) < 1 / 10
+
+
+def test_rows_reach_the_same_tasks_in_whatever_order_a_retry_reads_them(cluster):
+    rows = cluster.range(0, 3000, numPartitions=1).selectExpr("7L AS key", "id % 50 AS tag")
+    other = cluster.range(10).toDF("key")
+
+    def placement(ordered: DataFrame) -> DataFrame:
+        joined = joins.salted_join(materialize(ordered), other, ["key"], skewed_like=rows)
+        return joined.groupBy("tag", F.spark_partition_id()).count()
+
+    assert_same_rows(placement(rows), placement(rows.sortWithinPartitions(F.desc("tag"))))
+
+
+def test_a_hot_key_can_be_spread_by_a_column(cluster):
+    rows, other = cluster.range(ROWS).withColumn("key", F.lit(7)), cluster.range(9).toDF("key")
+
+    joined = joins.salted_join(rows, other, ["key"], spread_by="id")
+
+    assert joined.count() == ROWS
+    assert largest_task_share(joined) < 1 / 10
+
+
 def test_the_broadcast_check_measures_rows_and_text(cluster):
     assert joins.fits_broadcast(cluster.range(10))
     assert not joins.fits_broadcast(cluster.range(1000))
@@ -64,8 +91,15 @@ def test_tables_are_narrowed_only_to_keys_that_fit(cluster):
     assert joins.narrowed_if_few(cluster.range(1000), table)[0] is table
 
 
-def test_heavy_keys_are_counted_exactly(cluster):
-    found = joins.heavy_keys(skewed(cluster), F.col("key"), 0.01)
+def test_many_rows_of_few_keys_still_narrow_a_table(cluster):
+    keys = cluster.range(ROWS).selectExpr("id % 2 AS id")
+
+    assert joins.narrowed_if_few(keys, cluster.range(5000))[0].count() == 2
+
+
+@pytest.mark.parametrize("share", [0.01, 0.00015])
+def test_heavy_keys_are_counted_exactly(cluster, share):
+    found = joins.heavy_keys(skewed(cluster), F.col("key"), share)
 
     assert_same_rows(found, [(7, ROWS // 3, 2 * ROWS // 3)])
 

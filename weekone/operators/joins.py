@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from weekone.scratch import materialize
+from weekone.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.weekone.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A key with this share of the rows is salted. Milder skew is left to adaptive execution.
-HOT_SHARE = 0.001
+# Hot keys are looked for in this share of the rows. They steer the plan, never the result.
+HOT_KEY_SAMPLE = 0.01
 
 # How many salts a key gets for each shuffle partition that its rows would fill.
 SALTS_PER_PARTITION = 4
@@ -22,6 +23,9 @@ SALTS_PER_PARTITION = 4
 # One task merges a group's sketches, one from each partition, so their number is kept to this.
 MAX_SKETCHES = 10_000
 
+# The smallest share of the rows that Spark's frequent-items sketch can look for.
+MIN_SKETCH_SUPPORT = 1e-4
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
@@ -40,19 +44,24 @@ def narrowed_if_few(keys: DataFrame, *tables: DataFrame) -> tuple[DataFrame, ...
     This saves work ahead of a plan that would be right on the whole tables too. With many keys,
     shuffling raw rows to select them would cost more than it saves.
     """
-    if not fits_broadcast(keys):
+    wanted = materialize(keys.distinct())
+    if not fits_broadcast(wanted):
         return tables
-    wanted = F.broadcast(keys.distinct())
-    return tuple(table.join(wanted, keys.columns, "left_semi") for table in tables)
+    return tuple(table.join(F.broadcast(wanted), keys.columns, "left_semi") for table in tables)
 
 
 def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
     """Every non-null ``key`` with at least ``share`` of the rows: at most ``1 / share`` of them.
 
     Each comes with its exact ``key_rows`` and the ``total_rows``. A frequent-items sketch names
-    a bounded set of candidates and a second pass counts them, so no other key is shuffled.
+    a bounded set of candidates and a second pass counts them, so no other key is shuffled. For a
+    share too small for the sketch, every key is counted.
     """
     keys = rows.select(key.alias("value")).where(F.isnotnull("value"))
+    heavy = F.col("key_rows") / F.col("total_rows") >= share
+    if share / 2 < MIN_SKETCH_SUPPORT:
+        counts = keys.groupBy(F.col("value").alias("key")).agg(F.count("*").alias("key_rows"))
+        return counts.withColumn("total_rows", F.lit(keys.count()).cast("long")).where(heavy)
     sketch = keys.coalesce(MAX_SKETCHES).freqItems(["value"], share / 2)
     # The sketch holds at most 2 / share keys, however many rows there are.
     candidates = sketch.select(F.explode("value_freqItems").alias("key"))
@@ -65,7 +74,6 @@ def heavy_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
         F.collect_list(F.struct("key", "key_rows")).alias("counts"),
         F.sum("key_rows").alias("total_rows"),
     ).select(F.inline("counts"), "total_rows")
-    heavy = F.col("key_rows") / F.col("total_rows") >= share
     return with_total.where(F.isnotnull("key") & heavy)
 
 
@@ -75,47 +83,73 @@ def skew_safe_join(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    spread_by: str | Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``other``: by broadcast if that fits, otherwise with hot keys salted.
+    """Join ``rows`` to ``other``: by broadcast if that fits, otherwise as ``salted_join`` does.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The inputs are read more than
-    once to choose, so they should be scans or materialized, and already filtered. If ``rows``
-    are costly, ``skewed_like`` can name the scan they come from, to find the hot keys there.
+    The inputs are read more than once to choose, so they should be scans or materialized, and
+    already filtered.
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
-    return _salted_join(rows, other, keys, how, rows if skewed_like is None else skewed_like)
+    return salted_join(rows, other, keys, how, skewed_like, spread_by)
 
 
-def _salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, skewed_like: DataFrame
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+    spread_by: str | Column | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, in proportion to its rows.
 
-    Only the hot keys' rows of ``other`` are copied. The salt is the number of a row's input
-    partition, so that exact copies are spread too and a retried task salts as it did before.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the hot keys' rows of
+    ``other`` are copied. If ``rows`` are costly, ``skewed_like`` can name the scan they come from,
+    to find the hot keys there. ``spread_by`` can name a value that tells a key's rows apart;
+    without it they are dealt out in turn, which takes a sort within each partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = F.col("key_rows") / F.col("total_rows")
-    # These are at most 1 / HOT_SHARE rows of two numbers.
-    hot_keys = materialize(
-        heavy_keys(skewed_like, key_hash, HOT_SHARE).select(
-            F.col("key").alias("hot_hash"),
-            F.ceil(share * partitions * SALTS_PER_PARTITION).alias("salts"),
-        )
-    )
+    hot_keys = _hot_keys(rows if skewed_like is None else skewed_like, key_hash)
+    if hot_keys.isEmpty():
+        return rows.join(other, list(keys), how)
     salts = F.coalesce("salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("hot_hash"), "left")
-        return marked.select(*side.columns, salt.alias("salt"))
-
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    def marked(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), key_hash == F.col("hot_hash"), "left")
+
+    if spread_by is None:
+        # Sorted by content, a partition's rows get the same turns when their task is retried.
+        content = F.when(salts > 1, F.xxhash64(*rows.columns))
+        ordered = marked(rows).sortWithinPartitions(content.asc_nulls_last())
+        turn = F.xxhash64(F.monotonically_increasing_id())
+    else:
+        ordered, turn = marked(rows), F.xxhash64(spread_by)
+    spread = ordered.select(*rows.columns, F.pmod(turn, salts).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = marked(other).select(*other.columns, every_salt.alias("salt"))
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The ``hot_hash`` of each key that needs several ``salts``, from one pass over a sample.
+
+    All salts together number about ``SALTS_PER_PARTITION`` for each shuffle partition, which
+    bounds the number of such keys.
+    """
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(key_hash.alias("hot_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    # The rollup's row without a key counts the whole sample, so it is among the largest.
+    largest = sample.rollup("hot_hash").count().orderBy(F.desc("count")).limit(all_salts + 1)
+    with_total = largest.agg(
+        F.collect_list(F.struct("hot_hash", "count")).alias("counts"), F.max("count").alias("total")
+    ).select(F.inline("counts"), "total")
+    salts = F.ceil(F.col("count") / F.col("total") * all_salts)
+    hot = F.isnotnull("hot_hash") & (F.col("count") > 1) & (salts > 1)
+    return materialize(with_total.where(hot).select("hot_hash", salts.alias("salts")))
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key. Keeps the key columns of ``rows``."""
     renamed = {key: f"other_{key}" for key in keys}

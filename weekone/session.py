@@ -47,3 +47,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location with its scheme and an absolute path, as a reader outside Spark needs it."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def entries(self) -> list[str]:
         """The sorted names in the folder, apart from those that Spark's readers ignore."""
         if not self._files.exists(self._root):
