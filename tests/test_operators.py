@@ -81,7 +81,15 @@ def test_the_broadcast_check_measures_rows_and_text(cluster):
     assert joins.fits_broadcast(cluster.range(10))
     assert not joins.fits_broadcast(cluster.range(1000))
     assert not joins.fits_broadcast(cluster.range(1).selectExpr("repeat('x', 2000) AS text"))
-    assert not joins.fits_broadcast(cluster.range(1).selectExpr("array(id) AS unmeasured"))
+    assert not joins.fits_broadcast(cluster.range(1).selectExpr("map(id, id) AS unmeasured"))
+
+
+def test_the_broadcast_check_looks_into_structs_and_arrays_of_numbers(cluster):
+    one = cluster.range(1)
+
+    assert joins.fits_broadcast(one.selectExpr("struct(id, sequence(1, 9)) AS nested"))
+    assert not joins.fits_broadcast(one.selectExpr("struct(id, sequence(1, 999)) AS nested"))
+    assert not joins.fits_broadcast(one.selectExpr("struct(id, array('x')) AS unmeasured"))
 
 
 def test_tables_are_narrowed_only_to_keys_that_fit(cluster):

@@ -6,7 +6,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from weekone.scratch import materialize
 from weekone.session import shuffle_partitions
@@ -30,14 +38,24 @@ MIN_SKETCH_SUPPORT = 1e-4
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0 or not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+    row_bytes = _size(F.struct("*"), rows.schema)
+    if limit <= 0 or row_bytes is None:
         return False
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType | BinaryType)]
-    fixed = F.lit(8 * (len(rows.columns) + 1))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _size(value: Column, kind: DataType) -> Column | None:
+    """About how many bytes a value takes in a row; None for a type that cannot be measured."""
+    if isinstance(kind, StructType):
+        sizes = [_size(value[field.name], field.dataType) for field in kind]
+        return None if any(size is None for size in sizes) else sum(sizes, F.lit(8))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    return F.lit(8) if isinstance(kind, AtomicType) else None
+
+
 def narrowed_if_few(keys: DataFrame, *tables: DataFrame) -> tuple[DataFrame, ...]:
     """Each table with only the rows of ``keys``, if those can be broadcast; otherwise whole.
 
