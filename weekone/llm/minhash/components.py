@@ -1,0 +1,34 @@
+"""Connected components of a graph of any size, by hooking and pointer jumping."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekone.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row ``node``, ``parent`` for each node that is not the smallest of its component.
+
+    ``edges`` lead from a ``node`` to a smaller ``parent``. In each pass a node hooks on to its
+    smallest parent and jumps to that one's, and its other edges move up with it, until the edges
+    form stars. Their number never grows, and a path of n nodes takes about log n passes. Hooks are
+    aggregated before their shuffle, and adaptive execution splits the join on a hot parent.
+    """
+    edges = materialize(edges.select("node", "parent"))
+    while True:
+        hooks = materialize(edges.groupBy("node").agg(F.min("parent").alias("hook")))
+        jumps = hooks.toDF("parent", "grandparent")
+        target = F.coalesce("grandparent", "parent")
+        is_hook = F.col("parent") == F.col("hook")
+        source = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
+        moved = materialize(
+            edges.join(hooks, "node")
+            .join(jumps, "parent", "left")
+            .groupBy(
+                F.greatest(source, target).alias("node"), F.least(source, target).alias("parent")
+            )
+            .agg(F.bool_or(~is_hook | F.isnotnull("grandparent")).alias("changed"))
+        )
+        if moved.where("changed").isEmpty():
+            return hooks.toDF("node", "parent")
+        edges = moved.where(F.col("node") != F.col("parent")).drop("changed")
