@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from weekone.llm.common.arrays import GOLDEN, mix, sums_between
+from weekone.llm.common.arrays import GOLDEN, mix, run_starts, sums_between
 
 # Words up to this many bytes are hashed side by side, eight bytes a step; longer ones one by one.
 _SHORT_WORD_BYTES = 64
@@ -60,11 +60,17 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
+    def distinct(self) -> "Words":
+        """One occurrence of each of a text's words."""
+        in_own_text = self.hashes() + self.owners.astype(np.uint64) * GOLDEN
+        order = np.argsort(in_own_text)
+        chosen = np.sort(order[run_starts(in_own_text[order])])
+        return self._at(self.starts[chosen], self.ends[chosen])
+
     def beginnings(self, size: int) -> "Words":
         """The first ``size`` bytes of every word that has so many."""
         starts = self.starts[self.ends - self.starts >= size]
-        bounds = np.searchsorted(starts, self.text_starts)
-        return Words(self.data, self.text_starts, starts, starts + size, bounds)
+        return self._at(starts, starts + size)
 
     def hashes(self) -> np.ndarray:
         lengths = self.ends - self.starts
@@ -92,6 +98,10 @@ class Words:
         characters = both - np.searchsorted(self._continuations, both)
         return characters[1] - characters[0]
 
+    def _at(self, starts: np.ndarray, ends: np.ndarray) -> "Words":
+        bounds = np.searchsorted(starts, self.text_starts)
+        return Words(self.data, self.text_starts, starts, ends, bounds)
+
     @cached_property
     def _continuations(self) -> np.ndarray:
         return np.flatnonzero(self.data & 0xC0 == 0x80)

@@ -1,5 +1,6 @@
 """Fitting the classifier to labelled texts, and scoring a corpus with it."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from weekone.llm.common.arrays import list_array, run_bounds, sums_between
 from weekone.llm.common.tasks import annotate, chunks, map_batches, valid_text
 from weekone.llm.common.words import word_hashes
-from weekone.llm.toxicity.features import all_features, known_features, lower_case_words
+from weekone.llm.toxicity.features import all_features, known_features, distinct_words
 from weekone.llm.toxicity.identities import IDENTITY_TERMS, Swapper
 from weekone.llm.toxicity.noisy_or import SparseMatrix, fit_noisy_or, score_of
 from weekone.scratch import materialize
@@ -28,13 +29,14 @@ class Training:
     most ``max_features`` are used: those that go with toxicity by the largest G statistic, if it
     reaches ``min_evidence``. Among millions of features, chance alone reaches ``chance_evidence``,
     so a weight is penalised the more, the less its evidence exceeds that. ``pairing`` weighs each
-    squared change of a sentence's hazard when its ``identity_terms`` are swapped.
+    squared change of a sentence's hazard when its ``identity_terms`` are swapped; of the distinct
+    changes, the ``max_rows`` commonest are used.
     """
 
     max_rows: int = 30_000
     max_features: int = 4096
     min_evidence: float = 10.0
-    chance_evidence: float = 25.0
+    chance_evidence: float = 30.0
     pairing: float = 20.0
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
 
@@ -48,7 +50,7 @@ class ToxicityModel:
     base: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        owners, places = known_features(lower_case_words(texts), self.vocabulary)
+        owners, places = known_features(distinct_words(texts), self.vocabulary)
         return score_of(self.base + np.bincount(owners, self.weights[places], len(texts)))
 
 
@@ -64,11 +66,11 @@ def fit_toxicity(
     rows, toxic_rows = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not toxic_rows:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    features = _telling_features(examples, rows, toxic_rows, training)
-    vocabulary, clean_texts, evidence = (column.to_numpy() for column in features.columns)
-    prices = clean_texts + (training.chance_evidence / evidence) ** 4
+    features = _telling_features(examples, toxic_rows / rows, training)
+    vocabulary, clean_counts, evidence = (column.to_numpy() for column in features.columns)
+    prices = clean_counts + 1 + (training.chance_evidence / evidence) ** 4
     toxic_texts = _feature_matrix(examples.where("toxic"), vocabulary)
-    swaps, sentences = _swap_matrix(examples, vocabulary, Swapper(training.identity_terms))
+    swaps, sentences = _swap_matrix(examples, vocabulary, training)
     weights, base = fit_noisy_or(toxic_texts, rows, prices, swaps, training.pairing * sentences)
     return ToxicityModel(vocabulary, weights, base)
 
@@ -115,31 +117,28 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return texts.distinct().drop("doc_id")
 
 
-def _telling_features(
-    examples: DataFrame, rows: int, toxic_rows: int, training: Training
-) -> pa.Table:
-    """The features most clearly commoner in toxic texts, with their clean texts and evidence."""
+def _telling_features(examples: DataFrame, toxic_share: float, training: Training) -> pa.Table:
+    """The features most clearly commoner in toxic texts, with their clean counts and evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            owners, hashes = all_features(lower_case_words(chunk["text"]))
+            owners, hashes = all_features(distinct_words(chunk["text"]))
             bounds = run_bounds(hashes)
             toxic = sums_between(chunk["toxic"].to_numpy(zero_copy_only=False)[owners], bounds)
             counts = [hashes[bounds[:-1]], toxic, np.diff(bounds) - toxic]
             yield pa.record_batch(counts, names=["feature", "toxic", "clean"])
 
-    def n_log_n(*counts: Column) -> Column:
-        return sum(n * F.log(F.greatest(n, F.lit(1))) for n in counts)
-
     toxic, clean = F.sum("toxic"), F.sum("clean")
-    all_toxic, all_clean = F.lit(toxic_rows), F.lit(rows - toxic_rows)
-    cells = n_log_n(toxic, clean, all_toxic - toxic, all_clean - clean, F.lit(rows))
-    margins = n_log_n(toxic + clean, rows - toxic - clean, all_toxic, all_clean)
-    evidence = F.when(toxic * all_clean > clean * all_toxic, 2 * (cells - margins))
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / (toxic + clean) / share)).otherwise(0)
+
+    g_statistic = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    evidence = F.when(toxic > toxic_share * (toxic + clean), g_statistic)
     best = (
         map_batches(examples, count, "feature long, toxic long, clean long")
         .groupBy("feature")
-        .agg(clean.alias("clean_texts"), evidence.alias("evidence"))
+        .agg(clean.alias("clean_counts"), evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
@@ -148,7 +147,7 @@ def _telling_features(
 
 
 def _feature_matrix(examples: DataFrame, vocabulary: np.ndarray) -> SparseMatrix:
-    """Which example has which feature; the training's two limits bound its size."""
+    """How often each example has each feature; the training's two limits bound its size."""
     table = annotate(
         examples, lambda texts: [_places(texts, vocabulary)], "has array<int>", keep=["toxic"]
     ).toArrow()
@@ -156,29 +155,25 @@ def _feature_matrix(examples: DataFrame, vocabulary: np.ndarray) -> SparseMatrix
 
 
 def _swap_matrix(
-    examples: DataFrame, vocabulary: np.ndarray, swapper: Swapper
+    examples: DataFrame, vocabulary: np.ndarray, training: Training
 ) -> tuple[SparseMatrix, np.ndarray]:
     """The distinct changes that a swap makes to a sentence's features, and how often each is."""
+    swapper = Swapper(training.identity_terms)
     terms = word_hashes(swapper.terms)
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = lower_case_words(chunk["text"])
+            words = distinct_words(chunk["text"])
             naming = chunk["text"].take(np.unique(words.owners[np.isin(words.hashes(), terms)]))
             pairs = [pair for text in naming.to_pylist() for pair in swapper.pairs(text)]
             if pairs:
-                sides = [_places(pa.array(side), vocabulary) for side in zip(*pairs)]
-                yield pa.record_batch(sides, names=["before", "after"])
-
-    changes = (
-        map_batches(examples, swap, "before array<int>, after array<int>")
-        .groupBy(
-            F.array_except("before", "after").alias("lost"),
-            F.array_except("after", "before").alias("gained"),
-        )
-        .count()
-        .toArrow()
-    )
+                before, after = (_places(pa.array(side), vocabulary) for side in zip(*pairs))
+                changes = {"lost": _surplus(before, after), "gained": _surplus(after, before)}
+                yield pa.record_batch(changes)
+
+    swapped = map_batches(examples, swap, "lost array<int>, gained array<int>")
+    counted = swapped.groupBy("lost", "gained").count()
+    changes = counted.orderBy(F.desc("count"), "lost", "gained").limit(training.max_rows).toArrow()
     lost, gained = _entries(changes["lost"]), _entries(changes["gained"])
     rows, columns = map(np.concatenate, zip(lost, gained))
     signs = np.repeat([1.0, -1.0], [len(lost[0]), len(gained[0])])
@@ -187,9 +182,15 @@ def _swap_matrix(
 
 
 def _places(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    owners, places = known_features(lower_case_words(texts), vocabulary)
+    owners, places = known_features(distinct_words(texts), vocabulary)
     return list_array(places.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
+def _surplus(lists: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """What each list has more often than the other."""
+    pairs = zip(map(Counter, lists.to_pylist()), map(Counter, others.to_pylist()))
+    return pa.array([list((one - other).elements()) for one, other in pairs], lists.type)
+
+
 def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy().astype(int)

@@ -1,39 +1,40 @@
-"""A text's features: which words it has, and which beginnings of words.
+"""A text's features: which words it has, and how many different words have each beginning.
 
-Only presence counts, so an insult weighs the same in a long text as in a short one. Beginnings
-carry what was learnt about a word over to its other forms.
+Nothing is divided by the length, so an insult weighs the same in a long text as in a short one.
+Beginnings carry what was learnt about a word over to its other forms.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weekone.llm.common.arrays import HashSet, mix, run_starts, sorted_set
+from weekone.llm.common.arrays import HashSet, mix
 from weekone.llm.common.words import Words, blank_wide_punctuation
 
 PREFIX_BYTES = range(4, 11)
 
+# A beginning counts for at most this many words, or any common one would swamp a long text.
+MAX_FORMS = 8
 
-def lower_case_words(texts: pa.Array) -> Words:
-    return Words.alphanumeric(pc.utf8_lower(blank_wide_punctuation(texts)))
+
+def distinct_words(texts: pa.Array) -> Words:
+    """Each text's words in lower case, once each."""
+    return Words.alphanumeric(pc.utf8_lower(blank_wide_punctuation(texts))).distinct()
 
 
 def all_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature's hash, ordered by hash."""
+    """A text's number and a feature's hash for each time that it counts, ordered by hash."""
     owners, hashes = _occurrences(words)
-    order = np.argsort(hashes)
-    is_new = run_starts(hashes[order])
-    pairs = sorted_set((np.cumsum(is_new) - 1) << 32 | owners[order])
-    return pairs & 0xFFFFFFFF, hashes[order][is_new][pairs >> 32]
+    distinct, places = np.unique(hashes, return_inverse=True)
+    places, owners = _counted(places, owners)
+    return owners, distinct[places]
 
 
 def known_features(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a place in the sorted ``vocabulary``, by text."""
+    """Likewise with places in the sorted ``vocabulary`` instead of hashes, ordered by text."""
     owners, hashes = _occurrences(words)
     known = HashSet(vocabulary).holds(hashes)
-    places = np.searchsorted(vocabulary, hashes[known])
-    pairs = sorted_set(owners[known].astype(np.int64) << 32 | places)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return _counted(owners[known], np.searchsorted(vocabulary, hashes[known]))
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,3 +44,11 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
         owners.append(beginnings.owners)
         hashes.append(beginnings.hashes())
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+
+
+def _counted(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, each at most ``MAX_FORMS`` times."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    counts = np.ones(len(pairs), bool)
+    counts[MAX_FORMS:] = pairs[MAX_FORMS:] != pairs[:-MAX_FORMS]
+    return pairs[counts] >> 32, pairs[counts] & 0xFFFFFFFF

@@ -14,7 +14,7 @@ TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class SparseMatrix:
-    """``values`` at the places ``rows``, ``columns`` of a matrix of the given ``shape``."""
+    """``values`` at the places ``rows``, ``columns`` of a matrix; repeated places add up."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -49,7 +49,7 @@ def fit_noisy_or(
         log loss + sum(swap_weights * (swaps @ weights) ** 2) / 2 + penalties @ weights.
 
     A clean text's log loss is its hazard, so clean texts enter by counts alone: a feature's price
-    is the number of clean texts that have it plus its penalty. A row of ``swaps`` is a sentence's
+    is how often the clean texts have it, plus its own penalty. A row of ``swaps`` is a sentence's
     features less those of its counterfactual, so its product with the weights is the change of
     hazard. Each step minimises an upper bound that separates by feature, so the cost never rises.
     """
