@@ -6,17 +6,19 @@
    pairs, the union sketch filters them and the exact Jaccard similarity decides.
 4. Connected components of the links are the groups.
 
-No step emits the pairs of a group. Copies and near copies cost work in proportion to their number.
-Only candidates that stay unlinked in a crowded neighbourhood meet all its other members, tile by
-tile, because nothing less proves that they have no link.
+No step emits the pairs of a group. A crowded neighbourhood is first connected through one block
+that meets all others, which settles near copies in work proportional to their number. What stays
+apart is regrouped by whole sets, which rules out templates and near misses. Only the candidates
+that survive both meet the rest of their neighbourhood, tile by tile, so that no link is lost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.llm.common.tasks import valid_text
+from weekone.llm.minhash import neighbourhoods
 from weekone.llm.minhash.components import connected_components
-from weekone.llm.minhash.sketches import Similarity, sketch
+from weekone.llm.minhash.sketches import Similarity, sketch, whole_sets
 from weekone.llm.minhash.tiles import tile_links
 from weekone.operators.joins import salted_join
 from weekone.scratch import materialize
@@ -46,7 +48,7 @@ def near_duplicate_groups(
     originals = materialize(
         linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))
     )
-    members = _neighbourhoods(originals, similarity)
+    members = materialize(neighbourhoods.by_sketches(originals, similarity))
     components = _linked_components(members, texts, similarity, block_shingles)
 
     groups = originals.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -81,39 +83,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return once[0].unionByName(once[1]).select("row.*")
 
 
-def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``head``, ``doc_id``, ``weight`` such that two linked documents share a head.
-
-    The sketches of a linked pair share a known least number of values, so the pair still meets on
-    some list when each document leaves all but one of that number of its longest lists. This keeps
-    boilerplate from making candidates. Lists with the same head, their smallest id, then merge, so
-    that a document is sent to a few neighbourhoods instead of dozens of lists.
-    """
-    postings = originals.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
-    shared = salted_join(postings, lists.where(F.col("size") > 1), ["value"], spread_by="doc_id")
-    listed = shared.groupBy("doc_id", "n_shingles").agg(
-        F.sort_array(F.collect_list(F.struct("size", "value", "head"))).alias("lists")
-    )
-    needed = F.least(
-        F.lit(similarity.least_sketch_overlap),
-        F.ceil(F.col("n_shingles") * similarity.percent / 100),
-    )
-    prefix = F.greatest(F.size("lists") - needed + 1, F.lit(0))
-    return listed.select(
-        F.explode(F.array_distinct(F.slice("lists.head", 1, prefix.cast("int")))).alias("head"),
-        "doc_id",
-        F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight"),
-    )
-
-
 def _linked_components(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """The connected components of all links within neighbourhoods."""
-    members = materialize(members)
     sizes = members.groupBy("head").agg(
-        F.count("*").alias("size"), _blocks(F.col("weight"), block_shingles).alias("blocks")
+        F.count("*").alias("size"), F.ceil(_weight() / block_shingles).alias("blocks")
     )
     placed = salted_join(members, sizes.where(F.col("size") > 1), ["head"], spread_by="doc_id")
     candidates = materialize(
@@ -126,10 +101,21 @@ def _linked_components(
     if crowded.isEmpty():
         return components
     labelled = crowded.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "head", "doc_id", "weight", "text", F.coalesce("parent", "doc_id").alias("label")
+        "head", "doc_id", "text", F.coalesce("parent", "doc_id").alias("label")
     )
-    further = tile_links(_remaining_tiles(materialize(labelled), block_shingles), similarity)
-    return connected_components(components.unionByName(further))
+    regrouped = _regrouped(materialize(labelled), similarity)
+    further = materialize(tile_links(_remaining_tiles(regrouped, block_shingles), similarity))
+    return components if further.isEmpty() else connected_components(components.union(further))
+
+
+def _regrouped(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of neighbourhoods that are not yet one component, under heads of whole sets."""
+    is_divided = (F.min("label") < F.max("label")).alias("is_divided")
+    divided = labelled.groupBy("head").agg(is_divided).where("is_divided")
+    members = salted_join(labelled, divided, ["head"], "left_semi", spread_by="doc_id")
+    documents = materialize(members.drop("head").distinct())
+    heads = neighbourhoods.by_whole_sets(materialize(whole_sets(documents, similarity)), similarity)
+    return materialize(heads.join(documents, "doc_id"))
 
 
 def _anchored_tiles(candidates: DataFrame) -> DataFrame:
@@ -147,7 +133,7 @@ def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
     The *loose* members outside that component fill the first blocks, and each of those blocks
     forms a tile with every block from itself on.
     """
-    weights = labelled.groupBy("head", "label").agg(F.sum("weight").alias("weight"))
+    weights = labelled.groupBy("head", "label").agg(_weight().alias("weight"))
     plans = weights.groupBy("head").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("loose"),
@@ -164,8 +150,8 @@ def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _blocks(weight: Column, block_shingles: int) -> Column:
-    return F.ceil(F.sum(weight) / block_shingles)
+def _weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
 
 
 def _block(blocks: Column, draw: int) -> Column:

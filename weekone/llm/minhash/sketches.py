@@ -84,6 +84,17 @@ def sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(documents, compute, fields, keep=["doc_id"])
 
 
+def whole_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and the hashes of all its ``shingles``."""
+
+    def compute(texts: pa.Array) -> tuple:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        sizes = np.array([len(values) for values in sets])
+        return sizes, list_array(np.concatenate(sets), bounds_of(sizes))
+
+    return annotate(documents, compute, "n_shingles long, shingles array<long>", keep=["doc_id"])
+
+
 def union_sketch_counts(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``others``: how many values of the union sketch both have, and its size.
 
