@@ -12,6 +12,8 @@ from tests.support.faults import stop_before_publishing
 from tests.support.plans import plan_text
 from weekone.schemas import SchemaError, schema_of
 from weekone.sources.columns import literal_rows
+from weekone.sources.folders import Folder
+from weekone.sources.inputs import read_table
 from weekone.sources.tables import DatedTable, KeyedTable, Table, append_routed
 
 PAIRS = schema_of(account_id=LongType(), label=StringType())
@@ -174,3 +176,75 @@ def test_reading_a_period_skips_other_months_and_days(spark, tmp_path, dated):
 
     assert "PartitionFilters: [isnotnull(month" in plan
     assert "GreaterThanOrEqual(transaction_date,2024-03-01)" in plan
+
+
+def test_any_job_reads_only_the_current_rows_of_each_kind_of_table(spark, tmp_path, pairs, dated):
+    plain, by_date = Table(spark, tmp_path / "p", PAIRS), DatedTable(spark, tmp_path / "d", DATED)
+    keyed = KeyedTable(spark, tmp_path / "k", PAIRS, precedence="label")
+    for label in ("old", "new"):
+        plain.replace(pairs((1, label)))
+    by_date.replace(dated("old", FEB_28, MAR_01))
+    by_date.replace_period(dated("new", MAR_02), (MAR_01, MAR_03))
+    keyed.merge(pairs((1, "b"), (2, "b"), (3, "b")))
+    keyed.merge(pairs((1, "a"), (2, "c"), (3, "gone")), delete=F.col("label") == "gone")
+
+    def as_input(table: Table):
+        return read_table(spark, table.folder.location, table.schema)
+
+    assert_same_rows(as_input(plain), [(1, "new")])
+    assert_same_rows(as_input(by_date), [(FEB_28, "old"), (MAR_02, "new")])
+    assert_same_rows(as_input(keyed), [(1, "b"), (2, "c")])
+
+
+def test_a_merged_table_cannot_be_taken_for_a_plain_one(spark, tmp_path, pairs):
+    KeyedTable(spark, tmp_path, PAIRS).merge(pairs((1, "a")))
+
+    with pytest.raises(SchemaError, match="KeyedTable"):
+        Table(spark, tmp_path, PAIRS).read()
+    with pytest.raises(SchemaError, match="KeyedTable"):
+        Table(spark, tmp_path, PAIRS).append(pairs((1, "b")))
+
+
+def test_a_rerun_after_a_stop_between_two_tables_doubles_nothing(spark, tmp_path, pairs):
+    def route() -> None:
+        tables = {name: Table(spark, tmp_path / name, PAIRS) for name in ("bad", "good")}
+        append_routed(pairs((1, "bad"), (2, "good")), F.col("label"), tables)
+
+    route()
+    for _ in range(2):
+        with stop_before_publishing("good"):
+            route()
+    route()
+
+    assert_same_rows(read_table(spark, tmp_path / "bad", PAIRS), [(1, "bad")] * 2)
+    assert_same_rows(read_table(spark, tmp_path / "good", PAIRS), [(2, "good")] * 2)
+
+
+def test_folding_keeps_every_row_in_few_loads_and_lists_nothing(table, pairs, monkeypatch):
+    table.max_loads = 2
+    monkeypatch.setattr(Folder, "entries", None)
+
+    for number in range(2, 21):
+        table.append(pairs((number, "a")))
+        table.fold()
+        table.discard_superseded()
+
+    assert_same_rows(table.read(), [(number, "a") for number in range(1, 21)])
+    # Twenty appends are two loads of nine and two single ones.
+    assert len(list(Path(table.folder.location).iterdir())) == 4
+
+
+def test_only_loads_of_the_same_run_are_ever_discarded(spark, table, pairs):
+    later_run = Table(spark, table.folder.location, PAIRS)
+    for label in "bc":
+        later_run.replace(pairs((1, label)))
+
+    later_run.discard_superseded()
+
+    assert later_run.folder.entries() == ["load=000000001", "load=000000003"]
+
+
+def test_an_append_of_no_rows_can_be_left_out(table, pairs):
+    table.append_any(pairs(), {"step": 2})
+
+    assert (table.folder.entries(), table.noted("step")) == (["load=000000001"], 1)

@@ -47,10 +47,10 @@ def holds_dates(field: StructField) -> bool:
     return "date" in field.name or "Date" in field.name or isinstance(field.dataType, DateType)
 
 
-def cell_value(text: Column, field: StructField) -> Column:
+def cell_value(text: Column, field: StructField, date_format: str | None = None) -> Column:
     """The value of a cell in the column ``field``; null if it has the wrong form or range."""
     if holds_dates(field):
-        return calendar_date(text)
+        return F.try_to_date(text, date_format) if date_format else calendar_date(text)
     if isinstance(field.dataType, IntegralType):
         return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(field.dataType)
     if isinstance(field.dataType, DecimalType):

@@ -20,12 +20,19 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
         raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, schema: StructType, what: str, strict: bool = False) -> DataFrame:
+def conform(
+    rows: DataFrame,
+    schema: StructType,
+    what: str,
+    strict: bool = False,
+    date_format: str | None = None,
+) -> DataFrame:
     """The declared columns of ``rows``, found by name in any order or letter case.
 
     A column of another type is converted: timestamps are cut to calendar dates and text is
     parsed, failing the job on a value that cannot be read. With ``strict``, another type is an
-    error by itself. ``what`` names the table in error messages.
+    error by itself. ``what`` names the table in error messages, and ``date_format`` is a Spark
+    datetime pattern for dates that are not spelt in one of the usual ways.
     """
     require_columns(rows.columns, schema.names, what)
     found = {field.name.lower(): field.dataType for field in rows.schema}
@@ -37,7 +44,8 @@ def conform(rows: DataFrame, schema: StructType, what: str, strict: bool = False
         )
         raise SchemaError(f"in {what}, {'; '.join(details)}")
     if retyped:
-        rows = rows.withColumns({f.name: _converted(f, found[f.name]) for f in retyped})
+        converted = {f.name: _converted(f, found[f.name], date_format) for f in retyped}
+        rows = rows.withColumns(converted)
     return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
 
@@ -52,9 +60,9 @@ def literal_column(spark: SparkSession, name: str, values: Iterable) -> DataFram
     return spark.tvf.explode(F.lit(list(values))).toDF(name)
 
 
-def _converted(field: StructField, stored: DataType) -> Column:
+def _converted(field: StructField, stored: DataType, date_format: str | None) -> Column:
     value = F.col(field.name)
     if not isinstance(stored, StringType):
         return value.cast(field.dataType)
     failure = F.raise_error(F.concat(F.lit(f"cannot read {field.name} from the text "), value))
-    return F.when(value != "", F.coalesce(cell_value(value, field), failure))
+    return F.when(value != "", F.coalesce(cell_value(value, field, date_format), failure))

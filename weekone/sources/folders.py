@@ -17,6 +17,7 @@ class Folder:
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(self.location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._adopted: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -60,6 +61,14 @@ class Folder:
         if self.has(nested):
             self._files.rename(self._path(nested), self._path_class(source))
             raise FileExistsError(self / name)
+        self._adopted.add(name)
+
+    def discard(self, name: str) -> bool:
+        """Remove an entry if this very object adopted it, and tell whether it did."""
+        if name not in self._adopted:
+            return False
+        self._adopted.remove(name)
+        return self._files.delete(self._path(name), True)
 
     @contextmanager
     def staging(self) -> Iterator[str]:

@@ -11,6 +11,7 @@ from weekone.operators.lookup import ready_for_joins
 from weekone.portfolio import Portfolio
 from weekone.schemas import ACCOUNTS, LEDGER, LOOKUP, WORKING_NAMES
 from weekone.sources.columns import conform
+from weekone.sources.tables import stored_table
 from weekone.sources.warehouse import WarehouseTable
 
 Location = str | WarehouseTable
@@ -27,11 +28,16 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the three inputs lie: in the warehouse, or where :func:`read_table` can read."""
+    """Where the three inputs lie: in the warehouse, or where :func:`read_table` can read.
+
+    Files that spell dates in a way of their own need a Spark datetime pattern for them.
+    """
 
     ledger: Location
     accounts: Location
     lookup: str
+    ledger_dates: str | None = None
+    account_dates: str | None = None
 
     def read(
         self,
@@ -42,8 +48,8 @@ class Inputs:
     ) -> Portfolio:
         """Check the inputs' columns and open them; the options are :func:`read_ledger`'s."""
         return Portfolio(
-            read_ledger(spark, self.ledger, period, columns, strict),
-            read_accounts(spark, self.accounts),
+            read_ledger(spark, self.ledger, period, columns, strict, self.ledger_dates),
+            read_accounts(spark, self.accounts, self.account_dates),
             read_lookup(spark, self.lookup),
         )
 
@@ -54,6 +60,7 @@ def read_ledger(
     period: Period | None = None,
     columns: StructType = LEDGER,
     strict: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The ledger's ``columns`` under their working names, only for ``period`` if one is given.
 
@@ -61,20 +68,25 @@ def read_ledger(
     """
     if isinstance(location, WarehouseTable):
         return location.read_by_date(columns, period, strict).withColumnsRenamed(WORKING_NAMES)
-    ledger = read_table(spark, location, columns, strict).withColumnsRenamed(WORKING_NAMES)
+    stored = read_table(spark, location, columns, strict, date_format=date_format)
+    ledger = stored.withColumnsRenamed(WORKING_NAMES)
     return ledger.where(F.col("transaction_date").between(*period)) if period else ledger
 
 
-def read_accounts(spark: SparkSession, location: Location) -> DataFrame:
+def read_accounts(
+    spark: SparkSession, location: Location, date_format: str | None = None
+) -> DataFrame:
     """Opening dates and credit limits; an account can have several rows."""
-    return read_by_account(spark, location, ACCOUNTS)
+    return read_by_account(spark, location, ACCOUNTS, date_format)
 
 
-def read_by_account(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
+def read_by_account(
+    spark: SparkSession, location: Location, schema: StructType, date_format: str | None = None
+) -> DataFrame:
     """The whole of a table with a few rows per account, from files or from the warehouse."""
     if isinstance(location, WarehouseTable):
         return location.read_by_account(schema)
-    return read_table(spark, location, schema)
+    return read_table(spark, location, schema, date_format=date_format)
 
 
 def read_lookup(spark: SparkSession, location: str) -> DataFrame:
@@ -88,22 +100,28 @@ def read_table(
     schema: StructType,
     strict: bool = False,
     multiline: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The declared columns of a table, by name; a missing one is an error.
 
     ``catalog:NAME`` is a table of Spark's catalog. A path that ends in ``.csv`` is CSV with a
-    header, where empty cells are null, and any other is Parquet. ``multiline`` allows line breaks
-    inside CSV cells, at the price of reading each file in a single task.
+    header, where empty cells are null, and any other is Parquet. Of a table that one of the jobs
+    stored, only the current rows are read. ``multiline`` allows line breaks inside CSV cells, at
+    the price of reading each file in a single task.
 
     The schema is applied after opening, because Spark's readers would fill a missing Parquet
     column with nulls and assign CSV columns by position.
     """
     location = str(location)
     if location.startswith(CATALOG_PREFIX):
-        return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), schema, location, strict)
-    if location.rstrip("/").lower().endswith(".csv"):
-        return conform(_read_cells(spark, location, multiline), schema, location)
-    return conform(spark.read.parquet(location), schema, location, strict)
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+    elif location.rstrip("/").lower().endswith(".csv"):
+        rows, strict = read_cells(spark, location, multiline), False
+    elif stored := stored_table(spark, location):
+        rows = stored.read()
+    else:
+        rows = spark.read.parquet(location)
+    return conform(rows, schema, location, strict, date_format)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -111,9 +129,14 @@ def write_csv(rows: DataFrame, location: str) -> None:
     rows.write.csv(location, **_CSV_DIALECT)
 
 
-def _read_cells(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
+def read_cells(
+    spark: SparkSession, location: str, multiline: bool, keep_empty_text: bool = False
+) -> DataFrame:
     """CSV cells as text. Spark names them by one file's header, so the others' must match it."""
     reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
+    if keep_empty_text:
+        # Spark takes a quoted empty cell for null unless something else is named as null.
+        reader = reader.option("nullValue", "\uffff")
     cells = reader.csv(location)
     if len(cells.inputFiles()) == 1:
         return cells

@@ -1,9 +1,9 @@
 """Parquet tables whose writes appear all together or not at all.
 
 Spark writes each run into a hidden folder, and one rename publishes it as the table's next
-``load=<number>`` partition. Published files are never changed or removed, so a run that stops
-early leaves the table as it was and readers are never disturbed. A table that is only appended
-to is an ordinary partitioned Parquet folder.
+``load=<number>`` partition. Published files are never changed, so a run that stops early leaves
+the table as it was and readers are never disturbed. A table that is only appended to is an
+ordinary partitioned Parquet folder; :func:`stored_table` reads a table of any kind.
 
 The file system must rename folders atomically, as HDFS and POSIX file systems do, and a table
 takes one writer at a time.
@@ -46,6 +46,8 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, location)
+        self._known_loads: list[int] | None = None
+        self._latest_notes: tuple[int, dict[str, Any]] = 0, {}
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was ever written."""
@@ -53,7 +55,7 @@ class Table:
 
     def read_newest(self, wanted: Callable[[Notes], bool]) -> DataFrame:
         """The rows of the latest appends, back to the first whose notes are not ``wanted``."""
-        loads = takewhile(lambda load: wanted(self._notes([load])), reversed(self._live_loads()))
+        loads = takewhile(lambda load: wanted(self._notes_of(load)), reversed(self._live_loads()))
         return self._scan(list(loads)).drop("load")
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
@@ -61,6 +63,10 @@ class Table:
         load = self._write(self._conform(rows), notes)
         return self._scan([load]).selectExpr(*self.schema.names)
 
+    def append_any(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add ``rows`` if there are any; otherwise publish nothing, not even the notes."""
+        self._write(self._conform(rows), notes, unless_empty=True)
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self.append(rows, {**(notes or {}), "first_live_load": self._next_load()})
@@ -73,36 +79,81 @@ class Table:
         """Whether so many loads have piled up that they are worth folding into one."""
         return len(self._live_loads()) > self.max_loads
 
+    def fold(self) -> None:
+        """Merge the latest appends into one load whenever too many of a generation have piled up.
+
+        The live loads, and the times that a row is rewritten, grow with the logarithm of the
+        number of appends.
+        """
+        while live := self._live_loads():
+            folds = self.noted("folds", [])
+            generations = {fold["load"]: fold["generation"] for fold in folds}
+            newest = generations.get(live[-1], 0)
+            merged = list(takewhile(lambda load: generations.get(load, 0) == newest, live[::-1]))
+            if len(merged) <= self.max_loads:
+                return
+            after = max(live[: -len(merged)], default=0)
+            fold = {"after": after, "load": self._next_load(), "generation": newest + 1}
+            earlier = [other for other in folds if other["load"] <= after]
+            self._write(self._scan(merged).drop("load"), {"folds": [*earlier, fold]})
+
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, for the owner's retention policy."""
-        unused = set(self._loads()) - set(self._live_loads())
-        return [self.folder / _load_name(load) for load in sorted(unused)]
+        return [self.folder / _load_name(load) for load in self._superseded_loads()]
+
+    def discard_superseded(self) -> None:
+        """Remove the superseded loads that this very object published; all others stay."""
+        for load in self._superseded_loads():
+            if self.folder.discard(_load_name(load)):
+                self._known_loads.remove(load)
+
+    def _kind(self) -> dict[str, Any]:
+        """The class, and the arguments, with which :func:`stored_table` opens the table again."""
+        return {"name": type(self).__name__}
 
     def _loads(self) -> list[int]:
-        entries = self.folder.entries()
-        if not all(entry.startswith("load=") for entry in entries):
-            raise ValueError(f"{self.folder.location} holds files that are not loads of a table")
-        return [int(entry.removeprefix("load=")) for entry in entries]
+        """The folder is listed once. Loads are numbered in turn, so later ones are asked for."""
+        if self._known_loads is None:
+            entries = self.folder.entries()
+            if not all(entry.startswith("load=") for entry in entries):
+                raise ValueError(f"{self.folder.location} holds files that are not loads")
+            self._known_loads = [int(entry.removeprefix("load=")) for entry in entries]
+        loads = self._known_loads
+        while self.folder.has(_load_name(following := loads[-1] + 1 if loads else 1)):
+            loads.append(following)
+        return loads
 
     def _next_load(self) -> int:
         """The number for a new write. It is refused if the folder holds some other table."""
-        loads, own = self._loads(), self.schema.simpleString()
-        stored = self._notes(loads).get("schema", own)
-        if stored != own:
-            raise SchemaError(f"{self.folder.location} holds another table, of {stored}")
-        return max(loads, default=0) + 1
+        self._require_noted(schema=self.schema.simpleString(), kind=self._kind())
+        return max(self._loads(), default=0) + 1
 
     def _live_loads(self) -> list[int]:
-        loads = self._loads()
-        notes = self._notes(loads)
+        notes = self._require_noted(kind=self._kind())
         first, rewritten = notes.get("first_live_load", 0), set(notes.get("rewritten_loads", ()))
-        return [load for load in loads if load >= first and load not in rewritten]
+        for fold in notes.get("folds", ()):
+            rewritten.update(range(fold["after"] + 1, fold["load"]))
+        return [load for load in self._known_loads if load >= first and load not in rewritten]
+
+    def _superseded_loads(self) -> list[int]:
+        live = set(self._live_loads())
+        return [load for load in self._known_loads if load not in live]
+
+    def _require_noted(self, **expected: Any) -> dict[str, Any]:
+        notes = self._notes()
+        for key, own in expected.items():
+            if notes.get(key, own) != own:
+                raise SchemaError(f"{self.folder.location} holds another table, of {notes[key]}")
+        return notes
+
+    def _notes(self) -> dict[str, Any]:
+        loads = self._loads()
+        if loads and loads[-1] != self._latest_notes[0]:
+            self._latest_notes = loads[-1], self._notes_of(loads[-1])
+        return self._latest_notes[1]
 
-    def _notes(self, loads: Sequence[int] | None = None) -> dict[str, Any]:
-        loads = self._loads() if loads is None else loads
-        if not loads:
-            return {}
-        return json.loads(self.folder.read_text(f"{_load_name(loads[-1])}/{_NOTES_FILE}"))
+    def _notes_of(self, load: int) -> dict[str, Any]:
+        return json.loads(self.folder.read_text(f"{_load_name(load)}/{_NOTES_FILE}"))
 
     def _scan(self, loads: Sequence[int], **stored_too: DataType) -> DataFrame:
         schema = schema_of(*self.schema, **stored_too, load=LongType())
@@ -118,16 +169,20 @@ class Table:
     def _save(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location)
 
-    def _write(self, rows: DataFrame, notes: Notes | None) -> int:
+    def _write(self, rows: DataFrame, notes: Notes | None, unless_empty: bool = False) -> int:
         load = self._next_load()
         with self.folder.staging() as staging:
-            self._save(rows, f"{staging}/rows")
-            self._publish(f"{staging}/rows", load, notes)
+            written = f"{staging}/rows"
+            self._save(rows, written)
+            reader = self.spark.read.schema(rows.schema)
+            if not (unless_empty and reader.parquet(written).isEmpty()):
+                self._publish(written, load, notes)
         return load
 
     def _publish(self, written: str, load: int, notes: Notes | None = None) -> None:
         """Fails if another writer has published ``load`` since this write began."""
-        all_notes = {**self._notes(), **(notes or {}), "schema": self.schema.simpleString()}
+        own = {"schema": self.schema.simpleString(), "kind": self._kind()}
+        all_notes = {**self._notes(), **(notes or {}), **own}
         Folder(self.spark, written).write_text(_NOTES_FILE, json.dumps(all_notes))
         self.folder.adopt(written, _load_name(load))
         log.info("published %s", self.folder / _load_name(load))
@@ -138,10 +193,19 @@ def append_routed(
 ) -> dict[str, DataFrame]:
     """Append each row to the table that ``route`` names, computing the rows only once.
 
-    The tables must share a file system, and are published in the order given. Their files hold
-    each other's columns too, as nulls. Returns what each table received, as stored.
+    The tables must share a file system, and are published in the order given. If a run stops
+    before the last, the next run supersedes what it left in the others. Their files hold each
+    other's columns too, as nulls. Returns what each table received, as stored.
     """
     loads = {name: table._next_load() for name, table in tables.items()}
+    *_, last = tables
+    # The last table's next load names the run, and so names a rerun alike until one gets through.
+    run = tables[last].folder / _load_name(loads[last])
+
+    def run_notes(name: str) -> Notes:
+        stopped, load = tables[name].noted("routed_run", (None, None))
+        rewritten = tables[name].noted("rewritten_loads", []) + ([load] if stopped == run else [])
+        return {"routed_run": (run, loads[name]), "rewritten_loads": rewritten}
 
     def if_wanted(column: str) -> Column:
         wanted_by = [name for name, table in tables.items() if column in table.schema.names]
@@ -157,7 +221,7 @@ def append_routed(
         for name, table in tables.items():
             if not written.has(f"route={name}"):
                 rows.limit(0).write.parquet(written / f"route={name}")
-            table._publish(written / f"route={name}", loads[name])
+            table._publish(written / f"route={name}", loads[name], run_notes(name))
     return {name: table._scan([loads[name]]).drop("load") for name, table in tables.items()}
 
 
@@ -191,14 +255,21 @@ class KeyedTable(Table):
         return rows.where("deleted IS NOT TRUE").selectExpr(*self.schema.names)
 
     def merge(
-        self, rows: DataFrame, delete: Column | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        delete: Column | None = None,
+        notes: Notes | None = None,
+        unless_empty: bool = False,
     ) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys where ``delete`` holds."""
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
-        self._write(self._conform(marked, deleted=BooleanType()), notes)
+        self._write(self._conform(marked, deleted=BooleanType()), notes, unless_empty)
         if self.is_fragmented():
             self.replace(self.read())
 
+    def _kind(self) -> dict[str, Any]:
+        return {**super()._kind(), "key": self.key, "precedence": self.precedence}
+
 
 class DatedTable(Table):
     """A table that is read, and rewritten, by date range.
@@ -215,7 +286,7 @@ class DatedTable(Table):
         date_column: str = "transaction_date",
     ):
         super().__init__(spark, location, schema)
-        self.day = F.col(date_column)
+        self.date_column, self.day = date_column, F.col(date_column)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The whole table, or its rows dated within ``period``."""
@@ -246,6 +317,9 @@ class DatedTable(Table):
         }
         return self.append(rows.where(self.day.between(first, last)), notes)
 
+    def _kind(self) -> dict[str, Any]:
+        return {**super()._kind(), "date_column": self.date_column}
+
     def _periods(self) -> dict[int, Period | None]:
         """The live loads, each with the period that it replaced, if it was written for one."""
         loads, noted = self._live_loads(), self.noted("periods", {})
@@ -258,6 +332,19 @@ class DatedTable(Table):
         ordered.write.parquet(location, partitionBy="month")
 
 
+def stored_table(spark: SparkSession, location: str) -> Table | None:
+    """The table at ``location``, of the kind that wrote it; None if that is no such table."""
+    folder = Folder(spark, location)
+    notes_file = f"{max(folder.entries(), default='')}/{_NOTES_FILE}"
+    if not (notes_file.startswith("load=") and folder.has(notes_file)):
+        return None
+    notes = json.loads(folder.read_text(notes_file))
+    kinds = {kind.__name__: kind for kind in (Table, KeyedTable, DatedTable)}
+    arguments = notes.get("kind", {"name": Table.__name__})
+    kind = kinds[arguments.pop("name")]
+    return kind(spark, location, StructType.fromDDL(notes["schema"]), **arguments)
+
+
 def _load_name(load: int) -> str:
     return f"load={load:09d}"
 
