@@ -204,3 +204,38 @@ def test_totals_are_corrected_by_late_rows_after_a_stop(spark, rig):
         Table(spark, rig.target, ledger.GROUP_TOTALS).read(),
         [(first.day, "Purchases", 3, 10, 2, 2), (first.day, None, 1, 10, 0, 0)],
     )
+
+
+def test_rows_that_come_after_their_run_are_set_aside_and_not_lost(spark, rig, tmp_path):
+    set_aside = f"{tmp_path}/set_aside"
+    overdue = [posting(2, 1, "2024-03-02", amount=2), posting(3, 2, "2024-03-01")]
+    rig.deliver(posting(1, 1, "2024-03-01", amount=1), posting(4, 3, "2024-03-20"))
+    rig.deliver(*overdue, posting(5, 3, "2024-03-17", amount=5))
+    rig.deliver(posting(6, 4, "2024-04-20"))
+
+    rig.run(spark, daily.emit_closed_weeks, set_aside)
+
+    assert_same_rows(Table(spark, set_aside, LEDGER).read(), overdue)
+    emitted = Table(spark, rig.target, FEATURES).read()
+    assert_same_rows(emitted.select("account_id", "fwamtprch"), [(1, 1), (3, 15)])
+
+
+def test_many_batches_leave_few_folders(spark, rig, tmp_path):
+    def loads(table: str) -> int:
+        return len(list(Path(table).glob("load=*")))
+
+    set_aside, batches = f"{tmp_path}/set_aside", range(1, 9)
+    for number in batches:
+        moment = f"2024-03-{3 * (number // 2) + 1:02d} {number:02d}:00"
+        rig.deliver(
+            posting(number, 1, moment[:10], posted=moment),
+            posting(-number, 2, "2024-01-01", posted=moment),
+        )
+
+    rig.run(spark, daily.emit_closed_weeks, set_aside)
+
+    side_rows = Table(spark, set_aside, LEDGER).read()
+    assert side_rows.count() == len(batches)
+    assert len({Path(file).parent for file in side_rows.inputFiles()}) == 1
+    assert loads(rig.target) == 1
+    assert loads(f"{rig.feed.progress}/recent_use") <= 3

@@ -6,7 +6,6 @@ are computed from it, and it is cut back to what later runs need: the rows of op
 and a few dates for each other account in use.
 """
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +24,6 @@ from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
 from weekone.streaming.feed import Batch, Feed
 
-log = logging.getLogger(__name__)
-
 
 def emit_closed_weeks(
     spark: SparkSession,
@@ -40,7 +37,8 @@ def emit_closed_weeks(
     """Append each first week's features once no posting can be in time for it any more.
 
     Rows posted more than ``lateness_days`` after their date, or lacking either date, count in
-    no week and go to the table ``set_aside``. The feed must be in posting order.
+    no week and go to the table ``set_aside``. The feed should be in posting order. If it is not,
+    the rows that come after a run that should have seen them are set aside too.
     """
     codes = read_lookup(spark, lookup)
     features, side_table = Table(spark, target, FEATURES), Table(spark, set_aside, LEDGER)
@@ -52,19 +50,24 @@ def emit_closed_weeks(
         # The state is written last, so a batch that it lacks can be done again from the start.
         if not batch.missing_from(state):
             return
-        if batch.missing_from(side_table):
-            late = batch.rows.where(~in_time).withColumnsRenamed(STORED_NAMES)
+        next_run, counts = state.noted("next_run"), in_time
+        if next_run:
+            counts &= F.col("transaction_date") >= date.fromisoformat(next_run) - timedelta(1)
+        oldest, clock, uncounted = batch.rows.agg(
+            F.min(posting_day()), F.max(posting_day()), F.count_if(~counts)
+        ).first()
+        if uncounted and batch.missing_from(side_table):
+            late = batch.rows.where(~counts).withColumnsRenamed(STORED_NAMES)
             side_table.append(late, batch.notes())
-        oldest, clock = batch.rows.agg(F.min(posting_day()), F.max(posting_day())).first()
+            side_table.fold()
         if clock is None:
             return
-        arrived = card_use(batch.rows.where(in_time), codes, DAILY)
-        first_run = date.fromisoformat(state.noted("next_run", str(oldest - lateness)))
+        arrived = card_use(batch.rows.where(counts), codes, DAILY)
+        first_run = date.fromisoformat(next_run) if next_run else oldest - lateness
         last_run = clock - lateness
-        if oldest - lateness < first_run - timedelta(1):
-            log.warning("batch %d is out of order; weeks already emitted lack it", batch.number)
         if last_run < first_run:
-            state.append(arrived, batch.notes())
+            state.append_any(arrived, batch.notes())
+            state.fold()
             return
         use = state.read().unionByName(arrived)
         pending = F.col("first_date") >= DAILY.week_start(first_run)
@@ -72,11 +75,11 @@ def emit_closed_weeks(
         if batch.missing_from(features):
             portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
             closed = days_of_weeks(portfolio, starts, first_run, last_run, DAILY)
-            features.append(week_features(closed, DAILY), batch.notes())
-        next_run = last_run + timedelta(1)
-        state.replace(_still_needed(use, starts, next_run), batch.notes(next_run=str(next_run)))
+            features.append_any(week_features(closed, DAILY), batch.notes())
+        following = last_run + timedelta(1)
+        state.replace(_still_needed(use, starts, following), batch.notes(next_run=str(following)))
 
-    feed.run(feed.read(spark), handle)
+    feed.run(feed.read(spark), handle, [side_table, state])
 
 
 def _still_needed(use: DataFrame, starts: DataFrame, next_run: date) -> DataFrame:

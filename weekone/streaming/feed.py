@@ -1,6 +1,6 @@
 """The ledger as a stream of Parquet files, and exactly-once handling of its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -61,11 +61,23 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox).withColumnsRenamed(WORKING_NAMES)
 
-    def run(self, rows: DataFrame, handle: Callable[[Batch], Any], mode: str = "append") -> None:
-        """Pass each batch of the streaming ``rows`` to ``handle``."""
+    def run(
+        self,
+        rows: DataFrame,
+        handle: Callable[[Batch], Any],
+        tables: Sequence[Table],
+        mode: str = "append",
+    ) -> None:
+        """Pass each batch of the streaming ``rows`` to ``handle``, which writes to ``tables``.
+
+        What this run wrote to them and then superseded is removed when the next batch begins,
+        which gives readers of the old rows the time between two batches to finish.
+        """
         spark = rows.sparkSession
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
+            for table in tables:
+                table.discard_superseded()
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(batch_rows, number, stream_id))
 

@@ -11,7 +11,7 @@ Accounts are read anew for each batch, so newly opened ones are found. Correctin
 opening date later does not bring back the days that were forgotten under the old one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekone.functions.measures import NET_MEASURES, net_measures
@@ -19,7 +19,7 @@ from weekone.operators.accounts import with_account_terms
 from weekone.operators.days import DAY_KEY, DAY_TOTALS, sums
 from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import qualifying_rows
-from weekone.operators.weeks import in_week, week_features, with_anchors
+from weekone.operators.weeks import can_count, in_week, week_features, with_anchors
 from weekone.plans.alerts import ALERTS, first_alerts, high_count, with_exits
 from weekone.rules import HISTORICAL
 from weekone.schemas import FEATURES
@@ -40,14 +40,14 @@ def keep_features_current(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        anchored = with_anchors(memory.days_with(batch), HISTORICAL).where(_can_count())
+        anchored = with_anchors(memory.days_with(batch), HISTORICAL).where(can_count(HISTORICAL))
         days = materialize(anchored.withColumn("revised", got_news).where("revised"))
         if batch.missing_from(table):
             revised = week_features(days.where(in_week(HISTORICAL)), HISTORICAL)
-            table.merge(revised, notes=batch.notes())
+            table.merge(revised, notes=batch.notes(), unless_empty=True)
         memory.remember(days, batch)
 
-    feed.run(feed.read(spark), handle)
+    feed.run(feed.read(spark), handle, [table, memory.table])
 
 
 def raise_early_alerts(
@@ -70,13 +70,14 @@ def raise_early_alerts(
         if memory.has(batch):
             return
         anchored = with_anchors(with_exits(memory.days_with(batch), threshold), HISTORICAL)
-        days = materialize(anchored.where(_can_count() | F.col("may_alert")))
+        days = materialize(anchored.where(can_count(HISTORICAL) | F.col("may_alert")))
         if batch.missing_from(table):
             alerts = first_alerts(days, memory.postings(batch), threshold)
-            table.append(alerts.join(table.read(), "account_id", "left_anti"), batch.notes())
+            table.append_any(alerts.join(table.read(), "account_id", "left_anti"), batch.notes())
+            table.fold()
         memory.remember(days, batch)
 
-    feed.run(feed.read(spark).where(F.isnotnull("time_post")), handle)
+    feed.run(feed.read(spark).where(F.isnotnull("time_post")), handle, [table, memory.table])
 
 
 class _WeekMemory:
@@ -121,17 +122,7 @@ class _WeekMemory:
         return with_account_terms(days, accounts, HISTORICAL).select(*days.columns, *terms)
 
     def remember(self, anchored_days: DataFrame, batch: Batch) -> None:
-        self.table.append(anchored_days.where(F.col("is_new") & _can_count()), batch.notes())
+        new = anchored_days.where(F.col("is_new") & can_count(HISTORICAL))
+        self.table.append_any(new, batch.notes())
         if self.table.is_fragmented():
             self.table.replace(self.table.read().groupBy(*DAY_KEY).agg(*self.totals))
-
-
-def _can_count() -> Column:
-    """Whether an anchored day is in the week now, or could be after further rows.
-
-    Once an account has an early day its anchor can only move back. Until then it can also jump
-    forward, at most to the end of the age limit.
-    """
-    last_early = F.date_add("last_open", HISTORICAL.age_limit_days)
-    latest_anchor = F.coalesce("first_early", F.greatest("first_date", last_early))
-    return F.datediff("transaction_date", latest_anchor) < HISTORICAL.week_days

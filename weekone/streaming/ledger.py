@@ -60,12 +60,13 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
             extent = _extent(batch.rows)
             rows = unseen_rows(batch.rows, _possible_originals(extent, table, untimed))
             newest = max(table.noted(_NEWEST_POSTING, ""), str(extent.newest or ""))
-            table.append(enriched(rows, batch), {**batch.notes(), _NEWEST_POSTING: newest})
-        untimed.append(batch.rows.where(F.isnull("time_post")).distinct(), batch.notes())
+            table.append_any(enriched(rows, batch), {**batch.notes(), _NEWEST_POSTING: newest})
+            table.fold()
+        untimed.append_any(batch.rows.where(F.isnull("time_post")).distinct(), batch.notes())
         if untimed.is_fragmented():
             untimed.replace(untimed.read().distinct().orderBy("transaction_date", "transaction_id"))
 
-    feed.run(feed.read(spark), handle)
+    feed.run(feed.read(spark), handle, [table, untimed])
 
 
 def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str) -> None:
@@ -87,7 +88,7 @@ def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str)
         )
     )
     table = Table(spark, target, GROUP_TOTALS)
-    feed.run(totals, lambda batch: table.replace(batch.rows), mode="complete")
+    feed.run(totals, lambda batch: table.replace(batch.rows), [table], mode="complete")
 
 
 def _extent(rows: DataFrame) -> Row:
