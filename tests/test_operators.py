@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from weekone.operators import joins, ranks
+from weekone.operators import bloom, joins, ranks
 from weekone.operators.changes import unseen_rows, with_changes
 from weekone.scratch import materialize
 from weekone.session import session_with
@@ -105,6 +105,17 @@ def test_many_rows_of_few_keys_still_narrow_a_table(cluster):
     assert joins.narrowed_if_few(keys, cluster.range(5000))[0].count() == 2
 
 
+@pytest.mark.parametrize(("limit", "most_others"), [(10**6, 300), (800, 29_000), (0, 29_000)])
+def test_a_bloom_filter_of_any_size_passes_every_key(cluster, limit, most_others):
+    session = session_with(cluster, {bloom.FILTER_SETTING: str(limit)})
+    keys = session.range(1000).selectExpr("int(id) AS number", "id % 7 AS rest")
+
+    passed = session.range(ROWS).where(bloom.may_be_among(keys, F.col("id"), F.col("id") % 7))
+
+    assert passed.where("id < 1000").count() == 1000
+    assert passed.count() <= 1000 + most_others
+
+
 @pytest.mark.parametrize("share", [0.01, 0.00015])
 def test_heavy_keys_are_counted_exactly(cluster, share):
     found = joins.heavy_keys(skewed(cluster), F.col("key"), share)

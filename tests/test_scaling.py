@@ -7,8 +7,11 @@ import pytest
 from tests.support import golden
 from tests.support.plans import plan_text
 from weekone import scratch
+from weekone.operators.days import DAY_KEY
+from weekone.operators.lookup import card_use
+from weekone.operators.weeks import totals_in_weeks
 from weekone.plans import daily, historical, ledger
-from weekone.rules import DAILY
+from weekone.rules import DAILY, HISTORICAL
 from weekone.session import session_with
 from weekone.sources.dataset import Dataset
 
@@ -61,6 +64,23 @@ def test_nothing_that_failed_its_size_check_is_broadcast(shuffling_spark, golden
     assert "Broadcast" not in plan_text(historical.features(portfolio))
 
 
+def test_weeks_too_many_to_broadcast_still_filter_rows_before_the_wide_shuffle(
+    shuffling_spark, sample_dir
+):
+    portfolio, kept = Dataset(shuffling_spark, sample_dir).portfolio(), []
+    use = card_use(portfolio.ledger, portfolio.lookup, HISTORICAL)
+
+    def add_up(rows):
+        kept.append(rows)
+        return rows.groupBy(*DAY_KEY).count()
+
+    days = totals_in_weeks(use, add_up, historical.weeks(portfolio), HISTORICAL)
+
+    assert "Broadcast" not in plan_text(days)
+    assert "bloom_filter" in plan_text(kept[0])
+    assert days.groupBy().sum("count").first()[0] <= kept[0].count() < use.count() / 3
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     shared = scratch.scratch_folder(spark, "shared")
     session = session_with(spark, {GUARD: "false", scratch.CHECKPOINT_SETTING: shared})

@@ -8,7 +8,7 @@ from weekone.functions.numbers import total
 from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
 from weekone.operators.ranks import top_of_each
-from weekone.operators.weeks import in_week, totals_in_weeks
+from weekone.operators.weeks import totals_in_weeks
 from weekone.plans import historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
@@ -37,8 +37,8 @@ def merchant_codes(portfolio: Portfolio, outcomes: DataFrame) -> DataFrame:
     days = totals_in_weeks(
         qualifying_rows(debits, portfolio.lookup, HISTORICAL),
         lambda rows: rows.groupBy(*DAY_KEY, code).agg(*sums(counts)),
-        historical.weeks(portfolio).select("account_id", "anchor_date", "factor"),
-        in_week(HISTORICAL),
+        historical.weeks(portfolio).select("account_id", "first_date", "anchor_date", "factor"),
+        HISTORICAL,
     )
     usage = (
         days.groupBy("account_id", code)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weekone.functions.measures import NET_MEASURES
 from weekone.functions.numbers import from_cents, percent_of_limit, total
 from weekone.operators.accounts import within_age_limit
+from weekone.operators.bloom import may_be_among
 from weekone.operators.joins import fits_broadcast
 from weekone.rules import Rules
 from weekone.scratch import materialize
@@ -92,22 +93,45 @@ def in_week(rules: Rules) -> Column:
     return inside & within_age_limit(rules) if rules.age_gate else inside
 
 
+def can_count(rules: Rules) -> Column:
+    """Whether a day is in the week of a moving anchor now, or could be after further rows.
+
+    Once an account has an early day its anchor can only move back. Until then it can also jump
+    forward, at most to the end of the age limit.
+    """
+    last_early = F.date_add("last_open", rules.age_limit_days)
+    latest_anchor = F.coalesce("first_early", F.greatest("first_date", last_early))
+    return F.datediff("transaction_date", latest_anchor) < rules.week_days
+
+
 def totals_in_weeks(
-    rows: DataFrame, add_up: Callable[[DataFrame], DataFrame], weeks: DataFrame, inside: Column
+    rows: DataFrame, add_up: Callable[[DataFrame], DataFrame], weeks: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Ledger ``rows`` added up by day, each total beside the week that it lies ``inside``.
+    """Ledger ``rows`` added up by day, each total beside every week that it lies in.
 
-    Joining after ``add_up`` keeps a pooled account from filling one task. If the weeks can be
-    broadcast, the rows outside them are dropped first and never shuffled at all.
+    A week runs from its ``first_date`` to the end of the days counted from its ``anchor_date``.
+    Rows outside all weeks are dropped before any shuffle: exactly if the weeks can be broadcast,
+    and otherwise by a Bloom filter on the account and the calendar week. Joining only after
+    ``add_up`` keeps a pooled account from filling one task.
     """
     weeks = materialize(weeks.withColumnRenamed("account_id", "week_account"))
-    matched = (F.col("account_id") == F.col("week_account")) & inside
+    day, last_day = F.col("transaction_date"), F.date_add("anchor_date", rules.week_days - 1)
+    same_account = F.col("account_id") == F.col("week_account")
+    matched = same_account & day.between(F.col("first_date"), last_day)
     if fits_broadcast(weeks):
         weeks = F.broadcast(weeks)
         rows = rows.join(weeks, matched, "left_semi")
+    else:
+        touched = F.explode(F.sequence(_calendar_week("first_date"), _calendar_week(last_day)))
+        keys = weeks.select("week_account", touched)
+        rows = rows.where(may_be_among(keys, F.col("account_id"), _calendar_week(day)))
     return add_up(rows).join(weeks, matched).drop("week_account")
 
 
+def _calendar_week(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
 def week_features(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Add up weeks to one feature row per account, ``first_date`` and further keys ``by``.
 

@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekone.functions.dates import posting_day
+from weekone.functions.dates import each_day, posting_day
 from weekone.functions.labels import first_label
 from weekone.functions.measures import net_measures
 from weekone.operators.accounts import (
@@ -65,9 +65,11 @@ def replay_dates(
 ) -> DataFrame:
     """Like :func:`replay`, for run dates that need not follow each other."""
     span = min(run_dates), max(run_dates)
-    wanted = F.col("first_date").isin([rules.week_start(day) for day in run_dates])
+    weeks = [each_day(rules.week_start(day), day - timedelta(1)) for day in run_dates]
+    wanted = F.col("first_date").isin([days[0] for days in weeks])
     starts = week_starts(portfolio, *span, rules).where(wanted)
-    return week_features(days_of_weeks(portfolio, starts, *span, rules), rules)
+    in_weeks = portfolio.where(F.col("transaction_date").isin(sorted(set().union(*weeks))))
+    return week_features(days_of_weeks(in_weeks, starts, *span, rules), rules)
 
 
 def point_in_time(
@@ -190,7 +192,7 @@ def days_of_weeks(
 
     recent = portfolio.dated(earliest, last_run - timedelta(1))
     use = qualifying_rows(recent.ledger, recent.lookup, rules)
-    days = totals_in_weeks(use, add_up, weeks, day_offset().between(0, rules.week_days - 1))
+    days = totals_in_weeks(use, add_up, weeks, rules)
     # The week starts within the age limit of this opening, so any use since makes it early.
     early_open = F.when(F.col("transaction_date") >= F.col("opened"), F.col("opened"))
     return days.withColumn("early_open", early_open)

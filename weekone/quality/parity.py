@@ -11,7 +11,7 @@ from weekone.functions.numbers import money_total, total
 from weekone.operators.accounts import within_age_limit
 from weekone.operators.days import DAY_KEY, sums
 from weekone.operators.lookup import qualifying_rows
-from weekone.operators.weeks import anchor_date, feature_aggregates, in_week, totals_in_weeks
+from weekone.operators.weeks import anchor_date, feature_aggregates, totals_in_weeks
 from weekone.plans import daily, historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL, Rules
@@ -55,7 +55,7 @@ def variant_features(portfolio: Portfolio) -> DataFrame:
     baseline's, so the days of that week serve them all.
     """
     use = qualifying_rows(portfolio.ledger, portfolio.lookup, HISTORICAL)
-    days = totals_in_weeks(use, _days_by_variant, historical.weeks(portfolio), in_week(HISTORICAL))
+    days = totals_in_weeks(use, _days_by_variant, historical.weeks(portfolio), HISTORICAL)
     return days.groupBy("account_id").agg(*(_features_under(name) for name in VARIANTS))
 
 
