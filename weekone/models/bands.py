@@ -50,20 +50,17 @@ def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     bands, schema = [], None
     for batch in batches:
         schema = batch.schema
-        for block in batch.to_pylist():
-            while bands and _must_pool(bands[-1], block):
-                lower = bands.pop()
-                block["low_value"] = lower["low_value"]
-                block["accounts"] += lower["accounts"]
-                block["bad_accounts"] += lower["bad_accounts"]
-            bands.append(block)
+        for feature, low, high, accounts, bad in zip(*batch.to_pydict().values()):
+            while bands and _must_pool(bands[-1], feature, accounts, bad):
+                _, low, _, lower_accounts, lower_bad = bands.pop()
+                accounts, bad = accounts + lower_accounts, bad + lower_bad
+            bands.append((feature, low, high, accounts, bad))
     if bands:
-        yield pa.RecordBatch.from_pylist(bands, schema)
+        yield pa.record_batch([list(column) for column in zip(*bands)], schema=schema)
 
 
-def _must_pool(lower: dict, upper: dict) -> bool:
+def _must_pool(lower: tuple, feature: str, accounts: int, bad: int) -> bool:
     """Rates are compared as whole-number cross products, so equal ones are found exactly."""
-    if lower["feature"] != upper["feature"]:
-        return False
-    rise = upper["bad_accounts"] * lower["accounts"] - lower["bad_accounts"] * upper["accounts"]
-    return rise >= 0 if upper["feature"] in FALLING_RISK else rise <= 0
+    lower_feature, _, _, lower_accounts, lower_bad = lower
+    rise = bad * lower_accounts - lower_bad * accounts
+    return feature == lower_feature and (rise >= 0 if feature in FALLING_RISK else rise <= 0)

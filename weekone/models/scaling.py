@@ -1,5 +1,6 @@
 """The common scale on which models see the six features."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -28,10 +29,19 @@ class Scaling:
     @classmethod
     def fit(cls, features: DataFrame) -> "Scaling | None":
         """The scaling of some feature rows; None if there are none."""
+        return cls.of(*features.agg(*cls.aggregates()).first())
+
+    @staticmethod
+    def aggregates() -> tuple[Column, Column]:
+        """The means and the deviations, for a caller that has more to ask of the same pass."""
         logs = log_features()
         # Comparing the extremes finds a constant exactly, where a computed deviation might not.
         spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)
-        means, deviations = features.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
+        return F.array(*map(F.avg, logs)), F.array(*spreads)
+
+    @classmethod
+    def of(cls, means: Sequence[float | None], deviations: Sequence[float]) -> "Scaling | None":
+        """The scaling with the values of :meth:`aggregates`."""
         return None if means[0] is None else cls(tuple(means), tuple(deviations))
 
     def coordinates(self) -> list[Column]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ class Scorecard:
         """A feature row's chance of going bad."""
         return bad_probability(self.log_coefficients())
 
+    def log_odds(self) -> Column:
+        """The natural logarithm of a feature row's odds of going bad."""
+        return _log_odds(self.log_coefficients())
+
+    def odds_factors(self) -> list[Column]:
+        """By how much each feature multiplies a row's odds, against the training mean."""
+        return [F.exp(w * value) for w, value in zip(self.weights, self.scaling.coordinates())]
+
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the scorecard as a table of seven terms, in place of any earlier one."""
         terms = [
@@ -83,10 +92,18 @@ class Scorecard:
         return cls(scaling, weights, base.weight, base.penalty, *sizes)
 
 
+# A scorecard that gives every account even odds.
+BLANK = Scorecard(Scaling(*[(0.0,) * len(MODEL_INPUTS)] * 2), (0.0,) * len(MODEL_INPUTS), 0.0, 0.0)
+
+
 def bad_probability(coefficients: Sequence[float] | Column) -> Column:
     """The chance of going bad, from an intercept and one slope per signed-log feature."""
+    return (1 / (1 + F.exp(-_log_odds(coefficients)))).alias("p_bad")
+
+
+def _log_odds(coefficients: Sequence[float] | Column) -> Column:
     terms = (value * coefficients[i] for i, value in enumerate(log_features(), 1))
-    return (1 / (1 + F.exp(-sum(terms, coefficients[0])))).alias("p_bad")
+    return sum(terms, coefficients[0])
 
 
 def fit(
@@ -96,26 +113,15 @@ def fit(
 
     ``training`` holds labelled feature rows. Returns None unless it has both outcomes.
     """
-    accounts, bad = training.agg(F.count("*"), F.count_if("went_bad")).first()
-    if bad in (0, accounts):
-        log.warning("no model: %d of the %d training accounts went bad", bad, accounts)
-        return None
-    card = _solve(training, Scaling.fit(training), penalty, max_steps)
-    _require_convergence(card, training)
-    return replace(card, training_accounts=accounts, training_bad=bad)
+    return _fit_best(training, [penalty], max_steps)
 
 
 def fit_tuned(training: DataFrame) -> Scorecard | None:
-    """:func:`fit` with the penalty that does best on a held-out quarter of the training rows."""
-    held_out = F.pmod(F.xxhash64("account_id"), F.lit(4)) == 0
-    fitting, checking = training.where(~held_out), training.where(held_out)
-    # Too few rows to have both outcomes on both sides cannot tell the penalties apart.
-    if training.select(held_out, "went_bad").distinct().count() < 4:
-        return fit(training)
-    with_penalty = partial(_solve, fitting, Scaling.fit(fitting))
-    candidates = fit_each(training.sparkSession, with_penalty, CANDIDATE_PENALTIES)
-    losses = checking.agg(*(F.avg(log_loss(card.p_bad())) for card in candidates)).first()
-    return fit(training, min(zip(losses, CANDIDATE_PENALTIES))[1])
+    """:func:`fit` with the penalty that promises the least loss on new accounts.
+
+    That loss is estimated by Akaike's criterion, which needs no split and so suits any size.
+    """
+    return _fit_best(training, CANDIDATE_PENALTIES, MAX_STEPS)
 
 
 def log_loss(p_bad: Column) -> Column:
@@ -124,9 +130,38 @@ def log_loss(p_bad: Column) -> Column:
     return -F.log(F.greatest(likelihood, F.lit(1e-15)))
 
 
-def _solve(
-    training: DataFrame, scaling: Scaling, penalty: float, max_steps: int = MAX_STEPS
-) -> Scorecard:
+def _fit_best(training: DataFrame, penalties: Sequence[float], max_steps: int) -> Scorecard | None:
+    accounts, bad, *scale = training.agg(
+        F.count("*"), F.count_if("went_bad"), *Scaling.aggregates()
+    ).first()
+    if bad in (0, accounts):
+        log.warning("no model: %d of the %d training accounts went bad", bad, accounts)
+        return None
+    with_penalty = partial(_solve, training, Scaling.of(*scale), max_steps)
+    card, *others = fit_each(training.sparkSession, with_penalty, penalties)
+    if others:
+        card = min([card, *others], key=partial(_expected_loss, training))
+    _require_convergence(card, training)
+    return replace(card, training_accounts=accounts, training_bad=bad)
+
+
+def _expected_loss(training: DataFrame, card: Scorecard) -> float:
+    """The mean training loss plus the effective number of weights for each training row."""
+    inputs = F.array(F.lit(1.0), *card.scaling.coordinates()).alias("x")
+    size = len(MODEL_INPUTS) + 1
+    places = map(sorted, np.ndindex(size, size))
+    cells = (f"avg(p_bad * (1 - p_bad) * x[{row}] * x[{column}])" for row, column in places)
+    loss, rows, curvature = (
+        training.select("went_bad", inputs, card.p_bad())
+        .agg(F.avg(log_loss(F.col("p_bad"))), F.count("*"), F.expr(f"array({', '.join(cells)})"))
+        .first()
+    )
+    curvature = np.reshape(curvature, (size, size))
+    ridge = np.diag([0, *[2 * card.penalty] * len(MODEL_INPUTS)])
+    return loss + np.trace(np.linalg.solve(curvature + ridge, curvature)) / rows
+
+
+def _solve(training: DataFrame, scaling: Scaling, max_steps: int, penalty: float) -> Scorecard:
     # Spark halves the squared weights, and would otherwise penalize them on a scale of its own.
     estimator = LogisticRegression(
         regParam=2 * penalty, standardization=False, tol=GRADIENT_TOLERANCE / 10, maxIter=max_steps

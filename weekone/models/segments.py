@@ -96,9 +96,9 @@ def segment_accounts(features: DataFrame, model: str, count: int = 5, seed: int
 
 def _starting_centres(features: DataFrame, scaling: Scaling, count: int, seed: int) -> Centres:
     """The best of several k-means runs, since one alone can end in a poor local optimum."""
-    distinct_points = features.agg(F.approx_count_distinct(F.struct(*MODEL_INPUTS))).first()[0]
-    # Spark's k-means fails without enough points. Settling then grows segments from one centre.
-    if count == 1 or distinct_points <= count:
+    distinct_points = features.select(*MODEL_INPUTS).distinct().limit(count).count()
+    # With one segment, or one for every point, there is nothing to choose: settling finds them.
+    if count == 1 or distinct_points < count:
         return [[0.0] * len(MODEL_INPUTS)]
     vectors = features.select(scaling.vector())
 
