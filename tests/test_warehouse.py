@@ -1,5 +1,6 @@
 """Reading from and appending to a relational database, here an embedded one."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -9,9 +10,11 @@ from tests.support import golden
 from tests.support.build import Posting, account, posting
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_text
+from weekone.jobs.features import run_daily
 from weekone.schemas import ACCOUNTS, FEATURES, LEDGER, SchemaError
 from weekone.sources.columns import literal_rows
-from weekone.sources.warehouse import Warehouse, embedded_warehouse
+from weekone.sources.inputs import Inputs
+from weekone.sources.warehouse import STAGING_COLUMNS, Warehouse, embedded_warehouse
 
 BUSY_DAY = date(2024, 3, 1)
 
@@ -89,13 +92,47 @@ def test_an_append_that_fails_midway_adds_no_row(spark, warehouse, target):
     assert_same_rows(warehouse.select(own_tables), [("FEATURES",)])
 
 
-def test_a_task_that_ran_twice_doubles_no_row_but_a_second_append_does(spark, target):
-    rows = literal_rows(spark, golden.DAILY_ROWS, FEATURES)
-
-    target.append(rows.union(rows.limit(3)))
+def test_a_task_that_ran_twice_doubles_no_row_but_equal_rows_all_count(spark, target, monkeypatch):
+    rows, create = literal_rows(spark, golden.DAILY_ROWS, FEATURES), Warehouse.create
     target.append(rows)
 
-    assert_same_rows(target.read_by_account(FEATURES), golden.DAILY_ROWS * 2)
+    def create_with_a_retry(warehouse: Warehouse, name: str, staged) -> None:
+        create(warehouse, name, staged.union(staged.limit(3)))
+
+    monkeypatch.setattr(Warehouse, "create", create_with_a_retry)
+    target.append(rows.union(rows))
+
+    assert_same_rows(target.read_by_account(FEATURES), golden.DAILY_ROWS * 3)
+
+
+@pytest.mark.parametrize("staging", ["inbox", None])
+def test_appending_needs_no_right_to_create_tables(spark, warehouse, target, monkeypatch, staging):
+    warehouse.execute("CREATE TABLE inbox AS SELECT * FROM features WITH NO DATA")
+    for column in STAGING_COLUMNS:
+        warehouse.execute(f"ALTER TABLE inbox ADD COLUMN {column} BIGINT")
+    warehouse.execute("INSERT INTO inbox (account_id, staged_run) VALUES (77, 1)")
+    monkeypatch.setattr(Warehouse, "create", None)
+    table = replace(warehouse, staging_table=staging).table(target.name)
+
+    table.append(literal_rows(spark, golden.DAILY_ROWS, FEATURES), may_create_tables=False)
+    with pytest.raises(Exception, match="check constraint"):
+        table.append(literal_rows(spark, golden.HISTORICAL_ROWS, FEATURES), may_create_tables=False)
+
+    assert_same_rows(target.read_by_account(FEATURES), golden.DAILY_ROWS)
+    assert_same_rows(warehouse.select("inbox").select("account_id"), [(77,)])
+
+
+def test_the_daily_job_runs_from_database_tables_and_a_lookup_file(
+    spark, warehouse, target, golden_data, tmp_path
+):
+    names = ("card_transactions", "card_accounts")
+    for name in names:
+        warehouse.create(name, golden_data.read(name))
+    lookup_file = golden_data.inputs_with_lookup_file(str(tmp_path)).lookup
+
+    run_daily(spark, Inputs(*map(warehouse.table, names), lookup_file), target, golden.RUN_DATE)
+
+    assert_same_rows(target.read_by_account(FEATURES), golden.DAILY_ROWS)
 
 
 def test_connection_settings_show_neither_in_objects_nor_in_plans(spark, warehouse, target):

@@ -10,14 +10,19 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekone.functions.dates import Period
+from weekone.scratch import materialize
 from weekone.session import is_local
 from weekone.sources.columns import conform, require_columns
 
 log = logging.getLogger(__name__)
 
+# In a staging table: which append a row belongs to, and which of its rows it is.
+STAGING_COLUMNS = ("staged_run", "staged_row")
+
 _TUNING = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
@@ -27,12 +32,16 @@ class Warehouse:
 
     ``properties`` holds the user, the password and any further option of Spark's JDBC source.
     Neither it nor the URL is ever printed. ``connections`` is about how many are used at once.
+
+    ``staging_table`` names an existing table through which appends pass, for a user who may not
+    create tables. It has the target's columns and the BIGINT columns of ``STAGING_COLUMNS``.
     """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    staging_table: str | None = None
 
     def table(self, name: str) -> "WarehouseTable":
         return WarehouseTable(self, name)
@@ -46,6 +55,11 @@ class Warehouse:
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, name, "errorifexists", self._options())
 
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an existing table by column name, in one transaction per partition."""
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, name, "append", self._options())
+
     @contextmanager
     def connect(self) -> Iterator:
         """A JDBC connection on which each statement is a transaction of its own."""
@@ -106,27 +120,49 @@ class WarehouseTable:
         rows = self.warehouse.select(self.name, slices or [wanted])
         return conform(rows, schema, self.name, strict)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add distinct ``rows`` by column name, all or nothing.
+    def append(self, rows: DataFrame, may_create_tables: bool = True) -> None:
+        """Add ``rows`` by column name, all or nothing.
 
-        Executors fill a staging table in parallel, and one statement copies it to the target.
-        That statement also drops the copies that a retried task may have left in the staging
-        table, which is why the rows of one call must differ from each other.
+        Executors fill a staging table in parallel, and one statement copies it to the target. Rows
+        are numbered beforehand, so that statement can drop what a retried task staged twice and
+        still keep rows that are equal. The staging table is the warehouse's, or else one is made
+        for this call. If that is not allowed, one task inserts the rows in one transaction.
         """
-        warehouse = self.warehouse
-        stored, staged = self._columns(rows.columns), warehouse.quoted(rows.columns)
-        staging = f"{self.name}_staging_{uuid4().hex[:12]}"
-        try:
-            warehouse.create(staging, rows)
+        warehouse, stored = self.warehouse, self._columns(rows.columns)
+        if not (warehouse.staging_table or may_create_tables):
+            warehouse.insert(self.name, materialize(rows).coalesce(1))
+            return
+        run = uuid4().int >> 65
+        identity = dict(zip(STAGING_COLUMNS, (F.lit(run), F.monotonically_increasing_id())))
+        with self._staged(materialize(rows.withColumns(identity)), run) as (source, staged):
+            names = [name.lower() for name in rows.columns]
+            values = ", ".join(staged[name] for name in names)
             added = warehouse.execute(
-                f"INSERT INTO {self.name} ({', '.join(stored[name] for name in staged)})"
-                f" SELECT DISTINCT {', '.join(staged.values())} FROM {staging}"
+                f"INSERT INTO {self.name} ({', '.join(stored[name] for name in names)})"
+                f" SELECT {values}"
+                f" FROM (SELECT DISTINCT {staged['staged_row']}, {values} FROM {source}) staged"
             )
+        log.info("appended %d rows to %s", added, self.name)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, run: int) -> Iterator[tuple[str, dict[str, str]]]:
+        """Hold ``rows`` in a staging table; gives the SQL that finds them, and their columns."""
+        warehouse = self.warehouse
+        if table := warehouse.staging_table:
+            columns = warehouse.table(table)._columns(rows.columns)
+            source = f"{table} WHERE {columns['staged_run']} = {run}"
+            fill, clear = warehouse.insert, f"DELETE FROM {source}"
+        else:
+            columns = warehouse.quoted(rows.columns)
+            source = table = f"{self.name}_staging_{run:x}"
+            fill, clear = warehouse.create, f"DROP TABLE {table}"
+        try:
+            fill(table, rows)
+            yield source, columns
         finally:
             # Failing here would hide the first error, or report a committed append as failed.
             with suppress(Py4JJavaError):
-                warehouse.execute(f"DROP TABLE {staging}")
-        log.info("appended %d rows to %s", added, self.name)
+                warehouse.execute(clear)
 
     def _columns(self, needed: Sequence[str]) -> dict[str, str]:
         columns = self.warehouse.select(self.name).columns
