@@ -7,12 +7,13 @@ Both loaders return one row per record, with its raw columns, its typed columns
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekone.functions.cells import cell_text, cell_value, split_record
 from weekone.functions.labels import first_label
+from weekone.operators.joins import skew_safe_join
 from weekone.schemas import LOOKUP, QA_ROWS
 from weekone.scratch import materialize
 from weekone.sources.columns import require_columns
@@ -25,16 +26,25 @@ QA_HEADER = ("a", *QA_ROWS.names)
 def read_lines(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A ``.parquet`` table of raw lines, or the lines of text files in the same shape.
 
-    The first column of ``schema`` identifies a line.
+    The first column of ``schema`` identifies a line; in a text file it is the line's number.
     """
     if str(location).rstrip("/").endswith(".parquet"):
         return read_table(spark, location, schema)
-    lines = spark.read.text(str(location)).select(
-        (F.monotonically_increasing_id() + 1).alias(schema.names[0]),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+    # Spark reads a file in splits, and within a split these ids count up by one.
+    lines = materialize(
+        spark.read.text(str(location)).select(
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            "_metadata.file_name",
+            F.col("value").alias("line_text"),
+        )
     )
-    return lines.select(schema.names)
+    in_file = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    last_number = F.sum("lines").over(in_file)
+    shifts = splits.select("split", (last_number - F.col("last_id")).alias("shift"))
+    numbered = skew_safe_join(lines, materialize(shifts), ["split"], spread_by="id")
+    return numbered.withColumn(schema.names[0], F.col("id") + F.col("shift")).select(schema.names)
 
 
 def qa_records(lines: DataFrame) -> DataFrame:
