@@ -13,7 +13,8 @@ from tests.support import risky
 from tests.support.build import feature_row
 from tests.support.compare import assert_same_rows, stated
 from weekone.defaults import FIRST_RUN, RUN_DATE
-from weekone.models import outliers, queries, risk, scorecard, segments
+from weekone.models import decisions, outliers, queries, risk, scorecard, segments
+from weekone.models.scaling import Scaling
 from weekone.schemas import FEATURES, MODEL_INPUTS
 from weekone.sources.columns import literal_rows
 from weekone.sources.tables import Table
@@ -48,14 +49,19 @@ def scaled(rows: pd.DataFrame, like: pd.DataFrame) -> np.ndarray:
     return (values - basis.mean(axis=0)) / basis.std(axis=0)
 
 
-def newton_scores(training: pd.DataFrame, rows: pd.DataFrame, penalty=0.005) -> np.ndarray:
-    x, new = (np.insert(scaled(frame, training), 0, 1, axis=1) for frame in (training, rows))
+def newton_weights(training: pd.DataFrame, penalty=0.005) -> np.ndarray:
+    x = np.insert(scaled(training, training), 0, 1, axis=1)
     ridge, weights = np.diag([0] + [2 * penalty] * 6), np.zeros(7)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         gradient = x.T @ (p - training.went_bad.to_numpy()) / len(x) + ridge @ weights
         weights -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(x) + ridge, gradient)
-    return 1 / (1 + np.exp(-new @ weights))
+    return weights
+
+
+def newton_scores(training: pd.DataFrame, rows: pd.DataFrame, penalty=0.005) -> np.ndarray:
+    intercept, *weights = newton_weights(training, penalty)
+    return 1 / (1 + np.exp(-intercept - scaled(rows, training) @ weights))
 
 
 def area_under_curve(scores: pd.Series, went_bad: pd.Series) -> float:
@@ -215,3 +221,76 @@ def test_unusual_scores_are_mahalanobis_distances(spark, risky_data, history):
     assert sorted(ranked.unusual_rank) == list(range(1, len(history) + 1))
     assert ranked.sort_values("unusual_rank").unusual_score.is_monotonic_decreasing
     assert ranked.unusual_rank[risky.POOLED_ACCOUNT] == 1
+
+
+def test_even_two_training_rows_choose_their_penalty(spark):
+    rows = features_of(spark, (1, 5, 1, 0, 0), (9, 50, 7, 1, 1))
+
+    card = scorecard.fit_tuned(rows.withColumn("went_bad", F.col("account_id") == 0))
+
+    assert card.penalty in set(scorecard.CANDIDATE_PENALTIES) - {scorecard.PENALTY}
+
+
+def test_reasons_are_the_largest_factors_above_one(spark, risky_data, history):
+    training = history.dropna(subset="went_bad")
+    rows = queries.score_reasons(spark, risky_data.folder).toArrow().to_pandas()
+
+    def by_feature(column: str) -> pd.DataFrame:
+        return rows.pivot(index="account_id", columns="feature", values=column)[list(MODEL_INPUTS)]
+
+    factors = by_feature("odds_factor")
+    ranks = factors.rank(axis=1, ascending=False, method="first")
+    expected = np.exp(scaled(history, training) * newton_weights(training)[1:])
+    assert factors.to_numpy() == pytest.approx(expected, rel=1e-4)
+    assert by_feature("reason_rank").equals(ranks.where((ranks <= 3) & (factors > 1)))
+    assert (by_feature("feature_value") == history[list(MODEL_INPUTS)]).all(axis=None)
+
+
+def test_equal_factors_rank_in_the_order_of_the_features(spark):
+    card = scorecard.Scorecard(Scaling((0.0,) * 6, (1.0,) * 6), (1.0,) * 6, 0.0, 0.0)
+
+    ranked = decisions.reasons(features_of(spark, (0, 2, 2, 2, 1)), card, 3)
+
+    assert [row.reason_rank for row in ranked.collect()] == [None, 2, 3, None, None, 1]
+
+
+def test_serving_skew_scores_daily_rows_with_the_historical_model(spark, risky_data, history):
+    key, training = ["account_id", "seventh_tran_date"], history.dropna(subset="went_bad")
+    served = stated("replay_daily_features", risky_data.folder).to_pandas().sort_values(key)
+    trained = history.loc[served.account_id]
+    before, after = newton_scores(training, trained), newton_scores(training, served)
+    differ = (served[list(MODEL_INPUTS)].values != trained[list(MODEL_INPUTS)].values).any(axis=1)
+
+    skew = queries.serving_skew(spark, risky_data.folder).toArrow().to_pandas().sort_values(key)
+
+    assert skew[key].values.tolist() == served[key].values.tolist()
+    assert skew.features_differ.tolist() == differ.tolist()
+    assert skew.historical_p_bad.to_numpy() == pytest.approx(before, abs=1e-6)
+    assert skew.daily_p_bad.to_numpy() == pytest.approx(after, abs=1e-6)
+    assert skew.odds_ratio.to_numpy() == pytest.approx((1 / before - 1) / (1 / after - 1), rel=1e-4)
+    assert (skew.odds_ratio[~differ] == 1).all()
+
+
+def test_cutoffs_count_the_accounts_at_or_above_each_percent(spark, risky_data, history):
+    scores = by_account(queries.logistic_scorecard(spark, risky_data.folder)).p_bad
+
+    def counts(rows: pd.Series) -> tuple:
+        return len(rows), (rows == 1).sum(), (rows == 0).sum()
+
+    def row(percent: int) -> tuple:
+        declined, labels = scores >= percent / 100, history.went_bad
+        rate = labels[~declined].mean()
+        return percent, *counts(labels), *counts(labels[declined]), None if np.isnan(rate) else rate
+
+    assert_same_rows(queries.score_cutoffs(spark, risky_data.folder), map(row, range(1, 100)))
+
+
+def test_a_score_exactly_at_a_cutoff_is_declined(spark):
+    scored = spark.createDataFrame([(0.29, True), (0.57, None)], "p_bad double, went_bad boolean")
+
+    rows = decisions.cutoffs(scored, 29, 58).where("cutoff_percent IN (29, 30, 57, 58)")
+
+    assert_same_rows(
+        rows.select("cutoff_percent", "declined_accounts", "kept_bad_rate"),
+        [(29, 2, None), (30, 1, 1.0), (57, 1, 1.0), (58, 0, 1.0)],
+    )

@@ -1,13 +1,16 @@
 """Modelling queries over a data folder. Models are stored in the session's checkpoint folder."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekone.defaults import FIRST_RUN, RUN_DATE
-from weekone.models import bands, evidence, outliers, risk, scorecard, segments
-from weekone.plans import historical
-from weekone.scratch import scratch_folder
+from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
+from weekone.models import bands, decisions, evidence, outliers, risk, scorecard, segments
+from weekone.models.scorecard import Scorecard
+from weekone.plans import daily, historical
+from weekone.scratch import materialize, scratch_folder
 from weekone.sources.dataset import Dataset
 from weekone.sources.inputs import Inputs
 
@@ -35,6 +38,32 @@ def logistic_scorecard(
     return risk.fit_scorecard(spark, *_sources(spark, data_dir), model, penalty)
 
 
+def score_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
+    """The features that raise each account's risk most, as a declined customer must be told."""
+    return _with_scorecard(spark, data_dir, partial(decisions.reasons, count=reasons))
+
+
+def serving_skew(
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
+) -> DataFrame:
+    """How far scores move when a scorecard fitted on historical rows is fed the daily ones."""
+    served = daily.replay(Dataset(spark, data_dir).portfolio(), first_run, last_run)
+    return _with_scorecard(
+        spark, data_dir, lambda history, card: decisions.serving_skew(history, served, card)
+    )
+
+
+def score_cutoffs(
+    spark: SparkSession, data_dir: str, lowest_percent: int = 1, highest_percent: int = 99
+) -> DataFrame:
+    """For each score at which to decline: the bad accounts caught and the good ones lost."""
+
+    def report(history: DataFrame, card: Scorecard) -> DataFrame:
+        return decisions.cutoffs(history.select("*", card.p_bad()), lowest_percent, highest_percent)
+
+    return _with_scorecard(spark, data_dir, report)
+
+
 def risk_scores(
     spark: SparkSession, data_dir: str, split_date: date = date(2024, 3, 1)
 ) -> DataFrame:
@@ -76,5 +105,14 @@ def _sources(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:
     return data.inputs(), data.path("account_outcomes")
 
 
+def _with_scorecard(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Scorecard], DataFrame]
+) -> DataFrame:
+    """A report on the historical rows and their scorecard; it has no rows if none can be fitted."""
+    history = materialize(risk.history_with_outcomes(spark, *_sources(spark, data_dir)))
+    card = scorecard.fit(evidence.labelled(history))
+    return report(history, card) if card else report(history, scorecard.BLANK).limit(0)
+
+
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.labelled(risk.history_with_outcomes(spark, *_sources(spark, data_dir)))

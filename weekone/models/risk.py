@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType
 
 from weekone.functions.dates import cohort_month, month_of
-from weekone.models import scorecard
+from weekone.models import decisions, scorecard
 from weekone.models.evidence import labelled, separation, with_outcomes
 from weekone.models.parallel import fit_each
 from weekone.models.scorecard import Scorecard, bad_probability, log_loss
@@ -66,6 +66,13 @@ def fit_scorecard(
     return scored.select("account_id", F.isnotnull("went_bad").alias("trained_on"), "p_bad")
 
 
+def explain_scores(spark: SparkSession, inputs: Inputs, model: str, reasons: int = 3) -> DataFrame:
+    """Name the features that raise each account's risk most under a stored scorecard."""
+    card = Scorecard.load(spark, model)
+    features = historical.features(inputs.read(spark, columns=HISTORY_LEDGER))
+    return decisions.reasons(features, card, reasons)
+
+
 def score_later_accounts(
     spark: SparkSession, inputs: Inputs, outcomes: str, model: str, quality: str, split_date: date
 ) -> DataFrame:
