@@ -57,7 +57,7 @@ def test_a_warehouse_table_needs_connection_settings(spark):
 
 def test_the_daily_job_writes_to_the_warehouse(spark, golden_data, tmp_path):
     inputs, settings = golden_data.inputs_with_lookup_file(str(tmp_path)), tmp_path / "db.json"
-    locations = [f"--{name}={location}" for name, location in vars(inputs).items()]
+    locations = [f"--{name}={location}" for name, location in vars(inputs).items() if location]
     with embedded_warehouse(spark) as warehouse:
         warehouse.create("features", literal_rows(spark, [], FEATURES))
         settings.write_text(json.dumps({"url": warehouse.url, "connections": 2}))

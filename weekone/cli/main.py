@@ -6,14 +6,13 @@ from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from weekone.cli.options import add_options, arguments_for
-from weekone.jobs import catch_up, features, files, ledger_tables, refresh, upsert
+from weekone.jobs import catch_up, features, files, history, ledger_tables, refresh, upsert
 from weekone.models import risk, segments
 from weekone.queries import named_queries
 from weekone.session import build_session
-from weekone.sources.tables import Table
+from weekone.sources.tables import stored_table
 from weekone.streaming import daily, historical, ledger
 
 log = logging.getLogger(__name__)
@@ -21,7 +20,10 @@ log = logging.getLogger(__name__)
 
 def list_superseded(spark: SparkSession, table: str) -> None:
     """Print the folders of a stored table that no read needs any more."""
-    for folder in Table(spark, table, StructType()).superseded():
+    stored = stored_table(spark, table)
+    if stored is None:
+        raise FileNotFoundError(f"there is no stored table at {table}")
+    for folder in stored.superseded():
         print(folder)
 
 
@@ -29,6 +31,7 @@ JOBS = {
     "historical": features.run_historical,
     "daily": features.run_daily,
     "replay": features.run_replay,
+    "replay-exports": features.run_replay_from_exports,
     "cycle": features.run_cycle,
     "audit": features.audit_table,
     "catch-up": catch_up.catch_up,
@@ -37,6 +40,8 @@ JOBS = {
     "build-stored": refresh.build,
     "refresh": refresh.refresh,
     "reclassify": refresh.reclassify,
+    "store-history": history.store_history,
+    "as-of": history.features_as_of,
     "load-lookup": files.load_lookup,
     "load-qa": files.load_qa,
     "qa-features": files.run_historical_from_qa,
@@ -46,6 +51,7 @@ JOBS = {
     "account-days": ledger_tables.store_account_days,
     "extract": ledger_tables.extract_lookback,
     "fit-scorecard": risk.fit_scorecard,
+    "explain": risk.explain_scores,
     "holdout": risk.score_later_accounts,
     "backtest": risk.backtest,
     "train-daily": risk.train_daily_model,

@@ -25,6 +25,7 @@ WAREHOUSE_PREFIX = "warehouse:"
 
 HELP = {
     "account_cap": "trial run: only the accounts with ids below this",
+    "account_dates": "how the account files spell dates, such as 'd MMM yyyy'",
     "account_ids": "only these accounts",
     "accounts": "the account table",
     "age_gate": "leave out accounts that were not used by the end of the age limit",
@@ -39,17 +40,21 @@ HELP = {
     "distinct_rows": "count equal ledger rows, and equal account rows, once",
     "files_per_batch": "most files to take in one batch",
     "first_run": "first run date",
+    "highest_percent": "highest cut-off, in percent",
     "horizons": "lengths of the observation periods, in days",
     "inbox": "folder in which ledger files arrive",
     "interval": "keep running, with a batch this often, such as '5 minutes'",
     "last_run": "last run date",
     "lateness_days": "days after its date by which a row must be posted",
     "ledger": "the transactions",
+    "ledger_dates": "how the ledger files spell dates, as a Spark datetime pattern",
     "lines": "CSV files, or a .parquet table of their raw lines",
     "lookup": "the code lookup, as .csv or Parquet",
+    "lowest_percent": "lowest cut-off, in percent",
     "may_share": "no account with a smaller share of the rows is listed",
     "model": "table that holds the model",
     "moving_anchor": "count the week from the first use after opening",
+    "multiline": "allow line breaks inside cells; each file is then read by one task",
     "must_share": "every account with this share of the rows is listed",
     "new_lookup": "the new edition: a CSV file, or a .parquet table of its raw lines",
     "observed_until": "last day that the ledger covers",
@@ -64,6 +69,7 @@ HELP = {
     "qualifying_groups": "transaction groups that count as use of the card",
     "quality": "table for the model's quality figures",
     "quarantine": "table for the rejected rows",
+    "reasons": "most reasons to name for an account",
     "run_date": "day of the run; the week it emits ended the day before",
     "run_dates": "dates of the daily runs, in order",
     "run_log": "the scheduler's log of daily runs",

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
 from weekone.functions.dates import each_day
-from weekone.jobs import catch_up, features, files, ledger_tables, refresh, upsert
+from weekone.jobs import catch_up, features, files, history, ledger_tables, refresh, upsert
 from weekone.schemas import FEATURES
 from weekone.scratch import materialize, scratch_folder
 from weekone.sources.columns import literal_rows
 from weekone.sources.dataset import Dataset
-from weekone.sources.inputs import Inputs
 from weekone.sources.tables import Table
 from weekone.sources.warehouse import Warehouse, WarehouseTable, embedded_warehouse
 
@@ -124,6 +123,14 @@ def reclassify_with_new_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_history(
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
+) -> DataFrame:
+    """Every version of each account's historical features, with the run dates on which it held."""
+    target, inputs = scratch_folder(spark, "history"), Dataset(spark, data_dir).inputs()
+    return history.store_history(spark, inputs, target, first_run, last_run)
+
+
 def qa_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the QA extracts, as typed rows."""
     work, lines = scratch_folder(spark, "qa-load"), Dataset(spark, data_dir).path("qa_lines")
@@ -198,18 +205,6 @@ def warehouse_feature_append(
         return materialize(target.read_by_account(FEATURES))
 
 
-def warehouse_daily_features(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
-) -> DataFrame:
-    """The daily job as deployed: database tables and a lookup file in, a database table out."""
-    data = Dataset(spark, data_dir)
-    lookup_file = data.inputs_with_lookup_file(scratch_folder(spark, "warehouse-daily")).lookup
-    with embedded_warehouse(spark) as warehouse:
-        target = _empty_feature_table(warehouse)
-        features.run_daily(spark, Inputs(*_stock(warehouse, data), lookup_file), target, run_date)
-        return materialize(target.read_by_account(FEATURES))
-
-
 def _stock(warehouse: Warehouse, data: Dataset) -> list[WarehouseTable]:
     """Copy the ledger and the accounts, unchanged, into the database."""
     names = ("card_transactions", "card_accounts")
