@@ -1,5 +1,7 @@
 """Intermediate results, kept where the loss of an executor cannot take them away."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -31,6 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="weekone-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
