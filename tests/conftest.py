@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import awkward, golden, risky
+from tests.support.build import write_dataset
+from tests.support.worked import ACCOUNTS
 from weekone.operators.joins import BROADCAST_SETTING
 from weekone.session import local_session, session_with
 from weekone.sources.dataset import Dataset
@@ -69,3 +71,14 @@ def golden_data(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session")
 def risky_data(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, risky.write(tmp_path_factory.mktemp("risky")))
+
+
+@pytest.fixture
+def worked(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a named query on a hand-made ledger."""
+
+    def run(query, ledger, accounts=ACCOUNTS, tables=None, **parameters) -> DataFrame:
+        given = {"card_transactions": ledger, "card_accounts": accounts, **(tables or {})}
+        return query(spark, write_dataset(tmp_path, **given), **parameters)
+
+    return run
