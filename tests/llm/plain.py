@@ -9,7 +9,7 @@ from math import log10
 
 import tiktoken
 
-from weekone.llm.queries import default_vocabulary
+from weekone.llm.inputs import default_vocabulary
 
 WHITE_SPACE = " \t\n\v\f\r"
 END = " "

@@ -17,10 +17,11 @@ from tests.support.compare import assert_same_rows
 from weekone.llm import bpe, queries
 from weekone.llm.bpe import codec
 from weekone.llm.bpe.rank_queue import RankQueue
+from weekone.llm.inputs import default_vocabulary, read_corpus_table
 
 
 def own_ids(text: str, vocabulary: bpe.Vocabulary | None = None) -> list[int]:
-    encoder = codec.worker_codec(vocabulary or queries.default_vocabulary())
+    encoder = codec.worker_codec(vocabulary or default_vocabulary())
     return encoder.encode(pa.array([text]))[0].as_py()
 
 
@@ -30,7 +31,7 @@ def test_the_query_has_the_digests_of_the_library(spark, sample_dir):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
 
-    documents = queries.read_corpus_table(spark, sample_dir, "documents").collect()
+    documents = read_corpus_table(spark, sample_dir, "documents").collect()
 
     expected = [(row.doc_id, *digests(row.text or "")) for row in documents]
     assert_same_rows(queries.token_digests(spark, sample_dir), expected)
@@ -85,7 +86,7 @@ def test_the_queue_gives_the_lowest_rank_and_position_at_every_step():
 
 
 def test_odd_rows_decode_to_their_own_bytes(spark):
-    vocabulary = queries.default_vocabulary()
+    vocabulary = default_vocabulary()
     rows = [*enumerate(ODD_TEXTS), (None, "<|endoftext|>"), (None, "<|endoftext|>")]
     documents = with_extra(table(spark, rows), "token_ids", "kept", "a.b")
 
@@ -98,13 +99,13 @@ def test_unknown_and_null_ids_decode_to_null(spark):
     rows = [(1, None), (2, []), (3, [64, 50_256]), (4, [-1]), (5, [64, None]), (6, [64, 65])]
     tokens = table(spark, rows, "doc_id long, token_ids array<int>")
 
-    decoded = bpe.decode(tokens, queries.default_vocabulary()).drop("token_ids")
+    decoded = bpe.decode(tokens, default_vocabulary()).drop("token_ids")
 
     assert_same_rows(decoded, [(1, None), (2, b""), (3, None), (4, None), (5, None), (6, b"ab")])
 
 
 def test_an_empty_table_has_no_tokens(spark):
-    assert bpe.round_trip(table(spark, []), queries.default_vocabulary()).count() == 0
+    assert bpe.round_trip(table(spark, []), default_vocabulary()).count() == 0
 
 
 def test_a_vocabulary_without_all_bytes_is_refused():

@@ -7,6 +7,7 @@ from tests.support.compare import assert_same_rows
 from weekone.llm import queries
 from weekone.llm.decontamination import drop_contaminated, flag_contaminated
 from weekone.llm.decontamination.templates import readings
+from weekone.llm.inputs import read_corpus_table
 
 ITEMS = "item_id long, text string"
 
@@ -18,9 +19,9 @@ ORIGINAL = QUESTION.format("Alice", "3 km", 12, "Alice", "Bob", 5, "Bob", "Alice
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, sample_dir):
-    benchmark = queries.read_corpus_table(spark, sample_dir, "benchmark")
+    benchmark = read_corpus_table(spark, sample_dir, "benchmark")
     items = [row.text for row in benchmark.collect()]
-    documents = queries.read_corpus_table(spark, sample_dir, "documents")
+    documents = read_corpus_table(spark, sample_dir, "documents")
 
     rows = queries.benchmark_contamination(spark, sample_dir).join(documents, "doc_id").collect()
 

@@ -18,6 +18,7 @@ from weekone.llm.extraction.boosting import Boosting
 from weekone.llm.extraction.dom import Forest
 from weekone.llm.extraction.extractor import decode, main_texts
 from weekone.llm.extraction.layouts import labelled_page
+from weekone.llm.inputs import read_corpus_table
 
 TITLE, FIRST, SHORT, LAST = prose(6, 1), f"{prose(70, 2)}.", f"{prose(2, 3)}.", f"{prose(45, 4)}."
 PARAGRAPHS = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
@@ -67,7 +68,7 @@ def test_the_query_gives_each_sample_page_its_article(spark, sample_dir):
         lines = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    pages = queries.read_corpus_table(spark, sample_dir, "pages").collect()
+    pages = read_corpus_table(spark, sample_dir, "pages").collect()
 
     expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in pages]
     assert_same_rows(queries.page_texts(spark, sample_dir), expected)

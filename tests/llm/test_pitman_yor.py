@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, numbered, table, with_extra, word_list
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_text
 from weekone.llm import queries
+from weekone.llm.inputs import read_corpus_table
 from weekone.llm.pitman_yor import Model, Process, score_documents
 from weekone.llm.pitman_yor.seating import Chance, Dishes, parent_weights
 
@@ -33,7 +34,7 @@ def table_chances(customers: int, discount: float, rate: float) -> np.ndarray:
 def test_the_query_counts_like_brute_force_and_beats_unigrams_on_held_out_text(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
     rows = scores.collect()
-    documents = queries.read_corpus_table(spark, sample_dir, "documents")
+    documents = read_corpus_table(spark, sample_dir, "documents")
     texts = dict(documents.select("doc_id", "text").collect())
     training = [texts[row.doc_id] for row in rows if not row.held_out]
     expected = zip(texts, *zip(*plain.unigram_scores(list(texts.values()), training)))

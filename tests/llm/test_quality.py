@@ -9,6 +9,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra, word_list
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
+from weekone.llm.inputs import read_corpus_table
 from weekone.llm.quality import judge_quality
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -26,8 +27,8 @@ def log_lines(count: int) -> str:
 
 def test_the_query_counts_like_brute_force_and_keeps_good_documents(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    documents = queries.read_corpus_table(spark, sample_dir, "documents").collect()
-    good = queries.read_corpus_table(spark, sample_dir, "labels").where("quality = 1")
+    documents = read_corpus_table(spark, sample_dir, "documents").collect()
+    good = read_corpus_table(spark, sample_dir, "labels").where("quality = 1")
 
     expected = [(row.doc_id, *plain.base_measures(row.text)) for row in documents]
     assert_same_rows(verdicts.select("doc_id", *BASE), expected)

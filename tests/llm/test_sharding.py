@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, table, with_extra
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
+from weekone.llm.inputs import read_corpus_table
 from weekone.llm.sharding import Ring, assign_shards
 
 
@@ -37,7 +38,7 @@ def assert_balanced_and_gapless(rows: list, shards: int) -> None:
 
 def test_the_query_fills_forty_shards_evenly(spark, sample_dir):
     placed = queries.shard_assignments(spark, sample_dir)
-    documents = queries.read_corpus_table(spark, sample_dir, "documents")
+    documents = read_corpus_table(spark, sample_dir, "documents")
 
     assert_balanced_and_gapless(placed.collect(), 40)
     assert_same_rows(

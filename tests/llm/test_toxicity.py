@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries, toxicity
+from weekone.llm.inputs import read_corpus_table
 from weekone.llm.toxicity import Training, fit_toxicity
 from weekone.llm.toxicity.identities import Swapper
 from weekone.llm.toxicity.noisy_or import SparseMatrix, fit_noisy_or
@@ -40,7 +41,7 @@ def model(biased) -> toxicity.ToxicityModel:
 
 def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample_dir, tmp_path):
     scores = queries.toxicity_scores(spark, sample_dir)
-    labels = queries.read_corpus_table(spark, sample_dir, "labels").join(scores, "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels").join(scores, "doc_id")
     cells = Counter(map(tuple, labels.where("held_out").select("toxic", "predicted").collect()))
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.select("doc_id", flipped.alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")

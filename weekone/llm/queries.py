@@ -1,34 +1,15 @@
-"""Each operator over the whole tables of a corpus folder.
-
-The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``pages.parquet``
-(page_id, url, html), ``labels.parquet`` (doc_id, toxic) and ``benchmark.parquet`` (item_id, text).
-"""
-
-import os
+"""Each operator over the whole tables of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekone.llm import bpe, decontamination, extraction, minhash, pitman_yor, toxicity, warc
 from weekone.llm.boilerplate import remove_boilerplate
+from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.llm.quality import judge_quality
 from weekone.llm.sharding import Ring, assign_shards
 from weekone.scratch import scratch_folder
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The 50k byte-level ranks in this folder, or in the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
-    return bpe.Vocabulary.from_file(os.path.join(folder, RANK_FILE))
-
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by a Jaccard similarity of 0.8 between sets of four-word shingles."""
