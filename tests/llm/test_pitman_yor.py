@@ -15,7 +15,7 @@ from tests.support.plans import plan_text
 from weekone.llm import queries
 from weekone.llm.inputs import read_corpus_table
 from weekone.llm.pitman_yor import Model, Process, score_documents
-from weekone.llm.pitman_yor.seating import Chance, Dishes, parent_weights
+from weekone.llm.pitman_yor.seating import Chance, Dishes, Parent
 
 BASE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 KEYS = np.arange(20_000, dtype=np.uint64)
@@ -76,7 +76,7 @@ def test_the_parent_matches_the_mean_over_all_seatings():
     one, other = np.average(seatings, axis=0, weights=odds)
     new = (2 + 0.5 * (one + other)) / 3
 
-    weights = parent_weights(model, np.array([3, 9]), np.array([1, 1]))
+    weights = Parent.sample(model, np.array([3, 9]), np.array([1, 1])).weights(np.array([0, 3, 9]))
 
     assert weights == pytest.approx([new, new + 3 - one / 2, new + 9 - other / 2], rel=0.03)
 

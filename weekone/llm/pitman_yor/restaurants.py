@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from weekone.llm.common.arrays import GOLDEN, bounds_of, mix
 from weekone.llm.pitman_yor import packets, tallies
 from weekone.llm.pitman_yor.blocks import Placement
-from weekone.llm.pitman_yor.seating import Chance, Dishes, Model
+from weekone.llm.pitman_yor.seating import Chance, Dishes, Model, Parent
 
 # A restaurant with this many customers may lie in several shards. Its number of tables, which
 # hardly varies at that size, is brought up to date between phases instead of between sweeps.
@@ -140,16 +140,17 @@ class Shard:
 
     def _totals(self, replies: pa.Table) -> Totals:
         received = packets.receive(replies)
-        census, dishes, weights = received.pop(tallies.PARENT)
+        sizes, rates = received.pop(tallies.PARENT)
+        parent = Parent(self._model.parent, *sizes, rates)
         cuts = np.cumsum([len(self._words), len(self._shared), len(self._shared)])
         serving, customers, tables, [tokens] = np.split(self._tally.totals(received), cuts)
         return Totals(
-            parent_weights=weights[np.searchsorted(census, serving)],
-            all_parent_weights=self._model.parent.strength + census @ dishes,
+            parent_weights=parent.weights(serving),
+            all_parent_weights=parent.total_weight,
             customers=customers,
             mean_tables=tables / self._model.samples,
             tokens=tokens,
-            vocabulary=dishes.sum(),
+            vocabulary=int(parent.words),
         )
 
 

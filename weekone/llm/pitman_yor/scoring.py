@@ -123,7 +123,7 @@ def _questions(rows: DataFrame, placement: Placement) -> DataFrame:
 
 
 def _totals(first_reports: DataFrame, reports: DataFrame, model: Model, shards: int) -> DataFrame:
-    """Packets to the shards: the totals of their reports, and the reseated parent's weights."""
+    """Packets to the shards: the totals of their reports, and the reseated parent."""
     groups = first_reports.groupBy("to").cogroup(reports.toDF(*reports.columns).groupBy("to"))
     # Distinct numbers that add up to at most n are fewer than the root of 2 n, so this stays small.
     census = (

@@ -81,6 +81,15 @@ class Process:
         mean = -np.expm1(discount * log_rest) * rates / discount
         return mean + x, np.maximum(mean - customers * rest / (1 - discount * x), 0)
 
+    def mean_tables(self, customers: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        """Each dish's expected tables, averaged over several rates that all dishes share."""
+        few, sums = customers <= EXACT_CUSTOMERS, np.zeros(len(customers))
+        for rate in rates:
+            chances = self.table_chances(customers[few], rate, EXACT_CUSTOMERS)
+            sums[few] += np.arange(1, len(chances) + 1) @ chances
+            sums[~few] += self.table_moments(customers[~few], rate)[0]
+        return sums / len(rates)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -129,28 +138,48 @@ class Dishes:
         return tables
 
 
-def parent_weights(model: Model, customers: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    """The parent's averaged predictive weight of an unknown word, and then of each kind of dish.
+@dataclass(frozen=True)
+class Parent:
+    """The sampled parent restaurant: its words, customers and mean tables, and the sweeps' rates.
 
-    ``dishes[i]`` words have ``customers[i]`` each. Under a uniform base they are interchangeable,
-    so this census is all that the sampler needs. The weights of all words and of one unknown add up
-    to the strength plus the customers.
+    Under a uniform base, words with equally many customers are interchangeable. So the sampler
+    needs only a census of those numbers, and these few values give every word's averaged weight.
     """
-    process, random = model.parent, np.random.default_rng(model.seed)
-    base, few = 1 / (dishes.sum() + 1), customers <= EXACT_CUSTOMERS
-    tables, drawn = dishes.astype(float), []
-    for _ in range(model.parent_sweeps):
-        auxiliary = random.gamma(process.strength / process.discount + tables.sum())
-        rates = np.full(len(dishes), process.discount * auxiliary * base)
-        chances = process.table_chances(customers[few], rates[few], EXACT_CUSTOMERS)
-        tables[few] = random.multinomial(dishes[few], chances.T) @ np.arange(1, len(chances) + 1)
-        mean, variance = process.table_moments(customers[~few], rates[~few])
-        tables[~few] = random.normal(dishes[~few] * mean, np.sqrt(dishes[~few] * variance))
-        tables = np.clip(np.rint(tables), dishes, dishes * customers)
-        drawn.append(tables.copy())
-    mean_tables = np.mean(drawn[len(drawn) // 2 :], axis=0)
-    new_table = (process.strength + process.discount * mean_tables.sum()) * base
-    return new_table + np.append(0, customers - process.discount * mean_tables / dishes)
+
+    process: Process
+    words: float
+    customers: float
+    tables: float
+    rates: np.ndarray
+
+    @classmethod
+    def sample(cls, model: Model, customers: np.ndarray, dishes: np.ndarray) -> "Parent":
+        """Run the chain for ``dishes[i]`` words with ``customers[i]`` each; keep its later half."""
+        process, random = model.parent, np.random.default_rng(model.seed)
+        few, tables, drawn = customers <= EXACT_CUSTOMERS, dishes.sum(), []
+        for _ in range(model.parent_sweeps):
+            auxiliary = random.gamma(process.strength / process.discount + tables)
+            drawn.append(process.discount * auxiliary / (dishes.sum() + 1))
+            chances = process.table_chances(customers[few], drawn[-1], EXACT_CUSTOMERS)
+            seated = random.multinomial(dishes[few], chances.T) @ np.arange(1, len(chances) + 1)
+            mean, variance = process.table_moments(customers[~few], drawn[-1])
+            crowded = random.normal(dishes[~few] @ mean, np.sqrt(dishes[~few] @ variance))
+            tables = seated.sum() + max(crowded, dishes[~few].sum())
+        rates = np.array(drawn[len(drawn) // 2 :])
+        mean_tables = dishes @ process.mean_tables(customers, rates)
+        return cls(process, dishes.sum(), dishes @ customers, mean_tables, rates)
+
+    @property
+    def total_weight(self) -> float:
+        """The sum of the weights of all words and of one unknown word."""
+        return self.process.strength + self.customers
+
+    def weights(self, customers: np.ndarray) -> np.ndarray:
+        """The predictive weights of words with these numbers of customers, which may be 0."""
+        distinct, places = np.unique(customers, return_inverse=True)
+        process, own, known = self.process, distinct.astype(float), distinct > 0
+        own[known] -= process.discount * process.mean_tables(distinct[known], self.rates)
+        return own[places] + (process.strength + process.discount * self.tables) / (self.words + 1)
 
 
 @cache

@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 
 from weekone.llm.pitman_yor import packets
-from weekone.llm.pitman_yor.seating import Model, parent_weights
+from weekone.llm.pitman_yor.seating import Model, Parent
 
 # The lowest two bits of a key say what it counts: the tables that serve a word, which are its
 # customers in the parent; a context's customers; its tables over all samples; or all tokens.
 SERVING, CUSTOMERS, TABLES, TOKENS = range(4)
 
-# The sender of the parent's weights. Groups of keys have the numbers from 0 up.
+# The sender of the sampled parent. Groups of keys have the numbers from 0 up.
 PARENT = -1
 
 CENSUS = "customers long, dishes long"
@@ -52,7 +52,10 @@ def reply(key: tuple[pa.Scalar], first_reports: pa.Table, reports: pa.Table) ->
 
 
 def census(first_reports: pa.Table, reports: pa.Table) -> pa.Table:
-    """How many of a group's words have each number of customers in the parent; none has 0."""
+    """How many of a group's words have each number of customers in the parent.
+
+    The first row says that none has 0, so that there is a census even without training text.
+    """
     keys, _, totals = _added(first_reports, packets.receive(reports))
     served = totals[(keys & np.uint64(3) == SERVING) & (totals > 0)]
     customers, dishes = np.unique(served, return_counts=True)
@@ -60,11 +63,11 @@ def census(first_reports: pa.Table, reports: pa.Table) -> pa.Table:
 
 
 def seat_parent(whole_census: pa.Table, model: Model) -> pa.Table:
-    """One packet body: the census, led by the unknown word, and the weights that go with it."""
-    ordered = whole_census.sort_by("customers")
-    customers, dishes = ordered["customers"].to_numpy(), ordered["dishes"].to_numpy()
-    weights = parent_weights(model, customers[1:], dishes[1:])
-    return pa.table({"data": [packets.pack([customers, dishes, weights])]})
+    """The body of one small packet with the sampled parent."""
+    served = whole_census.sort_by("customers")[1:]
+    parent = Parent.sample(model, served["customers"].to_numpy(), served["dishes"].to_numpy())
+    sizes = np.array([parent.words, parent.customers, parent.tables], float)
+    return pa.table({"data": [packets.pack([sizes, parent.rates])]})
 
 
 def _added(first_reports: pa.Table, received: dict[int, list]) -> tuple[np.ndarray, ...]:
