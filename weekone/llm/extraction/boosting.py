@@ -35,11 +35,11 @@ class BoostedTrees:
 class Boosting:
     """Newton boosting of the log loss. Each tree sees a share of the cases and of the features."""
 
-    trees: int = 100
-    depth: int = 5
-    learning_rate: float = 0.3
+    trees: int = 150
+    depth: int = 6
+    learning_rate: float = 0.2
     ridge: float = 2.0
-    case_share: float = 0.2
+    case_share: float = 0.15
     feature_share: float = 0.4
 
     def fit(self, cases: np.ndarray, labels: np.ndarray) -> BoostedTrees:

@@ -16,7 +16,7 @@ from weekone.llm.extraction.features import node_features
 from weekone.llm.extraction.layouts import labelled_page
 from weekone.llm.extraction.markup import Kind
 
-MAX_TRAINING_PAGES = 1000
+MAX_TRAINING_PAGES = 1500
 
 
 def extract_text(

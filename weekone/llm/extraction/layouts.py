@@ -5,6 +5,7 @@ HTML5 tags, with telling class names, with both or with neither, and some names
 """
 
 from collections.abc import Callable
+from functools import cache
 from random import Random
 from string import ascii_lowercase
 
@@ -39,6 +40,12 @@ def labelled_page(seed: int) -> tuple[str, str]:
     return composer.page(), "\n".join(composer.main_lines)
 
 
+@cache
+def _made_up_words() -> list[str]:
+    random = Random(0)
+    return ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(20_000)]
+
+
 class _Composer:
     def __init__(self, seed: int):
         self.random = Random(seed)
@@ -47,9 +54,13 @@ class _Composer:
         self.paragraph_words = self.random.choice([8, 30, 60, 150, 400])
         self.stop_chance = self.random.choice([0, 0.05, 0.1, 0.1, 0.2])
         self.paragraph = self.random.choices(
-            ["<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br><br>"], [14, 2, 2, 1]
+            ["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "<br>{}<br>"], [15, 2, 2, 1]
         )[0]
         self.markings: dict[str, tuple[str, str]] = {}
+        self.in_table = self.chance(0.12)
+        self.unboxed = {part for part in ("article", "menu", "share") if self.chance(0.15)}
+        if self.in_table and self.chance(0.7):
+            self.unboxed |= {"article", "menu", "sidebar"}
 
     def page(self) -> str:
         if self.chance(0.06):
@@ -60,8 +71,9 @@ class _Composer:
         columns = [main, self.maybe(0.5, self.sidebar)]
         self.random.shuffle(columns)
         middle = "".join(columns)
-        if self.chance(0.1):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+        if self.in_table:
+            cells = "<td>".join([self.maybe(0.5, self.menu), *columns])
+            middle = f"<table><tr><td>{cells}</table>"
         elif self.chance(0.4):
             middle = self.box("page", middle)
         top = [self.maybe(0.6, part) for part in (self.header, self.menu, self.advert)]
@@ -135,6 +147,8 @@ class _Composer:
         return self.box("footer", self.maybe(0.4, self.links) + self.several(1, 2, self.blurb))
 
     def sidebar(self) -> str:
+        if self.chance(0.2):
+            return self.box("sidebar", self.blurb())
         fillings = [self.links, self.links, self.blurb, self.blurb, self.advert, self.form]
 
         def widget() -> str:
@@ -167,7 +181,8 @@ class _Composer:
 
     def links(self, most_words: int = 2) -> str:
         if self.chance(0.3):
-            return self.several(2, 7, lambda: f"{self.link(most_words)} | ")
+            separator = self.random.choice([" ", " | ", "<br>"])
+            return self.several(1, 7, lambda: self.link(most_words) + separator)
         items = self.several(2, 7, lambda: f"<li>{self.link(most_words)}</li>")
         return f"<ul>{items}</ul>"
 
@@ -193,14 +208,17 @@ class _Composer:
         return " ".join(words)
 
     def words(self, least: int, most: int) -> str:
-        def word() -> str:
-            letters = self.random.choices(ascii_lowercase, k=self.random.randint(2, 9))
-            return "".join(letters) + "." * self.chance(self.stop_chance)
-
-        return " ".join(word() for _ in range(self.random.randint(least, most)))
+        count = self.random.randint(least, most)
+        words = self.random.choices(_made_up_words(), k=count)
+        stops = int(count * self.stop_chance + self.random.random())
+        for place in self.random.sample(range(count), stops):
+            words[place] += "."
+        return " ".join(words)
 
     def box(self, part: str, inner: str) -> str:
-        """``inner`` in the element that this page uses for such a part."""
+        """``inner`` in the element that this page uses for such a part, if it uses any."""
+        if part in self.unboxed:
+            return f"<br>{inner}<br>"
         if part not in self.markings:
             tag, names = PARTS[part]
             blank = self.random.choice(["", f"x{len(self.markings)}", f"x{len(self.markings)}"])

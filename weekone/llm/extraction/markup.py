@@ -58,11 +58,11 @@ HINT_WORDS = {
     Hint.CONTENT: "article body content entry main post prose story text",
     Hint.BANNER: "head header masthead top topbar",
     Hint.CHROME: """
-        ad ads advert advertisement aside author banner bottom breadcrumb breadcrumbs byline consent
-        cookie cookies copyright disclaimer foot footer gdpr legal links login menu meta modal more
-        nav navbar navigation newsletter notice pagination popular popup promo rail recommended
-        related search share side sidebar signup social sponsor sponsored subscribe tags teaser
-        trending widget
+        ad ads advert advertisement aside author banner bottom breadcrumb breadcrumbs byline
+        complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal
+        links login menu meta modal more nav navbar navigation newsletter notice pagination popular
+        popup promo rail recommended related search share side sidebar signup social sponsor
+        sponsored subscribe tags teaser trending widget
     """,
     Hint.COMMENTS: "comment comments discussion feedback replies reply respond responses thread",
 }
