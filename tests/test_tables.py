@@ -220,14 +220,15 @@ def test_a_rerun_after_a_stop_between_two_tables_doubles_nothing(spark, tmp_path
     assert_same_rows(read_table(spark, tmp_path / "good", PAIRS), [(2, "good")] * 2)
 
 
-def test_folding_keeps_every_row_in_few_loads_and_lists_nothing(table, pairs, monkeypatch):
+def test_folding_keeps_every_row_in_few_loads_without_listing_again(table, pairs):
     table.max_loads = 2
-    monkeypatch.setattr(Folder, "entries", None)
 
-    for number in range(2, 21):
-        table.append(pairs((number, "a")))
-        table.fold()
-        table.discard_superseded()
+    with table.sole_writer(), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "entries", None)
+        for number in range(2, 21):
+            table.append(pairs((number, "a")))
+            table.fold()
+            table.discard_superseded()
 
     assert_same_rows(table.read(), [(number, "a") for number in range(1, 21)])
     # Twenty appends are two loads of nine and two single ones.

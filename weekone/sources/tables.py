@@ -11,7 +11,8 @@ takes one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import takewhile
 from typing import Any
@@ -46,7 +47,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, location)
-        self._known_loads: list[int] | None = None
+        self._own_listing: list[int] | None = None
         self._latest_notes: tuple[int, dict[str, Any]] = 0, {}
 
     def read(self) -> DataFrame:
@@ -101,55 +102,60 @@ class Table:
         """The folders that no read needs any more, for the owner's retention policy."""
         return [self.folder / _load_name(load) for load in self._superseded_loads()]
 
+    @contextmanager
+    def sole_writer(self) -> Iterator[None]:
+        """For a run of many writes: list the folder once, and keep track of its loads from then."""
+        self._own_listing = self._loads()
+        try:
+            yield
+        finally:
+            self._own_listing = None
+
     def discard_superseded(self) -> None:
         """Remove the superseded loads that this very object published; all others stay."""
         for load in self._superseded_loads():
-            if self.folder.discard(_load_name(load)):
-                self._known_loads.remove(load)
+            if self.folder.discard(_load_name(load)) and self._own_listing:
+                self._own_listing.remove(load)
 
     def _kind(self) -> dict[str, Any]:
         """The class, and the arguments, with which :func:`stored_table` opens the table again."""
         return {"name": type(self).__name__}
 
     def _loads(self) -> list[int]:
-        """The folder is listed once. Loads are numbered in turn, so later ones are asked for."""
-        if self._known_loads is None:
-            entries = self.folder.entries()
-            if not all(entry.startswith("load=") for entry in entries):
-                raise ValueError(f"{self.folder.location} holds files that are not loads")
-            self._known_loads = [int(entry.removeprefix("load=")) for entry in entries]
-        loads = self._known_loads
-        while self.folder.has(_load_name(following := loads[-1] + 1 if loads else 1)):
-            loads.append(following)
-        return loads
+        if self._own_listing is not None:
+            return self._own_listing
+        entries = self.folder.entries()
+        if not all(entry.startswith("load=") for entry in entries):
+            raise ValueError(f"{self.folder.location} holds files that are not loads of a table")
+        return [int(entry.removeprefix("load=")) for entry in entries]
 
     def _next_load(self) -> int:
         """The number for a new write. It is refused if the folder holds some other table."""
-        self._require_noted(schema=self.schema.simpleString(), kind=self._kind())
-        return max(self._loads(), default=0) + 1
+        loads = self._loads()
+        self._require_noted(loads, schema=self.schema.simpleString(), kind=self._kind())
+        return max(loads, default=0) + 1
 
     def _live_loads(self) -> list[int]:
-        notes = self._require_noted(kind=self._kind())
+        loads = self._loads()
+        notes = self._require_noted(loads, kind=self._kind())
         first, rewritten = notes.get("first_live_load", 0), set(notes.get("rewritten_loads", ()))
-        for fold in notes.get("folds", ()):
-            rewritten.update(range(fold["after"] + 1, fold["load"]))
-        return [load for load in self._known_loads if load >= first and load not in rewritten]
+        gone = [rewritten, *(range(f["after"] + 1, f["load"]) for f in notes.get("folds", ()))]
+        return [load for load in loads if load >= first and not any(load in some for some in gone)]
 
     def _superseded_loads(self) -> list[int]:
-        live = set(self._live_loads())
-        return [load for load in self._known_loads if load not in live]
+        return sorted(set(self._loads()) - set(self._live_loads()))
 
-    def _require_noted(self, **expected: Any) -> dict[str, Any]:
-        notes = self._notes()
+    def _require_noted(self, loads: Sequence[int], **expected: Any) -> dict[str, Any]:
+        notes = self._notes(loads)
         for key, own in expected.items():
             if notes.get(key, own) != own:
                 raise SchemaError(f"{self.folder.location} holds another table, of {notes[key]}")
         return notes
 
-    def _notes(self) -> dict[str, Any]:
-        loads = self._loads()
-        if loads and loads[-1] != self._latest_notes[0]:
-            self._latest_notes = loads[-1], self._notes_of(loads[-1])
+    def _notes(self, loads: Sequence[int] | None = None) -> dict[str, Any]:
+        latest = max(self._loads() if loads is None else loads, default=0)
+        if latest != self._latest_notes[0]:
+            self._latest_notes = latest, self._notes_of(latest) if latest else {}
         return self._latest_notes[1]
 
     def _notes_of(self, load: int) -> dict[str, Any]:
@@ -185,6 +191,8 @@ class Table:
         all_notes = {**self._notes(), **(notes or {}), **own}
         Folder(self.spark, written).write_text(_NOTES_FILE, json.dumps(all_notes))
         self.folder.adopt(written, _load_name(load))
+        if self._own_listing is not None:
+            self._own_listing.append(load)
         log.info("published %s", self.folder / _load_name(load))
 
 

@@ -79,7 +79,7 @@ def emit_closed_weeks(
         following = last_run + timedelta(1)
         state.replace(_still_needed(use, starts, following), batch.notes(next_run=str(following)))
 
-    feed.run(feed.read(spark), handle, [side_table, state])
+    feed.run(feed.read(spark), handle, [features, side_table, state])
 
 
 def _still_needed(use: DataFrame, starts: DataFrame, next_run: date) -> DataFrame:

@@ -1,6 +1,7 @@
 """The ledger as a stream of Parquet files, and exactly-once handling of its batches."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -83,8 +84,9 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{self.progress}/stream").start()
-        try:
+        with ExitStack() as running:
+            for table in tables:
+                running.enter_context(table.sole_writer())
+            query = writer.option("checkpointLocation", f"{self.progress}/stream").start()
+            running.callback(query.stop)
             query.awaitTermination()
-        finally:
-            query.stop()
