@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType
 from weekone.functions.dates import cohort_month, month_of
 from weekone.models import decisions, scorecard
 from weekone.models.evidence import labelled, separation, with_outcomes
-from weekone.models.parallel import fit_each
 from weekone.models.scorecard import Scorecard, bad_probability, log_loss
 from weekone.operators.distributions import with_cohorts
 from weekone.operators.joins import null_safe_join
+from weekone.parallel import fit_each
 from weekone.plans import daily, historical
 from weekone.rules import DAILY
 from weekone.schemas import HISTORY_LEDGER, OUTCOMES, schema_of

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from weekone.models.parallel import fit_each
 from weekone.models.scaling import Scaling, log_features
+from weekone.parallel import fit_each
 from weekone.schemas import MODEL_INPUTS, schema_of
 from weekone.sources.columns import literal_rows
 from weekone.sources.tables import Table

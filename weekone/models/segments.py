@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
-from weekone.models.parallel import fit_each
 from weekone.models.scaling import Scaling
 from weekone.models.scorecard import NotConverged
+from weekone.parallel import fit_each
 from weekone.plans import daily, historical
 from weekone.rules import DAILY
 from weekone.schemas import HISTORY_LEDGER, MODEL_INPUTS, schema_of

@@ -11,10 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekone.functions.dates import posting_day, posting_delay
+from weekone.functions.dates import Period, posting_day, posting_delay
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.lookup import card_use
 from weekone.operators.weeks import episode_starts, week_features
+from weekone.parallel import side_by_side
 from weekone.plans.daily import days_of_weeks
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY
@@ -46,6 +47,17 @@ def emit_closed_weeks(
     lateness = timedelta(lateness_days)
     in_time = F.coalesce(posting_delay() <= lateness_days, F.lit(False))
 
+    def set_rows_aside(rows: DataFrame, batch: Batch) -> None:
+        if batch.missing_from(side_table):
+            side_table.append_any(rows.withColumnsRenamed(STORED_NAMES), batch.notes())
+            side_table.fold()
+
+    def emit(use: DataFrame, starts: DataFrame, runs: Period, batch: Batch) -> None:
+        if batch.missing_from(features):
+            portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
+            closed = days_of_weeks(portfolio, starts, *runs, DAILY)
+            features.append_any(week_features(closed, DAILY), batch.notes())
+
     def handle(batch: Batch) -> None:
         # The state is written last, so a batch that it lacks can be done again from the start.
         if not batch.missing_from(state):
@@ -53,35 +65,33 @@ def emit_closed_weeks(
         next_run, counts = state.noted("next_run"), in_time
         if next_run:
             counts &= F.col("transaction_date") >= date.fromisoformat(next_run) - timedelta(1)
-        oldest, clock, uncounted = batch.rows.agg(
-            F.min(posting_day()), F.max(posting_day()), F.count_if(~counts)
-        ).first()
-        if uncounted and batch.missing_from(side_table):
-            late = batch.rows.where(~counts).withColumnsRenamed(STORED_NAMES)
-            side_table.append(late, batch.notes())
-            side_table.fold()
-        if clock is None:
-            return
         arrived = card_use(batch.rows.where(counts), codes, DAILY)
-        first_run = date.fromisoformat(next_run) if next_run else oldest - lateness
-        last_run = clock - lateness
-        if last_run < first_run:
+        with side_by_side(spark) as start:
+            start(set_rows_aside, batch.rows.where(~counts), batch)
+            if runs := _due_runs(batch.rows, next_run, lateness):
+                use, following = state.read().unionByName(arrived), runs[1] + timedelta(1)
+                pending = F.col("first_date") >= DAILY.week_start(runs[0])
+                starts = materialize(episode_starts(use, DAILY).where(pending))
+                start(emit, use, starts, runs, batch)
+                remembered = materialize(_still_needed(use, starts, following))
+        if runs:
+            state.replace(remembered, batch.notes(next_run=str(following)))
+        else:
             state.append_any(arrived, batch.notes())
             state.fold()
-            return
-        use = state.read().unionByName(arrived)
-        pending = F.col("first_date") >= DAILY.week_start(first_run)
-        starts = materialize(episode_starts(use, DAILY).where(pending))
-        if batch.missing_from(features):
-            portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
-            closed = days_of_weeks(portfolio, starts, first_run, last_run, DAILY)
-            features.append_any(week_features(closed, DAILY), batch.notes())
-        following = last_run + timedelta(1)
-        state.replace(_still_needed(use, starts, following), batch.notes(next_run=str(following)))
 
     feed.run(feed.read(spark), handle, [features, side_table, state])
 
 
+def _due_runs(rows: DataFrame, next_run: str | None, lateness: timedelta) -> Period | None:
+    """The first and last run date that these rows' posting days make due, if there are any."""
+    oldest, clock = rows.agg(F.min(posting_day()), F.max(posting_day())).first()
+    if clock is None:
+        return None
+    first_run = date.fromisoformat(next_run) if next_run else oldest - lateness
+    return (first_run, clock - lateness) if first_run <= clock - lateness else None
+
+
 def _still_needed(use: DataFrame, starts: DataFrame, next_run: date) -> DataFrame:
     """The whole rows of open first weeks, and bare dates of other use within the look-back.
 
