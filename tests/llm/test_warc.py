@@ -124,6 +124,16 @@ def test_spellings_of_a_url_share_a_key(spark):
     assert_same_rows(urls.select("url", url_key(F.col("url"))), keys.items())
 
 
+def test_captures_with_nulls_are_ordered_too(spark):
+    columns = "page_id long, url string, captured_at timestamp, file string, offset long"
+    captures = table(spark, [(1, "a.org", None, "f", 0), *[(None,) * 5] * 2], columns)
+
+    assert_same_rows(
+        warc.capture_histories(captures).select("url_key", "position", "visit"),
+        [("", 1, 1), ("", 2, 2), ("org,a)/", 3, 1)],
+    )
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     warc.write_archives(table(spark, [], PAGES), str(tmp_path))
 

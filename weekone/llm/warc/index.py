@@ -58,7 +58,8 @@ def capture_histories(
 
     ``position`` counts all captures from 1 by URL key and time, and ``visit`` those of one URL key.
     Ties go by page id, null last, and then by the place in the archives, so repeated records get a
-    number each. Columns of these three names are replaced. No captures give no rows.
+    number each. A null URL has the empty key, and a null time sorts as ``UNKNOWN_TIME``. Columns of
+    these three names are replaced. No captures give no rows.
     """
     keyed = captures.select(
         url_key(F.col("url")).alias("url_key"),
@@ -68,7 +69,7 @@ def capture_histories(
         "offset",
         F.struct("*").alias("row"),
     )
-    runs = materialize(keyed.sortWithinPartitions(*ORDER))
+    runs = materialize(keyed.fillna("").fillna(0).sortWithinPartitions(*ORDER))
     least = captures.sparkSession.sparkContext.defaultParallelism
     ranges = runs.repartitionByRange(max(least, ceil(runs.count() / captures_per_merge)), *ORDER)
     kept = [runs.schema["url_key"], runs.schema["row"]]
