@@ -77,3 +77,11 @@ def test_the_first_document_can_keep_its_lines_and_extra_columns_pass(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(table(spark, [], SITED)).count() == 0
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_once_for_each_line(spark):
+    rows = [(1, "a", "x"), (2, "b", "x" + "\ny" * 300_000)]
+
+    cleaned = remove_boilerplate(table(spark, rows, SITED), min_sites=2)
+
+    assert cleaned.where("text LIKE 'y%'").count() == 1

@@ -7,7 +7,7 @@ space around them.
 
 from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.llm.common.documents import document_key, with_decisions
@@ -53,10 +53,7 @@ def remove_boilerplate(
 
     rows = with_decisions(documents.drop("removed_lines"), removals, "left")
     affected = F.isnotnull("removed")
-    rows = rows.withColumn("lines", F.when(affected, F.split("row.text", "\n")))
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    cleaned = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
-    text = F.when(affected, cleaned).otherwise(F.col("row.text"))
+    text = F.when(affected, _without_places("row.text", "removed")).otherwise(F.col("row.text"))
     return rows.select(
         F.col("row").withField("text", text).alias("row"),
         F.when(affected, F.size("removed")).otherwise(0).cast("long").alias("removed_lines"),
@@ -113,3 +110,13 @@ def widespread_lines(lines: DataFrame, sketches: DataFrame, min_sites: int) -> D
     )
     confirmed = counted.where(F.col("sites") >= min_sites)
     return plausible.where(certain).unionByName(confirmed).drop("sites")
+
+
+def _without_places(text: str, places: str) -> Column:
+    def joined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+
+    # As a lambda's argument the text is split once. As a column, a later filter on the result would
+    # have Spark split it again for every line.
+    return F.transform(F.array(F.split(text, "\n")), joined)[0]
