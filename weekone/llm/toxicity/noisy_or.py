@@ -11,6 +11,9 @@ import numpy as np
 MAX_STEPS = 2000
 TOLERANCE = 1e-4
 
+# A weight that has shrunk to this is set to zero, which takes its feature out of the problem.
+NEGLIGIBLE = 1e-12
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -27,6 +30,12 @@ class SparseMatrix:
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def only(self, columns: np.ndarray) -> "SparseMatrix":
+        """The matrix with zeros outside the columns of a mask."""
+        kept = columns[self.columns]
+        values = np.broadcast_to(self.values, kept.shape)[kept]
+        return SparseMatrix(self.rows[kept], self.columns[kept], values, self.shape)
+
     def curvature_bound(self, row_weights: np.ndarray) -> np.ndarray:
         """A diagonal that dominates the matrix's weighted product with itself."""
         sizes = replace(self, values=np.abs(self.values))
@@ -56,7 +65,7 @@ def fit_noisy_or(
     exposure = prices + toxic_texts.transposed_times(np.ones(toxic_texts.shape[0]))
     curvature = swaps.curvature_bound(swap_weights) + 1e-3
     weights, base = 1 / (1 + prices), 0.01
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS):
         credit = 1 / score_of(base + toxic_texts.times(weights))
         causes = weights * toxic_texts.transposed_times(credit)
         pull = swaps.transposed_times(swap_weights * swaps.times(weights))
@@ -64,7 +73,10 @@ def fit_noisy_or(
         updated = (np.sqrt(linear**2 + 4 * curvature * causes) - linear) / (2 * curvature)
         # Half a text that is toxic without a cause keeps the base hazard above zero.
         base = (base * credit.sum() + 0.5) / (all_texts + 1)
-        change, weights = np.abs(updated - weights).max(initial=0), np.maximum(updated, 0)
+        change = np.abs(updated - weights).max(initial=0)
+        weights = np.where(updated > NEGLIGIBLE, updated, 0)
         if change < TOLERANCE:
             break
+        if step % 20 == 0:
+            toxic_texts = toxic_texts.only(weights > 0)
     return weights, float(base)
