@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.llm.common.arrays import list_array, run_bounds, sums_between
-from weekone.llm.common.tasks import annotate, chunks, map_batches, valid_text
+from weekone.llm.common.tasks import annotate, chunks, map_batches, share_library, valid_text
 from weekone.llm.common.words import word_hashes
 from weekone.llm.toxicity.features import all_features, known_features, distinct_words
 from weekone.llm.toxicity.identities import IDENTITY_TERMS, Swapper
@@ -72,7 +72,7 @@ def fit_toxicity(
     toxic_texts = _feature_matrix(examples.where("toxic"), vocabulary)
     swaps, sentences = _swap_matrix(examples, vocabulary, training)
     weights, base = fit_noisy_or(toxic_texts, rows, prices, swaps, training.pairing * sentences)
-    return ToxicityModel(vocabulary, weights, base)
+    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], base)
 
 
 def score_toxicity(
@@ -99,9 +99,14 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, with all their columns unchanged."""
-    packed = documents.select("text", F.struct("*").alias("row"))
-    scored = score_toxicity(packed, model, threshold, keep=["row"])
-    return scored.where(F.col("predicted") == 0).select("row.*")
+    share_library(documents.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([model.scores(part["text"]) for part in parts]) < threshold)
+
+    return documents.where(is_clean(valid_text("text")))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
