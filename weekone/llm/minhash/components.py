@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from weekone.scratch import materialize
 
+# The graph is far smaller than the corpus, so its passes get tasks by its own size.
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row ``node``, ``parent`` for each node that is not the smallest of its component.
@@ -15,8 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregated before their shuffle, and adaptive execution splits the join on a hot parent.
     """
     edges = materialize(edges.select("node", "parent"))
+    tasks = max(edges.count() // EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+    edges = edges.coalesce(tasks)
     while True:
-        hooks = materialize(edges.groupBy("node").agg(F.min("parent").alias("hook")))
+        smallest = edges.groupBy("node").agg(F.min("parent").alias("hook"))
+        hooks = materialize(smallest.coalesce(tasks))
         jumps = hooks.toDF("parent", "grandparent")
         target = F.coalesce("grandparent", "parent")
         is_hook = F.col("parent") == F.col("hook")
@@ -28,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 F.greatest(source, target).alias("node"), F.least(source, target).alias("parent")
             )
             .agg(F.bool_or(~is_hook | F.isnotnull("grandparent")).alias("changed"))
+            .coalesce(tasks)
         )
         if moved.where("changed").isEmpty():
             return hooks.toDF("node", "parent")
