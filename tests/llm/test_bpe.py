@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_extra
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_extra, word_list
 from tests.llm.plain import library_encoding
 from tests.support.compare import assert_same_rows
 from weekone.llm import bpe, queries
@@ -43,7 +43,9 @@ def test_any_text_gets_the_ids_of_the_library(text):
     assert own_ids(text) == library_encoding().encode_ordinary(text)
 
 
-@pytest.mark.parametrize("piece", ["a", "ab", " ", "=", "9", "漢", prose(2000, 1).replace(" ", "")])
+@pytest.mark.parametrize(
+    "piece", ["a", "ab", " ", "=", "9", "漢", pytest.param("".join(word_list(2000, 1)), id="mixed")]
+)
 def test_very_long_pre_tokens_get_the_ids_of_the_library(piece):
     text = (piece * 20_001)[:20_001]
 
