@@ -1,12 +1,14 @@
 """The encoder against the tiktoken library, and decoding as an exact round trip."""
 
 import struct
+import sys
 from base64 import b64encode
 from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,11 +40,19 @@ def test_the_query_has_the_digests_of_the_library(spark, sample_dir):
 
 
 @settings(database=None, deadline=None, max_examples=300, derandomize=True)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("as' \n\r\x1c\x85\xa01."))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("as' \n\r\x1c\x85\xa01."))
 def test_any_text_gets_the_ids_of_the_library(text):
     assert own_ids(text) == library_encoding().encode_ordinary(text)
 
 
+def test_letters_and_digits_of_every_unicode_version_are_cut_as_by_the_library():
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The ending is one token after a letter or digit, and two after a symbol.
+    text = "".join(f"{letter}'s " for letter in letters)
+
+    assert own_ids(text) == library_encoding().encode_ordinary(text)
+
+
 @pytest.mark.parametrize(
     "piece", ["a", "ab", " ", "=", "9", "漢", pytest.param("".join(word_list(2000, 1)), id="mixed")]
 )

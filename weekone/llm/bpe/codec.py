@@ -9,14 +9,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
+from weekone.llm.bpe.pre_tokens import SPLIT_PATTERN, Splitter
 from weekone.llm.bpe.rank_queue import RankQueue
 from weekone.llm.common.arrays import bounds_of, list_array
 
-# The pattern that cuts a text into pre-tokens for the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A worker remembers the ids of the pre-tokens that it has met, in about this much memory.
 CACHE_BYTES = 80 * 2**20
 _ENTRY_BYTES = 150
@@ -48,13 +45,13 @@ class Codec:
         self._ranks = vocabulary.ranks()
         by_rank = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._splitter = Splitter(vocabulary.pattern)
         self._queue = RankQueue(len(self._tokens))
         self._known = _PackedIds(self)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids_of = self._known.__getitem__
-        packed = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(ids_of, pieces)) for pieces in self._splitter.split(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(ids, bounds_of([len(text) // ids.itemsize for text in packed]))
 
