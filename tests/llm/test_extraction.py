@@ -94,6 +94,11 @@ def test_the_default_model_is_accurate_on_layouts_that_it_has_not_seen():
         ("<b><p>a</b> b</p></i></div><svg/>c<svg><text>d</text></svg>", ["a b", "c"]),
         ("<!DOCTYPE html><title>t</title><li>a<li>b<p class=", ["a", "b"]),
         ("a<script>never closed", ["a"]),
+        ("<script>a</scripts>b</script>c", ["c"]),
+        ('<svg><title/></svg>a<script src="x.js" /><p>b', ["a", "b"]),
+        ("<!-->a<!--->b<!-- c --!>d", ["abd"]),
+        ('<html hidden><body style="display:none"><p>a', ["a"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;&#0;", ["\ufffdA\ufffd"], id="long numbers"),
     ],
 )
 def test_broken_markup_gives_the_blocks_that_a_browser_shows(html, blocks):

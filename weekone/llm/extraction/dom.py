@@ -11,6 +11,7 @@ import numpy as np
 from weekone.llm.extraction.markup import (
     KINDS,
     MUTE_TAGS,
+    PAGE_TAGS,
     RAW_TAGS,
     VOID_TAGS,
     Kind,
@@ -19,15 +20,18 @@ from weekone.llm.extraction.markup import (
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 
-# A comment, a raw element with its content, a tag in three groups, or a declaration.
+# A comment, a raw element that closes itself or has content, a tag in three groups, a declaration.
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|({'|'.join(sorted(RAW_TAGS))})(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|({'|'.join(sorted(RAW_TAGS))})(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
 
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # For a start tag: the open elements that it ends, unless one of the second kind lies within those.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -89,7 +93,7 @@ class _TreeBuilder:
             if text:
                 _, _, in_link, mute = self._open[-1]
                 if not mute:
-                    self._pieces.append(unescape(text))
+                    self._pieces.append(_decoded(text))
                     self._linked += in_link * len(text)
         self._flush()
         self._close(1)
@@ -99,7 +103,7 @@ class _TreeBuilder:
         kind = KINDS.get(tag, Kind.BOX if "-" in tag else None)
         if kind or tag in ("br", "hr"):
             self._flush()
-        if tag in VOID_TAGS or (tag in MUTE_TAGS and attributes.endswith("/")):
+        if tag in VOID_TAGS or tag in PAGE_TAGS or (tag in MUTE_TAGS and attributes.endswith("/")):
             return
         if kind:
             self._end_implied(tag)
@@ -155,3 +159,7 @@ class _TreeBuilder:
             self._nodes.append([*place, size, min(self._linked, size), stops, self._inline_tags])
             self._texts.append(text)
         self._pieces, self._linked, self._inline_tags = [], 0, 0
+
+
+def _decoded(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)

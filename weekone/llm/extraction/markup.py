@@ -53,6 +53,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 RAW_TAGS = frozenset("script style title textarea iframe noscript noframes".split())
 MUTE_TAGS = frozenset("template svg select button audio video canvas object datalist".split())
 
+# These hold the whole page. Some sites hide them until a script has run, which hides nothing here.
+PAGE_TAGS = frozenset(("html", "body"))
+
 # Words in common use for the parts of a page.
 HINT_WORDS = {
     Hint.CONTENT: "article body content entry main post prose story text",
