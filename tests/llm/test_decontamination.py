@@ -1,9 +1,11 @@
 """Benchmark items that were copied, reworded in their slots, or not there. All are made up."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra, word_list
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_text
 from weekone.llm import queries
 from weekone.llm.decontamination import drop_contaminated, flag_contaminated
 from weekone.llm.decontamination.templates import readings
@@ -83,6 +85,17 @@ def test_how_much_of_an_item_makes_a_leak(spark):
     assert_same_rows(flags.select("doc_id", "contaminated"), expected)
 
 
+def test_a_passage_in_a_third_of_the_documents_is_joined_under_salts(shuffling_spark):
+    item = prose(8, 6)
+    text = F.when(F.col("id") % 3 == 0, f"{prose(5, 7)} {item}").otherwise(prose(13, 8))
+    documents = shuffling_spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    flags = flag_contaminated(documents, table(shuffling_spark, [(1, item)], ITEMS))
+
+    assert "salt" in plan_text(flags)
+    assert_same_rows(flags.select("doc_id", "contaminated"), [(n, n % 3 == 0) for n in range(9000)])
+
+
 def test_odd_documents_and_items(spark):
     items = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (2, None), (3, "")]
     leaked = [(50, f"{ODD_TEXTS[-1]} {ORIGINAL}"), (None, ORIGINAL), (None, ORIGINAL)]

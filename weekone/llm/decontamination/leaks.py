@@ -1,7 +1,8 @@
 """Joining the windows of documents to those of benchmark items, and judging the matches.
 
 Only the windows that pass a fixed-size bitmap of the items' windows leave a task, so the corpus is
-read once and hardly shuffled, whatever the size of the benchmark.
+read once and hardly shuffled, whatever the size of the benchmark. The items' windows are broadcast
+if they fit. Otherwise the join is salted, since one passage may be in a third of all documents.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from weekone.llm.common.documents import document_key, with_decisions
 from weekone.llm.common.tasks import chunks, map_batches, valid_text
 from weekone.llm.common.words import window_hashes
 from weekone.llm.decontamination.templates import Tokens, readings
+from weekone.operators.joins import fits_broadcast, salted_join
 from weekone.scratch import materialize
 
 # The bitmap has this many 64-bit words, 8 MiB. With ten million windows it passes 2% of all others.
@@ -58,19 +60,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     wanted = materialize(_item_windows(items.select(item, valid_text("text")).distinct(), rules))
     found = _document_windows(documents.select(document_key(), valid_text("text")), wanted)
-    item_side = wanted.select(
-        "window",
-        "item",
-        F.col("place").alias("item_place"),
-        F.col("text_tokens").alias("item_tokens"),
-        F.col("slots").alias("item_slots"),
-    )
-    matches = found.join(item_side, "window")
+    matches = _matches(found, wanted)
 
     def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    # A passage has at most one match for each window of its item, which bounds these lists.
+    # However often its row repeats, a passage has one distinct match for each window of its item.
     shift = F.col("place") - F.col("item_place")
     places = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     bindings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["slots"] != 0)
@@ -135,6 +130,21 @@ def drop_contaminated(
     return with_decisions(documents, contaminated, "left_anti").select("row.*")
 
 
+def _matches(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each window of a document beside every equal window of an item."""
+    item_side = wanted.select(
+        "window",
+        "item",
+        F.col("place").alias("item_place"),
+        F.col("text_tokens").alias("item_tokens"),
+        F.col("slots").alias("item_slots"),
+    )
+    if fits_broadcast(item_side):
+        return found.join(F.broadcast(item_side), "window")
+    # Looking for hot windows must not read the corpus a second time.
+    return salted_join(materialize(found), item_side, ["window"])
+
+
 def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
     """The items' windows, apart from those that are mostly slots and would match any table."""
 
