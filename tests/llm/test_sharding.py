@@ -72,6 +72,15 @@ def test_null_and_repeated_keys_are_balanced_too_and_columns_pass(spark):
     assert_same_rows(placed.drop("shard", "slot"), [(*row, *extra) for row in rows])
 
 
+def test_the_repeats_of_one_row_are_shared_by_several_tasks(shuffling_spark):
+    repeats = shuffling_spark.range(4000, numPartitions=8).select(F.lit(3).alias("doc_id"))
+
+    rows = assign_shards(repeats, Ring(7)).withColumn("task", F.spark_partition_id()).collect()
+
+    assert_balanced_and_gapless(rows, 7)
+    assert len({row.task for row in rows}) > 1
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_balanced_and_gapless(
         assign_shards(table(spark, [(1, ""), (2, "")]), Ring(9)).collect(), 9

@@ -94,9 +94,9 @@ def assign_shards(documents: DataFrame, ring: Ring, key: str = "doc_id") -> Data
     firsts, shards, slots = np.array(sorted(ring.stretches(arc_rows)) or [(0, 0, 0)]).T
 
     # Ordering equal keys by content makes the result repeatable, and splits a hot key's rows.
-    in_ring_order = with_positions(
-        rows.withColumn("content", F.xxhash64(F.to_json("row"))), ["point", "content"]
-    )
+    # Equal rows can stand for each other, so their input partition may split them further.
+    ties = {"content": F.xxhash64(F.to_json("row")), "origin": F.spark_partition_id()}
+    in_ring_order = with_positions(rows.withColumns(ties), ["point", *ties])
     position = F.col("position")
     shard = _step_function(firsts[1:], shards, position).cast("int")
     slot = position - 1 + _step_function(firsts[1:], slots - firsts, position)
