@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, table, with_extra
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
 from weekone.llm.inputs import read_corpus_table
-from weekone.llm.sharding import Ring, assign_shards
+from weekone.llm.sharding import Ring, assign_shards, write_shards
 
 
 def one_at_a_time(points: dict[int, int], ring: Ring) -> list[tuple[int, int, int]]:
@@ -81,6 +82,22 @@ def test_the_repeats_of_one_row_are_shared_by_several_tasks(shuffling_spark):
     assert len({row.task for row in rows}) > 1
 
 
+def test_written_shards_hold_their_texts_in_the_order_of_the_slots(spark, tmp_path):
+    ring, folder = Ring(3), tmp_path / "shards"
+    documents = table(spark, [(n, f"text {n}") for n in range(100)])
+    points = dict(documents.select("doc_id", F.xxhash64("doc_id")).collect())
+
+    write_shards(documents, ring, str(folder))
+
+    assert_same_rows(
+        spark.read.parquet(str(folder)).select("doc_id", "shard", "slot", "text"),
+        [(*row, f"text {row[0]}") for row in one_at_a_time(points, ring)],
+    )
+    for file in folder.glob("shard=*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_balanced_and_gapless(
         assign_shards(table(spark, [(1, ""), (2, "")]), Ring(9)).collect(), 9

@@ -104,6 +104,16 @@ def assign_shards(documents: DataFrame, ring: Ring, key: str = "doc_id") -> Data
     return in_ring_order.select(placed.alias("row")).select("row.*")
 
 
+def write_shards(documents: DataFrame, ring: Ring, folder: str, key: str = "doc_id") -> None:
+    """Store the rows of ``assign_shards`` in a new folder, as a Parquet partition for each shard.
+
+    No task gathers a shard, so it has several files, each in the order of its slots. A shard
+    without rows has no partition.
+    """
+    placed = assign_shards(documents, ring, key)
+    placed.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
 def _step_function(limits: np.ndarray, values: np.ndarray, argument: Column) -> Column:
     """``values[i]`` for the first limit that ``argument`` does not exceed; the last beyond all."""
 
