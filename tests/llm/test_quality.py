@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra, word
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
 from weekone.llm.inputs import read_corpus_table
-from weekone.llm.quality import judge_quality
+from weekone.llm.quality import drop_low_quality, judge_quality
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -78,5 +78,15 @@ def test_bands_reject_repetition_and_noise_and_keep_prose_of_every_length(spark)
     assert_same_rows(verdicts.select("doc_id", "ratio", "reason", "kept"), expected)
 
 
+def test_dropping_keeps_good_rows_with_all_their_columns(spark):
+    good = [(1, prose(60, 5)), (None, prose(60, 6)), (None, prose(60, 6))]
+    bad = [(1, noise(30)), (2, log_lines(30)), (3, None), (None, "")]
+    extra = ("row", "kept", "ratio", "a.b")
+
+    kept = drop_low_quality(with_extra(table(spark, good + bad), *extra))
+
+    assert_same_rows(kept, [(*row, *extra) for row in good])
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(table(spark, [])).count() == 0

@@ -6,6 +6,7 @@ depends on the length. Fixed chunks are judged too: a text that is half noise an
 has an ordinary ratio as a whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,18 +63,20 @@ class QualityRules:
         return np.interp(wanted, known, lowest), np.interp(wanted, known, highest)
 
 
-def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row: ``doc_id``, its measures, ``base_failed``, ``kept`` and the ``reason`` if not.
+def judge_quality(
+    documents: DataFrame, rules: QualityRules = QualityRules(), keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Each row's columns in ``keep``, its measures, ``base_failed``, ``kept`` and any ``reason``.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that
     equal an earlier line, and ``n_repeat_words`` the words in any window of eight that occurs
     twice. Too few words or too much repetition fail the base rules, whatever the ratios are.
 
-    Only ``doc_id`` and ``text`` are read. A null text is empty: all its counts are 0, its ratio is
+    Only ``text`` and ``keep`` are read. A null text is empty: all its counts are 0, its ratio is
     null and it is not kept. Each row is judged alone and whole, so null ids, repeated rows and
     very long texts need no rule of their own. A value equal to a limit passes.
     """
-    measured = annotate(documents, lambda texts: _measures(texts, rules), MEASURES, ["doc_id"])
+    measured = annotate(documents, lambda texts: _measures(texts, rules), MEASURES, keep)
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     bad_chunks = F.col("repetitive_chunks") + F.col("incompressible_chunks")
@@ -88,6 +91,12 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     return measured.withColumns(verdict)
 
 
+def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged, in one pass."""
+    packed = documents.select("text", F.struct("*").alias("row"))
+    return judge_quality(packed, rules, keep=["row"]).where("kept").select("row.*")
+
+
 def _measures(texts: pa.Array, rules: QualityRules) -> tuple:
     words = Words.between_spaces(texts)
     encoded = texts.cast(pa.binary()).to_pylist()
