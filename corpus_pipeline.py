@@ -12,6 +12,7 @@ from weekone.llm import bpe, decontamination, minhash, toxicity
 from weekone.llm.boilerplate import WHITE_SPACE, remove_boilerplate
 from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.scratch import scratch_folder
+from weekone.sources.folders import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the checkpoint folder."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result under ``work_dir``.
+
+    That is by default a new place in the checkpoint folder. A result appears whole or not at all,
+    and a later run goes on after those that it finds, so other documents need another ``work_dir``.
+    """
+    results = Folder(spark, work_dir or scratch_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not results.has(name):
+            with results.staging() as staging:
+                stage(spark, docs, sf_dir).write.parquet(f"{staging}/rows")
+                results.adopt(f"{staging}/rows", name)
+        docs = spark.read.parquet(results / name)
     return docs

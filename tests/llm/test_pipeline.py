@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, table, with_extra
 from tests.llm.plain import library_encoding
 from tests.support.compare import assert_same_rows
+from tests.support.faults import stop_before_publishing
 from weekone.scratch import materialize
 
 FOOTER, ITEM, ARTICLE = prose(8, 1000), prose(30, 1001), prose(200, 1002)
@@ -66,6 +67,28 @@ def test_a_run_ends_with_the_tokens_of_what_was_kept(spark, corpus_dir):
     assert_same_rows(tokens, [(row[0], encode(row[1] or "")) for row in FINAL])
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id: int) -> tuple:
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(~docs.doc_id.eqNullSafe(doc_id))
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(40)])
+    corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    corpus_pipeline.STAGES.append(dropping(41))
+    with stop_before_publishing(tmp_path):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    docs = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    assert started == [40, 41, 41]
+    assert_same_rows(docs, [row for row in RAW if row[0] not in (40, 41)])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_stays_empty(spark, corpus_dir, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), corpus_dir).count() == 0
