@@ -8,7 +8,7 @@ from weekone.llm.boilerplate import remove_boilerplate
 from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.llm.quality import judge_quality
 from weekone.llm.sharding import Ring, assign_shards
-from weekone.scratch import scratch_folder
+from weekone.scratch import materialize, scratch_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,9 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> D
         F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return assign_shards(documents, Ring(shards)).withColumn("grown_shard", F.lit(None).cast("int"))
+    # Placing rows takes several passes, none of which should read the texts again.
+    placed = assign_shards(materialize(documents), Ring(shards))
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _fold(folds: int) -> Column:
