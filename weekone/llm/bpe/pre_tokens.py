@@ -36,7 +36,7 @@ class Splitter:
                 matches = self._pattern.finditer(text.translate(self._as_symbols))
                 yield [text[match.start() : match.end()] for match in matches]
             else:
-                yield self._pattern.findall(text)
+                yield self._pattern.findall(text, concurrent=False)
 
 
 def _too_new_code_points() -> np.ndarray:

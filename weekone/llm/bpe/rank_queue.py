@@ -13,37 +13,41 @@ class RankQueue:
 
     A bit of the lower level is set while its rank's bucket holds anything, and a bit of the upper
     level while its word of the lower level is not zero. Two find-first-set steps therefore reach
-    the lowest rank, however many positions wait.
+    the lowest rank, however many positions wait. Lower ranks have higher bits, because Python
+    finds the highest set bit in one call.
     """
 
-    __slots__ = ("_buckets", "_words", "_summary")
+    __slots__ = ("_buckets", "_words", "_summary", "_last_rank", "_masks")
 
     def __init__(self, ranks: int):
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self._buckets: dict[int, list[int]] = {}
         self._words = [0] * ((ranks >> _WORD_SHIFT) + 1)
         self._summary = 0
+        self._last_rank = ranks - 1
+        self._masks = [1 << bit for bit in range(max(len(self._words), _WORD_MASK + 1))]
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
-            word = rank >> _WORD_SHIFT
-            self._words[word] |= 1 << (rank & _WORD_MASK)
-            self._summary |= 1 << word
-        heappush(bucket, position)
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
+            return
+        self._buckets[rank] = [position]
+        place = self._last_rank - rank
+        word = place >> _WORD_SHIFT
+        self._words[word] |= self._masks[place & _WORD_MASK]
+        self._summary |= self._masks[word]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take ranks with their positions until none is left, including those pushed meanwhile."""
-        buckets, words = self._buckets, self._words
+        buckets, words, masks, last_rank = self._buckets, self._words, self._masks, self._last_rank
         while summary := self._summary:
-            summary_bit = summary & -summary
-            word = summary_bit.bit_length() - 1
-            bits = words[word]
-            bit = bits & -bits
-            rank = (word << _WORD_SHIFT) + bit.bit_length() - 1
+            word = summary.bit_length() - 1
+            bit = words[word].bit_length() - 1
+            rank = last_rank - (word << _WORD_SHIFT) - bit
             bucket = buckets[rank]
             position = heappop(bucket)
             if not bucket:
-                words[word] = bits ^ bit
-                if bits == bit:
-                    self._summary = summary ^ summary_bit
+                del buckets[rank]
+                words[word] ^= masks[bit]
+                if not words[word]:
+                    self._summary = summary ^ masks[word]
             yield rank, position
