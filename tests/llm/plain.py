@@ -7,6 +7,7 @@ from functools import cache
 from itertools import combinations
 from math import log10
 
+import numpy as np
 import tiktoken
 
 from weekone.llm.inputs import default_vocabulary
@@ -101,3 +102,22 @@ def library_encoding() -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "plain", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
     )
+
+
+def runs(items: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, from trying each period at each place."""
+    numbers = {item: number for number, item in enumerate(items)}
+    symbols, periods = np.array([numbers[item] for item in items]), {}
+    for period in range(1, len(items) // min_repeats + 1):
+        repeats = symbols[period:] == symbols[:-period]
+        edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2)
+        for start, end in edges.tolist():
+            if end - start + period >= max(min_words, min_repeats * period):
+                periods.setdefault((start, end - start + period), period)
+    found = [(start, length, period) for (start, length), period in periods.items()]
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(items: list[str], found: list[tuple[int, int, int]]) -> str:
+    dropped = {start + n for start, length, period in found for n in range(period, length)}
+    return " ".join(item for place, item in enumerate(items) if place not in dropped)

@@ -12,7 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from weekone.llm.common.arrays import GOLDEN, mix, run_starts, sums_between
+from weekone.llm.common.arrays import (
+    GOLDEN,
+    bounds_of,
+    list_array,
+    mix,
+    run_starts,
+    spans,
+    sums_between,
+)
 
 # Words up to this many bytes are hashed side by side, eight bytes a step; longer ones one by one.
 _SHORT_WORD_BYTES = 64
@@ -37,6 +45,12 @@ class Words:
         data, text_starts = _joined(texts)
         return cls._runs(data, text_starts, (data != 32) & ~_between(data, "\t", "\r"))
 
+    @classmethod
+    def between(cls, texts: pa.Array, separators: bytes) -> "Words":
+        """The runs of anything but the line feed and these ASCII characters."""
+        data, text_starts = _joined(texts)
+        return cls._runs(data, text_starts, ~is_one_of(data, separators + b"\n"))
+
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits in texts that went through ``blank_wide_punctuation``."""
@@ -87,6 +101,18 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
         return hashes
 
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words with these numbers, by default all, as text."""
+        edges = np.append(np.column_stack((self.starts, self.ends)), len(self.data))
+        buffers = pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)
+        words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, *buffers)
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if chosen is None else chosen))
+
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """So many words from each of ``firsts`` on, joined by single spaces."""
+        words = self.strings(spans(firsts, lengths))
+        return pc.binary_join(list_array(words, bounds_of(lengths)), " ")
+
     def code_points(self) -> np.ndarray:
         """For each text, the number of code points in its words."""
         continuations = np.diff(np.searchsorted(self._continuations, self.text_starts))
@@ -112,6 +138,12 @@ def blank_wide_punctuation(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
 
 
+def is_one_of(data: np.ndarray, characters: bytes) -> np.ndarray:
+    """A mask of the bytes that are among ``characters``."""
+    table = bytes(code in characters for code in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def word_hashes(words: list[str]) -> np.ndarray:
     """The hashes that ``Words`` gives to these words."""
     return Words.between_spaces(pa.array(words, pa.string())).hashes()
