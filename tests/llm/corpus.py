@@ -36,6 +36,17 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def form(seed: int, fields: int = 20) -> str:
+    """One fixed text in which every tenth word is a field with one of three values."""
+    random, words = Random(seed), word_list(10 * fields, 0)
+    words[5::10] = [f"field{number}{random.choice('abc')}" for number in range(fields)]
+    return " ".join(words)
+
+
+def shuffled_ids(texts: list[str | None]) -> dict[int, str | None]:
+    return dict(zip(Random(0).sample(range(-50, 5000), len(texts)), texts))
+
+
 ODD_TEXTS = [
     None,
     "",

@@ -35,16 +35,25 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return set(windows(found, min(width, len(found))))
 
 
-def near_duplicate_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
-    """Rows of id, set size, component and whether it is kept, from comparing every pair."""
-    sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for one, other in combinations(sets, 2):
-        shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
+def similar_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
+    """Both ids, the intersection and the union of each linked pair, from comparing every pair."""
+    sets = {doc_id: shingles(text, width) for doc_id, text in sorted(texts.items())}
+    overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
+    sized = ((a, b, shared, len(sets[a]) + len(sets[b]) - shared) for a, b, shared in overlaps)
+    return [pair for pair in sized if pair[2] and 100 * pair[2] >= percent * pair[3]]
+
+
+def near_duplicate_groups(
+    texts: dict[int, str | None], width: int, percent: int = 80
+) -> list[tuple]:
+    """Rows of id, set size, component and whether it is kept."""
+    groups = {doc_id: {doc_id} for doc_id in texts}
+    for one, other, *_ in similar_pairs(texts, width, percent):
+        if one not in groups[other]:
             joined = groups[one] | groups[other]
             groups.update(dict.fromkeys(joined, joined))
-    return [(i, len(sets[i]), min(groups[i]), i == min(groups[i])) for i in sets]
+    sizes = {doc_id: len(shingles(text, width)) for doc_id, text in texts.items()}
+    return [(i, sizes[i], min(groups[i]), i == min(groups[i])) for i in texts]
 
 
 def without_boilerplate(rows: list[tuple], min_sites: int) -> list[tuple]:

@@ -9,21 +9,18 @@ so that a document is sent to a few of those instead of dozens of lists.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekone.llm.minhash.sketches import Similarity
 from weekone.operators.joins import salted_join
 from weekone.scratch import materialize
 
 
-def by_sketches(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``head``, ``doc_id`` and ``n_shingles``, from the lists of each ``sketch``'s values."""
-    needed = F.least(F.lit(similarity.least_sketch_overlap), _least_overlap(similarity))
+def by_shared_values(documents: DataFrame, needed: Column) -> DataFrame:
+    """Rows ``head`` and ``doc_id``, given that a link takes ``needed`` of a row's ``values``."""
     heads = F.array_distinct(_shortest_lists(needed)["head"])
-    listed = _with_lists(sketches, "sketch")
-    return listed.select(F.explode(heads).alias("head"), "doc_id", "n_shingles")
+    return _with_lists(documents).select(F.explode(heads).alias("head"), "doc_id")
 
 
-def by_whole_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The same from all ``shingles``, which costs more but rules out near misses for certain.
+def by_whole_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """The same from all shingles, which costs more but rules out near misses for certain.
 
     On the first list that a pair shares, each can overlap only by its shingles from there on. That
     leaves it *room* for partners up to some size. The smaller of a linked pair has room for its own
@@ -31,25 +28,30 @@ def by_whole_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     size = F.col("n_shingles")
     most_overlap = F.col("shared") - F.col("place")
-    room = most_overlap * (100 + similarity.percent) / similarity.percent - size
+    room = most_overlap * (100 + percent) / percent - size
     entries = materialize(
-        _with_lists(sets, "shingles")
+        _with_lists(sets)
         .withColumn("shared", F.size("lists").cast("long"))
-        .select("*", F.posexplode(_shortest_lists(_least_overlap(similarity))).alias("place", "on"))
+        .select("*", F.posexplode(_shortest_lists(least_overlap(percent))).alias("place", "on"))
         .select("on.value", "on.head", "doc_id", "n_shingles", room.alias("room"))
     )
     smallest = entries.where(F.col("room") >= size).groupBy("value").agg(F.min(size).alias("least"))
     return (
         salted_join(entries, smallest, ["value"], spread_by="doc_id")
         .where(F.col("room") >= F.col("least"))
-        .select("head", "doc_id", "n_shingles")
+        .select("head", "doc_id")
         .distinct()
     )
 
 
-def _with_lists(documents: DataFrame, values: str) -> DataFrame:
+def least_overlap(percent: int) -> Column:
+    """How many of its ``n_shingles`` a set shares with any that is this similar to it."""
+    return F.ceil(F.col("n_shingles") * percent / 100)
+
+
+def _with_lists(documents: DataFrame) -> DataFrame:
     """Each document with the ``lists`` that it shares with any other, from the shortest up."""
-    postings = documents.select("doc_id", "n_shingles", F.explode(values).alias("value"))
+    postings = documents.select("doc_id", "n_shingles", F.explode("values").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     shared = salted_join(postings, lists.where(F.col("size") > 1), ["value"], spread_by="doc_id")
     return shared.groupBy("doc_id", "n_shingles").agg(
@@ -57,9 +59,5 @@ def _with_lists(documents: DataFrame, values: str) -> DataFrame:
     )
 
 
-def _least_overlap(similarity: Similarity) -> Column:
-    return F.ceil(F.col("n_shingles") * similarity.percent / 100)
-
-
 def _shortest_lists(needed: Column) -> Column:
     return F.slice("lists", 1, F.greatest(F.size("lists") - needed + 1, F.lit(0)).cast("int"))

@@ -6,29 +6,20 @@
    pairs, the union sketch filters them and the exact Jaccard similarity decides.
 4. Connected components of the links are the groups.
 
-No step emits the pairs of a group. A crowded neighbourhood is first connected through one block
-that meets all others, which settles near copies in work proportional to their number. What stays
-apart is regrouped by whole sets, which rules out templates and near misses. Only the candidates
-that survive both meet the rest of their neighbourhood, tile by tile, so that no link is lost.
+No step emits the pairs of a group, and only the candidates' texts are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekone.llm.common.tasks import valid_text
-from weekone.llm.minhash import neighbourhoods
-from weekone.llm.minhash.components import connected_components
-from weekone.llm.minhash.sketches import Similarity, sketch, whole_sets
+from weekone.llm.common.neighbourhoods import by_shared_values, least_overlap
+from weekone.llm.common.shingles import keyed_texts, originals_of, with_components
+from weekone.llm.common.tiling import BLOCK_SHINGLES, candidate_texts, linked_components
+from weekone.llm.minhash.sketches import Similarity, sketch
 from weekone.llm.minhash.tiles import tile_links
-from weekone.operators.joins import salted_join
+from weekone.operators.joins import skew_safe_join
 from weekone.scratch import materialize
 
-# A tile is two blocks, each with about this many shingles.
-BLOCK_SHINGLES = 500_000
-
-# A document counts for at least this many shingles, which bounds the documents of a block too.
-LEAST_WEIGHT = 1000
-
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -42,117 +33,40 @@ def near_duplicate_groups(
     words or without an id is linked with nothing and kept. Repeated rows are all returned, and
     different texts whose smallest id is the same count as linked. An empty table gives no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text("text"))
-    sketches = materialize(sketch(texts, similarity))
-    linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    originals = materialize(
-        linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))
-    )
-    members = materialize(neighbourhoods.by_sketches(originals, similarity))
-    components = _linked_components(members, texts, similarity, block_shingles)
-
-    groups = originals.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("parent", "doc_id").alias("component_id")
-    )
-    rows = salted_join(sketches.drop("sketch"), groups, ["fingerprint"], "left", spread_by="doc_id")
-    component = F.when(F.isnotnull("doc_id"), F.coalesce("component_id", "doc_id"))
-    return rows.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.equal_null("doc_id", component).alias("kept"),
+    texts = keyed_texts(documents)
+    sketches = sketch(texts, similarity)
+    originals = originals_of(sketches)
+    needed = F.least(F.lit(similarity.least_sketch_overlap), least_overlap(similarity.percent))
+    components = linked_components(
+        candidate_texts(by_shared_values(originals, needed), originals, texts),
+        lambda tiles: tile_links(tiles, similarity),
+        similarity.sets_of,
+        similarity.percent,
+        block_shingles,
     )
+    groups = with_components(sketches, originals, components)
+    return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns unchanged.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Only rows whose id repeats are compared.
     """
-    groups = near_duplicate_groups(documents, similarity)
-    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
-    packed = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.struct("*").alias("row"),
+    # As the field of a struct, a null id matches itself.
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
+    exceptions = materialize(
+        near_duplicate_groups(documents, similarity)
+        .groupBy(key)
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
     )
-    # Rows without an id stay out of the join, where they would all meet in one task.
-    named = packed.where(F.isnotnull("doc_id")).join(dropped, "doc_id", "left_anti")
-    unnamed = packed.where(F.isnull("doc_id"))
-    once = [rows.dropDuplicates(["doc_id", "text_hash"]) for rows in (named, unnamed)]
-    return once[0].unionByName(once[1]).select("row.*")
-
-
-def _linked_components(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """The connected components of all links within neighbourhoods."""
-    sizes = members.groupBy("head").agg(
-        F.count("*").alias("size"), F.ceil(_weight() / block_shingles).alias("blocks")
-    )
-    placed = salted_join(members, sizes.where(F.col("size") > 1), ["head"], spread_by="doc_id")
-    candidates = materialize(
-        placed.join(texts, "doc_id").distinct().withColumn("block", _block(F.col("blocks"), 0))
-    )
-    components = connected_components(tile_links(_anchored_tiles(candidates), similarity))
-
-    # Block 0 has now met every other block; the others have yet to meet each other.
-    crowded = candidates.where((F.col("blocks") > 2) & (F.col("block") > 0))
-    if crowded.isEmpty():
-        return components
-    labelled = crowded.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "head", "doc_id", "text", F.coalesce("parent", "doc_id").alias("label")
-    )
-    regrouped = _regrouped(materialize(labelled), similarity)
-    further = materialize(tile_links(_remaining_tiles(regrouped, block_shingles), similarity))
-    return components if further.isEmpty() else connected_components(components.union(further))
-
-
-def _regrouped(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of neighbourhoods that are not yet one component, under heads of whole sets."""
-    is_divided = (F.min("label") < F.max("label")).alias("is_divided")
-    divided = labelled.groupBy("head").agg(is_divided).where("is_divided")
-    members = salted_join(labelled, divided, ["head"], "left_semi", spread_by="doc_id")
-    documents = materialize(members.drop("head").distinct())
-    heads = neighbourhoods.by_whole_sets(materialize(whole_sets(documents, similarity)), similarity)
-    return materialize(heads.join(documents, "doc_id"))
-
-
-def _anchored_tiles(candidates: DataFrame) -> DataFrame:
-    """A tile for each block together with block 0, which connects near copies across blocks."""
-    every_tile = F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))
-    tiles = F.when(F.col("block") == 0, every_tile).otherwise(F.array("block"))
-    return candidates.withColumn("number", F.explode(tiles)).select(
-        F.struct("head", "number").alias("tile"), F.col("doc_id").alias("label"), "text"
-    )
-
-
-def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which all members meet, except two of a neighbourhood's largest component.
-
-    The *loose* members outside that component fill the first blocks, and each of those blocks
-    forms a tile with every block from itself on.
-    """
-    weights = labelled.groupBy("head", "label").agg(_weight().alias("weight"))
-    plans = weights.groupBy("head").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("loose"),
-        F.ceil(F.max("weight") / block_shingles).alias("settled"),
-    )
-    loose, settled, block = F.col("loose"), F.col("settled"), F.col("block")
-    rows = salted_join(labelled, plans.where(loose > 0), ["head"], spread_by="doc_id")
-    is_loose = F.col("label") != F.col("largest")
-    own = F.when(is_loose, _block(loose, 1)).otherwise(loose + _block(settled, 1))
-    partners = F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)
-    pair = F.least(block, "partner").alias("first"), F.greatest(block, "partner").alias("second")
-    return rows.select("*", own.alias("block"), F.explode(partners).alias("partner")).select(
-        F.struct("head", *pair).alias("tile"), "label", "text"
-    )
-
-
-def _weight() -> Column:
-    return F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    packed = documents.select(key, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
 
+    def rows(how: str, ids: DataFrame) -> DataFrame:
+        return skew_safe_join(packed, ids.select("key"), ["key"], how, None, F.spark_partition_id())
 
-def _block(blocks: Column, draw: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(draw)), blocks)
+    kept, repeated = rows("left_anti", exceptions), exceptions.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows("left_semi", repeated).dropDuplicates(["key", "text_hash"]))
+    return kept.select("row.*")

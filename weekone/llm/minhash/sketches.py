@@ -12,13 +12,9 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from weekone.llm.common.arrays import bounds_of, list_array, sorted_set
-from weekone.llm.common.tasks import annotate
-from weekone.llm.common.words import Words, window_hashes
+from weekone.llm.common.shingles import as_sets, set_beginnings, shingle_hashes
 
 # Fills the places of a sketch whose set has fewer than ``k`` values.
 NO_VALUE = np.iinfo(np.int64).max
@@ -53,46 +49,14 @@ class Similarity:
         at_most = accumulate(comb(k, hits) * p**hits * (1 - p) ** (k - hits) for hits in range(k))
         return sum(chance <= self.miss_probability for chance in at_most)
 
+    def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingle hashes in rising order."""
+        return as_sets(*shingle_hashes(texts, self.shingle_words))
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes in rising order, with A to Z taken as lower case.
 
-    A text with fewer than ``width`` words is one shingle, and a text without words has none.
-    """
-    words = Words.between_spaces(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    firsts, windows = window_hashes(hashes, words.owners, width)
-    cuts = np.searchsorted(firsts, words.bounds).tolist()
-    sets = [sorted_set(windows[start:end].view(np.int64)) for start, end in zip(cuts, cuts[1:])]
-    for text in np.flatnonzero((words.counts > 0) & (words.counts < width)):
-        whole = xxhash.xxh3_64_digest(hashes[words.bounds[text] : words.bounds[text + 1]])
-        sets[text] = np.frombuffer(whole, "<i8")
-    return sets
-
-
-def sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``sketch`` and a ``fingerprint`` of its whole set."""
-
-    def compute(texts: pa.Array) -> tuple:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        sizes = np.array([len(values) for values in sets])
-        retained = np.concatenate([values[: similarity.sketch_size] for values in sets])
-        sketches = list_array(retained, bounds_of(np.minimum(sizes, similarity.sketch_size)))
-        return sizes, sketches, [xxhash.xxh3_128_digest(values) for values in sets]
-
-    fields = "n_shingles long, sketch array<long>, fingerprint binary"
-    return annotate(documents, compute, fields, keep=["doc_id"])
-
-
-def whole_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and the hashes of all its ``shingles``."""
-
-    def compute(texts: pa.Array) -> tuple:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        sizes = np.array([len(values) for values in sets])
-        return sizes, list_array(np.concatenate(sets), bounds_of(sizes))
-
-    return annotate(documents, compute, "n_shingles long, shingles array<long>", keep=["doc_id"])
+def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's set, described by its size, its fingerprint and its smallest ``values``."""
+    return set_beginnings(texts, similarity.sets_of, lambda sizes: similarity.sketch_size)
 
 
 def union_sketch_counts(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

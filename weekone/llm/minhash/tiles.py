@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weekone.llm.common.arrays import bounds_of, spans, sums_between
-from weekone.llm.common.tasks import chunks
-from weekone.llm.minhash.sketches import NO_VALUE, Similarity, shingle_sets, union_sketch_counts
+from weekone.llm.common.tiling import edges_to_roots, in_each_tile
+from weekone.llm.minhash.sketches import NO_VALUE, Similarity, union_sketch_counts
 
 
 def tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -16,19 +16,10 @@ def tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     connected. A tile gives fewer edges than it has rows, however many of its pairs are linked.
     """
 
-    def link(tile: pa.Table) -> pa.Table:
-        sets = [
-            values
-            for chunk in chunks(tile.to_batches())
-            for values in shingle_sets(chunk["text"], similarity.shingle_words)
-        ]
-        labels = tile["label"].to_numpy()
-        roots = _Tile(sets, similarity).connect(labels)
-        moved = roots != labels
-        return pa.table({"node": labels[moved], "parent": roots[moved]})
-
-    narrow = tiles.select("tile", "label", "text")
-    return narrow.groupBy("tile").applyInArrow(link, "node long, parent long")
+    def link(sets: list[np.ndarray], labels: np.ndarray) -> pa.Table:
+        return edges_to_roots(labels, _Tile(sets, similarity).connect(labels))
+
+    return in_each_tile(tiles, similarity.sets_of, link, "node long, parent long")
 
 
 class _Tile:
