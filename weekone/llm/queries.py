@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weekone.llm import bpe, decontamination, extraction, minhash, pitman_yor, toxicity, warc
 from weekone.llm.boilerplate import remove_boilerplate
 from weekone.llm.inputs import default_vocabulary, read_corpus_table
+from weekone.llm.jaccard import Threshold, jaccard_groups
 from weekone.llm.quality import judge_quality
 from weekone.llm.sharding import Ring, assign_shards
 from weekone.scratch import materialize, scratch_folder
@@ -118,6 +119,12 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> D
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by an exact Jaccard similarity of 0.9 over three-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_groups(documents, Threshold(shingle_words=3, percent=90))
+
+
 def _fold(folds: int) -> Column:
     """The fold of a row's ``doc_id``; a null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
