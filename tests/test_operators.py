@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from weekone.functions.dates import calendar_week
 from weekone.operators import bloom, joins, ranks
 from weekone.operators.changes import unseen_rows, with_changes
 from weekone.scratch import materialize
@@ -116,6 +117,23 @@ def test_a_bloom_filter_of_any_size_passes_every_key(cluster, limit, most_others
     assert passed.count() <= 1000 + most_others
 
 
+@pytest.mark.parametrize("weeks", [1, 12])
+def test_filters_split_by_period_stay_sharp_where_one_would_be_full(spark, weeks):
+    session, room = session_with(spark, {bloom.FILTER_SETTING: "1000"}), 500
+    day = f"date_from_unix_date(int(7 * (id % {weeks} - 3) + id % 7)) AS transaction_date"
+    rows = session.range(ROWS, numPartitions=2).selectExpr("id AS account_id", day)
+    values = F.col("account_id"), calendar_week("transaction_date").alias("week")
+    is_wanted = F.col("account_id") < 6 * room
+    keys = rows.where(is_wanted).select(*values)
+
+    passed = bloom.reduce_by_period(rows, keys, lambda kept: kept)
+
+    wanted, others = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 6 * room
+    assert others < 0.01 * ROWS
+    assert rows.where(bloom.may_be_among(keys, *values)).count() > 0.3 * ROWS
+
+
 @pytest.mark.parametrize("share", [0.01, 0.00015])
 def test_heavy_keys_are_counted_exactly(cluster, share):
     found = joins.heavy_keys(skewed(cluster), F.col("key"), share)

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tests.support import golden
+from tests.support.compare import assert_same_rows, stated
 from tests.support.plans import plan_text
 from weekone import scratch
+from weekone.defaults import FIRST_RUN, LAST_RUN
+from weekone.operators.bloom import FILTER_SETTING
 from weekone.operators.days import DAY_KEY
 from weekone.operators.lookup import card_use
 from weekone.operators.weeks import totals_in_weeks
@@ -81,6 +84,15 @@ def test_weeks_too_many_to_broadcast_still_filter_rows_before_the_wide_shuffle(
     assert days.groupBy().sum("count").first()[0] <= kept[0].count() < use.count() / 3
 
 
+def test_a_replay_gives_the_same_rows_when_its_filter_is_split(shuffling_spark, awkward_dir):
+    session = session_with(shuffling_spark, {FILTER_SETTING: "240"})
+
+    replayed = daily.replay(Dataset(session, awkward_dir).portfolio(), FIRST_RUN, LAST_RUN)
+
+    assert "Union" in plan_text(replayed)
+    assert_same_rows(replayed, stated("replay_daily_features", awkward_dir))
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     shared = scratch.scratch_folder(spark, "shared")
     session = session_with(spark, {GUARD: "false", scratch.CHECKPOINT_SETTING: shared})

@@ -18,6 +18,16 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def calendar_week(day: Column | str) -> Column:
+    """The number of the date's block of seven days, counted from 1970-01-01."""
+    return F.floor(F.unix_date(day) / 7)
+
+
+def first_day_of_week(week: Column) -> Column:
+    """The date on which a :func:`calendar_week` begins."""
+    return F.date_from_unix_date((7 * week).cast("int"))
+
+
 def cohort_month() -> Column:
     """The month in which a feature row's first week ended."""
     return month_of("seventh_tran_date").alias("cohort_month")

@@ -1,16 +1,28 @@
 """Dropping rows ahead of a shuffle when the keys that they must match are too many to broadcast."""
 
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekone.functions.dates import calendar_week, first_day_of_week
+from weekone.scratch import materialize
+
 FILTER_SETTING = "spark.weekone.filterBytes"
 DEFAULT_FILTER_BYTES = 64 * 2**20
 
 # With this much room for each key, under 1% of all other keys pass.
 BYTES_PER_KEY = 2
 
+# A week with too many keys for one filter is read once for each share of its accounts. More scans
+# than this would cost more than the shuffle that they save, so its filters get fuller instead.
+MAX_SHARES = 8
+
 # A key sets the bits of one 64-bit word that these parts of its hash name.
 _BIT_SHIFTS = (40, 46, 52, 58)
 
@@ -21,20 +33,89 @@ def may_be_among(keys: DataFrame, *values: Column) -> Column:
     It tests a Bloom filter of at most ``FILTER_SETTING`` bytes. More keys than fit that size only
     let more rows pass, so an exact join must follow.
     """
-    spark = keys.sparkSession
-    limit = int(spark.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES)))
-    words = max(min(keys.count() * BYTES_PER_KEY, limit) // 8, 1)
-    word, bits = _place(F.xxhash64(*keys.columns), words)
-    filled = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    bitmap = np.zeros(words, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = spark.createDataFrame(pa.table({"bloom_filter": [bitmap]})).scalar()
+    words = words_for(keys)
+    bitmap = bitmap_of(keys.select(*_place(F.xxhash64(*keys.columns), words)), words)
+    shared = keys.sparkSession.createDataFrame(pa.table({"bloom_filter": [bitmap]})).scalar()
 
     typed = (value.cast(field.dataType) for value, field in zip(values, keys.schema, strict=True))
     word, bits = _place(F.xxhash64(*typed), words)
     return F.bitwise_not(F.get(shared, word)).bitwiseAND(bits) == 0
 
 
+def reduce_by_period(
+    rows: DataFrame, keys: DataFrame, add_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``add_up`` over the ledger rows that may be among the ``account_id`` and ``week`` of ``keys``.
+
+    Keys beyond the room of one filter are split into periods, each with a filter of its own that
+    meets only that period's rows. Periods are worked off and stored one after the other, so only
+    one filter is in use at a time, and a ledger that is stored by date is still read about once.
+    ``add_up`` must keep accounts and days apart.
+    """
+    room = max(_most_bytes(keys.sparkSession) // BYTES_PER_KEY, 1)
+
+    def reduced(its_rows: DataFrame, its_keys: DataFrame) -> DataFrame:
+        values = F.col("account_id"), calendar_week("transaction_date")
+        return add_up(its_rows.where(may_be_among(its_keys.select("account_id", "week"), *values)))
+
+    # The calendar bounds the number of weeks.
+    parts = list(_parts(dict(keys.groupBy("week").count().collect()), room))
+    if len(parts) <= 1:
+        return reduced(rows, keys)
+    days = F.col("transaction_date"), first_day_of_week(F.col("week"))
+    results = (
+        materialize(reduced(rows.where(part.holds(days[0])), keys.where(part.holds(days[1]))))
+        for part in parts
+    )
+    return reduce(DataFrame.unionByName, results)
+
+
+def words_for(keys: DataFrame) -> int:
+    """The size of a filter for these keys, in 64-bit words."""
+    return max(min(keys.count() * BYTES_PER_KEY, _most_bytes(keys.sparkSession)) // 8, 1)
+
+
+def bitmap_of(places: DataFrame, words: int) -> np.ndarray:
+    """The filter in which each row sets some bits, its second column, of a word, its first."""
+    filled = places.toDF("word", "bits").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bitmap
+
+
+@dataclass(frozen=True)
+class _Part:
+    """Some calendar weeks, for one of several shares of the accounts."""
+
+    first_week: int
+    last_week: int
+    share: int = 0
+    shares: int = 1
+
+    def holds(self, day: Column) -> Column:
+        start, end = (first_day_of_week(F.lit(n)) for n in (self.first_week, self.last_week + 1))
+        share = F.pmod(F.hash("account_id"), F.lit(self.shares))
+        return (day >= start) & (day < end) & (share == self.share)
+
+
+def _parts(keys_by_week: Mapping[int, int], room: int) -> Iterator[_Part]:
+    """Neighbouring weeks whose keys fit one filter together, or the shares of one busier week."""
+    periods: list[tuple[int, int, int]] = []
+    for week, keys in sorted(keys_by_week.items()):
+        if periods and periods[-1][2] + keys <= room:
+            first, _, earlier_keys = periods.pop()
+            periods.append((first, week, earlier_keys + keys))
+        else:
+            periods.append((week, week, keys))
+    for first, last, keys in periods:
+        shares = min(ceil(keys / room), MAX_SHARES)
+        yield from (_Part(first, last, share, shares) for share in range(shares))
+
+
+def _most_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES)))
+
+
 def _place(key_hash: Column, words: int) -> tuple[Column, Column]:
     bits = F.lit(0).cast("long")
     for shift in _BIT_SHIFTS:

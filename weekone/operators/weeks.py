@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekone.functions.dates import calendar_week
 from weekone.functions.measures import NET_MEASURES
 from weekone.functions.numbers import from_cents, percent_of_limit, total
 from weekone.operators.accounts import within_age_limit
-from weekone.operators.bloom import may_be_among
+from weekone.operators.bloom import reduce_by_period
 from weekone.operators.joins import fits_broadcast
 from weekone.rules import Rules
 from weekone.scratch import materialize
@@ -111,7 +112,7 @@ def totals_in_weeks(
 
     A week runs from its ``first_date`` to the end of the days counted from its ``anchor_date``.
     Rows outside all weeks are dropped before any shuffle: exactly if the weeks can be broadcast,
-    and otherwise by a Bloom filter on the account and the calendar week. Joining only after
+    and otherwise by Bloom filters on the account and the calendar week. Joining only after
     ``add_up`` keeps a pooled account from filling one task.
     """
     weeks = materialize(weeks.withColumnRenamed("account_id", "week_account"))
@@ -120,16 +121,12 @@ def totals_in_weeks(
     matched = same_account & day.between(F.col("first_date"), last_day)
     if fits_broadcast(weeks):
         weeks = F.broadcast(weeks)
-        rows = rows.join(weeks, matched, "left_semi")
+        totals = add_up(rows.join(weeks, matched, "left_semi"))
     else:
-        touched = F.explode(F.sequence(_calendar_week("first_date"), _calendar_week(last_day)))
-        keys = weeks.select("week_account", touched)
-        rows = rows.where(may_be_among(keys, F.col("account_id"), _calendar_week(day)))
-    return add_up(rows).join(weeks, matched).drop("week_account")
-
-
-def _calendar_week(day: Column | str) -> Column:
-    return F.floor(F.unix_date(day) / 7)
+        touched = F.explode(F.sequence(calendar_week("first_date"), calendar_week(last_day)))
+        keys = weeks.select("week_account", touched).toDF("account_id", "week")
+        totals = reduce_by_period(rows, keys, add_up)
+    return totals.join(weeks, matched).drop("week_account")
 
 
 def week_features(days: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
