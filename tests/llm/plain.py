@@ -130,3 +130,35 @@ def runs(items: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[in
 def collapsed(items: list[str], found: list[tuple[int, int, int]]) -> str:
     dropped = {start + n for start, length, period in found for n in range(period, length)}
     return " ".join(item for place, item in enumerate(items) if place not in dropped)
+
+
+def phrase_counts(rows: list[tuple], max_words: int = 4) -> Counter:
+    """For rows of language and text, how often each language has each sequence of words."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in map(lower_case_words, re.split(r"[.,;:!?\x0A-\x0D]", text or "")):
+            counts[lang, ()] += len(piece)
+            for width in range(1, max_words + 1):
+                counts.update((lang, phrase) for phrase in windows(piece, width))
+    return counts
+
+
+def collocations(rows: list[tuple], min_count: int, top: int | None) -> list[tuple]:
+    """Rows of language, rank, phrase, its count, its parts' counts, all words and the score."""
+    counts, found = phrase_counts(rows), defaultdict(list)
+    candidates = {key: n for key, n in counts.items() if len(key[1]) > 1 and n >= min_count}
+    for (lang, phrase), count in candidates.items():
+        if not any(
+            longer != phrase and phrase in windows(longer, len(phrase)) and 100 * n >= 80 * count
+            for (its_lang, longer), n in candidates.items()
+            if its_lang == lang
+        ):
+            cuts = [(phrase[:k], phrase[k:]) for k in range(1, len(phrase))]
+            sides = [(counts[lang, left], counts[lang, right]) for left, right in cuts]
+            scores = [2_000_000 * count // sum(side) for side in sides]
+            weakest = *sides[scores.index(min(scores))], counts[lang, ()], min(scores)
+            found[lang].append((" ".join(phrase), count, *weakest))
+    for listed in found.values():
+        listed.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return [(lang, n, *row) for lang in found for n, row in enumerate(found[lang][:top], 1)]

@@ -36,6 +36,21 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], least_bytes: int, column: str
+) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``least_bytes`` in ``column``, however large or small those given are."""
+    waiting, size = [], 0
+    for chunk in chunks(batches, column=column):
+        waiting.append(chunk)
+        size += pc.sum(pc.binary_length(chunk[column]), min_count=0).as_py()
+        if size >= least_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]],

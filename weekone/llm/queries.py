@@ -7,6 +7,7 @@ from weekone.llm import bpe, decontamination, extraction, minhash, pitman_yor, t
 from weekone.llm.boilerplate import remove_boilerplate
 from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.llm.jaccard import Threshold, jaccard_groups
+from weekone.llm.phrases import find_collocations
 from weekone.llm.quality import judge_quality
 from weekone.llm.sharding import Ring, assign_shards
 from weekone.scratch import materialize, scratch_folder
@@ -125,6 +126,16 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(documents, Threshold(shingle_words=3, percent=90))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words.
+    """
+    found = find_collocations(read_corpus_table(spark, data_dir, "documents"))
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return found.withColumnsRenamed(letters)
+
+
 def _fold(folds: int) -> Column:
     """The fold of a row's ``doc_id``; a null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
