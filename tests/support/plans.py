@@ -10,3 +10,11 @@ def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles hand on, before any filter."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

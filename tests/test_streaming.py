@@ -2,10 +2,11 @@
 
 import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.build import (
     FUEL_STATION,
@@ -18,6 +19,9 @@ from tests.support.build import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stop_before_publishing
+from tests.support.plans import rows_scanned
+from weekone.jobs import inquiry, upkeep
+from weekone.operators.pruning import narrowing
 from weekone.plans.alerts import ALERTS
 from weekone.schemas import (
     FEATURES,
@@ -28,6 +32,7 @@ from weekone.schemas import (
     SchemaError,
 )
 from weekone.session import session_with
+from weekone.sources.clustered import ROWS_PER_PAGE, ClusteredTable, RecentRows
 from weekone.sources.tables import KeyedTable, Table
 from weekone.streaming import daily, historical, ledger
 from weekone.streaming.feed import Feed
@@ -72,7 +77,8 @@ def test_a_feed_that_lacks_a_column_is_refused_but_an_empty_one_is_not(spark, tm
         feed.read(spark)
 
 
-def test_a_week_is_emitted_once_when_it_closes(spark, rig, tmp_path):
+@pytest.mark.parametrize("stop_at", ["recent_use", "target"])
+def test_a_week_is_emitted_once_when_it_closes(spark, rig, tmp_path, stop_at):
     emitted, set_aside = Table(spark, rig.target, FEATURES), f"{tmp_path}/set_aside"
     just_in_time = posting(3, 1, "2024-03-07", amount=4, posted="2024-03-10 23:59:59")
     too_late = posting(4, 1, "2024-03-07", amount=8, posted="2024-03-11")
@@ -85,7 +91,7 @@ def test_a_week_is_emitted_once_when_it_closes(spark, rig, tmp_path):
     assert_same_rows(emitted.read(), [])
 
     rig.deliver(too_late)
-    with stop_before_publishing("recent_use"):
+    with stop_before_publishing(stop_at):
         rig.run(spark, daily.emit_closed_weeks, set_aside)
     rig.run(spark, daily.emit_closed_weeks, set_aside)
 
@@ -103,10 +109,10 @@ def test_the_daily_stream_keeps_whole_rows_only_for_open_weeks(spark, rig, tmp_p
 
     rig.run(spark, daily.emit_closed_weeks, f"{tmp_path}/set_aside")
 
-    blanks = (None,) * (len(LEDGER) - 2)
-    dates = [(row.account, row.day, *blanks) for row in (established[-1], regular, newcomer)]
-    state = Table(spark, f"{rig.feed.progress}/recent_use", WORKING_LEDGER)
-    assert_same_rows(state.read(), [newcomer, *dates])
+    dates = RecentRows(spark, f"{rig.feed.progress}/recent_use", daily.USE_DAYS)
+    assert_same_rows(dates.read(), [row[:2] for row in (established[-1], regular, newcomer)])
+    whole_rows = RecentRows(spark, f"{rig.feed.progress}/open_weeks", WORKING_LEDGER)
+    assert_same_rows(whole_rows.read(), [newcomer])
 
 
 def test_a_file_is_taken_however_long_ago_it_was_written(spark, rig):
@@ -170,7 +176,7 @@ def test_an_alert_is_raised_once_at_the_first_high_moment(spark, rig):
     rig.run(spark, historical.raise_early_alerts, 2)
 
     assert_same_rows(
-        Table(spark, rig.target, ALERTS).read(),
+        ClusteredTable(spark, rig.target, ALERTS).read(),
         [(1, datetime(2024, 3, 1, 11), 2, money(20)), (4, datetime(2024, 3, 2, 10), 2, money(30))],
     )
 
@@ -220,7 +226,7 @@ def test_rows_that_come_after_their_run_are_set_aside_and_not_lost(spark, rig, t
     assert_same_rows(emitted.select("account_id", "fwamtprch"), [(1, 1), (3, 15)])
 
 
-def test_many_batches_leave_few_folders(spark, rig, tmp_path):
+def test_many_batches_leave_few_folders_once_compacted(spark, rig, tmp_path):
     def loads(table: str) -> int:
         return len(list(Path(table).glob("load=*")))
 
@@ -233,9 +239,77 @@ def test_many_batches_leave_few_folders(spark, rig, tmp_path):
         )
 
     rig.run(spark, daily.emit_closed_weeks, set_aside)
+    upkeep.compact_table(spark, set_aside)
+    upkeep.compact_state(spark, rig.feed.progress)
 
     side_rows = Table(spark, set_aside, LEDGER).read()
     assert side_rows.count() == len(batches)
     assert len({Path(file).parent for file in side_rows.inputFiles()}) == 1
     assert loads(rig.target) == 1
     assert loads(f"{rig.feed.progress}/recent_use") <= 3
+
+
+def test_separate_runs_write_only_their_own_rows_whether_or_not_compacted(spark, rig):
+    rows = [posting(number, 1, f"2024-03-{number:02d}") for number in range(1, 6)]
+    for count in range(1, len(rows) + 1):
+        rig.deliver(*rows[:count])
+        rig.run(spark, ledger.ingest)
+
+        assert spark.read.parquet(str(max(Path(rig.target).iterdir()))).count() == 1
+        if count == 3:
+            upkeep.compact_table(spark, rig.target)
+
+    assert_same_rows(spark.read.parquet(rig.target).select(WORKING_LEDGER.names), rows)
+
+
+def test_separate_daily_runs_never_copy_their_state_and_let_it_expire(spark, rig, tmp_path):
+    # Account 1 is idle for exactly 90 days, and account 2 for one more, which starts a new week.
+    uses = [(0, 1), (0, 2), (50, 3), (90, 1), (91, 2), (200, 4)]
+    rows = [posting(n, who, date(2024, 2, 1) + timedelta(day)) for n, (day, who) in enumerate(uses)]
+    for delivery in (rows[:2], rows[2:3], rows[3:5], rows[5:]):
+        rig.deliver(*delivery)
+        rig.run(spark, daily.emit_closed_weeks, f"{tmp_path}/set_aside")
+
+    emitted = Table(spark, rig.target, FEATURES).read().select("account_id", "seventh_tran_date")
+    assert_same_rows(emitted, [(row.account, row.day + timedelta(6)) for row in rows[:3] + rows[4:5]])
+    dates = RecentRows(spark, f"{rig.feed.progress}/recent_use", daily.USE_DAYS)
+    assert spark.read.parquet(dates.folder.location).count() == len(rows)
+    assert_same_rows(dates.read(), [rows[-1][:2]])
+    assert len(dates.superseded()) == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ledger.ingest,
+        daily.emit_closed_weeks,
+        historical.keep_features_current,
+        historical.raise_early_alerts,
+    ],
+)
+def test_a_small_batch_reads_a_page_of_the_accounts_and_of_the_state(spark, rig, tmp_path, job):
+    def for_each_account(rows):
+        return rows.limit(1).withColumn("account_id", F.explode(F.expr("sequence(1L, 30000L)")))
+
+    def watched_narrowing(rows):
+        def narrow(table):
+            scanned.append(rows_scanned(theirs(table)))
+            return theirs(table)
+
+        theirs = narrowing(rows)
+        return narrow
+
+    scanned, more = [], [f"{tmp_path}/set_aside"] * (job is daily.emit_closed_weeks)
+    first = write_parquet(tmp_path / "first.parquet", [posting(1, 1, "2024-03-01")], LEDGER)
+    for_each_account(spark.read.parquet(first)).write.parquet(f"{rig.feed.inbox}/first")
+    for_each_account(spark.read.parquet(rig.accounts)).write.parquet(f"{tmp_path}/many")
+    rig.accounts = f"{tmp_path}/stored_accounts"
+    inquiry.store_accounts(spark, f"{tmp_path}/many", rig.accounts)
+    rig.run(spark, job, *more)
+    rig.deliver(posting(2, 12_345, "2024-03-02"))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(f"{job.__module__}.narrowing", watched_narrowing)
+        rig.run(spark, job, *more)
+
+    assert 0 < max(scanned) <= ROWS_PER_PAGE

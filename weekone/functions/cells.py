@@ -4,6 +4,8 @@ Spark's CSV reader repairs stray quotes and accepts spellings such as `` 7`` or
 kept by hand must instead be rejected line by line, so their cells are checked here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
@@ -14,10 +16,13 @@ _RECORD = rf"\A(?:{_CELL_AND_COMMA})*+\z"
 
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0)?\z"
 _MONEY = r"\A(-?[0-9]+(?:\.[0-9]{1,2})?)\z"
-_YEAR = r"(?!0000)[0-9]{4}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_ISO_DATE = rf"\A({_YEAR}-[0-9]{{2}}-[0-9]{{2}})(?: {_TIME_OF_DAY})?\z"
-_US_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
+
+YEAR, HOUR, MINUTE = "(?!0000)[0-9]{4}", "(?:[01][0-9]|2[0-3])", "[0-5][0-9]"
+_ISO_DATE = rf"\A({YEAR}-[0-9]{{2}}-[0-9]{{2}})(?: {HOUR}:{MINUTE}:{MINUTE})?\z"
+_US_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({YEAR})\z"
+
+# One Spark datetime pattern, or several to be tried in turn; none stands for the usual spellings.
+DatePatterns = Sequence[str] | str | None
 
 
 def split_record(line: Column) -> Column:
@@ -42,15 +47,21 @@ def calendar_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def is_date_name(name: str) -> bool:
+    return "date" in name or "Date" in name
+
+
 def holds_dates(field: StructField) -> bool:
     """Whether a column is cut to calendar dates: any with ``date`` or ``Date`` in its name is."""
-    return "date" in field.name or "Date" in field.name or isinstance(field.dataType, DateType)
+    return is_date_name(field.name) or isinstance(field.dataType, DateType)
 
 
-def cell_value(text: Column, field: StructField, date_format: str | None = None) -> Column:
+def cell_value(text: Column, field: StructField, date_format: DatePatterns = None) -> Column:
     """The value of a cell in the column ``field``; null if it has the wrong form or range."""
     if holds_dates(field):
-        return F.try_to_date(text, date_format) if date_format else calendar_date(text)
+        patterns = [date_format] if isinstance(date_format, str) else date_format or []
+        readings = [F.try_to_date(text, pattern) for pattern in patterns]
+        return F.coalesce(*readings) if readings else calendar_date(text)
     if isinstance(field.dataType, IntegralType):
         return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(field.dataType)
     if isinstance(field.dataType, DecimalType):

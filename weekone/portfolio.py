@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekone.functions.dates import instant
+from weekone.operators.pruning import among_accounts
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,7 @@ class Portfolio:
 
     def only(self, account_ids: Sequence[int] | None) -> "Portfolio":
         """Only the given accounts, to look into them; all of them without a list."""
-        if account_ids is None:
-            return self
-        return self._accounts(F.col("account_id").isin(list(account_ids)))
+        return self if account_ids is None else self._accounts(among_accounts(account_ids))
 
     def _accounts(self, kept: Column) -> "Portfolio":
         return Portfolio(self.ledger.where(kept), self.accounts.where(kept), self.lookup)

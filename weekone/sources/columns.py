@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from weekone.functions.cells import cell_value
+from weekone.functions.cells import DatePatterns, cell_value
 from weekone.schemas import SchemaError
 
 
@@ -25,14 +25,14 @@ def conform(
     schema: StructType,
     what: str,
     strict: bool = False,
-    date_format: str | None = None,
+    date_format: DatePatterns = None,
 ) -> DataFrame:
     """The declared columns of ``rows``, found by name in any order or letter case.
 
     A column of another type is converted: timestamps are cut to calendar dates and text is
     parsed, failing the job on a value that cannot be read. With ``strict``, another type is an
-    error by itself. ``what`` names the table in error messages, and ``date_format`` is a Spark
-    datetime pattern for dates that are not spelt in one of the usual ways.
+    error by itself. ``what`` names the table in error messages, and ``date_format`` gives Spark
+    datetime patterns for dates that are not spelt in one of the usual ways.
     """
     require_columns(rows.columns, schema.names, what)
     found = {field.name.lower(): field.dataType for field in rows.schema}
@@ -60,7 +60,7 @@ def literal_column(spark: SparkSession, name: str, values: Iterable) -> DataFram
     return spark.tvf.explode(F.lit(list(values))).toDF(name)
 
 
-def _converted(field: StructField, stored: DataType, date_format: str | None) -> Column:
+def _converted(field: StructField, stored: DataType, date_format: DatePatterns) -> Column:
     value = F.col(field.name)
     if not isinstance(stored, StringType):
         return value.cast(field.dataType)

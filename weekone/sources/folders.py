@@ -1,6 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -13,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(self.location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,12 +31,14 @@ class Folder:
         """The sorted names in the folder, apart from those that Spark's readers ignore."""
         if not self._files.exists(self._root):
             return []
-        statuses = self._files.listStatus(self._root)
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        # One joined text spares a round trip to the JVM for each of what can be thousands.
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = map(posixpath.basename, listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = self._names(self._files.listStatus(self._root), depth=1)
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths within the folder that match a glob pattern."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
+        statuses = self._files.globStatus(self._path_class(f"{literal}/{pattern}"))
+        return self._names(statuses, pattern.count("/") + 1) if statuses else []
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
@@ -70,6 +73,16 @@ class Folder:
         self._adopted.remove(name)
         return self._files.delete(self._path(name), True)
 
+    def archive(self, name: str) -> None:
+        """Keep a subfolder out of all readers' sight, in :meth:`archive_folder`."""
+        self.archive_folder().adopt(self / name, f"{name.replace('/', '-')}-{uuid4().hex[:8]}")
+
+    def archive_folder(self) -> "Folder":
+        """The folder ``_<name>-archive`` beside this one."""
+        root = self._files.makeQualified(self._root)
+        beside = self._path_class(root.getParent(), f"_{root.getName()}-archive")
+        return Folder(self._spark, beside.toString())
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new subfolder that Spark's readers ignore; it is removed again on leaving."""
@@ -80,5 +93,11 @@ class Folder:
         finally:
             self._files.delete(self._path(name), True)
 
+    def _names(self, statuses, depth: int) -> list[str]:
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        # One joined text spares a round trip to the JVM for each of what can be thousands.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
+
     def _path(self, name: str):
         return self._path_class(self / name)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekone.functions.cells import DatePatterns
 from weekone.functions.dates import Period
 from weekone.operators.lookup import ready_for_joins
 from weekone.portfolio import Portfolio
 from weekone.schemas import ACCOUNTS, LEDGER, LOOKUP, WORKING_NAMES
 from weekone.sources.columns import conform
-from weekone.sources.tables import stored_table
+from weekone.sources.stored import stored_table
 from weekone.sources.warehouse import WarehouseTable
 
 Location = str | WarehouseTable
@@ -30,14 +31,15 @@ _CSV_DIALECT = {
 class Inputs:
     """Where the three inputs lie: in the warehouse, or where :func:`read_table` can read.
 
-    Files that spell dates in a way of their own need a Spark datetime pattern for them.
+    Files that spell dates in a way of their own need a Spark datetime pattern for them. Of
+    several patterns, the first that fits a cell counts.
     """
 
     ledger: Location
     accounts: Location
     lookup: str
-    ledger_dates: str | None = None
-    account_dates: str | None = None
+    ledger_dates: DatePatterns = None
+    account_dates: DatePatterns = None
 
     def read(
         self,
@@ -60,7 +62,7 @@ def read_ledger(
     period: Period | None = None,
     columns: StructType = LEDGER,
     strict: bool = False,
-    date_format: str | None = None,
+    date_format: DatePatterns = None,
 ) -> DataFrame:
     """The ledger's ``columns`` under their working names, only for ``period`` if one is given.
 
@@ -74,14 +76,14 @@ def read_ledger(
 
 
 def read_accounts(
-    spark: SparkSession, location: Location, date_format: str | None = None
+    spark: SparkSession, location: Location, date_format: DatePatterns = None
 ) -> DataFrame:
     """Opening dates and credit limits; an account can have several rows."""
     return read_by_account(spark, location, ACCOUNTS, date_format)
 
 
 def read_by_account(
-    spark: SparkSession, location: Location, schema: StructType, date_format: str | None = None
+    spark: SparkSession, location: Location, schema: StructType, date_format: DatePatterns = None
 ) -> DataFrame:
     """The whole of a table with a few rows per account, from files or from the warehouse."""
     if isinstance(location, WarehouseTable):
@@ -100,7 +102,7 @@ def read_table(
     schema: StructType,
     strict: bool = False,
     multiline: bool = False,
-    date_format: str | None = None,
+    date_format: DatePatterns = None,
 ) -> DataFrame:
     """The declared columns of a table, by name; a missing one is an error.
 
@@ -135,8 +137,8 @@ def read_cells(
     """CSV cells as text. Spark names them by one file's header, so the others' must match it."""
     reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
     if keep_empty_text:
-        # Spark takes a quoted empty cell for null unless something else is named as null.
-        reader = reader.option("nullValue", "\uffff")
+        # Spark takes a quoted empty cell for null unless no text at all is named as null.
+        reader = reader.option("nullValue", None)
     cells = reader.csv(location)
     if len(cells.inputFiles()) == 1:
         return cells

@@ -3,7 +3,7 @@
 Spark writes each run into a hidden folder, and one rename publishes it as the table's next
 ``load=<number>`` partition. Published files are never changed, so a run that stops early leaves
 the table as it was and readers are never disturbed. A table that is only appended to is an
-ordinary partitioned Parquet folder; :func:`stored_table` reads a table of any kind.
+ordinary partitioned Parquet folder; :mod:`weekone.sources.stored` opens a table of any kind.
 
 The file system must rename folders atomically, as HDFS and POSIX file systems do, and a table
 takes one writer at a time.
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
-_NOTES_FILE = "_notes.json"
+NOTES_FILE = "_notes.json"
 
 
 class Table:
@@ -76,10 +76,6 @@ class Table:
         """The value most recently noted under ``key``."""
         return self._notes().get(key, default)
 
-    def is_fragmented(self) -> bool:
-        """Whether so many loads have piled up that they are worth folding into one."""
-        return len(self._live_loads()) > self.max_loads
-
     def fold(self) -> None:
         """Merge the latest appends into one load whenever too many of a generation have piled up.
 
@@ -100,7 +96,14 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, for the owner's retention policy."""
-        return [self.folder / _load_name(load) for load in self._superseded_loads()]
+        archive = self.folder.archive_folder()
+        loads = [self.folder / _load_name(load) for load in self._superseded_loads()]
+        return [*(archive / name for name in archive.entries()), *loads]
+
+    def archive_superseded(self) -> None:
+        """Move the superseded loads to the archive, where no plain Parquet reader finds them."""
+        for load in self._superseded_loads():
+            self.folder.archive(_load_name(load))
 
     @contextmanager
     def sole_writer(self) -> Iterator[None]:
@@ -127,7 +130,7 @@ class Table:
         entries = self.folder.entries()
         if not all(entry.startswith("load=") for entry in entries):
             raise ValueError(f"{self.folder.location} holds files that are not loads of a table")
-        return [int(entry.removeprefix("load=")) for entry in entries]
+        return list(map(load_number, entries))
 
     def _next_load(self) -> int:
         """The number for a new write. It is refused if the folder holds some other table."""
@@ -159,7 +162,7 @@ class Table:
         return self._latest_notes[1]
 
     def _notes_of(self, load: int) -> dict[str, Any]:
-        return json.loads(self.folder.read_text(f"{_load_name(load)}/{_NOTES_FILE}"))
+        return json.loads(self.folder.read_text(f"{_load_name(load)}/{NOTES_FILE}"))
 
     def _scan(self, loads: Sequence[int], **stored_too: DataType) -> DataFrame:
         schema = schema_of(*self.schema, **stored_too, load=LongType())
@@ -189,7 +192,7 @@ class Table:
         """Fails if another writer has published ``load`` since this write began."""
         own = {"schema": self.schema.simpleString(), "kind": self._kind()}
         all_notes = {**self._notes(), **(notes or {}), **own}
-        Folder(self.spark, written).write_text(_NOTES_FILE, json.dumps(all_notes))
+        Folder(self.spark, written).write_text(NOTES_FILE, json.dumps(all_notes))
         self.folder.adopt(written, _load_name(load))
         if self._own_listing is not None:
             self._own_listing.append(load)
@@ -238,7 +241,7 @@ class KeyedTable(Table):
 
     A merge writes only the changed rows, and reading picks the winner for each key: the row
     with the greatest ``precedence`` column, if there is one, and then the latest written.
-    Once ``max_loads`` merges have piled up, they are folded into one.
+    Once ``max_loads`` merges have piled up, they are folded into one; appends are never folded.
     """
 
     def __init__(
@@ -263,16 +266,15 @@ class KeyedTable(Table):
         return rows.where("deleted IS NOT TRUE").selectExpr(*self.schema.names)
 
     def merge(
-        self,
-        rows: DataFrame,
-        delete: Column | None = None,
-        notes: Notes | None = None,
-        unless_empty: bool = False,
+        self, rows: DataFrame, delete: Column | None = None, notes: Notes | None = None
     ) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys where ``delete`` holds."""
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
-        self._write(self._conform(marked, deleted=BooleanType()), notes, unless_empty)
-        if self.is_fragmented():
+        self._write(self._conform(marked, deleted=BooleanType()), notes)
+        self.fold()
+
+    def fold(self) -> None:
+        if len(self._live_loads()) > self.max_loads:
             self.replace(self.read())
 
     def _kind(self) -> dict[str, Any]:
@@ -313,17 +315,23 @@ class DatedTable(Table):
             rows = rows.where(F.col("month").between(*months) & self.day.between(*period))
         return rows.selectExpr(*self.schema.names)
 
-    def replace_period(self, rows: DataFrame, period: Period) -> DataFrame:
+    def replace_period(
+        self, rows: DataFrame, period: Period, notes: Notes | None = None
+    ) -> DataFrame:
         """Make those of ``rows`` dated within ``period`` the table's rows for it."""
         first, last = period
         periods = {load: own for load, own in self._periods().items() if own}
         covered = [load for load, own in periods.items() if first <= own[0] and own[1] <= last]
         periods[self._next_load()] = period
-        notes = {
+        own_notes = {
             "periods": {load: [day.isoformat() for day in own] for load, own in periods.items()},
             "rewritten_loads": [*self.noted("rewritten_loads", ()), *covered],
         }
-        return self.append(rows.where(self.day.between(first, last)), notes)
+        return self.append(rows.where(self.day.between(first, last)), {**(notes or {}), **own_notes})
+
+    def fold(self) -> None:
+        if len(self._live_loads()) > self.max_loads:
+            self.replace(self.read().hint("rebalance", self.date_column))
 
     def _kind(self) -> dict[str, Any]:
         return {**super()._kind(), "date_column": self.date_column}
@@ -340,17 +348,9 @@ class DatedTable(Table):
         ordered.write.parquet(location, partitionBy="month")
 
 
-def stored_table(spark: SparkSession, location: str) -> Table | None:
-    """The table at ``location``, of the kind that wrote it; None if that is no such table."""
-    folder = Folder(spark, location)
-    notes_file = f"{max(folder.entries(), default='')}/{_NOTES_FILE}"
-    if not (notes_file.startswith("load=") and folder.has(notes_file)):
-        return None
-    notes = json.loads(folder.read_text(notes_file))
-    kinds = {kind.__name__: kind for kind in (Table, KeyedTable, DatedTable)}
-    arguments = notes.get("kind", {"name": Table.__name__})
-    kind = kinds[arguments.pop("name")]
-    return kind(spark, location, StructType.fromDDL(notes["schema"]), **arguments)
+def load_number(name: str) -> int:
+    """The load that a path within a table belongs to."""
+    return int(name.partition("/")[0].removeprefix("load="))
 
 
 def _load_name(load: int) -> str:

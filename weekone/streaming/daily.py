@@ -1,9 +1,9 @@
 """The daily job without a scheduler: a week's features are emitted as soon as the week closes.
 
-The clock is the newest posting day seen. The state is a table of recent card use, to which a
-batch only appends, without a shuffle. When the clock moves on, the runs that have become due
-are computed from it, and it is cut back to what later runs need: the rows of open first weeks,
-and a few dates for each other account in use.
+The clock is the newest posting day seen. The state is two tables that are stored by account: the
+dates of recent card use, and the whole rows of first weeks that are still open. A batch reads them
+for its own accounts and for those whose week has become due, and adds only its own rows to them.
+Whole loads expire as the clock moves on, so the state is never copied.
 """
 
 from datetime import date, timedelta
@@ -11,20 +11,27 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekone.functions.dates import Period, posting_day, posting_delay
+from weekone.functions.dates import posting_day, posting_delay
+from weekone.operators.days import DAY_KEY
 from weekone.operators.joins import skew_safe_join
 from weekone.operators.lookup import card_use
+from weekone.operators.pruning import narrowing
 from weekone.operators.weeks import episode_starts, week_features
 from weekone.parallel import side_by_side
 from weekone.plans.daily import days_of_weeks
 from weekone.portfolio import Portfolio
 from weekone.rules import DAILY
-from weekone.schemas import FEATURES, LEDGER, STORED_NAMES, WORKING_LEDGER
+from weekone.schemas import FEATURES, LEDGER, STORED_NAMES, WORKING_LEDGER, schema_of
 from weekone.scratch import materialize
+from weekone.sources.clustered import RecentRows
 from weekone.sources.inputs import Location, read_accounts, read_lookup
 from weekone.sources.tables import Table
 from weekone.streaming.feed import Batch, Feed
 
+USE_DAYS = schema_of(*(WORKING_LEDGER[name] for name in DAY_KEY))
+
+_ONE_DAY = timedelta(1)
+
 
 def emit_closed_weeks(
     spark: SparkSession,
@@ -43,69 +50,69 @@ def emit_closed_weeks(
     """
     codes = read_lookup(spark, lookup)
     features, side_table = Table(spark, target, FEATURES), Table(spark, set_aside, LEDGER)
-    state = Table(spark, f"{feed.progress}/recent_use", WORKING_LEDGER)
-    lateness = timedelta(lateness_days)
+    use_days = RecentRows(spark, f"{feed.progress}/recent_use", USE_DAYS)
+    open_weeks = RecentRows(spark, f"{feed.progress}/open_weeks", WORKING_LEDGER)
+    lateness, day = timedelta(lateness_days), F.col("transaction_date")
     in_time = F.coalesce(posting_delay() <= lateness_days, F.lit(False))
 
-    def set_rows_aside(rows: DataFrame, batch: Batch) -> None:
-        if batch.missing_from(side_table):
-            side_table.append_any(rows.withColumnsRenamed(STORED_NAMES), batch.notes())
-            side_table.fold()
-
-    def emit(use: DataFrame, starts: DataFrame, runs: Period, batch: Batch) -> None:
-        if batch.missing_from(features):
-            portfolio = Portfolio(use, read_accounts(spark, accounts), codes)
-            closed = days_of_weeks(portfolio, starts, *runs, DAILY)
+    def take_in(arrived: DataFrame, first_run: date, next_run: date, batch: Batch) -> None:
+        """Do the runs from ``first_run`` until before ``next_run``, and remember the rest."""
+        due_from, open_from = DAILY.week_start(first_run), DAILY.week_start(next_run)
+        clock, waiting = next_run - _ONE_DAY + lateness, open_weeks.read()
+        new_days = materialize(arrived.select(*DAY_KEY).distinct())
+        theirs = narrowing(new_days.union(waiting.where(day < open_from).select(*DAY_KEY)))
+        starts = episode_starts(theirs(use_days.read()).unionByName(new_days), DAILY)
+        pending = materialize(starts.where(F.col("first_date") >= due_from))
+
+        def emit() -> None:
+            terms = theirs(read_accounts(spark, accounts))
+            portfolio = Portfolio(waiting.unionByName(arrived), terms, codes)
+            closed = days_of_weeks(portfolio, pending, first_run, next_run - _ONE_DAY, DAILY)
             features.append_any(week_features(closed, DAILY), batch.notes())
 
+        with side_by_side(spark) as start:
+            if first_run < next_run and batch.missing_from(features):
+                start(emit)
+            if batch.missing_from(open_weeks):
+                # The due weeks stay for one more batch, in case this one has to be done again.
+                rows = _in_weeks(arrived, pending.where(F.col("first_date") >= open_from))
+                open_weeks.advance(rows, clock, due_from, batch.notes())
+        horizon, notes = DAILY.lookback(next_run)[0], batch.notes(next_run=str(next_run))
+        use_days.advance(_telling_days(new_days, open_from), clock, horizon, notes)
+
     def handle(batch: Batch) -> None:
-        # The state is written last, so a batch that it lacks can be done again from the start.
-        if not batch.missing_from(state):
+        # The dates are written last, so a batch that they lack can be done again from the start.
+        if not batch.missing_from(use_days):
             return
-        next_run, counts = state.noted("next_run"), in_time
-        if next_run:
-            counts &= F.col("transaction_date") >= date.fromisoformat(next_run) - timedelta(1)
-        arrived = card_use(batch.rows.where(counts), codes, DAILY)
+        noted, counts = use_days.noted("next_run"), in_time
+        if noted:
+            counts &= day >= date.fromisoformat(noted) - _ONE_DAY
         with side_by_side(spark) as start:
-            start(set_rows_aside, batch.rows.where(~counts), batch)
-            if runs := _due_runs(batch.rows, next_run, lateness):
-                use, following = state.read().unionByName(arrived), runs[1] + timedelta(1)
-                pending = F.col("first_date") >= DAILY.week_start(runs[0])
-                starts = materialize(episode_starts(use, DAILY).where(pending))
-                start(emit, use, starts, runs, batch)
-                remembered = materialize(_still_needed(use, starts, following))
-        if runs:
-            state.replace(remembered, batch.notes(next_run=str(following)))
-        else:
-            state.append_any(arrived, batch.notes())
-            state.fold()
-
-    feed.run(feed.read(spark), handle, [features, side_table, state])
-
-
-def _due_runs(rows: DataFrame, next_run: str | None, lateness: timedelta) -> Period | None:
-    """The first and last run date that these rows' posting days make due, if there are any."""
-    oldest, clock = rows.agg(F.min(posting_day()), F.max(posting_day())).first()
-    if clock is None:
-        return None
-    first_run = date.fromisoformat(next_run) if next_run else oldest - lateness
-    return (first_run, clock - lateness) if first_run <= clock - lateness else None
-
-
-def _still_needed(use: DataFrame, starts: DataFrame, next_run: date) -> DataFrame:
-    """The whole rows of open first weeks, and bare dates of other use within the look-back.
+            if batch.missing_from(side_table):
+                aside = batch.rows.where(~counts).withColumnsRenamed(STORED_NAMES)
+                start(side_table.append_any, aside, batch.notes())
+            oldest, newest = batch.rows.agg(F.min(posting_day()), F.max(posting_day())).first()
+        if newest:
+            first_run = date.fromisoformat(noted) if noted else oldest - lateness
+            next_run = max(first_run, newest - lateness + _ONE_DAY)
+            take_in(card_use(batch.rows.where(counts), codes, DAILY), first_run, next_run, batch)
+
+    feed.run(feed.read(spark), handle, [features, side_table, use_days, open_weeks])
+
+
+def _in_weeks(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The distinct rows of the weeks that begin at ``starts``.
 
     Further rows can only move a week's start back or join it to earlier use, so a row that is in
-    no first week now never will be. Before the open weeks, only an account's last date matters.
+    no first week now never will be.
     """
-    day, open_from = F.col("transaction_date"), DAILY.week_start(next_run)
-    dates = (
-        use.where(day >= DAILY.lookback(next_run)[0])
-        .groupBy("account_id", F.when(day >= open_from, day).alias("open_day"))
-        .agg(F.max(day).alias("transaction_date"))
-        .drop("open_day")
-    )
-    newcomers = starts.where(F.col("first_date") >= open_from).select("account_id")
-    whole = use.where((day >= open_from) & F.isnotnull("time_post"))
-    in_open_weeks = skew_safe_join(whole, newcomers, ["account_id"], "left_semi").distinct()
-    return in_open_weeks.unionByName(dates, allowMissingColumns=True)
+    week = F.sequence("first_date", F.date_add("first_date", DAILY.week_days - 1))
+    days = starts.select("account_id", F.explode(week).alias("transaction_date"))
+    return skew_safe_join(rows, days, DAY_KEY, "left_semi").distinct()
+
+
+def _telling_days(days: DataFrame, open_from: date) -> DataFrame:
+    """The days that can start an open week. Before those, only an account's last one matters."""
+    day = F.col("transaction_date")
+    by_open_day = days.groupBy("account_id", F.when(day >= open_from, day).alias("open_day"))
+    return by_open_day.agg(F.max(day).alias("transaction_date"))

@@ -4,8 +4,8 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weekone.schemas import LEDGER, WORKING_NAMES
@@ -54,9 +54,12 @@ class Feed:
 
         One file is checked first, if any is there, since Spark reads a missing column as null.
         """
-        files = spark.read.schema(LEDGER).parquet(self.inbox, recursiveFileLookup=True).inputFiles()
-        if files:
-            conform(spark.read.parquet(unquote(max(files))), LEDGER, self.inbox, strict=True)
+        try:
+            arrived = spark.read.parquet(self.inbox, recursiveFileLookup=True, mergeSchema=False)
+            conform(arrived, LEDGER, self.inbox, strict=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = spark.readStream.schema(LEDGER).options(**_FILE_OPTIONS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -2,7 +2,8 @@
 
 No row is too late for these features, since any can move an account's anchor. Both streams
 therefore remember day totals, but only for the days that can still fall in the account's week.
-The state stays a few rows per account, and a batch works only on the accounts that it touches.
+The state stays a few rows per account. It is stored by account, so a batch reads it only for the
+accounts that it touches, and adds only its own days to it.
 
 The state is a table rather than per-account stream state, because that would send all rows of
 a pooled account to one task. Here they are added up by day before they are shuffled.
@@ -17,15 +18,16 @@ from pyspark.sql import functions as F
 from weekone.functions.measures import NET_MEASURES, net_measures
 from weekone.operators.accounts import with_account_terms
 from weekone.operators.days import DAY_KEY, DAY_TOTALS, sums
-from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import qualifying_rows
+from weekone.operators.pruning import Narrowing, narrowing
 from weekone.operators.weeks import can_count, in_week, week_features, with_anchors
 from weekone.plans.alerts import ALERTS, first_alerts, high_count, with_exits
 from weekone.rules import HISTORICAL
 from weekone.schemas import FEATURES
 from weekone.scratch import materialize
+from weekone.sources.clustered import ClusteredTable
 from weekone.sources.inputs import Location, read_accounts, read_lookup
-from weekone.sources.tables import KeyedTable, Table
+from weekone.sources.tables import KeyedTable
 from weekone.streaming.feed import Batch, Feed
 
 
@@ -40,11 +42,12 @@ def keep_features_current(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        anchored = with_anchors(memory.days_with(batch), HISTORICAL).where(can_count(HISTORICAL))
+        known = memory.days_with(batch, narrowing(batch.rows))
+        anchored = with_anchors(known, HISTORICAL).where(can_count(HISTORICAL))
         days = materialize(anchored.withColumn("revised", got_news).where("revised"))
         if batch.missing_from(table):
             revised = week_features(days.where(in_week(HISTORICAL)), HISTORICAL)
-            table.merge(revised, notes=batch.notes(), unless_empty=True)
+            table.append_any(revised, batch.notes())
         memory.remember(days, batch)
 
     feed.run(feed.read(spark), handle, [table, memory.table])
@@ -64,17 +67,18 @@ def raise_early_alerts(
     Rows without a posting time are ignored.
     """
     memory = _WeekMemory(spark, feed, accounts, lookup)
-    table = Table(spark, target, ALERTS)
+    table = ClusteredTable(spark, target, ALERTS)
 
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        anchored = with_anchors(with_exits(memory.days_with(batch), threshold), HISTORICAL)
+        theirs = narrowing(batch.rows)
+        anchored = with_anchors(with_exits(memory.days_with(batch, theirs), threshold), HISTORICAL)
         days = materialize(anchored.where(can_count(HISTORICAL) | F.col("may_alert")))
         if batch.missing_from(table):
             alerts = first_alerts(days, memory.postings(batch), threshold)
-            table.append_any(alerts.join(table.read(), "account_id", "left_anti"), batch.notes())
-            table.fold()
+            new_alerts = alerts.join(theirs(table.read()), "account_id", "left_anti")
+            table.append_any(materialize(new_alerts), batch.notes())
         memory.remember(days, batch)
 
     feed.run(feed.read(spark).where(F.isnotnull("time_post")), handle, [table, memory.table])
@@ -89,7 +93,7 @@ class _WeekMemory:
     def __init__(self, spark: SparkSession, feed: Feed, accounts: Location, lookup: str):
         self.accounts = accounts
         self.lookup = read_lookup(spark, lookup)
-        self.table = Table(spark, f"{feed.progress}/day_totals", DAY_TOTALS)
+        self.table = ClusteredTable(spark, f"{feed.progress}/day_totals", DAY_TOTALS)
         self.measures = net_measures(HISTORICAL)
         self.totals = sums({name: F.col(name) for name in NET_MEASURES})
 
@@ -101,7 +105,7 @@ class _WeekMemory:
         rows = qualifying_rows(batch.rows, self.lookup, HISTORICAL).withColumns(self.measures)
         return rows.select(*DAY_KEY, "time_post", *NET_MEASURES)
 
-    def days_with(self, batch: Batch) -> DataFrame:
+    def days_with(self, batch: Batch, theirs: Narrowing) -> DataFrame:
         """The batch's day totals beside the remembered ones, with their account terms.
 
         New days have ``is_new`` set, and the ``arrived`` and ``rise`` that alerts need.
@@ -112,17 +116,11 @@ class _WeekMemory:
             F.sum(F.greatest(high_count(), F.lit(0))).alias("rise"),
             F.lit(True).alias("is_new"),
         )
-        remembered, accounts = narrowed_if_few(
-            batch.rows.select("account_id"),
-            self.table.read(),
-            read_accounts(self.table.spark, self.accounts),
-        )
-        days = new.unionByName(remembered, allowMissingColumns=True)
+        accounts = theirs(read_accounts(self.table.spark, self.accounts))
+        days = new.unionByName(theirs(self.table.read()), allowMissingColumns=True)
         terms = ["factor", "max_limit", "last_open", "early_open"]
         return with_account_terms(days, accounts, HISTORICAL).select(*days.columns, *terms)
 
     def remember(self, anchored_days: DataFrame, batch: Batch) -> None:
         new = anchored_days.where(F.col("is_new") & can_count(HISTORICAL))
         self.table.append_any(new, batch.notes())
-        if self.table.is_fragmented():
-            self.table.replace(self.table.read().groupBy(*DAY_KEY).agg(*self.totals))

@@ -8,8 +8,8 @@ from weekone.functions.dates import instant
 from weekone.functions.measures import is_credit, is_debit, is_watch_debit
 from weekone.functions.numbers import money_total
 from weekone.operators.changes import unseen_rows
-from weekone.operators.joins import narrowed_if_few
 from weekone.operators.lookup import with_groups
+from weekone.operators.pruning import narrowing
 from weekone.plans.ledger import with_accounts
 from weekone.rules import DAILY
 from weekone.schemas import LEDGER_WITH_GROUPS, MONEY_TOTAL, WORKING_LEDGER, schema_of
@@ -41,14 +41,14 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
     Copies share a posting time, so a batch is compared only with the stored rows posted since
     its oldest. In posting order those are next to none. Disorder costs time, but unlike with a
     watermark it loses no row. Rows without a posting time can come at any point, and are kept
-    apart for comparison.
+    apart for comparison. A batch writes only its own rows, so the table is plain Parquet.
     """
     groups = read_lookup(spark, lookup).distinct()
     table = Table(spark, target, LEDGER_WITH_GROUPS)
     untimed = Table(spark, f"{feed.progress}/untimed_rows", WORKING_LEDGER)
 
     def enriched(rows: DataFrame, batch: Batch) -> DataFrame:
-        (theirs,) = narrowed_if_few(batch.rows.select("account_id"), read_accounts(spark, accounts))
+        theirs = narrowing(batch.rows)(read_accounts(spark, accounts))
         joined = with_accounts(rows, materialize(theirs.distinct()), skewed_like=batch.rows)
         return with_groups(joined, groups)
 
@@ -61,10 +61,8 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
             rows = unseen_rows(batch.rows, _possible_originals(extent, table, untimed))
             newest = max(table.noted(_NEWEST_POSTING, ""), str(extent.newest or ""))
             table.append_any(enriched(rows, batch), {**batch.notes(), _NEWEST_POSTING: newest})
-            table.fold()
-        untimed.append_any(batch.rows.where(F.isnull("time_post")).distinct(), batch.notes())
-        if untimed.is_fragmented():
-            untimed.replace(untimed.read().distinct().orderBy("transaction_date", "transaction_id"))
+        without_time = batch.rows.where(F.isnull("time_post")).distinct()
+        untimed.append_any(without_time.sortWithinPartitions("transaction_date"), batch.notes())
 
     feed.run(feed.read(spark), handle, [table, untimed])
 

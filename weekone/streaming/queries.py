@@ -8,9 +8,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekone.jobs.inquiry import store_accounts
 from weekone.plans.alerts import ALERTS
 from weekone.schemas import FEATURES, LEDGER_WITH_GROUPS
 from weekone.scratch import scratch_folder
+from weekone.sources.clustered import ClusteredTable
 from weekone.sources.dataset import Dataset
 from weekone.sources.folders import Folder
 from weekone.sources.tables import KeyedTable, Table
@@ -25,24 +27,27 @@ def stream_daily_features(spark: SparkSession, data_dir: str, lateness_days: int
     """The daily job's rows, each emitted from the stream as soon as its week closed."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "stream-daily")
     tables = f"{work}/features", f"{work}/set_aside"
+    static = _static(data)
     for feed in _deliveries(data):
-        daily.emit_closed_weeks(spark, feed, *_static(data), *tables, lateness_days)
+        daily.emit_closed_weeks(spark, feed, *static, *tables, lateness_days)
     return Table(spark, f"{work}/features", FEATURES).read()
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table that continuous ingestion builds, without the feed's copies."""
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "stream-ingest")
+    static = _static(data)
     for feed in _deliveries(data):
-        ledger.ingest(spark, feed, *_static(data), target)
+        ledger.ingest(spark, feed, *static, target)
     return Table(spark, target, LEDGER_WITH_GROUPS).read()
 
 
 def stream_feature_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's historical features, kept current from the stream."""
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "stream-upserts")
+    static = _static(data)
     for feed in _deliveries(data):
-        historical.keep_features_current(spark, feed, *_static(data), target)
+        historical.keep_features_current(spark, feed, *static, target)
     return KeyedTable(spark, target, FEATURES).read()
 
 
@@ -57,13 +62,17 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_early_alerts(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
     """The moment each account's first-week count of high-risk transactions first got high."""
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "stream-alerts")
+    static = _static(data)
     for feed in _deliveries(data):
-        historical.raise_early_alerts(spark, feed, *_static(data), target, threshold)
-    return Table(spark, target, ALERTS).read()
+        historical.raise_early_alerts(spark, feed, *static, target, threshold)
+    return ClusteredTable(spark, target, ALERTS).read()
 
 
 def _static(data: Dataset) -> tuple[str, str]:
-    return data.path("card_accounts"), data.path("code_lookup")
+    """The accounts, newly stored so that a batch can read its own alone, and the lookup."""
+    accounts = scratch_folder(data.spark, "accounts")
+    store_accounts(data.spark, data.path("card_accounts"), accounts)
+    return accounts, data.path("code_lookup")
 
 
 def _deliveries(data: Dataset) -> Iterator[Feed]:
