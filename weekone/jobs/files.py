@@ -4,10 +4,14 @@ A location of lines is either the text files themselves, or a table of their raw
 name ends in ``.parquet``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
+from weekone.functions.cells import is_date_name
+from weekone.functions.spellings import COMMON_SPELLINGS
 from weekone.operators.joins import skew_safe_join
 from weekone.plans import historical
 from weekone.quality.extracts import draw_accounts
@@ -22,7 +26,16 @@ from weekone.schemas import (
 )
 from weekone.scratch import materialize
 from weekone.sources.inputs import Inputs, read_lookup, write_csv
-from weekone.sources.records import QA_HEADER, lookup_records, qa_records, read_lines, verdict
+from weekone.sources.records import (
+    QA_HEADER,
+    lookup_records,
+    qa_records,
+    read_lines,
+    split_lines,
+    verdict,
+    without_header,
+)
+from weekone.sources.spellings import detect_spellings, with_calendar_dates
 from weekone.sources.tables import Table, append_routed
 
 QA_TABLE = schema_of(QA_LINES["line_id"], *QA_ROWS)
@@ -43,6 +56,32 @@ def load_qa(spark: SparkSession, lines: str, target: str, quarantine: str) -> Da
     return append_routed(records, verdict(), tables)["accepted"]
 
 
+def convert_dates(
+    spark: SparkSession,
+    lines: str,
+    target: str,
+    quarantine: str,
+    spellings: Sequence[str] = COMMON_SPELLINGS,
+    header: Sequence[str] = QA_HEADER,
+) -> DataFrame:
+    """Append raw lines to a table, with their dates read in whichever way each file spells them.
+
+    Every column with ``date`` or ``Date`` in its name becomes a calendar date, and the other cells
+    stay text. Broken lines, and those with a date that does not fit their file's spelling, go to
+    the quarantine. Returns the spelling found for each file and column.
+    """
+    records = split_lines(without_header(read_lines(spark, lines, QA_LINES), header))
+    found = materialize(detect_spellings(records, header, spellings))
+    cells = {name.lower(): DateType() if is_date_name(name) else StringType() for name in header}
+    tables = {
+        "rejected": Table(spark, quarantine, QA_QUARANTINE),
+        "accepted": Table(spark, target, schema_of(*QA_LINES[:2], **cells)),
+    }
+    converted = with_calendar_dates(records, header, spellings, found)
+    append_routed(converted.toDF(*map(str.lower, converted.columns)), verdict(), tables)
+    return found
+
+
 def run_historical_from_qa(
     spark: SparkSession, lines: str, lookup: str, typed_rows: str, quarantine: str, target: str
 ) -> None:

@@ -49,8 +49,7 @@ def read_lines(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 def qa_records(lines: DataFrame) -> DataFrame:
     """Type the lines of QA extracts, skipping empty lines and headers."""
-    body = lines.where(~F.col("line_text").isin("", ",".join(QA_HEADER)))
-    return _typed_records(body, QA_HEADER, QA_ROWS)
+    return _typed_records(without_header(lines, QA_HEADER), QA_HEADER, QA_ROWS)
 
 
 def lookup_records(lines: DataFrame) -> DataFrame:
@@ -62,6 +61,22 @@ def lookup_records(lines: DataFrame) -> DataFrame:
     return _typed_records(filled.where(F.col("line_no") > header.line_no), names, LOOKUP)
 
 
+def without_header(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The lines that are neither empty nor exactly this header."""
+    return lines.where(~F.col("line_text").isin("", ",".join(header)))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``cells`` as text, an empty one as null; null if the quoting is broken."""
+    # Unquoting all cells in one step keeps the generated code small enough for the JVM to compile.
+    return lines.withColumn("cells", F.transform(split_record(F.col("line_text")), cell_text))
+
+
+def shape_faults(header: Sequence[str]) -> dict[str, Column]:
+    """The ways in which ``cells`` can fail to be a record under this header, by name."""
+    return {"broken_quoting": F.isnull("cells"), "wrong_cell_count": F.size("cells") != len(header)}
+
+
 def verdict() -> Column:
     """``accepted`` or ``rejected``."""
     return F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
@@ -77,13 +92,11 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 
 def _typed_records(lines: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
     """Cells that ``schema`` does not name are dropped, and date columns cut to calendar dates."""
-    cells = F.col("cells")
-    texts = {name: F.get(cells, header.index(name)) for name in schema.names}
-    faults = {"broken_quoting": cells.isNull(), "wrong_cell_count": F.size(cells) != len(header)}
+    texts = {name: F.get("cells", header.index(name)) for name in schema.names}
+    faults = shape_faults(header)
     faults |= {f"bad_{name}": F.isnull(name) & text.isNotNull() for name, text in texts.items()}
-    # Unquoting all cells in one step keeps the generated code small enough for the JVM to compile.
     return (
-        lines.withColumn("cells", F.transform(split_record(F.col("line_text")), cell_text))
+        split_lines(lines)
         .withColumns({field.name: cell_value(texts[field.name], field) for field in schema})
         .select(*lines.columns, *schema.names, first_label(faults).alias("reason"))
     )
