@@ -5,28 +5,27 @@ import logging
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from weekone.cli.options import add_options, arguments_for
-from weekone.jobs import catch_up, features, files, history, ledger_tables, refresh, upsert
+from weekone.jobs import (
+    catch_up,
+    features,
+    files,
+    history,
+    inquiry,
+    ledger_tables,
+    refresh,
+    upkeep,
+    upsert,
+)
 from weekone.models import risk, segments
 from weekone.queries import named_queries
 from weekone.session import build_session
-from weekone.sources.tables import stored_table
 from weekone.streaming import daily, historical, ledger
 
 log = logging.getLogger(__name__)
 
-
-def list_superseded(spark: SparkSession, table: str) -> None:
-    """Print the folders of a stored table that no read needs any more."""
-    stored = stored_table(spark, table)
-    if stored is None:
-        raise FileNotFoundError(f"there is no stored table at {table}")
-    for folder in stored.superseded():
-        print(folder)
-
-
 JOBS = {
     "historical": features.run_historical,
     "daily": features.run_daily,
@@ -44,12 +43,16 @@ JOBS = {
     "as-of": history.features_as_of,
     "load-lookup": files.load_lookup,
     "load-qa": files.load_qa,
+    "convert-dates": files.convert_dates,
     "qa-features": files.run_historical_from_qa,
     "qa-sample": files.export_sample,
     "validate": ledger_tables.validate,
     "enrich": ledger_tables.store_enriched,
     "account-days": ledger_tables.store_account_days,
     "extract": ledger_tables.extract_lookback,
+    "store-ledger": inquiry.store_ledger,
+    "store-accounts": inquiry.store_accounts,
+    "inquire": inquiry.inquire,
     "fit-scorecard": risk.fit_scorecard,
     "explain": risk.explain_scores,
     "holdout": risk.score_later_accounts,
@@ -63,7 +66,11 @@ JOBS = {
     "stream-alerts": historical.raise_early_alerts,
     "stream-ingest": ledger.ingest,
     "stream-totals": ledger.keep_group_totals,
-    "superseded": list_superseded,
+    "deliver": upkeep.deliver,
+    "compact-ledger": upkeep.compact_ledger,
+    "compact-table": upkeep.compact_table,
+    "compact-state": upkeep.compact_state,
+    "superseded": upkeep.list_superseded,
 }
 
 

@@ -30,16 +30,22 @@ HELP = {
     "accounts": "the account table",
     "age_gate": "leave out accounts that were not used by the end of the age limit",
     "age_limit_days": "greatest account age at which use counts as early",
+    "append": "add the rows to the table instead of replacing it",
     "backfill_date": "run date of the historical job",
     "baseline_before": "weeks that ended before this date form the baseline",
+    "buckets": "folders among which the accounts are divided",
     "built_at": "posting time up to which the stored features are built",
     "clean": "table for the rows that pass",
     "count": "number of segments",
+    "cutoff": "compact the rows dated before this day",
     "data_dir": "folder with one <table>.parquet for each table",
+    "delivery_days": "posting days on which a new delivery starts",
     "distinct_lookup": "count equal lookup rows once",
     "distinct_rows": "count equal ledger rows, and equal account rows, once",
     "files_per_batch": "most files to take in one batch",
     "first_run": "first run date",
+    "folds": "number of parts into which the accounts are split",
+    "header": "names of the files' columns, in order",
     "highest_percent": "highest cut-off, in percent",
     "horizons": "lengths of the observation periods, in days",
     "inbox": "folder in which ledger files arrive",
@@ -47,10 +53,11 @@ HELP = {
     "last_run": "last run date",
     "lateness_days": "days after its date by which a row must be posted",
     "ledger": "the transactions",
-    "ledger_dates": "how the ledger files spell dates, as a Spark datetime pattern",
+    "ledger_dates": "how the ledger files spell dates, as Spark datetime patterns",
     "lines": "CSV files, or a .parquet table of their raw lines",
     "lookup": "the code lookup, as .csv or Parquet",
     "lowest_percent": "lowest cut-off, in percent",
+    "max_age_months": "greatest age to which a cohort is followed",
     "may_share": "no account with a smaller share of the rows is listed",
     "model": "table that holds the model",
     "moving_anchor": "count the week from the first use after opening",
@@ -65,16 +72,19 @@ HELP = {
     "per_day": "accounts to list for each day",
     "period": "rewrite only the rows from the first of these dates through the second",
     "posted_before": "use only the rows posted before this time",
+    "posted_from": "use only the rows posted on or after this day",
     "progress": "folder for this stream's saved progress",
     "qualifying_groups": "transaction groups that count as use of the card",
     "quality": "table for the model's quality figures",
     "quarantine": "table for the rejected rows",
     "reasons": "most reasons to name for an account",
+    "rows_per_file": "most rows in one file",
     "run_date": "day of the run; the week it emits ended the day before",
     "run_dates": "dates of the daily runs, in order",
     "run_log": "the scheduler's log of daily runs",
     "seed": "fixes the random choices",
     "set_aside": "table for the rows that came too late",
+    "spellings": "candidate spellings of dates, such as 'd/M/yyyy'; the first wins a tie",
     "split_date": "train on the weeks that ended before this date",
     "subtract_credits": "subtract purchase credits instead of adding them",
     "table": "a table written by one of the jobs",

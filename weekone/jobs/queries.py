@@ -6,14 +6,28 @@ and returns what was stored. The warehouse queries use an embedded database as t
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
 from weekone.functions.dates import each_day
-from weekone.jobs import catch_up, features, files, history, ledger_tables, refresh, upsert
-from weekone.schemas import FEATURES
+from weekone.functions.spellings import COMMON_SPELLINGS
+from weekone.jobs import (
+    catch_up,
+    features,
+    files,
+    history,
+    inquiry,
+    ledger_tables,
+    refresh,
+    upkeep,
+    upsert,
+)
+from weekone.monitoring import review
+from weekone.plans import daily
+from weekone.schemas import FEATURES, WORKING_NAMES
 from weekone.scratch import materialize, scratch_folder
 from weekone.sources.columns import literal_rows
 from weekone.sources.dataset import Dataset
@@ -25,6 +39,8 @@ APPENDED_RUNS = (*each_day(date(2024, 3, 3), date(2024, 3, 9)), date(2024, 3, 8)
 MERGED_RUNS = (date(2024, 3, 8), date(2024, 3, 9), date(2024, 3, 7), date(2024, 3, 8))
 FIRST_SCHEDULED_RUN = date(2023, 10, 6)
 LAST_REFRESH = datetime(2024, 3, 6)
+DELIVERY_DAYS = (date(2023, 10, 1), date(2024, 1, 1), date(2024, 3, 2))
+COMPACTION_CUTOFF = date(2024, 3, 1)
 
 
 def historical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +153,14 @@ def qa_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_qa(spark, lines, f"{work}/rows", f"{work}/quarantine")
 
 
+def date_spelling_detection(
+    spark: SparkSession, data_dir: str, spellings: Sequence[str] = COMMON_SPELLINGS
+) -> DataFrame:
+    """How each QA extract spells each of its date columns, found while converting them."""
+    work, lines = scratch_folder(spark, "spellings"), Dataset(spark, data_dir).path("qa_lines")
+    return files.convert_dates(spark, lines, f"{work}/rows", f"{work}/quarantine", spellings)
+
+
 def qa_file_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical features, computed from the QA extracts in place of the warehouse tables."""
     work, data = scratch_folder(spark, "qa-features"), Dataset(spark, data_dir)
@@ -183,6 +207,39 @@ def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_tables.validate(spark, inputs, f"{work}/clean", f"{work}/quarantine")
 
 
+def account_inquiry(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    account_ids: Sequence[int] | None = None,
+    per_day: int = 10,
+) -> DataFrame:
+    """The whole history of the accounts that a daily run sends to review, or of given ones."""
+    table, data = scratch_folder(spark, "inquiry"), Dataset(spark, data_dir)
+    inquiry.store_ledger(spark, data.path("card_transactions"), table)
+    if account_ids is None:
+        # One run has one cohort, so its queue has at most ``per_day`` rows.
+        queue = review.queue(daily.features(data.portfolio(), run_date), per_day)
+        account_ids = [row.account_id for row in queue.collect()]
+    return inquiry.inquire(spark, table, data.path("code_lookup"), run_date, account_ids)
+
+
+def ledger_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    delivery_days: Sequence[date] = DELIVERY_DAYS,
+    cutoff: date = COMPACTION_CUTOFF,
+) -> DataFrame:
+    """The stored ledger after several deliveries, with its past compacted before the last one."""
+    table, ledger = scratch_folder(spark, "ledger"), Dataset(spark, data_dir).inputs().ledger
+    *earlier, last = pairwise([None, *sorted(delivery_days), None])
+    for posting_days in earlier:
+        upkeep.deliver(spark, ledger, table, *posting_days)
+    upkeep.compact_ledger(spark, table, cutoff)
+    upkeep.deliver(spark, ledger, table, *last)
+    return upkeep.ledger_table(spark, table).read().withColumnsRenamed(WORKING_NAMES)
+
+
 def warehouse_lookback_extract(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
