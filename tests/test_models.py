@@ -13,7 +13,7 @@ from tests.support import risky
 from tests.support.build import feature_row
 from tests.support.compare import assert_same_rows, stated
 from weekone.defaults import FIRST_RUN, RUN_DATE
-from weekone.models import decisions, outliers, queries, risk, scorecard, segments
+from weekone.models import ablation, decisions, outliers, queries, risk, scorecard, segments
 from weekone.models.scaling import Scaling
 from weekone.schemas import FEATURES, MODEL_INPUTS
 from weekone.sources.columns import literal_rows
@@ -49,8 +49,9 @@ def scaled(rows: pd.DataFrame, like: pd.DataFrame) -> np.ndarray:
     return (values - basis.mean(axis=0)) / basis.std(axis=0)
 
 
-def newton_weights(training: pd.DataFrame, penalty=0.005) -> np.ndarray:
-    x = np.insert(scaled(training, training), 0, 1, axis=1)
+def newton_weights(training: pd.DataFrame, penalty=0.005, left_out=None) -> np.ndarray:
+    used = [name != left_out for name in MODEL_INPUTS]
+    x = np.insert(scaled(training, training) * used, 0, 1, axis=1)
     ridge, weights = np.diag([0] + [2 * penalty] * 6), np.zeros(7)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -294,3 +295,33 @@ def test_a_score_exactly_at_a_cutoff_is_declined(spark):
         rows.select("cutoff_percent", "declined_accounts", "kept_bad_rate"),
         [(29, 2, None), (30, 1, 1.0), (57, 1, 1.0), (58, 0, 1.0)],
     )
+
+
+def test_ablation_equals_separate_fits_on_the_other_folds(spark, risky_data, history):
+    def losses(training: pd.DataFrame, test: pd.DataFrame, left_out: str) -> list[float]:
+        intercept, *weights = newton_weights(training, left_out=left_out)
+        odds = [(intercept + scaled(rows, training) @ weights, rows) for rows in (training, test)]
+        return [np.mean(np.logaddexp(0, z) - rows.went_bad.to_numpy() * z) for z, rows in odds]
+
+    known, expected = history.dropna(subset="went_bad"), []
+    for fold in range(5):
+        sides = known[known.index % 5 != fold], known[known.index % 5 == fold]
+        for left_out in ("none", *MODEL_INPUTS):
+            own = losses(*sides, left_out)
+            ratio = own[1] / losses(*sides, "none")[1]
+            expected.append((fold, left_out, *map(len, sides), *own, ratio))
+
+    assert_same_rows(queries.feature_ablation(spark, risky_data.folder), expected)
+
+
+def test_ablation_skips_folds_without_a_model_and_fails_before_convergence(spark):
+    # Fold 1 is empty, and fold 2, which the negative id falls in, has the only bad account.
+    rows = [feature_row(n, "2024-03-07", 0, n, 0, 0, 0) for n in (0, 3, 4, 5, 7, -3)]
+    labelled = literal_rows(spark, rows, FEATURES).withColumn("went_bad", F.col("account_id") < 0)
+
+    found = ablation.cross_validate(labelled)
+
+    constant = found.where("left_out = 'fwnumcash'").select("fold", "test_accounts", "loss_ratio")
+    assert_same_rows(constant, [(0, 2, 1.0), (3, 1, 1.0), (4, 1, 1.0)])
+    with pytest.raises(scorecard.NotConverged):
+        ablation.cross_validate(labelled, max_steps=2)

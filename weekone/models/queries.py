@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, LAST_RUN, RUN_DATE
-from weekone.models import bands, decisions, evidence, outliers, risk, scorecard, segments
+from weekone.models import ablation, bands, decisions, evidence, outliers, risk, scorecard, segments
 from weekone.models.scorecard import Scorecard
 from weekone.plans import daily, historical
 from weekone.scratch import materialize, scratch_folder
@@ -38,6 +38,13 @@ def logistic_scorecard(
     return risk.fit_scorecard(spark, *_sources(spark, data_dir), model, penalty)
 
 
+def feature_ablation(
+    spark: SparkSession, data_dir: str, folds: int = 5, penalty: float = scorecard.PENALTY
+) -> DataFrame:
+    """The scorecard's cross-validated loss with all six features, and without each in turn."""
+    return ablation.cross_validate(_labelled_features(spark, data_dir), folds, penalty)
+
+
 def score_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
     """The features that raise each account's risk most, as a declined customer must be told."""
     return _with_scorecard(spark, data_dir, partial(decisions.reasons, count=reasons))
