@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weekone.defaults import FIRST_RUN, LAST_RUN
-from weekone.monitoring import profiles, review, sketches
+from weekone.monitoring import profiles, review, sketches, vintages
 from weekone.plans import daily, historical
 from weekone.sources.dataset import Dataset
 
@@ -50,6 +50,18 @@ def watchlist_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.merchant_codes(data.portfolio(), data.read("account_outcomes"))
 
 
+def vintage_curves(
+    spark: SparkSession,
+    data_dir: str,
+    max_age_months: int = 12,
+    observed_until: date = date(2024, 6, 30),
+) -> DataFrame:
+    """Each monthly cohort's write-offs as it ages, to compare cohorts at equal age."""
+    data = Dataset(spark, data_dir)
+    outcomes = data.read("account_outcomes")
+    return vintages.curves(data.portfolio(), outcomes, max_age_months, observed_until)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated portfolio-wide quantiles of the features, to set caps and cut-offs."""
     return sketches.feature_quantiles(_features(spark, data_dir))
