@@ -3,14 +3,22 @@
 import re
 import string
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import cache
 from itertools import combinations
-from math import log10
+from math import exp, hypot, log, log10
+from random import Random
 
 import numpy as np
+import regex
 import tiktoken
+import zstandard
 
+from weekone.llm.decontamination.templates import COMMON_WORDS, NUMBER_WORDS, UNIT_WORDS
 from weekone.llm.inputs import default_vocabulary
+from weekone.llm.pitman_yor import Model, Process
+from weekone.llm.toxicity import Training
+from weekone.llm.toxicity.identities import Swapper
 
 WHITE_SPACE = " \t\n\v\f\r"
 END = " "
@@ -92,6 +100,21 @@ def base_measures(text: str | None) -> tuple:
     )
 
 
+def band_verdict(text: str | None, bands: tuple) -> tuple:
+    """The chunks, the repetitive and the incompressible ones, and whether the text is kept."""
+
+    def side(part: str) -> int:
+        lengths, *limits = zip(*bands)
+        lowest, highest = (np.interp(log(len(part)), np.log(lengths), own) for own in limits)
+        ratio = len(zstandard.compress(part.encode(), 3)) / len(part.encode())
+        return -1 if ratio < lowest else int(ratio > highest)
+
+    ends = range(1024, len(text) + 1024, 1024) if len(text or "") >= 1024 else []
+    sides = Counter(side(text[:end][-1024:]) for end in ends)
+    is_sound = not base_measures(text)[-1] and side(text) == 0
+    return len(ends), sides[-1], sides[1], is_sound and 100 * sides[0] >= 70 * len(ends)
+
+
 def unigram_scores(texts: list[str | None], training: list[str | None]) -> list[tuple]:
     """For each text: its tokens, the known ones, all training tokens and the add-half score."""
     counts = Counter(token for text in training for token in [*lower_case_words(text), END])
@@ -162,3 +185,171 @@ def collocations(rows: list[tuple], min_count: int, top: int | None) -> list[tup
     for listed in found.values():
         listed.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
     return [(lang, n, *row) for lang in found for n, row in enumerate(found[lang][:top], 1)]
+
+
+class Restaurant:
+    """A Chinese restaurant that knows the size of each table, over a parent or a uniform chance."""
+
+    def __init__(self, process: Process, parent: "Restaurant | float", random: Random):
+        self.discount, self.strength = process.discount, process.strength
+        self.parent, self.random = parent, random
+        self.sizes, self.customers, self.tables = defaultdict(list), 0, 0
+
+    def chance(self, dish: str) -> float:
+        own = sum(self.sizes[dish]) - self.discount * len(self.sizes[dish])
+        return (own + self.new_table(dish)) / (self.strength + self.customers)
+
+    def new_table(self, dish: str) -> float:
+        base = self.parent.chance(dish) if isinstance(self.parent, Restaurant) else self.parent
+        return (self.strength + self.discount * self.tables) * base
+
+    def seat(self, dish: str) -> None:
+        sizes = self.sizes[dish]
+        odds = [*(size - self.discount for size in sizes), self.new_table(dish)]
+        [table] = self.random.choices(range(len(odds)), odds)
+        if table == len(sizes):
+            sizes.append(0)
+            self.tables += 1
+            if isinstance(self.parent, Restaurant):
+                self.parent.seat(dish)
+        sizes[table] += 1
+        self.customers += 1
+
+    def unseat(self, dish: str) -> None:
+        sizes = self.sizes[dish]
+        [table] = self.random.choices(range(len(sizes)), sizes)
+        sizes[table] -= 1
+        self.customers -= 1
+        if not sizes[table]:
+            del sizes[table]
+            self.tables -= 1
+            if isinstance(self.parent, Restaurant):
+                self.parent.unseat(dish)
+
+
+def pitman_yor_scores(texts: list[str], training: list[str], model: Model, sweeps: int) -> list:
+    """Each text's log10 probability, by predictions averaged over the later half of the sweeps."""
+
+    def pairs(text: str) -> list[tuple]:
+        return windows([END, *lower_case_words(text), END], 2)
+
+    customers, random = [pair for text in training for pair in pairs(text)], Random(0)
+    parent = Restaurant(model.parent, 1 / (len({dish for _, dish in customers}) + 1), random)
+    contexts = defaultdict(lambda: Restaurant(model.contexts, parent, random))
+    chances = {pair: [] for text in texts for pair in pairs(text)}
+    for sweep in range(sweeps):
+        for context, dish in customers:
+            if sweep:
+                contexts[context].unseat(dish)
+            contexts[context].seat(dish)
+        for (context, dish), own in chances.items():
+            own.append(contexts[context].chance(dish))
+    logs = {pair: log10(np.mean(own[sweeps // 2 :])) for pair, own in chances.items()}
+    return [sum(map(logs.get, pairs(text))) for text in texts]
+
+
+def toxicity_features(text: str) -> dict[str, float]:
+    """The strengths of an ASCII text's words and of their beginnings, which end in a hyphen."""
+    found = set(re.findall("[a-z0-9]+", text.lower()))
+    beginnings = [f"{word[:size]}-" for word in found for size in range(4, 11) if size <= len(word)]
+    return {name: n / hypot(1, (n - 1) / 8) for name, n in Counter([*found, *beginnings]).items()}
+
+
+def hazard(features: dict[str, float], weights: dict[str, float]) -> float:
+    return sum(weight * features.get(name, 0) for name, weight in weights.items())
+
+
+def toxicity_objective(examples: list[tuple], training: Training) -> tuple[list[str], Callable]:
+    """For rows of text and label: the telling features, and the cost of weights and a base."""
+    rows = [(toxicity_features(text), toxic) for text, toxic in examples]
+    share, counts, penalties = np.mean([row[1] for row in rows]), (Counter(), Counter()), {}
+    for features, toxic in rows:
+        counts[toxic].update(features)
+    for name, toxic in counts[1].items():
+        both = toxic + counts[0][name]
+        sides = (toxic, share), (counts[0][name], 1 - share)
+        evidence = sum(2 * seen * log(seen / both / usual) for seen, usual in sides if seen)
+        if toxic > share * both and evidence >= training.min_evidence:
+            penalties[name] = 1 + (training.chance_evidence / evidence) ** 4
+    swapper = Swapper(training.identity_terms)
+    pairs = [pair for text, _ in examples for pair in swapper.pairs(text)]
+    swaps = [[*map(toxicity_features, pair)] for pair in pairs]
+
+    def objective(weights: dict[str, float], base: float) -> float:
+        hazards = [(base + hazard(features, weights), toxic) for features, toxic in rows]
+        loss = sum(-log(1 - exp(-own)) if toxic else own for own, toxic in hazards)
+        changes = sum((hazard(one, weights) - hazard(other, weights)) ** 2 for one, other in swaps)
+        return loss + training.pairing * changes / 2 + hazard(penalties, weights)
+
+    return list(penalties), objective
+
+
+def template_tokens(text: str, verbatim: bool) -> list[tuple]:
+    """Each token's shape, its value if it is a slot, and whether it surely is one."""
+    tokens, end, units = [], 0, UNIT_WORDS.split()
+    for match in regex.finditer(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", text):
+        word, gap, end = match[0].lower(), text[end : match.start()], match.end()
+        if verbatim:
+            shape = word
+        elif word[0] in string.digits or word in NUMBER_WORDS.split():
+            shape = "NUMBER"
+        elif word in units or word.removesuffix("s") in units:
+            shape, word = "UNIT", word if word in units else word[:-1]
+        else:
+            shape = "NAME" if word != match[0] and word not in COMMON_WORDS.split() else word
+        if shape == word:
+            tokens.append((shape, None, False))
+        elif tokens and tokens[-1][0] == shape and len(gap) == 1:
+            tokens[-1] = shape, tuple(sorted([*tokens[-1][1], word])), True
+        else:
+            leads = not tokens or re.search("[.!?:\n]", gap)
+            tokens.append((shape, (word,), not (shape == "NAME" and leads)))
+    return tokens
+
+
+def leaks(texts: list[str], items: list[str]) -> set[tuple[int, int, bool]]:
+    """The text, the item and whether its values differ, from trying each item at every place."""
+    found = set()
+    for verbatim in (True, False):
+        documents = [template_tokens(text, verbatim) for text in texts]
+        read = [template_tokens(item, verbatim) for item in items]
+        shapes = [tuple(token[0] for token in tokens) for tokens in read]
+        sharing = Counter(w for shape in set(shapes) for w in windows(shape, min(8, len(shape))))
+        seen = set()
+        for number, (item, shape) in enumerate(zip(read, shapes)):
+            values = [token[1] for token in item]
+            form = shape, tuple(map(values.index, values))
+            can_vary = len(item) >= 5 and values.count(None) >= 3 and any(t[2] for t in item)
+            if item and (verbatim or (can_vary and form not in seen)):
+                seen.add(form)
+                leaking = (_leaks_in(document, item, sharing, verbatim) for document in documents)
+                found |= {(text, number, not verbatim) for text, does in enumerate(leaking) if does}
+    return found
+
+
+def _leaks_in(document: list[tuple], item: list[tuple], sharing: Counter, verbatim: bool) -> bool:
+    width = min(8, len(item))
+    wanted, present = (windows([token[0] for token in side], width) for side in (item, document))
+    if set(wanted).isdisjoint(present) or len(document) > len(item) < 3:
+        return False
+
+    def covered(places) -> set[int]:
+        return {place + offset for place in places for offset in range(width)}
+
+    places, rarest = range(len(wanted)), min(map(sharing.get, wanted))
+    own = covered(places) - covered(place for place in places if sharing[wanted[place]] > 4)
+    telling = [p for p in places if (covered([p]) & own if own else sharing[wanted[p]] == rarest)]
+    for shift in range(-len(wanted), len(present)):
+        matched = [p for p in telling if p + shift >= 0 and present[p + shift :][:1] == [wanted[p]]]
+        has_own = len(covered(matched) & own) >= min(13, 0.8 * len(own))
+        enough = has_own if own else matched == telling
+        pairs = [(item[place], document[place + shift]) for place in covered(matched)]
+        bindings = {(ours[1], theirs[1]) for ours, theirs in pairs if ours[1]}
+        is_variant = (
+            any(ours[2] and ours[1] != theirs[1] for ours, theirs in pairs)
+            and sum(ours[1] is None for ours, _ in pairs) >= 3
+            and min(len(set(side)) for side in zip(*bindings)) >= 0.8 * len(bindings)
+        )
+        if enough and (verbatim or is_variant):
+            return True
+    return False

@@ -13,9 +13,11 @@ from tests.llm.corpus import ODD_TEXTS, numbered, table, with_extra, word_list
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_text
 from weekone.llm import queries
+from weekone.llm.common.arrays import mix
 from weekone.llm.inputs import read_corpus_table
 from weekone.llm.pitman_yor import Model, Process, score_documents
-from weekone.llm.pitman_yor.seating import Chance, Dishes, Parent
+from weekone.llm.pitman_yor.seating import Chance, Parent
+from weekone.llm.pitman_yor.stirling import by_integral, log_stirling
 
 BASE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 KEYS = np.arange(20_000, dtype=np.uint64)
@@ -23,12 +25,11 @@ KEYS = np.arange(20_000, dtype=np.uint64)
 
 def table_chances(customers: int, discount: float, rate: float) -> np.ndarray:
     """The chances of 0, 1, 2, ... tables, from seating one customer after the other."""
-    weights = np.array([0.0, 1.0])
+    logs = np.array([-np.inf, 0.0])
     for seated in range(1, customers):
-        joining = weights * (seated - discount * np.arange(len(weights)))
-        weights = np.append(joining, 0) + np.append(0, weights * rate)
-        weights /= weights.sum()
-    return weights
+        joining = logs + np.log(seated - discount * np.arange(len(logs)))
+        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, logs + np.log(rate)))
+    return np.exp(logs - np.logaddexp.reduce(logs))
 
 
 def test_the_query_counts_like_brute_force_and_beats_unigrams_on_held_out_text(spark, sample_dir):
@@ -46,19 +47,35 @@ def test_the_query_counts_like_brute_force_and_beats_unigrams_on_held_out_text(s
     assert plan_text(scores).partition("== Initial Plan ==")[0].count("MapInArrow") == 1
 
 
-@pytest.mark.parametrize(
-    ("customers", "rate"), [(2, 0.3), (7, 2.0), (128, 30.0), (400, 0.5), (400, 200.0), (900, 9e3)]
-)
+@pytest.mark.parametrize(("discount", "digits"), [(0.1, 8), (0.5, 8), (0.85, 8), (0.95, 5)])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount, digits):
+    tables = np.arange(1, 501)
+    customers = np.full(len(tables), 500)
+
+    expected = log_stirling(discount, customers, tables)
+    assert by_integral(discount, customers, tables) == pytest.approx(expected, abs=10**-digits)
+
+    many = 10**7
+    tables = np.array([2, 50, 10**3, 10**5, 10**6, 5 * 10**6, many - 1000, many - 1, many])
+    opening, joining, both = (
+        log_stirling(discount, np.full(len(tables), many + more), tables - fewer)
+        for more, fewer in [(0, 1), (0, 0), (1, 0)]
+    )
+    expected = np.logaddexp(opening, joining + np.log(many - discount * tables)) - np.log(many)
+    assert both == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("customers", [2, 3, 7, 128, 900, 5000])
+@pytest.mark.parametrize("rate", [1e-4, 0.5, 30.0, 400.0, 9e3, 1e7])
 def test_tables_are_drawn_as_the_restaurant_would_seat_them(customers, rate):
-    chances = table_chances(customers, 0.8, rate)
-    mean = chances @ np.arange(len(chances))
-    deviation = np.sqrt(chances @ (np.arange(len(chances)) - mean) ** 2)
+    draws = 4000
+    counts, rates = np.full(draws, customers), np.full(draws, rate)
 
-    dishes = Dishes(Process(0.8, 1.0), np.full(len(KEYS), customers), KEYS, seed=1)
-    drawn = dishes.reseat(np.full(len(KEYS), rate))
+    drawn = Process(0.8, 1.0).draw_tables(counts, rates, KEYS[:draws], seed=1)
 
-    assert drawn.mean() == pytest.approx(mean, abs=deviation * (0.03 if customers <= 128 else 0.15))
-    assert drawn.std() == pytest.approx(deviation, rel=0.03 if customers <= 128 else 0.15)
+    shares = np.bincount(drawn, minlength=customers + 1) / draws
+    # By chance, Kolmogorov's distance exceeds this once in ten thousand samples.
+    assert abs(np.cumsum(shares - table_chances(customers, 0.8, rate))).max() < 2.23 / draws**0.5
 
 
 @pytest.mark.parametrize("shape", [0.3, 2.0, 500.0])
@@ -69,18 +86,35 @@ def test_keyed_gamma_draws_have_the_right_moments(shape):
 
 
 def test_the_parent_matches_the_mean_over_all_seatings():
-    model = Model(parent=Process(0.5, 2.0), parent_sweeps=6000)
+    model, customers = Model(parent=Process(0.5, 2.0), samples=1500), np.array([0, 3, 9])
     few, many = table_chances(3, 0.5, 1 / 3), table_chances(9, 0.5, 1 / 3)
     seatings = [(one, other) for one in range(1, 4) for other in range(1, 10)]
     odds = [few[a] * many[b] * prod(2 + 0.5 * n for n in range(a + b)) for a, b in seatings]
     one, other = np.average(seatings, axis=0, weights=odds)
     new = (2 + 0.5 * (one + other)) / 3
 
-    weights = Parent.sample(model, np.array([3, 9]), np.array([1, 1])).weights(np.array([0, 3, 9]))
+    parent, weights = None, np.zeros(3)
+    for sweep in range(model.samples):
+        tables = model.seat_parent(parent, customers, mix(KEYS[:3]), sweep)
+        parent = Parent(2, 12, tables.sum())
+        weights += model.parent_weights(parent, customers, tables) / model.samples
 
     assert weights == pytest.approx([new, new + 3 - one / 2, new + 9 - other / 2], rel=0.03)
 
 
+def test_scores_match_those_of_reseating_one_customer_after_the_other(spark):
+    random, words, model = Random(2), word_list(120, 3), Model(burn_in=3, samples=4)
+    odds = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [" ".join(random.choices(words, odds, k=25) + ["so", "on"] * 10) for _ in range(70)]
+
+    scores = score_documents(numbered(spark, texts), F.col("doc_id") < 60, model).toArrow()
+
+    expected = plain.pitman_yor_scores(texts, texts[:60], model, sweeps=80)
+    found = scores.sort_by("doc_id")["score"].to_pylist()
+    assert found == pytest.approx(expected, rel=0.02)
+    assert sum(found) == pytest.approx(sum(expected), rel=0.005)
+
+
 def test_probabilities_of_all_texts_add_up_to_one(spark):
     random = Random(0)
     training = [" ".join(["a"] * random.choice([0, 0, 1, 1, 2, 3])) for _ in range(400)]

@@ -18,6 +18,9 @@ from weekone.llm.pitman_yor import packets
 # Ends every text, and is the context of every text's first token.
 END = GOLDEN
 
+# A shard has a key to add up for about every seventh token, so one group can serve several.
+SHARDS_PER_GROUP = 4
+
 SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,6 +42,10 @@ class Placement:
     split_contexts: np.ndarray
     parts: np.ndarray
 
+    @property
+    def groups(self) -> int:
+        return self.shards // SHARDS_PER_GROUP + 1
+
     def is_split(self, contexts: np.ndarray) -> np.ndarray:
         return HashSet(self.split_contexts).holds(contexts)
 
@@ -94,7 +101,7 @@ def ask(block: int, rows: pa.RecordBatch, placement: Placement) -> pa.Table:
     return packets.send(block, [*questions, (block, memo)])
 
 
-def add_up(key: tuple[pa.Scalar], memos: pa.Table, answers: pa.Table) -> pa.Table:
+def add_up(key: tuple[pa.Scalar, ...], memos: pa.Table, answers: pa.Table) -> pa.Table:
     """The ``SCORES`` of a block's documents; nothing for a shard's address."""
     if key[0].as_py() >= 0:
         return SCORES.empty_table()

@@ -1,39 +1,67 @@
 """The context restaurants of one shard: sampling their seating, and predicting from it.
 
-A shard keeps nothing between phases. It is rebuilt from the blocks' questions, and the state of the
-chain is in the totals of the phase before. Its random numbers follow from the words, so neither a
-retry nor another number of shards changes a result.
+The state of the chain is in the totals of the sweep before: given those, a new seating does not
+depend on the old one. Random numbers follow from the words, so a sweep can be replayed, and neither
+a retry nor another number of shards changes a result.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from weekone.llm.common.arrays import GOLDEN, bounds_of, mix
-from weekone.llm.pitman_yor import packets, tallies
+from weekone.llm.pitman_yor import packets
 from weekone.llm.pitman_yor.blocks import Placement
-from weekone.llm.pitman_yor.seating import Chance, Dishes, Model, Parent
-
-# A restaurant with this many customers may lie in several shards. Its number of tables, which
-# hardly varies at that size, is brought up to date between phases instead of between sweeps.
-LARGE_RESTAURANT = 10_000
-
-# A shard has a key for about every seventh token, so one group can add up those of several.
-SHARDS_PER_TALLY = 4
-
-
-@dataclass(frozen=True)
-class Totals:
-    """What all shards know together, for this shard's words and its shared restaurants."""
-
-    parent_weights: np.ndarray
-    all_parent_weights: float
-    customers: np.ndarray
-    mean_tables: np.ndarray
-    tokens: int
-    vocabulary: int
+from weekone.llm.pitman_yor.seating import Chance, Draw, Model
+from weekone.llm.pitman_yor.tallies import (
+    CUSTOMERS,
+    SERVING,
+    TABLES,
+    TOKENS,
+    Tally,
+    Totals,
+    keys_of,
+)
+
+
+class Crowds(NamedTuple):
+    """The pairs with several customers. A sweep reads no others, as one alone has one table."""
+
+    words: np.ndarray
+    contexts: np.ndarray
+    pair_word: np.ndarray
+    pair_context: np.ndarray
+    counts: np.ndarray
+
+    def keys(self) -> np.ndarray:
+        return np.append(keys_of(SERVING, self.words), keys_of(TABLES, self.contexts))
+
+    def sums(self, tables: np.ndarray) -> np.ndarray:
+        return np.append(_sums(self.pair_word, tables), _sums(self.pair_context, tables))
+
+    def reseat(self, model: Model, before: Totals, sweep: int) -> np.ndarray:
+        """Each pair's tables, after drawing the parent's probabilities and the auxiliaries."""
+        process, words = model.contexts, before[: len(self.words)]
+        weights = model.parent_weights(words.parent, words.sums, words.parent_tables)
+        masses = Chance(self.words, model.seed_of(sweep, Draw.PARENT)).gamma(weights)
+        chances = masses / (model.parent.strength + words.parent.customers)
+        shapes = process.strength / process.discount + before.sums[len(self.words) :]
+        auxiliaries = Chance(self.contexts, model.seed_of(sweep, Draw.AUXILIARY)).gamma(shapes)
+        rates = process.discount * auxiliaries[self.pair_context] * chances[self.pair_word]
+        pairs = _pair_hashes(self.contexts[self.pair_context], self.words[self.pair_word])
+        return process.draw_tables(self.counts, rates, pairs, model.seed_of(sweep, Draw.TABLES))
+
+
+def report(
+    shard: int, stored: pa.Table, replies: pa.Table, model: Model, groups: int, sweep: int
+) -> pa.Table:
+    """A shard's sums after one more sweep over its ``stored`` crowds."""
+    crowds = Crowds(*packets.receive(stored)[shard])
+    tally = Tally(crowds.keys(), groups)
+    before = tally.totals(*packets.end_to_end(packets.receive(replies)))
+    sums = tally.dealt(crowds.sums(crowds.reseat(model, before, sweep)))
+    return packets.send(shard, ((to, [*own, np.array(before.parent)]) for to, own in sums.items()))
 
 
 class Shard:
@@ -49,109 +77,87 @@ class Shard:
         self._entry_bounds = bounds_of(run_lengths)[self._run_bounds]
 
         self._contexts, self._run_context = np.unique(contexts, return_inverse=True)
-        keys = mix(np.repeat(contexts, run_lengths) * GOLDEN + dishes)
-        self._pairs, self._entry_pair = np.unique(keys, return_inverse=True)
-        entry = np.empty(len(self._pairs), np.int64)
+        keys = _pair_hashes(np.repeat(contexts, run_lengths), dishes)
+        pairs, self._entry_pair = np.unique(keys, return_inverse=True)
+        entry = np.empty(len(pairs), np.int64)
         entry[self._entry_pair] = np.arange(len(keys))
         self._pair_context = np.repeat(self._run_context, run_lengths)[entry]
         self._words, self._pair_word = np.unique(dishes[entry], return_inverse=True)
         self._counts = _sums(self._entry_pair, counts)
         self._customers = _sums(self._pair_context, self._counts)
 
-        is_shared = placement.is_split(self._contexts) | (self._customers >= LARGE_RESTAURANT)
-        self._shared = np.flatnonzero(is_shared)
-        tallied = [
-            tallies.keys_of(tallies.SERVING, self._words),
-            tallies.keys_of(tallies.CUSTOMERS, self._contexts[self._shared]),
-            tallies.keys_of(tallies.TABLES, self._contexts[self._shared]),
-            tallies.keys_of(tallies.TOKENS, np.zeros(1, np.uint64)),
-        ]
-        groups = placement.shards // SHARDS_PER_TALLY + 1
-        self._tally = tallies.Tally(np.concatenate(tallied), groups)
+        crowded = np.flatnonzero(self._counts > 1)
+        self._crowded = crowded[np.argsort(self._pair_context[crowded], kind="stable")]
+        words, word_of = np.unique(self._pair_word[self._crowded], return_inverse=True)
+        busy, context_of = np.unique(self._pair_context[self._crowded], return_inverse=True)
+        dishes, counts = self._words[words], self._counts[self._crowded]
+        self._crowds = Crowds(dishes, self._contexts[busy], word_of, context_of, counts)
+
+        # Any other restaurant lies wholly in this shard and has a table for each customer.
+        self._tallied = np.union1d(busy, np.flatnonzero(placement.is_split(self._contexts)))
+        tallied, everything = self._contexts[self._tallied], np.zeros(1, np.uint64)
+        kinds = {SERVING: self._words, TABLES: tallied, CUSTOMERS: tallied, TOKENS: everything}
+        self._keys = np.concatenate([keys_of(*kind) for kind in kinds.items()])
+        self._moves = np.zeros(len(self._keys), bool)
+        self._moves[words] = True
+        self._moves[len(self._words) + np.searchsorted(self._tallied, busy)] = True
+        self._whole = Tally(self._keys, placement.groups)
+        self._moving = Tally(self._crowds.keys(), placement.groups)
 
     def first_report(self) -> pa.Table:
-        """The tallies of the seating that the chain starts from."""
-        tables = self._model.contexts.first_tables(self._counts)
-        return self._report(tables, tables * self._model.samples, with_keys=True)
-
-    def report(self, replies: pa.Table, phase: int) -> pa.Table:
-        """The tallies after the sweeps of a phase, given the replies to the report before."""
-        return self._report(*self._sweep(phase, self._totals(replies)), with_keys=False)
+        """To the groups, the keys and the chain's first sums; to the shard itself, its crowds."""
+        alone = self._counts == 1
+        settled = [
+            _sums(self._pair_word, alone),
+            _sums(self._pair_context, alone)[self._tallied],
+            self._customers[self._tallied],
+            [self._counts.sum()],
+        ]
+        fixed = self._whole.dealt(self._keys, np.concatenate(settled), self._moves)
+        tables = self._model.contexts.first_tables(self._crowds.counts)
+        moving = self._moving.dealt(self._crowds.sums(tables))
+        reports = [(to, fixed[to] + moving[to]) for to in fixed]
+        return packets.send(self._number, [*reports, (self._number, self._crowds)])
 
     def answer(self, replies: pa.Table) -> pa.Table:
         """To each block: its pairs' log10 probabilities, its contexts' counts and corpus sizes.
 
-        ``replies`` are those of the last two phases, told apart by ``is_last``. The last phase is
-        replayed, so its seatings and the totals over them belong together and every restaurant's
-        probabilities add up to one. A prediction is linear in the tables, so the mean tables give
-        the mean prediction.
+        ``replies`` are about the last sweep of the burn-in and all after it. Those are replayed,
+        and their predictive probabilities are averaged.
         """
-        process, totals = self._model.contexts, self._totals(replies.filter(pc.field("is_last")))
-        earlier = self._totals(replies.filter(~pc.field("is_last")))
-        _, summed_tables = self._sweep(self._model.phases, earlier)
-        customers = self._customers.copy()
-        tables = _sums(self._pair_context, summed_tables) / self._model.samples
-        customers[self._shared], tables[self._shared] = totals.customers, totals.mean_tables
-
-        own = self._counts - process.discount * summed_tables / self._model.samples
-        parent = (totals.parent_weights / totals.all_parent_weights)[self._pair_word]
-        new_table = (process.strength + process.discount * tables)[self._pair_context]
-        chances = (own + new_table * parent) / (process.strength + customers)[self._pair_context]
+        model, arrays = self._model, packets.end_to_end(packets.receive(replies))
+        before, chances = self._moving.totals(*arrays[:3]), np.zeros(len(self._counts))
+        for sample in range(1, model.samples + 1):
+            tables = np.minimum(self._counts, 1)
+            tables[self._crowded] = self._crowds.reseat(model, before, model.burn_in + sample)
+            totals = self._whole.totals(*arrays[3 * sample : 3 * sample + 3])
+            chances += self._predicted(tables, totals) / model.samples
+            before = totals[self._moves]
+
         asked = np.log10(chances).astype(np.float32)[self._entry_pair]
         logs = np.split(asked, self._entry_bounds[1:-1])
-        counts = np.split(customers[self._run_context], self._run_bounds[1:-1])
-        corpus = [np.array([totals.tokens, totals.vocabulary])] * len(self._blocks)
+        counts = np.split(self._restaurants(totals)[1][self._run_context], self._run_bounds[1:-1])
+        corpus = [np.array([totals.sums[-1], totals.parent.words])] * len(self._blocks)
         return packets.send(self._number, zip(self._blocks, zip(logs, counts, corpus)))
 
-    def _sweep(self, phase: int, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's tables in the phase's last sample, and summed over its samples."""
-        model, process = self._model, self._model.contexts
-        seed = 3 * (model.seed * (model.phases + 1) + phase)
-        # A single customer has a table to itself, so only the other pairs have anything to sample.
-        free = np.flatnonzero(self._counts > 1)
-        words, word_of = np.unique(self._pair_word[free], return_inverse=True)
-        restaurants, restaurant_of = np.unique(self._pair_context[free], return_inverse=True)
-        drawn_parent = Chance(self._words[words], seed).gamma(totals.parent_weights[words])
-        parent = (drawn_parent / totals.all_parent_weights)[word_of]
-        auxiliaries = Chance(self._contexts[restaurants], seed + 1)
-        dishes = Dishes(process, self._counts[free], self._pairs[free], seed + 2)
-
-        settled = _sums(self._pair_context, self._counts == 1).astype(float)
-        settled[self._shared] = totals.mean_tables
-        is_local = ~np.isin(restaurants, self._shared)
-        last = process.first_tables(self._counts)
-        summed = np.where(self._counts == 1, model.samples, 0)
-        for sweep in range(model.burn_in + model.samples):
-            tables = settled[restaurants] + is_local * _sums(restaurant_of, last[free])
-            auxiliary = auxiliaries.gamma(process.strength / process.discount + tables)
-            last[free] = dishes.reseat(process.discount * auxiliary[restaurant_of] * parent)
-            if sweep >= model.burn_in:
-                summed[free] += last[free]
-        return last, summed
-
-    def _report(self, last: np.ndarray, summed: np.ndarray, with_keys: bool) -> pa.Table:
-        values = [
-            _sums(self._pair_word, last),
-            self._customers[self._shared],
-            _sums(self._pair_context, summed)[self._shared],
-            [self._counts.sum()],
-        ]
-        return self._tally.report(self._number, np.concatenate(values), with_keys)
-
-    def _totals(self, replies: pa.Table) -> Totals:
-        received = packets.receive(replies)
-        sizes, rates = received.pop(tallies.PARENT)
-        parent = Parent(self._model.parent, *sizes, rates)
-        cuts = np.cumsum([len(self._words), len(self._shared), len(self._shared)])
-        serving, customers, tables, [tokens] = np.split(self._tally.totals(received), cuts)
-        return Totals(
-            parent_weights=parent.weights(serving),
-            all_parent_weights=parent.total_weight,
-            customers=customers,
-            mean_tables=tables / self._model.samples,
-            tokens=tokens,
-            vocabulary=int(parent.words),
-        )
+    def _predicted(self, tables: np.ndarray, totals: Totals) -> np.ndarray:
+        model, process, words = self._model, self._model.contexts, totals[: len(self._words)]
+        weights = model.parent_weights(words.parent, words.sums, words.parent_tables)
+        in_parent = (weights / (model.parent.strength + words.parent.customers))[self._pair_word]
+        all_tables, customers = self._restaurants(totals)
+        new_table = (process.strength + process.discount * all_tables)[self._pair_context]
+        own = self._counts - process.discount * tables
+        return (own + new_table * in_parent) / (process.strength + customers)[self._pair_context]
+
+    def _restaurants(self, totals: Totals) -> np.ndarray:
+        """Each restaurant's tables, and its customers, over all shards."""
+        sizes = np.tile(self._customers, (2, 1))
+        sizes[:, self._tallied] = np.split(totals.sums[len(self._words) : -1], 2)
+        return sizes
+
+
+def _pair_hashes(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+    return mix(contexts * GOLDEN + dishes)
 
 
 def _sums(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:

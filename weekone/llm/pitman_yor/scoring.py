@@ -1,26 +1,26 @@
 """The Spark plan that learns the model and scores the documents.
 
-Blocks of documents send their distinct word pairs to shards of restaurants. The shards sample their
-seatings and tally the tables, from which the shared parent is reseated; that is one phase. After
-the last, the shards answer with probabilities and the blocks add them up by document.
+Blocks of documents send their distinct word pairs to shards of restaurants. In a sweep the shards
+sample their seatings, and groups add up the tables and reseat the shared parent. After the last,
+the shards answer with probabilities and the blocks add them up by document.
 
-The pairs are shuffled once, and every phase reads that same shuffle. The model is never gathered in
-one place, and no word or pair is left out of it.
+The pairs are shuffled once. Sweeps read only each shard's merged counts, and every shard has a task
+of its own. The model is never gathered in one place, and no word or pair is left out of it.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekone.llm.common.tasks import chunks, map_batches, valid_text
-from weekone.llm.pitman_yor import blocks, packets, tallies
+from weekone.llm.pitman_yor import blocks, packets, restaurants, tallies
 from weekone.llm.pitman_yor.blocks import Placement
 from weekone.llm.pitman_yor.packets import PACKETS
 from weekone.llm.pitman_yor.restaurants import Shard
@@ -35,6 +35,8 @@ SAMPLES_PER_SHARD = 256
 PARTS_PER_SHARD = 8
 MAX_SPLIT_CONTEXTS = 500_000
 
+_SHARD, _GROUP = True, False
+
 
 def score_documents(
     documents: DataFrame,
@@ -59,33 +61,35 @@ def score_documents(
         F.col("doc_id").cast("long").alias("doc_id"), learns.alias("trained_on"), valid_text("text")
     )
     placement = _placement(rows, shard_tokens)
+
+    def delivered(sent: DataFrame) -> DataFrame:
+        """Addresses that differ only in their low half go to the tasks in turn."""
+        task = F.pmod(F.col("to") + F.hash(F.shiftright("to", 32)), F.lit(placement.shards))
+        return sent.withColumn("task", task.cast("int")).repartitionById(placement.shards, "task")
+
+    def first_report(shard: int, asked: pa.Table) -> pa.Table:
+        return Shard(shard, asked, model, placement).first_report()
+
+    def answer(shard: int, asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return Shard(shard, asked, model, placement).answer(replies)
+
     # Questions and memos share one shuffle, so that they come from the same reading of the rows.
-    questions = _questions(rows, placement).groupBy("to")
-
-    def first_report(key: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
-        if (address := key[0].as_py()) < 0:
-            return packets.send(address)
-        return Shard(address, asked, model, placement).first_report()
-
-    def in_shards(work: Callable[[Shard, pa.Table], pa.Table], replies: DataFrame) -> DataFrame:
-        def run(key: tuple[pa.Scalar], asked: pa.Table, received: pa.Table) -> pa.Table:
-            if (address := key[0].as_py()) < 0 or not len(asked):
-                return packets.send(address)
-            return work(Shard(address, asked, model, placement), received)
-
-        return questions.cogroup(replies.groupBy("to")).applyInArrow(run, PACKETS)
-
-    first_reports = questions.applyInArrow(first_report, PACKETS)
-    totals = [_totals(first_reports, first_reports, model, placement.shards)]
-    for phase in range(1, model.phases + 1):
-        reports = in_shards(partial(Shard.report, phase=phase), totals[-1])
-        totals.append(_totals(first_reports, reports, model, placement.shards))
-
-    earlier, last = (totals[i].withColumn("is_last", F.lit(i == -1)) for i in (-2, -1))
-    answers = in_shards(Shard.answer, earlier.unionByName(last))
-    scores = questions.cogroup(answers.groupBy("to")).applyInArrow(
-        blocks.add_up, from_arrow_schema(blocks.SCORES)
-    )
+    questions = delivered(_questions(rows, placement))
+    firsts = delivered(_at_each(_SHARD, first_report, questions))
+    reply = partial(tallies.reply, model=model)
+    report = partial(restaurants.report, model=model, groups=placement.groups)
+    replies, reports = _at_each(_GROUP, partial(reply, reports=None, sweeps=[0]), firsts), []
+    for sweep in range(1, model.sweeps + 1):
+        sums = _at_each(_SHARD, partial(report, sweep=sweep), firsts, delivered(replies))
+        reports.append(delivered(sums.withColumn("sweep", F.lit(sweep))))
+        replies = _at_each(_GROUP, partial(reply, sweeps=[sweep]), firsts, reports[-1])
+
+    sampled = range(model.burn_in, model.sweeps + 1)
+    latest = delivered(reduce(DataFrame.union, reports[-len(sampled) :]))
+    replies = _at_each(_GROUP, partial(reply, sweeps=sampled), firsts, latest)
+    answers = delivered(_at_each(_SHARD, answer, questions, delivered(replies)))
+    by_block = _by_address(questions).cogroup(_by_address(answers))
+    scores = by_block.applyInArrow(blocks.add_up, from_arrow_schema(blocks.SCORES))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -122,21 +126,21 @@ def _questions(rows: DataFrame, placement: Placement) -> DataFrame:
     return map_batches(rows.sortWithinPartitions(*rows.columns), ask, PACKETS)
 
 
-def _totals(first_reports: DataFrame, reports: DataFrame, model: Model, shards: int) -> DataFrame:
-    """Packets to the shards: the totals of their reports, and the reseated parent."""
-    groups = first_reports.groupBy("to").cogroup(reports.toDF(*reports.columns).groupBy("to"))
-    # Distinct numbers that add up to at most n are fewer than the root of 2 n, so this stays small.
-    census = (
-        groups.applyInArrow(tallies.census, tallies.CENSUS)
-        .groupBy("customers")
-        .agg(F.sum("dishes").alias("dishes"))
-    )
-    parent = census.groupBy().applyInArrow(
-        lambda whole: tallies.seat_parent(whole, model), "data binary"
-    )
-    to_every_shard = parent.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("to"),
-        F.lit(tallies.PARENT).alias("sender"),
-        "data",
-    )
-    return groups.applyInArrow(tallies.reply, PACKETS).unionByName(to_every_shard)
+def _at_each(
+    is_shard: bool, work: Callable[..., pa.Table], own: DataFrame, more: DataFrame | None = None
+) -> DataFrame:
+    """The packets that ``work`` sends for each shard or group, given its address and packets."""
+
+    def run(key: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
+        address = key[0].as_py()
+        is_meant = (address >= 0) == is_shard and len(tables[0])
+        return work(address, *tables) if is_meant else packets.send(address)
+
+    if more is None:
+        return _by_address(own).applyInArrow(lambda key, table: run(key, table), PACKETS)
+    both = _by_address(own).cogroup(_by_address(more))
+    return both.applyInArrow(lambda key, table, other: run(key, table, other), PACKETS)
+
+
+def _by_address(delivered: DataFrame) -> GroupedData:
+    return delivered.toDF(*delivered.columns).groupBy("to", "task")

@@ -8,15 +8,23 @@ generalised Stirling number. A sweep draws ``z`` and then reseats every dish at
 """
 
 from dataclasses import dataclass
-from functools import cache
+from enum import IntEnum, auto
+from typing import NamedTuple
 
 import numpy as np
 
 from weekone.llm.common.arrays import GOLDEN, mix
+from weekone.llm.pitman_yor.stirling import log_stirling
 
-# Up to this many customers of a dish, tables are drawn from the exact distribution. Beyond, it is
-# close to normal, and they are drawn from its saddle-point approximation.
-EXACT_CUSTOMERS = 128
+
+class Draw(IntEnum):
+    """What a sweep draws; each has random numbers of its own."""
+
+    PARENT = auto()
+    AUXILIARY = auto()
+    TABLES = auto()
+    PARENT_AUXILIARY = auto()
+    PARENT_TABLES = auto()
 
 
 class Chance:
@@ -62,134 +70,112 @@ class Process:
         """Where a chain starts: tables grow as a power of the customers."""
         return np.rint(customers**self.discount).astype(np.int64)
 
-    def table_chances(self, customers: np.ndarray, rates: np.ndarray, most: int) -> np.ndarray:
-        """In row ``t - 1``, each dish's chance of ``t`` tables, for up to ``most`` customers."""
-        logs = _log_stirling(self.discount)[1 : most + 1, customers]
-        logs = logs + np.arange(1, most + 1)[:, None] * np.log(rates)
-        weights = np.exp(logs - logs.max(axis=0))
-        return weights / weights.sum(axis=0)
+    def draw_tables(
+        self, customers: np.ndarray, rates: np.ndarray, keys: np.ndarray, seed: int
+    ) -> np.ndarray:
+        """Each dish's number of tables, drawn exactly for any number of customers.
+
+        The logarithms of the chances are concave, so the line through any two neighbours lies above
+        them all. Candidates come from under two such lines, one on each side of the peak, and are
+        accepted by how close they are to their line.
+        """
+        tables, free = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+        customers, log_rates = customers[free], np.log(rates[free])
+
+        def log_chance(some: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return log_stirling(self.discount, customers[some], counts) + counts * log_rates[some]
+
+        # These arrays have a row for the left line and a row for the right one.
+        touches, waiting = self._around_peak(customers, rates[free]), np.arange(len(free))
+        heights, above = (np.array([log_chance(waiting, at + n) for at in touches]) for n in (0, 1))
+        slopes, apart = above - heights, touches[1] - touches[0]
+        gap = heights[1] - heights[0] - slopes[1] * apart
+        crossing = np.clip(gap / np.maximum(slopes[0] - slopes[1], 1e-12), 0, apart)
+        last_left = touches[0] + crossing.astype(np.int64)
+        ends = np.array([last_left, customers])
+        lengths = np.diff(ends, axis=0, prepend=0)
+        tops, decays = ends - (slopes <= 0) * (lengths - 1), np.maximum(np.abs(slopes), 1e-12)
+        spans = np.expm1(-decays * lengths)
+        masses = heights + slopes * (tops - touches) + np.log(spans / np.expm1(-decays))
+        right_share = 0.5 + 0.5 * np.tanh((masses[1] - masses[0]) / 2)
+
+        streams, attempt = mix(keys[free] + np.uint64(seed)), 0
+        while len(waiting):
+            chance = Chance(streams[waiting], attempt := attempt + 1)
+            line = (chance.uniform() < right_share[waiting]).astype(np.intp), waiting
+            steps = -np.log1p(chance.uniform() * spans[line]) / decays[line]
+            steps = np.minimum(steps.astype(np.int64), lengths[line] - 1)
+            tables[free[waiting]] = drawn = tops[line] + np.where(slopes[line] > 0, -steps, steps)
+            ceiling = heights[line] + slopes[line] * (drawn - touches[line])
+            waiting = waiting[np.log(chance.uniform()) > log_chance(waiting, drawn) - ceiling]
+        return tables
 
-    def table_moments(self, customers: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The mean and variance of the tables of dishes with many customers."""
+    def _around_peak(self, customers: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        """Numbers of tables about a deviation below and above the mean. A poor guess costs time."""
         discount, wanted = self.discount, np.log(customers / rates)
         # The saddle point x solves customers = rate * x * (1 - x) ** (discount - 1).
-        logit = np.zeros(len(wanted))
-        for _ in range(12):
-            log_x, log_rest = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
-            logit -= (log_x + (discount - 1) * log_rest - wanted) / (1 - discount * np.exp(log_x))
-        x, rest = np.exp(log_x), np.exp(log_rest)
-        mean = -np.expm1(discount * log_rest) * rates / discount
-        return mean + x, np.maximum(mean - customers * rest / (1 - discount * x), 0)
-
-    def mean_tables(self, customers: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        """Each dish's expected tables, averaged over several rates that all dishes share."""
-        few, sums = customers <= EXACT_CUSTOMERS, np.zeros(len(customers))
-        for rate in rates:
-            chances = self.table_chances(customers[few], rate, EXACT_CUSTOMERS)
-            sums[few] += np.arange(1, len(chances) + 1) @ chances
-            sums[~few] += self.table_moments(customers[~few], rate)[0]
-        return sums / len(rates)
+        logit = np.maximum(wanted, wanted / (1 - discount))
+        for _ in range(7):
+            log_x = np.minimum(logit, 0) - np.log1p(np.exp(-np.abs(logit)))
+            x, log_rest = np.exp(log_x), log_x - logit
+            logit -= (log_x + (discount - 1) * log_rest - wanted) / (1 - discount * x)
+        opened = -np.expm1(discount * log_rest) * rates / discount
+        variance = opened - customers * np.exp(log_rest) / (1 - discount * x)
+        deviation = np.sqrt(np.maximum(variance, 0))
+        left = np.clip(np.floor(opened + x - deviation - 0.5), 1, np.maximum(customers - 2, 1))
+        right = np.clip(np.ceil(opened + x + deviation - 0.5), left + 1, customers - 1)
+        return np.array([left, right], np.int64)
+
+
+class Parent(NamedTuple):
+    """The size of the parent restaurant after a sweep."""
+
+    words: int
+    customers: int
+    tables: int
 
 
 @dataclass(frozen=True)
 class Model:
     """A restaurant for each previous word, all sharing one parent, over a uniform distribution.
 
-    Sampling alternates ``phases`` times between the two levels. In a phase, the context restaurants
-    take ``burn_in`` sweeps and then ``samples`` more, whose predictions are averaged.
+    A sweep reseats all context restaurants and then the parent. After ``burn_in`` sweeps, the
+    predictions of ``samples`` more are averaged.
     """
 
     contexts: Process = Process(discount=0.85, strength=10.0)
     parent: Process = Process(discount=0.7, strength=10.0)
-    phases: int = 2
     burn_in: int = 2
-    samples: int = 4
-    parent_sweeps: int = 40
+    samples: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.phases, self.samples, self.parent_sweeps) < 1:
-            raise ValueError("sampling needs a phase, a sample and a sweep of the parent")
-        if min(self.burn_in, self.seed) < 0:
-            raise ValueError("the burn-in and the seed cannot be negative")
-
-
-class Dishes:
-    """Dishes that are reseated again and again, in groups of similar numbers of customers."""
-
-    def __init__(self, process: Process, customers: np.ndarray, keys: np.ndarray, seed: int):
-        self._process, self._customers = process, customers
-        widths = np.minimum(2 ** np.ceil(np.log2(customers)), 2 * EXACT_CUSTOMERS).astype(int)
-        groups = [(width, np.flatnonzero(widths == width)) for width in np.unique(widths).tolist()]
-        self._groups = [(width, some, Chance(keys[some], seed)) for width, some in groups]
-
-    def reseat(self, rates: np.ndarray) -> np.ndarray:
-        """New numbers of tables."""
-        tables = np.empty(len(rates), np.int64)
-        for width, some, chance in self._groups:
-            customers = self._customers[some]
-            if width <= EXACT_CUSTOMERS:
-                chances = self._process.table_chances(customers, rates[some], width)
-                drawn = 1 + (np.cumsum(chances, axis=0) < chance.uniform()).sum(axis=0)
-            else:
-                mean, variance = self._process.table_moments(customers, rates[some])
-                drawn = np.rint(mean + np.sqrt(variance) * chance.normal())
-            tables[some] = np.clip(drawn, 1, customers)
-        return tables
-
-
-@dataclass(frozen=True)
-class Parent:
-    """The sampled parent restaurant: its words, customers and mean tables, and the sweeps' rates.
-
-    Under a uniform base, words with equally many customers are interchangeable. So the sampler
-    needs only a census of those numbers, and these few values give every word's averaged weight.
-    """
-
-    process: Process
-    words: float
-    customers: float
-    tables: float
-    rates: np.ndarray
-
-    @classmethod
-    def sample(cls, model: Model, customers: np.ndarray, dishes: np.ndarray) -> "Parent":
-        """Run the chain for ``dishes[i]`` words with ``customers[i]`` each; keep its later half."""
-        process, random = model.parent, np.random.default_rng(model.seed)
-        few, tables, drawn = customers <= EXACT_CUSTOMERS, dishes.sum(), []
-        for _ in range(model.parent_sweeps):
-            auxiliary = random.gamma(process.strength / process.discount + tables)
-            drawn.append(process.discount * auxiliary / (dishes.sum() + 1))
-            chances = process.table_chances(customers[few], drawn[-1], EXACT_CUSTOMERS)
-            seated = random.multinomial(dishes[few], chances.T) @ np.arange(1, len(chances) + 1)
-            mean, variance = process.table_moments(customers[~few], drawn[-1])
-            crowded = random.normal(dishes[~few] @ mean, np.sqrt(dishes[~few] @ variance))
-            tables = seated.sum() + max(crowded, dishes[~few].sum())
-        rates = np.array(drawn[len(drawn) // 2 :])
-        mean_tables = dishes @ process.mean_tables(customers, rates)
-        return cls(process, dishes.sum(), dishes @ customers, mean_tables, rates)
+        if self.samples < 1 or min(self.burn_in, self.seed) < 0:
+            raise ValueError("there must be a sample, and neither burn-in nor seed can be negative")
 
     @property
-    def total_weight(self) -> float:
-        """The sum of the weights of all words and of one unknown word."""
-        return self.process.strength + self.customers
-
-    def weights(self, customers: np.ndarray) -> np.ndarray:
-        """The predictive weights of words with these numbers of customers, which may be 0."""
-        distinct, places = np.unique(customers, return_inverse=True)
-        process, own, known = self.process, distinct.astype(float), distinct > 0
-        own[known] -= process.discount * process.mean_tables(distinct[known], self.rates)
-        return own[places] + (process.strength + process.discount * self.tables) / (self.words + 1)
-
-
-@cache
-def _log_stirling(discount: float) -> np.ndarray:
-    """The logarithm of ``S(c, t)`` in row ``t`` and column ``c``."""
-    logs = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
-    logs[0, 0] = 0
-    for seated in range(EXACT_CUSTOMERS):
-        logs[1:, seated + 1] = logs[:-1, seated]
-        tables = np.arange(1, seated + 1)
-        joining = np.log(seated - discount * tables) + logs[tables, seated]
-        logs[tables, seated + 1] = np.logaddexp(logs[tables, seated + 1], joining)
-    return logs
+    def sweeps(self) -> int:
+        return self.burn_in + self.samples
+
+    def seed_of(self, sweep: int, draw: Draw) -> int:
+        return (self.seed * (self.sweeps + 1) + sweep) * len(Draw) + draw
+
+    def seat_parent(
+        self, before: Parent | None, customers: np.ndarray, keys: np.ndarray, sweep: int
+    ) -> np.ndarray:
+        """The tables of some of the parent's words. The chain starts from one table for each."""
+        process, auxiliary_per_word = self.parent, 1.0
+        if before:
+            shape = np.array([process.strength / process.discount + before.tables])
+            chance = Chance(np.zeros(1, np.uint64), self.seed_of(sweep, Draw.PARENT_AUXILIARY))
+            auxiliary_per_word = chance.gamma(shape)[0] / (before.words + 1)
+        rates = np.full(len(keys), process.discount * auxiliary_per_word)
+        return process.draw_tables(customers, rates, keys, self.seed_of(sweep, Draw.PARENT_TABLES))
+
+    def parent_weights(
+        self, whole: Parent, customers: np.ndarray, tables: np.ndarray
+    ) -> np.ndarray:
+        """Words' predictive weights. With one unknown word, all add up to strength + customers."""
+        process = self.parent
+        new_table = (process.strength + process.discount * whole.tables) / (whole.words + 1)
+        return customers - process.discount * tables + new_table

@@ -1,76 +1,88 @@
-"""Sums over all shards: each reports numbers under keys, and gets the keys' totals back.
+"""Sums over all shards, and the parent restaurant, whose customers they are.
 
-A shard's keys stay the same from phase to phase, so only its first report names them.
+Each shard reports numbers under keys, and *groups* add them up and reply with the totals. A group
+also reseats the parent's dishes among its keys. Only a shard's first report names its keys, and
+later ones cover only the keys that sampling *moves*. Groups have negative addresses.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from weekone.llm.common.arrays import bounds_of
 from weekone.llm.pitman_yor import packets
 from weekone.llm.pitman_yor.seating import Model, Parent
 
 # The lowest two bits of a key say what it counts: the tables that serve a word, which are its
-# customers in the parent; a context's customers; its tables over all samples; or all tokens.
+# customers in the parent; a context's customers; its tables; or all tokens.
 SERVING, CUSTOMERS, TABLES, TOKENS = range(4)
 
-# The sender of the sampled parent. Groups of keys have the numbers from 0 up.
-PARENT = -1
-
-CENSUS = "customers long, dishes long"
-
 
 def keys_of(kind: int, hashes: np.ndarray) -> np.ndarray:
     return hashes & ~np.uint64(3) | np.uint64(kind)
 
 
-class Tally:
-    """The keys of one shard, dealt to ``groups`` groups that add them up."""
-
-    def __init__(self, keys: np.ndarray, groups: int):
-        addresses = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        self._order = np.argsort(addresses, kind="stable")
-        self._keys, self._addresses = keys[self._order], addresses[self._order]
-
-    def report(self, shard: int, values: np.ndarray, with_keys: bool) -> pa.Table:
-        arrays = [values[self._order], self._keys] if with_keys else [values[self._order]]
-        parts = packets.stretches(self._addresses)
-        return packets.send(shard, ((to, [array[own] for array in arrays]) for to, own in parts))
-
-    def totals(self, replies: dict[int, list[np.ndarray]]) -> np.ndarray:
-        totals = np.empty(len(self._order), np.int64)
-        [totals[self._order]] = packets.end_to_end(replies)
-        return totals
+@dataclass(frozen=True)
+class Totals:
+    """The state after a sweep: the parent, each key's sum, and a word's tables in the parent."""
 
+    parent: Parent
+    sums: np.ndarray
+    parent_tables: np.ndarray
 
-def reply(key: tuple[pa.Scalar], first_reports: pa.Table, reports: pa.Table) -> pa.Table:
-    """To each shard, the totals of the keys that it reported, in their order."""
-    received = packets.receive(reports)
-    _, places, totals = _added(first_reports, received)
-    lengths = [len(arrays[0]) for arrays in received.values()]
-    parts = np.split(totals[places], np.cumsum(lengths)[:-1])
-    return packets.send(key[0].as_py(), ((shard, [own]) for shard, own in zip(received, parts)))
+    def __getitem__(self, some: np.ndarray | slice) -> "Totals":
+        return Totals(self.parent, self.sums[some], self.parent_tables[some])
 
 
-def census(first_reports: pa.Table, reports: pa.Table) -> pa.Table:
-    """How many of a group's words have each number of customers in the parent.
+class Tally:
+    """Some keys of one shard, dealt to the ``groups`` that add them up."""
 
-    The first row says that none has 0, so that there is a census even without training text.
+    def __init__(self, keys: np.ndarray, groups: int):
+        numbers = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        self._order, self._addresses = np.argsort(numbers, kind="stable"), range(-groups, 0)
+        self._cuts = np.searchsorted(numbers[self._order], np.arange(1, groups, dtype=np.uint64))
+
+    def dealt(self, *columns: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
+        """For every group's address, its keys' part of each column."""
+        parts = (np.split(column[self._order], self._cuts) for column in columns)
+        return dict(zip(self._addresses, zip(*parts)))
+
+    def totals(self, sizes: np.ndarray, sums: np.ndarray, parent_tables: np.ndarray) -> Totals:
+        """From all groups' replies about one sweep, end to end."""
+        columns = np.empty((2, len(self._order)), np.int64)
+        columns[:, self._order] = sums, parent_tables
+        return Totals(Parent(*sizes.reshape(-1, 3).sum(axis=0).tolist()), *columns)
+
+
+def reply(
+    group: int,
+    first_reports: pa.Table,
+    reports: pa.Table | None,
+    model: Model,
+    sweeps: Sequence[int],
+) -> pa.Table:
+    """To each shard, three arrays for each sweep, from which its ``Tally`` makes the totals.
+
+    They cover the keys that move for the first of the ``sweeps``, and all keys for the others.
     """
-    keys, _, totals = _added(first_reports, packets.receive(reports))
-    served = totals[(keys & np.uint64(3) == SERVING) & (totals > 0)]
-    customers, dishes = np.unique(served, return_counts=True)
-    return pa.table({"customers": np.append(0, customers), "dishes": np.append(0, dishes)})
-
-
-def seat_parent(whole_census: pa.Table, model: Model) -> pa.Table:
-    """The body of one small packet with the sampled parent."""
-    served = whole_census.sort_by("customers")[1:]
-    parent = Parent.sample(model, served["customers"].to_numpy(), served["dishes"].to_numpy())
-    sizes = np.array([parent.words, parent.customers, parent.tables], float)
-    return pa.table({"data": [packets.pack([sizes, parent.rates])]})
-
-
-def _added(first_reports: pa.Table, received: dict[int, list]) -> tuple[np.ndarray, ...]:
-    _, keys = packets.end_to_end(packets.receive(first_reports))
+    firsts = packets.receive(first_reports)
+    keys, settled, moves, moving = packets.end_to_end(firsts)
     distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, places, np.bincount(places, packets.end_to_end(received)[0]).astype(np.int64)
+    cuts = bounds_of([len(arrays[0]) for arrays in firsts.values()])[1:-1]
+    fixed, parent, columns = np.bincount(places, settled), None, []
+    for sweep in sweeps:
+        if sweep:
+            received = packets.receive(reports.filter(pc.field("sweep") == sweep))
+            moving, parent_sizes = packets.end_to_end(received)
+            parent = Parent(*parent_sizes[:3].tolist())
+        sums = (fixed + np.bincount(places[moves], moving, len(distinct))).astype(np.int64)
+        customers = sums * (distinct & np.uint64(3) == SERVING)
+        tables = model.seat_parent(parent, customers, distinct, sweep)
+        sizes = np.array([np.count_nonzero(customers), customers.sum(), tables.sum()])
+        asked = moves | (sweep != sweeps[0])
+        parts = (np.split(own[places[asked]], bounds_of(asked)[cuts]) for own in (sums, tables))
+        columns += [[sizes] * len(firsts), *parts]
+    return packets.send(group, zip(firsts, zip(*columns)))
