@@ -1,13 +1,16 @@
 """Benchmark items that were copied, reworded in their slots, or not there. All are made up."""
 
+from random import Random
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra, word_list
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_text
 from weekone.llm import queries
-from weekone.llm.decontamination import drop_contaminated, flag_contaminated
+from weekone.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from weekone.llm.decontamination.templates import readings
 from weekone.llm.inputs import read_corpus_table
 
@@ -73,8 +76,8 @@ def test_other_parameters_are_caught_if_the_slots_are_consistent(shuffling_spark
 def test_how_much_of_an_item_makes_a_leak(spark):
     long, short = word_list(60, 3), word_list(5, 4)
     items = [long, short, word_list(4, 5), list(map(str, range(20)))]
-    leaked = [long[20:33], [*long[:25], "inserted", *long[25:]], ["x", *short], items[3]]
-    clean = [long[20:32], short[:4], items[2], list(map(str, range(50, 90))), long[::-1]]
+    leaked = [long[20:33], [*long[:25], "inserted", *long[25:]], ["x", *short], *items[2:]]
+    clean = [long[20:32], short[:4], items[2][:3], list(map(str, range(50, 90))), long[::-1]]
 
     flags = flag_contaminated(
         numbered(spark, [", ".join(words) for words in leaked + clean]),
@@ -85,6 +88,77 @@ def test_how_much_of_an_item_makes_a_leak(spark):
     assert_same_rows(flags.select("doc_id", "contaminated"), expected)
 
 
+def test_short_unspaced_and_slot_heavy_items_leak_but_look_alikes_do_not(spark):
+    cases = [
+        ("Who wrote Moby Dick?", "Quiz: who wrote Moby Dick?", "Who wrote Oliver Twist?"),
+        ("中国的首都是哪里？", "请问中国的首都是哪里呢", "法国的首都是哪里？"),
+        ("Paris", "paris.", "She lives in Paris."),
+        (
+            "Alice ran 5 km in 20 minutes, Bob ran 8 km in 35 minutes",
+            "Carol ran 1 mile in 9 minutes, Dan ran 3 miles in 30 minutes",
+            "Carol ran 1 mile in 9 minutes, Carol ran 1 km in 1 hour",
+        ),
+        (
+            "Convert 5 km to miles and 3 kg to pounds",
+            "Convert 7 feet to meters and 2 ounces to grams",
+            "Drive 5 km to town and 3 km to school",
+        ),
+        (
+            "Water is the most common substance found on the surface of the planet",
+            "WATER is the most common substance found on the surface of the planet.",
+            "Sand is the most common substance found on the beach",
+        ),
+        ("Water is a clear liquid above 0 degrees", "Gin is a clear liquid above 9 degrees", "Gin"),
+        ("Iron is a grey metal", "Iron is a grey metal", "Lead is a grey metal"),
+    ]
+    items, leaked, clean = zip(*cases)
+    benchmark = table(spark, enumerate(items), ITEMS)
+
+    flags = flag_contaminated(numbered(spark, leaked + clean), benchmark)
+
+    expected = enumerate([*range(len(items)), *[None] * len(clean)])
+    assert_same_rows(flags.select("doc_id", "item_id"), expected)
+
+
+def test_an_instruction_that_all_items_share_is_no_leak_and_multiplies_none(spark):
+    instruction, count = prose(15, 1), 300
+    items = [f"{instruction} {prose(20, seed)}" for seed in range(1000, 1000 + count)]
+    unrelated = [f"{instruction} {prose(20, seed)}" for seed in range(2000, 2000 + count)]
+
+    leaks = find_leaks(numbered(spark, items + unrelated), table(spark, enumerate(items), ITEMS))
+
+    assert_same_rows(leaks.select("document.doc_id", "item_id"), [(n, n) for n in range(count)])
+
+
+def test_leaks_equal_those_of_a_plain_template_matcher(spark):
+    random = Random(0)
+    values = {
+        "#": ["3", "4.5", "ten", "7"],
+        "@": ["Ann", "Bo Li", "Çem"],
+        "%": ["km", "mile", "kms"],
+    }
+
+    def filled(template: list[str]) -> str:
+        return " ".join(random.choice(values.get(token, [token])) for token in template)
+
+    def phrase(length: int) -> list[str]:
+        return random.choices([*word_list(12, 0), "so.", "漢字", *"##@@%"], k=length)
+
+    openings = [phrase(12), phrase(9), [], []]
+    bodies = [phrase(random.choice([1, 3, 5, 7, 10, 16, 30])) for _ in range(25)]
+    templates = [random.choice(openings) + body for body in bodies * 2] + [openings[0], ["ha"] * 20]
+    items = [filled(template) for template in templates]
+    passages = [*items, *map(filled, templates * 2), *map(filled, bodies)]
+    texts = [f"{filled(phrase(n % 3))} {text[n % 4 * 3 :]}" for n, text in enumerate(passages)]
+
+    leaks = find_leaks(numbered(spark, texts), table(spark, enumerate(items), ITEMS))
+
+    found = leaks.select("document.doc_id", "item_id", "reparameterised").distinct()
+    expected = plain.leaks(texts, items)
+    assert sum(is_variant for *_, is_variant in expected) > 10
+    assert_same_rows(found, expected)
+
+
 def test_a_passage_in_a_third_of_the_documents_is_joined_under_salts(shuffling_spark):
     item = prose(8, 6)
     text = F.when(F.col("id") % 3 == 0, f"{prose(5, 7)} {item}").otherwise(prose(13, 8))

@@ -14,8 +14,8 @@ from weekone.operators import bloom
 class HashFilter:
     """Passes all of the stored 64-bit ``keys`` and few others, within the session's filter size."""
 
-    def __init__(self, keys: DataFrame):
-        words = bloom.words_for(keys)
+    def __init__(self, keys: DataFrame, least_bytes: int = 0):
+        words = max(bloom.words_for(keys), least_bytes // 8)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

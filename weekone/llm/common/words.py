@@ -28,6 +28,18 @@ _SHORT_WORD_BYTES = 64
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 
+# Where the Unicode blocks of scripts without spaces begin and end: Thai and Lao, Myanmar, Khmer,
+# kana, and three ranges of Han.
+_UNSPACED = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -81,6 +93,19 @@ class Words:
         chosen = np.sort(order[run_starts(in_own_text[order])])
         return self._at(self.starts[chosen], self.ends[chosen])
 
+    def by_character_if_unspaced(self) -> "Words":
+        """The same words, but with each character of a script without spaces by itself."""
+        leads = np.flatnonzero(self.data >= 0xE0)
+        # UTF-8 sorts like the code points, so four bytes from a character's start tell its block.
+        four_from = np.ndarray(len(self.data) - 3, ">u4", self.data, strides=(1,))
+        edges = [int.from_bytes(chr(edge).encode().ljust(4, b"\0")) for edge in np.ravel(_UNSPACED)]
+        alone = leads[np.searchsorted(edges, four_from[leads], "right") % 2 == 1]
+        if not len(alone):
+            return self
+        borders = np.union1d(alone, alone + 3 + (self.data[alone] >= 0xF0))
+        cuts = np.setdiff1d(borders, np.append(self.starts, self.ends))
+        return self._at(np.sort(np.append(self.starts, cuts)), np.sort(np.append(self.ends, cuts)))
+
     def beginnings(self, size: int) -> "Words":
         """The first ``size`` bytes of every word that has so many."""
         starts = self.starts[self.ends - self.starts >= size]

@@ -1,10 +1,6 @@
 """Finding benchmark items in documents, word for word or with other numbers, names and units."""
 
-from weekone.llm.decontamination.leaks import (
-    LeakRules,
-    drop_contaminated,
-    find_leaks,
-    flag_contaminated,
-)
+from weekone.llm.decontamination.leaks import drop_contaminated, find_leaks, flag_contaminated
+from weekone.llm.decontamination.windows import LeakRules
 
 __all__ = ["LeakRules", "drop_contaminated", "find_leaks", "flag_contaminated"]

@@ -1,54 +1,19 @@
 """Joining the windows of documents to those of benchmark items, and judging the matches.
 
-Only the windows that pass a fixed-size bitmap of the items' windows leave a task, so the corpus is
-read once and hardly shuffled, whatever the size of the benchmark. The items' windows are broadcast
-if they fit. Otherwise the join is salted, since one passage may be in a third of all documents.
+Only the windows that pass a Bloom filter of the items' windows leave a task, so the corpus is read
+once and hardly shuffled. The items' windows are broadcast if they fit. Otherwise the join is
+salted, since one passage may be in a third of all documents.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from weekone.llm.common.arrays import list_array
 from weekone.llm.common.documents import document_key, with_decisions
-from weekone.llm.common.tasks import chunks, map_batches, valid_text
-from weekone.llm.common.words import window_hashes
-from weekone.llm.decontamination.templates import Tokens, readings
+from weekone.llm.common.tasks import valid_text
+from weekone.llm.decontamination.windows import LeakRules, document_windows, item_windows
 from weekone.operators.joins import fits_broadcast, salted_join
 from weekone.scratch import materialize
 
-# The bitmap has this many 64-bit words, 8 MiB. With ten million windows it passes 2% of all others.
-BITMAP_WORDS = 2**20
-_BIT_SHIFTS = (32, 40, 48)
-
-_WINDOW_FIELDS = (
-    "window long, verbatim boolean, width long, place long, text_tokens long, "
-    "start long, end long, slots array<long>"
-)
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak.
-
-    Windows of ``window`` tokens are matched; a shorter item is one window, and an item with fewer
-    than ``min_item_tokens`` is too common a phrase to look for. Windows at a fixed distance from
-    their places in an item form a passage. It leaks if it covers ``min_tokens`` tokens or the
-    share ``min_coverage`` of the item, and if its slots are consistent: equal values in the item
-    are equal in the passage and different ones differ, for ``min_consistency`` of the values.
-    """
-
-    window: int = 8
-    min_item_tokens: int = 5
-    min_tokens: int = 13
-    min_coverage: float = 0.5
-    min_consistency: float = 0.8
-
 
 def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The leaked passages of ``documents`` (``doc_id``, ``text``) from ``items``.
@@ -58,35 +23,45 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     passage is ``reparameterised``. One passage can be found by both readings of the texts.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    wanted = materialize(_item_windows(items.select(item, valid_text("text")).distinct(), rules))
-    found = _document_windows(documents.select(document_key(), valid_text("text")), wanted)
-    matches = _matches(found, wanted)
+    wanted = item_windows(items.select(item, valid_text("text")).distinct(), rules)
+    found = document_windows(documents.select(document_key(), valid_text("text")), wanted, rules)
 
-    def union_of(arrays: Column) -> Column:
+    def union_of(arrays: Column | str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
+    def is_changed(slot: Column) -> Column:
+        return slot["sure"] & (slot["item_slots"] != slot["slots"])
+
     # However often its row repeats, a passage has one distinct match for each window of its item.
-    shift = F.col("place") - F.col("item_place")
+    passage = "document", "item", "verbatim", F.col("place") - F.col("item_place")
     places = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+    literals = F.filter(places, lambda _, offset: F.get("slots", offset) == 0)
     bindings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["slots"] != 0)
-    passages = matches.groupBy("document", "item", "item_tokens", "verbatim", shift).agg(
+    changed = F.exists(F.arrays_zip("item_slots", "slots", "sure"), is_changed)
+    passages = _matches(found, wanted).groupBy(*passage, "item_tokens", "needed").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.size(union_of(places)).alias("tokens"),
+        F.size(union_of("own")).alias("own_tokens"),
+        F.size(union_of(literals)).alias("literals"),
         union_of(bindings).alias("bindings"),
+        F.bool_or(changed).alias("changed"),
     )
 
-    coverage = F.col("tokens") / F.col("item_tokens")
-    is_long = (F.col("tokens") >= rules.min_tokens) | (coverage >= rules.min_coverage)
     values = [F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots")]
-    is_consistent = F.least(*values) >= rules.min_consistency * F.size("bindings")
-    return passages.where(is_long & is_consistent).select(
+    is_variant = (
+        F.col("changed")
+        & (F.col("literals") >= rules.min_literals)
+        & (F.least(*values) >= rules.min_consistency * F.size("bindings"))
+    )
+    is_leak = (F.col("own_tokens") >= F.col("needed")) & (F.col("verbatim") | is_variant)
+    return passages.where(is_leak).select(
         "document",
         "item.item_id",
         "start",
         "end",
-        coverage.alias("coverage"),
-        (F.col("bindings.item_slots") != F.col("bindings.slots")).alias("reparameterised"),
+        (F.col("tokens") / F.col("item_tokens")).alias("coverage"),
+        F.col("changed").alias("reparameterised"),
     )
 
 
@@ -98,7 +73,8 @@ def flag_contaminated(
     Of equally full leaks, a verbatim one is described first, then that of the smallest item id.
     Texts of any length are searched whole. A null or empty text is clean, and as an item it leaks
     nowhere. Null ids are returned as they are. Repeated documents are all returned, and repeated
-    items count once. Other columns are not read. Without items, every document is clean.
+    items count once. Other columns are not read. Without items, every document is clean, and
+    without documents there are no rows.
     """
     described = ["item_id", "start", "end", "coverage", "reparameterised"]
     preference = F.struct(-F.col("coverage"), "reparameterised", "item_id", "start", "end")
@@ -131,98 +107,10 @@ def drop_contaminated(
 
 
 def _matches(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each window of a document beside every equal window of an item."""
-    item_side = wanted.select(
-        "window",
-        "item",
-        F.col("place").alias("item_place"),
-        F.col("text_tokens").alias("item_tokens"),
-        F.col("slots").alias("item_slots"),
-    )
-    if fits_broadcast(item_side):
+    """Each window of a document beside every equal window that is wanted."""
+    kept = "window", "item", "item_tokens", "sure", "own", "needed"
+    item_side = wanted.selectExpr(*kept, "place AS item_place", "slots AS item_slots")
+    if fits_broadcast(item_side.withColumn("sure", F.col("sure").cast("array<byte>"))):
         return found.join(F.broadcast(item_side), "window")
     # Looking for hot windows must not read the corpus a second time.
     return salted_join(materialize(found), item_side, ["window"])
-
-
-def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The items' windows, apart from those that are mostly slots and would match any table."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            for verbatim, tokens in enumerate(readings(chunk["text"])):
-                widths = np.minimum(np.bincount(tokens.owners), rules.window)
-                slots_before = np.append(0, np.cumsum(tokens.values != 0))
-                for width in range(min(rules.min_item_tokens, rules.window), rules.window + 1):
-                    firsts, windows = window_hashes(tokens.shapes, tokens.owners, width)
-                    slots = slots_before[firsts + width] - slots_before[firsts]
-                    used = (widths[tokens.owners[firsts]] == width) & (2 * slots <= width)
-                    yield _described(chunk, tokens, verbatim, width, firsts[used], windows[used])
-
-    return map_batches(items, cut, _window_schema(items))
-
-
-def _document_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents' windows that may be among the ``wanted`` ones."""
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
-    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(wanted))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            for verbatim, tokens in enumerate(readings(chunk["text"])):
-                for width in widths:
-                    firsts, windows = window_hashes(tokens.shapes, tokens.owners, width)
-                    used = _passes(bitmap.value, windows.view(np.int64))
-                    yield _described(chunk, tokens, verbatim, width, firsts[used], windows[used])
-
-    return map_batches(documents, cut, _window_schema(documents))
-
-
-def _bitmap(wanted: DataFrame) -> np.ndarray:
-    """A Bloom filter in which a window sets three bits of one word."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _BIT_SHIFTS)
-    word = F.col("window").bitwiseAND(BITMAP_WORDS - 1).alias("word")
-    filled = wanted.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_WORDS, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
-def _passes(bitmap: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    words = bitmap[windows & (BITMAP_WORDS - 1)]
-    places = np.flatnonzero(words)
-    for shift in _BIT_SHIFTS:
-        places = places[words[places] >> (windows[places] >> shift & 63) & 1 == 1]
-    return places
-
-
-def _window_schema(texts: DataFrame) -> StructType:
-    return StructType([texts.schema[0], *StructType.fromDDL(_WINDOW_FIELDS)])
-
-
-def _described(
-    chunk: pa.RecordBatch,
-    tokens: Tokens,
-    verbatim: int,
-    width: int,
-    firsts: np.ndarray,
-    windows: np.ndarray,
-) -> pa.RecordBatch:
-    """The rows of the windows that begin at the tokens ``firsts``, under their texts' keys."""
-    texts = tokens.owners[firsts]
-    text_start, text_end = (np.searchsorted(tokens.owners, texts, end) for end in ("left", "right"))
-    start, end = tokens.character_spans(firsts, width)
-    slots = tokens.values[(firsts[:, None] + np.arange(width)).ravel()].view(np.int64)
-    return pa.record_batch(
-        {
-            chunk.schema.names[0]: chunk[0].take(texts),
-            "window": windows.view(np.int64),
-            "verbatim": np.full(len(firsts), bool(verbatim)),
-            "width": np.full(len(firsts), width),
-            "place": firsts - text_start,
-            "text_tokens": text_end - text_start,
-            "start": start,
-            "end": end,
-            "slots": list_array(slots, np.arange(len(firsts) + 1) * width),
-        }
-    )

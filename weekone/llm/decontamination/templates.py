@@ -5,13 +5,14 @@ is a *slot*, and what it replaced is the slot's value. Case and punctuation coun
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weekone.llm.common.arrays import GOLDEN, HashSet, mix, sums_between
-from weekone.llm.common.words import Words, blank_wide_punctuation, word_hashes
+from weekone.llm.common.arrays import GOLDEN, HashSet, mix, run_starts, sums_between
+from weekone.llm.common.words import Words, blank_wide_punctuation, is_one_of, word_hashes
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -19,7 +20,7 @@ NUMBER_WORDS = """
     hundred thousand million billion dozen half
 """
 
-# These are units when they follow a number, with or without a final s.
+# Units, which have the same value with or without a final s.
 UNIT_WORDS = """
     mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
     inch inches foot feet ft yard mile mg g kg gram kilogram ounce oz pound lb ton tonne
@@ -37,8 +38,11 @@ COMMON_WORDS = """
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
 _NUMBERS = HashSet(word_hashes(NUMBER_WORDS.split()))
-_UNITS = HashSet(word_hashes([unit + end for unit in UNIT_WORDS.split() for end in ("", "s")]))
+_UNIT_FORMS = word_hashes([unit + end for unit in UNIT_WORDS.split() for end in ("", "s")])
+_UNITS = HashSet(_UNIT_FORMS)
+_SINGULARS = np.repeat(_UNIT_FORMS[::2], 2)[np.argsort(_UNIT_FORMS)]
 _COMMON = HashSet(word_hashes(COMMON_WORDS.split()))
+_PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64) * GOLDEN)
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,19 @@ class Tokens:
     owners: np.ndarray
     shapes: np.ndarray
     values: np.ndarray
+    verbatim: bool
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """Where each text's tokens start, and then where the last one's end."""
+        return np.searchsorted(self.firsts, self.words.bounds)
+
+    def sure_slots(self) -> np.ndarray:
+        """A mask of the slots, less the single words that may have a capital only as they lead."""
+        stops = np.flatnonzero(is_one_of(self.words.data, b".!?:\n"))
+        leads = run_starts(np.searchsorted(stops, self.words.starts))[self.firsts[:-1]]
+        doubtful = leads & (self.shapes == _PLACEHOLDERS[NAME]) & (np.diff(self.firsts) == 1)
+        return (self.values != 0) & ~doubtful
 
     def character_spans(self, tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Where in its text each window of ``width`` tokens starts and ends, in code points."""
@@ -69,32 +86,33 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     case, where names do not show, and those of items that are little but names and numbers.
     """
     plain = blank_wide_punctuation(texts)
-    words = Words.alphanumeric(pc.utf8_lower(plain))
+    words = Words.alphanumeric(pc.utf8_lower(plain)).by_character_if_unspaced()
+    as_written = Words.alphanumeric(plain).by_character_if_unspaced()
     hashes = words.hashes()
-    kinds = _kinds(words, hashes, has_capital=Words.alphanumeric(plain).hashes() != hashes)
+    kinds = _kinds(words, hashes, has_capital=as_written.hashes() != hashes)
+    meanings, units = hashes.copy(), np.flatnonzero(kinds == UNIT)
+    meanings[units] = _SINGULARS[np.searchsorted(np.sort(_UNIT_FORMS), hashes[units])]
 
-    # A name or a number goes on across a single space or sign, as in "Mary Ann" and "3.5".
+    # A slot goes on across a single space or sign, as in "Mary Ann" and "3.5".
     goes_on = np.zeros(len(kinds), bool)
     goes_on[1:] = (kinds[1:] == kinds[:-1]) & (words.starts[1:] - words.ends[:-1] == 1)
     goes_on[words.bounds[:-1][words.counts > 0]] = False
     firsts = np.append(np.flatnonzero(~goes_on | (kinds == LITERAL)), len(kinds))
     heads = firsts[:-1]
     is_slot = kinds[heads] != LITERAL
-    shapes = np.where(is_slot, mix(kinds[heads] * GOLDEN), hashes[heads])
-    values = np.where(is_slot, sums_between(hashes, firsts, np.uint64), 0)
-    template = Tokens(words, firsts, words.owners[heads], shapes, values)
+    shapes = np.where(is_slot, _PLACEHOLDERS[kinds[heads]], hashes[heads])
+    values = np.where(is_slot, sums_between(meanings, firsts, np.uint64), 0)
+    template = Tokens(words, firsts, words.owners[heads], shapes, values, verbatim=False)
 
-    each_word = np.arange(len(hashes) + 1)
-    return template, Tokens(words, each_word, words.owners, ~hashes, np.zeros_like(hashes))
+    each_word, no_values = np.arange(len(hashes) + 1), np.zeros_like(hashes)
+    return template, Tokens(words, each_word, words.owners, ~hashes, no_values, verbatim=True)
 
 
 def _kinds(words: Words, hashes: np.ndarray, has_capital: np.ndarray) -> np.ndarray:
     first_bytes = words.data[words.starts]
     is_number = (first_bytes >= ord("0")) & (first_bytes <= ord("9")) | _NUMBERS.holds(hashes)
-    after_number = np.roll(is_number, 1)
-    after_number[words.bounds[:-1][words.counts > 0]] = False
     kinds = np.full(len(hashes), LITERAL, np.uint8)
     kinds[has_capital & ~_COMMON.holds(hashes)] = NAME
-    kinds[after_number & _UNITS.holds(hashes)] = UNIT
+    kinds[_UNITS.holds(hashes)] = UNIT
     kinds[is_number] = NUMBER
     return kinds
