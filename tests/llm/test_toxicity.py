@@ -10,9 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries, toxicity
+from weekone.llm.common.arrays import mix
+from weekone.llm.common.words import word_hashes
 from weekone.llm.inputs import read_corpus_table
 from weekone.llm.toxicity import Training, fit_toxicity
 from weekone.llm.toxicity.identities import Swapper
@@ -116,3 +119,43 @@ def test_the_solver_finds_the_rates_of_separate_causes():
     weights, base = fit_noisy_or(toxic, 10_000, np.array([100.0, 800.0]), none, np.empty(0))
 
     assert 1 - np.exp(-weights - base) == pytest.approx([0.9, 0.2], abs=1e-3)
+
+
+def plain_weights(model: toxicity.ToxicityModel, features: list[str]) -> dict[str, float]:
+    """The model's weight of each word, and of each beginning, which ends in a hyphen."""
+    hashes = word_hashes([feature.rstrip("-") for feature in features])
+    hashes = np.where([feature.endswith("-") for feature in features], hashes, mix(hashes))
+    known = dict(zip(model.vocabulary.view(np.uint64).tolist(), model.weights))
+    return {name: known.get(key, 0.0) for name, key in zip(features, hashes.tolist())}
+
+
+def test_scores_equal_those_from_plainly_counted_features(model):
+    forms = " ".join(f"grubnak{number}" for number in range(40))
+    texts = ["", "Grubnaka, GRUBNAKA and grubnaki", "the gay muslim", forms, prose(3000, 7)]
+    features = [plain.toxicity_features(text) for text in texts]
+    weights = plain_weights(model, [name for own in features for name in own])
+
+    hazards = np.array([model.base + plain.hazard(own, weights) for own in features])
+
+    assert model.scores(pa.array(texts)) == pytest.approx(1 - np.exp(-hazards))
+
+
+def test_no_change_of_one_weight_lowers_the_plainly_stated_objective(biased, model):
+    examples = biased[0].join(biased[1], "doc_id").select("text", "toxic").collect()
+    telling, objective = plain.toxicity_objective(examples, Training())
+    weights = plain_weights(model, telling)
+
+    least = objective(weights, model.base)
+
+    assert sum(weight > 0 for weight in weights.values()) == len(model.vocabulary)
+    for name, weight in weights.items():
+        for other in (weight + 0.05, max(weight - 0.05, 0)):
+            assert objective(weights | {name: other}, model.base) > least - 0.01
+
+
+def test_a_fit_that_has_not_converged_is_an_error():
+    none = SparseMatrix(np.empty(0, int), np.empty(0, int), 1.0, (0, 1))
+    toxic = SparseMatrix(np.arange(900), np.zeros(900, int), 1.0, (900, 1))
+
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_noisy_or(toxic, 10_000, np.array([100.0]), none, np.empty(0), max_steps=2)

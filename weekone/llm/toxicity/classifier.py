@@ -1,6 +1,5 @@
 """Fitting the classifier to labelled texts, and scoring a corpus with it."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,21 +19,21 @@ from weekone.scratch import materialize
 
 THRESHOLD = 0.3
 
+_SPARSE_ROW = "places array<long>, values array<double>"
+
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    At most ``max_rows`` labelled documents are drawn, by a hash of their id. Of their features, at
-    most ``max_features`` are used: those that go with toxicity by the largest G statistic, if it
-    reaches ``min_evidence``. Among millions of features, chance alone reaches ``chance_evidence``,
-    so a weight is penalised the more, the less its evidence exceeds that. ``pairing`` weighs each
-    squared change of a sentence's hazard when its ``identity_terms`` are swapped; of the distinct
-    changes, the ``max_rows`` commonest are used.
+    At most ``max_rows`` labelled documents are drawn, by a hash of their id, and nothing else is
+    bounded. Every feature is used that goes with toxicity by a G statistic of ``min_evidence``.
+    Among millions of features, chance alone reaches ``chance_evidence``, so a weight is penalised
+    the more, the less its evidence exceeds that. ``pairing`` weighs each squared change of a
+    sentence's hazard when its ``identity_terms`` are swapped.
     """
 
     max_rows: int = 30_000
-    max_features: int = 4096
     min_evidence: float = 10.0
     chance_evidence: float = 30.0
     pairing: float = 20.0
@@ -50,8 +49,9 @@ class ToxicityModel:
     base: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        owners, places = known_features(distinct_words(texts), self.vocabulary)
-        return score_of(self.base + np.bincount(owners, self.weights[places], len(texts)))
+        owners, places, strengths = known_features(distinct_words(texts), self.vocabulary)
+        hazards = np.bincount(owners, strengths * self.weights[places], len(texts))
+        return score_of(self.base + hazards)
 
 
 def fit_toxicity(
@@ -123,15 +123,15 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
 
 def _telling_features(examples: DataFrame, toxic_share: float, training: Training) -> pa.Table:
-    """The features most clearly commoner in toxic texts, with their clean counts and evidence."""
+    """The features clearly commoner in toxic texts, with their clean counts and evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            owners, hashes = all_features(distinct_words(chunk["text"]))
+            owners, hashes, strengths = all_features(distinct_words(chunk["text"]))
             bounds = run_bounds(hashes)
-            toxic = sums_between(chunk["toxic"].to_numpy(zero_copy_only=False)[owners], bounds)
-            counts = [hashes[bounds[:-1]], toxic, np.diff(bounds) - toxic]
-            yield pa.record_batch(counts, names=["feature", "toxic", "clean"])
+            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
+            sums = [sums_between(strengths * side, bounds, float) for side in (is_toxic, ~is_toxic)]
+            yield pa.record_batch([hashes[bounds[:-1]], *sums], ["feature", "toxic", "clean"])
 
     toxic, clean = F.sum("toxic"), F.sum("clean")
 
@@ -140,23 +140,22 @@ def _telling_features(examples: DataFrame, toxic_share: float, training: Trainin
 
     g_statistic = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     evidence = F.when(toxic > toxic_share * (toxic + clean), g_statistic)
-    best = (
-        map_batches(examples, count, "feature long, toxic long, clean long")
+    telling = (
+        map_batches(examples, count, "feature long, toxic double, clean double")
         .groupBy("feature")
         .agg(clean.alias("clean_counts"), evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(training.max_features)
     )
-    return best.toArrow().sort_by("feature")
+    return telling.toArrow().sort_by("feature")
 
 
 def _feature_matrix(examples: DataFrame, vocabulary: np.ndarray) -> SparseMatrix:
-    """How often each example has each feature; the training's two limits bound its size."""
-    table = annotate(
-        examples, lambda texts: [_places(texts, vocabulary)], "has array<int>", keep=["toxic"]
-    ).toArrow()
-    return SparseMatrix(*_entries(table["has"]), 1.0, (len(table), len(vocabulary)))
+    """The strength of each feature in each of the sampled examples."""
+
+    def compute(texts: pa.Array) -> list[pa.ListArray]:
+        return _sparse_rows(len(texts), *known_features(distinct_words(texts), vocabulary))
+
+    return _matrix(annotate(examples, compute, _SPARSE_ROW, keep=["toxic"]).toArrow(), vocabulary)
 
 
 def _swap_matrix(
@@ -172,30 +171,27 @@ def _swap_matrix(
             naming = chunk["text"].take(np.unique(words.owners[np.isin(words.hashes(), terms)]))
             pairs = [pair for text in naming.to_pylist() for pair in swapper.pairs(text)]
             if pairs:
-                before, after = (_places(pa.array(side), vocabulary) for side in zip(*pairs))
-                changes = {"lost": _surplus(before, after), "gained": _surplus(after, before)}
-                yield pa.record_batch(changes)
+                yield pa.record_batch(_changes(pairs, vocabulary), ["places", "values"])
 
-    swapped = map_batches(examples, swap, "lost array<int>, gained array<int>")
-    counted = swapped.groupBy("lost", "gained").count()
-    changes = counted.orderBy(F.desc("count"), "lost", "gained").limit(training.max_rows).toArrow()
-    lost, gained = _entries(changes["lost"]), _entries(changes["gained"])
-    rows, columns = map(np.concatenate, zip(lost, gained))
-    signs = np.repeat([1.0, -1.0], [len(lost[0]), len(gained[0])])
-    matrix = SparseMatrix(rows, columns, signs, (len(changes), len(vocabulary)))
-    return matrix, changes["count"].to_numpy()
+    changes = map_batches(examples, swap, _SPARSE_ROW).groupBy("places", "values").count().toArrow()
+    return _matrix(changes, vocabulary), changes["count"].to_numpy()
 
 
-def _places(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    owners, places = known_features(distinct_words(texts), vocabulary)
-    return list_array(places.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
+def _changes(pairs: list[tuple[str, str]], vocabulary: np.ndarray) -> list[pa.ListArray]:
+    """The features of each sentence less those of its counterfactual."""
+    sentences = pa.array([sentence for pair in pairs for sentence in pair])
+    owners, places, strengths = known_features(distinct_words(sentences), vocabulary)
+    cells, cell_of = np.unique(owners // 2 << 32 | places, return_inverse=True)
+    changes = np.bincount(cell_of, np.where(owners % 2, -strengths, strengths)).astype(float)
+    cells = cells[changes != 0]
+    return _sparse_rows(len(pairs), cells >> 32, cells & 0xFFFFFFFF, changes[changes != 0])
 
 
-def _surplus(lists: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
-    """What each list has more often than the other."""
-    pairs = zip(map(Counter, lists.to_pylist()), map(Counter, others.to_pylist()))
-    return pa.array([list((one - other).elements()) for one, other in pairs], lists.type)
+def _sparse_rows(count: int, rows: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    return [list_array(column, np.searchsorted(rows, np.arange(count + 1))) for column in columns]
 
 
-def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy().astype(int)
+def _matrix(table: pa.Table, vocabulary: np.ndarray) -> SparseMatrix:
+    rows = pc.list_parent_indices(table["places"]).to_numpy()
+    places, values = (pc.list_flatten(table[name]).to_numpy() for name in ("places", "values"))
+    return SparseMatrix(rows, places, values, (len(table), len(vocabulary)))

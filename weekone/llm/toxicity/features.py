@@ -13,8 +13,9 @@ from weekone.llm.common.words import Words, blank_wide_punctuation
 
 PREFIX_BYTES = range(4, 11)
 
-# A beginning counts for at most this many words, or any common one would swamp a long text.
-MAX_FORMS = 8
+# Around this many words with one beginning, each further word starts to add less than the last.
+# Otherwise any common beginning would swamp a long text.
+DAMPING_FORMS = 8
 
 
 def distinct_words(texts: pa.Array) -> Words:
@@ -22,15 +23,15 @@ def distinct_words(texts: pa.Array) -> Words:
     return Words.alphanumeric(pc.utf8_lower(blank_wide_punctuation(texts))).distinct()
 
 
-def all_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A text's number and a feature's hash for each time that it counts, ordered by hash."""
+def all_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's number, a feature's hash and its strength in that text, ordered by hash."""
     owners, hashes = _occurrences(words)
     distinct, places = np.unique(hashes, return_inverse=True)
-    places, owners = _counted(places, owners)
-    return owners, distinct[places]
+    places, owners, strengths = _counted(places, owners)
+    return owners, distinct[places], strengths
 
 
-def known_features(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def known_features(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
     """Likewise with places in the sorted ``vocabulary`` instead of hashes, ordered by text."""
     owners, hashes = _occurrences(words)
     known = HashSet(vocabulary).holds(hashes)
@@ -46,9 +47,7 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
-def _counted(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in order, each at most ``MAX_FORMS`` times."""
-    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
-    counts = np.ones(len(pairs), bool)
-    counts[MAX_FORMS:] = pairs[MAX_FORMS:] != pairs[:-MAX_FORMS]
-    return pairs[counts] >> 32, pairs[counts] & 0xFFFFFFFF
+def _counted(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, with their damped counts."""
+    pairs, counts = np.unique(firsts.astype(np.int64) << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts / np.hypot(1, (counts - 1) / DAMPING_FORMS)

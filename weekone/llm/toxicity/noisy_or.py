@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-MAX_STEPS = 2000
+MAX_STEPS = 100_000
 TOLERANCE = 1e-4
 
 # A weight that has shrunk to this is set to zero, which takes its feature out of the problem.
@@ -52,6 +52,7 @@ def fit_noisy_or(
     prices: np.ndarray,
     swaps: SparseMatrix,
     swap_weights: np.ndarray,
+    max_steps: int = MAX_STEPS,
 ) -> tuple[np.ndarray, float]:
     """The weights, and the base hazard of every text, that minimise
 
@@ -61,11 +62,12 @@ def fit_noisy_or(
     is how often the clean texts have it, plus its own penalty. A row of ``swaps`` is a sentence's
     features less those of its counterfactual, so its product with the weights is the change of
     hazard. Each step minimises an upper bound that separates by feature, so the cost never rises.
+    It is an error if the weights still move after ``max_steps``.
     """
     exposure = prices + toxic_texts.transposed_times(np.ones(toxic_texts.shape[0]))
     curvature = swaps.curvature_bound(swap_weights) + 1e-3
     weights, base = 1 / (1 + prices), 0.01
-    for step in range(MAX_STEPS):
+    for step in range(max_steps):
         credit = 1 / score_of(base + toxic_texts.times(weights))
         causes = weights * toxic_texts.transposed_times(credit)
         pull = swaps.transposed_times(swap_weights * swaps.times(weights))
@@ -76,7 +78,7 @@ def fit_noisy_or(
         change = np.abs(updated - weights).max(initial=0)
         weights = np.where(updated > NEGLIGIBLE, updated, 0)
         if change < TOLERANCE:
-            break
+            return weights, float(base)
         if step % 20 == 0:
             toxic_texts = toxic_texts.only(weights > 0)
-    return weights, float(base)
+    raise RuntimeError(f"the toxicity fit has not converged after {max_steps} steps")
