@@ -13,7 +13,7 @@ import pytest
 from tests.llm.corpus import PAGES, prose, table, with_extra
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
-from weekone.llm.extraction import default_model, extract_text, fit_extractor
+from weekone.llm.extraction import BoostedTrees, default_model, extract_text, fit_extractor
 from weekone.llm.extraction.boosting import Boosting
 from weekone.llm.extraction.dom import Forest
 from weekone.llm.extraction.extractor import decode, main_texts
@@ -62,6 +62,73 @@ def test_the_article_is_found_in_hand_written_layouts(layout):
     assert text.split("\n") == [TITLE, FIRST, SHORT, LAST]
 
 
+EXTRA = prose(14, 8)
+FRAMES = {
+    "alone": "<article>{}</article>",
+    "on a site": f"<nav>{LINKS}</nav><main><article>{{}}</article></main><footer>{SHORT}</footer>",
+    "by name": f"<div class=menu>{LINKS}</div><div class=post>{{}}</div>",
+}
+UNWANTED = [
+    f'<p class="advert">{EXTRA}</p>',
+    f'<p class="cookie-notice">{EXTRA}</p>',
+    f'<p class="comment">{EXTRA}</p>',
+    f'<ul class="comments"><li>{EXTRA}<li>{prose(30, 9)}</ul>',
+    f'<span class="advert">{EXTRA}</span>',
+    f'<ins class="ad">{EXTRA}</ins>',
+    f'<div class="cookie-notice"><p>{EXTRA}.</p><button>OK</button></div>',
+    f'<section id="comments">{thread("<div class=comment><b>{}</b><p>{}</p></div>")}</section>',
+    f"<form><h2>{SHORT}</h2><p>{EXTRA}</p><label>{SHORT}<input type=password></label></form>",
+]
+WANTED = [
+    '<div class="highlight"><pre>{}</pre></div>',
+    '<pre><span class="comment">{}</span></pre>',
+    "<div>{}</div>",
+    '<h2><a href="#part">{}</a></h2>',
+    '<p><a href="/source">{}</a></p>',
+    "<figure><img src=a><figcaption>{}</figcaption></figure>",
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_only_what_belongs_to_the_article_stays_between_its_paragraphs(frame):
+    inserts = [*UNWANTED, *(markup.format(EXTRA) for markup in WANTED)]
+    articles = [f"<h1>{TITLE}</h1><p>{FIRST}</p>{insert}<p>{LAST}</p>" for insert in inserts]
+
+    texts = main_texts(list(map(FRAMES[frame].format, articles)), default_model())
+
+    for insert, text in zip(inserts, texts):
+        between = [] if insert in UNWANTED else [EXTRA]
+        assert text.split("\n") == [TITLE, FIRST, *between, LAST], insert
+
+
+@pytest.mark.parametrize("frame", ["{}", f"<nav>{LINKS}</nav><main>{{}}</main>"])
+def test_a_page_without_an_article_has_no_text(frame):
+    assert main_texts(list(map(frame.format, UNWANTED)), default_model()) == [""] * len(UNWANTED)
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("posted <relative-time>two days</relative-time> ago", "posted two days ago"),
+        (f'before<span class="advert"> {EXTRA}</span> after', "before after"),
+        ('as (<span class="author">Kim Doe</span>) says', "as (Kim Doe) says"),
+    ],
+)
+def test_inline_elements_never_break_their_line(markup, text):
+    page = f"<article><h1>{TITLE}</h1><p>{FIRST} {markup} {SHORT}</p><p>{LAST}</p></article>"
+
+    assert main_texts([page], default_model()) == [f"{TITLE}\n{FIRST} {text} {SHORT}\n{LAST}"]
+
+
+def test_a_stored_model_makes_the_same_choices(spark, tmp_path):
+    pages = list(LAYOUTS.values())
+    default_model().save(spark, tmp_path)
+
+    loaded = BoostedTrees.load(spark, tmp_path)
+
+    assert main_texts(pages, loaded) == main_texts(pages, default_model())
+
+
 def test_the_query_gives_each_sample_page_its_article(spark, sample_dir):
     def article(html: str) -> str:
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.S)[1])

@@ -1,5 +1,6 @@
 """The main text of web pages, chosen by gradient-boosted trees over their DOM nodes."""
 
+from weekone.llm.extraction.boosting import BoostedTrees
 from weekone.llm.extraction.extractor import default_model, extract_text, fit_extractor
 
-__all__ = ["default_model", "extract_text", "fit_extractor"]
+__all__ = ["BoostedTrees", "default_model", "extract_text", "fit_extractor"]

@@ -1,11 +1,17 @@
 """Gradient-boosted trees for a yes-or-no label, small enough to travel with every task."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from weekone.sources.folders import Folder
 
 BINS = 32
 
+_MODEL_FILE = "trees.json"
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -30,6 +36,16 @@ class BoostedTrees:
             total += leaves.take(nodes - width)
         return total
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the trees in a folder that holds no model yet."""
+        parts = {name: values.tolist() for name, values in vars(self).items()}
+        Folder(spark, location).write_text(_MODEL_FILE, json.dumps(parts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "BoostedTrees":
+        parts = json.loads(Folder(spark, location).read_text(_MODEL_FILE))
+        return cls(**{name: np.array(values) for name, values in parts.items()})
+
 
 @dataclass(frozen=True)
 class Boosting:

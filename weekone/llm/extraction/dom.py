@@ -14,6 +14,7 @@ from weekone.llm.extraction.markup import (
     PAGE_TAGS,
     RAW_TAGS,
     VOID_TAGS,
+    Hint,
     Kind,
     read_attributes,
 )
@@ -42,13 +43,18 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# What can stand between two texts, from the narrowest gap to the widest.
+GAPS = ("", " ", "\n")
+NO_GAP, SPACE, NEW_LINE = range(3)
+
 
 @dataclass(frozen=True)
 class Forest:
     """The nodes of several pages in document order, one array for each property.
 
-    A page's root is its own ``parent``, and a node's subtree runs up to its ``end``. The last four
-    arrays are 0 except for blocks of text, whose ``texts`` are listed in order.
+    A page's root is its own ``parent``, and a node's subtree runs up to its ``end``. The last five
+    arrays are 0 except for the leaves, whose ``texts`` are listed in order. A leaf is a whole block
+    unless an inline element with a telling name cuts it; ``gap`` says what comes before it.
     """
 
     texts: list[str]
@@ -62,6 +68,7 @@ class Forest:
     linked: np.ndarray
     stops: np.ndarray
     inline_tags: np.ndarray
+    gap: np.ndarray
 
     @classmethod
     def parse(cls, pages: Iterable[str]) -> "Forest":
@@ -81,7 +88,8 @@ class _TreeBuilder:
         self._levels: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = self._inline_tags = 0
-        nodes.append([len(nodes), 0, 0, Kind.BOX, 0, 0, 0, 0, 0, 0])
+        self._gap = NEW_LINE
+        nodes.append([len(nodes), 0, 0, Kind.BOX, 0, 0, 0, 0, 0, 0, 0])
 
     def read(self, html: str) -> None:
         parts = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
@@ -100,7 +108,7 @@ class _TreeBuilder:
         self._nodes[self._open[0][1]][1] = len(self._nodes)
 
     def _start(self, tag: str, attributes: str) -> None:
-        kind = KINDS.get(tag, Kind.BOX if "-" in tag else None)
+        kind = KINDS.get(tag, Kind.BOX if "-" in tag and not self._is_within_line() else None)
         if kind or tag in ("br", "hr"):
             self._flush()
         if tag in VOID_TAGS or tag in PAGE_TAGS or (tag in MUTE_TAGS and attributes.endswith("/")):
@@ -109,15 +117,23 @@ class _TreeBuilder:
             self._end_implied(tag)
         hints, class_hash, hidden = read_attributes(attributes)
         _, node, in_link, mute = self._open[-1]
+        # In source code, a name such as "comment" only picks a colour.
+        if not kind and hints >= Hint.CHROME and not (self._level("pre") or self._level("code")):
+            kind = Kind.INLINE
+            self._flush(NO_GAP)
         if kind:
             depth = self._nodes[node][2] + 1
-            self._nodes.append([node, 0, depth, kind, hints, class_hash, 0, 0, 0, 0])
+            self._nodes.append([node, 0, depth, kind, hints, class_hash, 0, 0, 0, 0, 0])
             node = len(self._nodes) - 1
         else:
             self._inline_tags += 1
         self._levels[tag].append(len(self._open))
         self._open.append((tag, node, in_link or tag == "a", mute or hidden or tag in MUTE_TAGS))
 
+    def _is_within_line(self) -> bool:
+        in_paragraph = self._nodes[self._open[-1][1]][3] < Kind.BOX
+        return in_paragraph or self._gap < NEW_LINE or not all(map(str.isspace, self._pieces))
+
     def _end_implied(self, tag: str) -> None:
         if level := self._level("p"):
             self._close(level)
@@ -137,7 +153,9 @@ class _TreeBuilder:
         if holds_blocks and (node, in_link, mute) == (outer_node, outer_in_link, outer_mute):
             return
         if holds_blocks or node != outer_node:
-            self._flush()
+            closed = {inner for _, inner, _, _ in self._open[level:]} - {outer_node}
+            stays_in_line = all(self._nodes[inner][3] == Kind.INLINE for inner in closed)
+            self._flush(NO_GAP if stays_in_line else NEW_LINE)
         self._close(level)
 
     def _level(self, tag: str) -> int:
@@ -151,14 +169,17 @@ class _TreeBuilder:
             self._levels[tag].pop()
             self._nodes[node][1] = len(self._nodes)
 
-    def _flush(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+    def _flush(self, gap_after: int = NEW_LINE) -> None:
+        raw = "".join(self._pieces)
+        gap = max(self._gap, SPACE * raw[:1].isspace())
+        if text := " ".join(raw.split()):
             parent, size = self._open[-1][1], len(text)
             place = [parent, len(self._nodes) + 1, self._nodes[parent][2] + 1, Kind.TEXT, 0, 0]
-            stops = text.count(".") + text.count(",")
-            self._nodes.append([*place, size, min(self._linked, size), stops, self._inline_tags])
+            linked, stops = min(self._linked, size), text.count(".") + text.count(",")
+            self._nodes.append([*place, size, linked, stops, self._inline_tags, gap])
             self._texts.append(text)
-        self._pieces, self._linked, self._inline_tags = [], 0, 0
+            gap = SPACE * raw[-1].isspace()
+        self._pieces, self._linked, self._inline_tags, self._gap = [], 0, 0, max(gap, gap_after)
 
 
 def _decoded(text: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weekone.llm.common.arrays import bounds_of
 from weekone.llm.common.tasks import annotate
 from weekone.llm.extraction.boosting import BoostedTrees, Boosting
-from weekone.llm.extraction.dom import Forest
+from weekone.llm.extraction.dom import GAPS, NEW_LINE, NO_GAP, Forest
 from weekone.llm.extraction.features import node_features
 from weekone.llm.extraction.layouts import labelled_page
 from weekone.llm.extraction.markup import Kind
@@ -27,7 +27,8 @@ def extract_text(
     Character references are decoded, and white space within a block becomes one space. A line break
     ends a block. A null or empty page, or one without main text, gives an empty text. Each page is
     read alone and whole, however long, deep or broken, so repeated rows give the same text. The
-    result has the columns in ``keep``, by default all but an earlier ``text``.
+    result has the columns in ``keep``, by default all but an earlier ``text``. An empty table gives
+    no rows.
     """
     trees = model or default_model()
 
@@ -57,15 +58,17 @@ def default_model() -> BoostedTrees:
 
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
     forest = Forest.parse(pages)
-    has_text = _holds(forest, forest.kind == Kind.TEXT)
-    log_odds = np.zeros(len(has_text))
-    log_odds[has_text] = model.log_odds(node_features(forest).compress(has_text, axis=1))
+    judged = _is_judged(forest)
+    log_odds = np.zeros(len(judged))
+    log_odds[judged] = model.log_odds(node_features(forest).compress(judged, axis=1))
     kept = decode(forest.parent, log_odds)
-    blocks: list[list[str]] = [[] for _ in pages]
-    for node, page, text in _text_blocks(forest):
+    pieces, widest = [[] for _ in pages], NO_GAP
+    for node, page, gap, text in _leaves(forest):
+        widest = max(widest, gap)
         if kept[node]:
-            blocks[page].append(text)
-    return ["\n".join(lines) for lines in blocks]
+            pieces[page] += GAPS[widest], text
+            widest = NO_GAP
+    return ["".join(own[1:]) for own in pieces]
 
 
 def decode(parent: np.ndarray, log_odds: np.ndarray) -> list[bool]:
@@ -89,20 +92,29 @@ def _fit(pages: Sequence[tuple[str, str]], boosting: Boosting) -> BoostedTrees:
     forest = Forest.parse([html for html, _ in pages] or [""])
     if not forest.texts:
         raise ValueError("there is no page with text to learn from")
-    wanted = [set(text.split("\n")) for _, text in pages]
+    lines = [set(text.split("\n")) for _, text in pages]
+    gaps_after = np.roll(forest.gap[forest.kind == Kind.TEXT], -1).tolist()
     is_main = np.zeros(len(forest.parent), bool)
-    for node, page, text in _text_blocks(forest):
-        is_main[node] = text in wanted[page]
-    has_text = _holds(forest, forest.kind == Kind.TEXT)
-    cases = node_features(forest).compress(has_text, axis=1)
-    return boosting.fit(cases, _holds(forest, is_main)[has_text])
+    for (node, page, gap, text), gap_after in zip(_leaves(forest), gaps_after):
+        is_whole_line = gap == gap_after == NEW_LINE
+        is_main[node] = text in (lines[page] if is_whole_line else pages[page][1])
+    judged = _is_judged(forest)
+    cases = node_features(forest).compress(judged, axis=1)
+    return boosting.fit(cases, _holds(forest, is_main)[judged])
 
 
-def _text_blocks(forest: Forest) -> zip:
-    """The node, the page and the text of each block."""
+def _leaves(forest: Forest) -> zip:
+    """The node, the page, the gap before and the text of each leaf."""
     nodes = np.flatnonzero(forest.kind == Kind.TEXT)
     pages = np.cumsum(forest.depth == 0)[nodes] - 1
-    return zip(nodes.tolist(), pages.tolist(), forest.texts)
+    return zip(nodes.tolist(), pages.tolist(), forest.gap[nodes].tolist(), forest.texts)
+
+
+def _is_judged(forest: Forest) -> np.ndarray:
+    """The nodes with text, less nameless boxes around one node, which would repeat its vote."""
+    is_wrapper = (forest.kind == Kind.BOX) & (forest.hints == 0) & (forest.class_hash == 0)
+    is_wrapper &= forest.end == np.roll(forest.end, -1)
+    return _holds(forest, forest.kind == Kind.TEXT) & ~is_wrapper
 
 
 def _holds(forest: Forest, chosen: np.ndarray) -> np.ndarray:

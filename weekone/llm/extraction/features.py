@@ -3,7 +3,7 @@
 import numpy as np
 
 from weekone.llm.common.arrays import bounds_of
-from weekone.llm.extraction.dom import Forest
+from weekone.llm.extraction.dom import NEW_LINE, Forest
 from weekone.llm.extraction.markup import Hint, Kind
 
 # The distance to an ancestor that does not exist.
@@ -19,6 +19,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *view.density(forest.parent),
         *view.density(view.container),
         *view.siblings(),
+        *view.neighbours(),
         *view.ancestry(),
         *view.landmarks(),
     ]
@@ -57,12 +58,18 @@ class _View:
         return found
 
     def markup(self) -> list[np.ndarray]:
-        forest = self.forest
+        forest, leaves = self.forest, np.flatnonzero(self.forest.kind == Kind.TEXT)
+        goes_on, shares_line = forest.gap[leaves] < NEW_LINE, np.zeros(len(self.nodes), bool)
+        shares_line[leaves] = goes_on | np.roll(goes_on, -1)
         return [
+            self.within(shares_line) == self.blocks,
             forest.kind,
             forest.kind[forest.parent],
             forest.kind[self.container],
             forest.depth,
+            forest.hints,
+            forest.hints[forest.parent],
+            forest.hints[self.nearest(forest.hints > 0)],
             *(forest.hints & hint > 0 for hint in Hint),
         ]
 
@@ -100,6 +107,23 @@ class _View:
             _ratio(alike_prose, self.page_prose)[self.container],
         ]
 
+    def neighbours(self) -> list[np.ndarray]:
+        """The prose of the paragraphs before and after a node or the branch that it lies in."""
+        forest, parent = self.forest, self.forest.parent
+        own = self.prose * ((forest.kind == Kind.PARAGRAPH) & (forest.hints < Hint.CHROME))
+        order = np.argsort(parent, kind="stable")
+        running, before = bounds_of(own[order]), np.empty(len(own), np.int64)
+        before[order] = running[:-1] - running[np.searchsorted(parent[order], parent[order])]
+        after = np.bincount(parent, own, len(own))[parent] - before - own
+        branch = self.nearest(before + after > 0)
+        return [
+            before[branch],
+            after[branch],
+            forest.kind[branch],
+            forest.class_hash[branch] > 0,
+            self.blocks[branch],
+        ]
+
     def ancestry(self) -> list[np.ndarray]:
         """How far up the nearest element of each telling sort is, and its share of the page."""
         forest = self.forest
@@ -109,6 +133,8 @@ class _View:
             (forest.kind >= Kind.FORM) | (forest.hints & Hint.CHROME > 0),
             forest.hints & Hint.COMMENTS > 0,
             forest.kind == Kind.MARGIN,
+            forest.kind == Kind.FORM,
+            forest.hints & Hint.INSERT > 0,
         ]
         features = []
         for sort in sorts:

@@ -33,6 +33,20 @@ PARTS = {
     "footer": ("footer", "footer site-footer bottom copyright"),
 }
 
+# Blocks of an article that look unlike its paragraphs, with their greatest number of words.
+SET_APART = [
+    ("<h2>{}</h2>", 9),
+    ("<h3>{}</h3>", 6),
+    ("<blockquote>{}</blockquote>", 60),
+    ("<blockquote><p>{}</p></blockquote>", 60),
+    ("<pre>{}</pre>", 40),
+    ('<div class="highlight"><pre>{}</pre></div>', 40),
+    ("<div>{}</div>", 20),
+    ("<div>{}</div>", 90),
+    ('<p class="lead">{}</p>', 60),
+    ('<p class="text">{}</p>', 60),
+]
+
 
 def labelled_page(seed: int) -> tuple[str, str]:
     """A page's HTML and its main text."""
@@ -63,8 +77,10 @@ class _Composer:
             self.unboxed |= {"article", "menu", "sidebar"}
 
     def page(self) -> str:
-        if self.chance(0.06):
-            return self.random.choice([self.article, self.passages])()
+        if self.chance(0.15):
+            return self.random.choice([self.article, self.article, self.passages])()
+        if self.chance(0.22):
+            return self.sparse_page()
         main = self.article() + self.maybe(0.3, self.related) + self.maybe(0.45, self.comments)
         if self.chance(0.5):
             main = self.box("main", main)
@@ -85,10 +101,25 @@ class _Composer:
             return f"<form>{body}</form>"
         return self.box("page", body) if self.chance(0.3) else body
 
+    def sparse_page(self) -> str:
+        """One paragraph, or no article at all. Only names can tell the two apart."""
+        self.named, self.unboxed = 1, set()
+        parts = [self.form, self.notice, self.comments, self.advert, self.sidebar]
+        parts += [self.marked] * 4
+        middle = self.maybe(0.4, self.prose)
+        middle = middle or self.several(1, 2, lambda: self.random.choice(parts)())
+        if self.chance(0.5):
+            middle = self.box(self.random.choice(["main", "article"]), middle)
+        wrappers = self.random.choice([0, 0, 1, 3, 12])
+        middle = "<div>" * wrappers + middle + "</div>" * wrappers
+        top = self.maybe(0.3, self.header) + self.maybe(0.3, self.menu)
+        return top + middle + self.maybe(0.3, self.footer)
+
     def article(self) -> str:
         tag = self.random.choices(["h1", "h2", ""], [16, 2, 2])[0]
-        title = f"<{tag}>{self.kept(1, 12)}</{tag}>" if tag else ""
-        title += self.maybe(0.2, lambda: self.box("byline", self.words(2, 6)))
+        headline = self.kept_link if self.chance(0.1) else self.kept
+        title = f"<{tag}>{headline(1, 12)}</{tag}>" if tag else ""
+        title += self.maybe(0.2, lambda: self.called("byline", "div", self.words(2, 6)))
         if self.chance(0.2):
             title = self.box("title", title)
         if self.chance(0.2):
@@ -101,25 +132,41 @@ class _Composer:
         return self.box("article", title + body + ending + self.maybe(0.05, self.footer))
 
     def section(self) -> str:
-        return self.box("section", self.passages()) + self.maybe(0.3, self.advert)
+        return self.box("section", self.passages()) + self.maybe(0.3, self.marked)
 
     def passages(self) -> str:
-        inserts = [self.advert, self.advert, self.related, self.share, self.form]
-        markup = self.paragraph.format(self.kept(1, self.paragraph_words))
+        inserts = [self.marked, self.marked, self.marked, self.related, self.share, self.form]
+        markup = self.maybe(0.05, self.marked) + self.prose()
         for _ in range(self.random.choice([0, 0, 1, 2, 4, 7, 13])):
-            markup += self.maybe(0.08, self.random.choice(inserts)) + self.passage()
-        return markup
+            markup += self.maybe(0.15, self.random.choice(inserts)) + self.passage()
+        return markup + self.maybe(0.1, self.marked)
+
+    def prose(self) -> str:
+        return self.paragraph.format(self.kept(1, self.paragraph_words, inserts=True))
 
     def passage(self) -> str:
-        if self.chance(0.8):
-            return self.paragraph.format(self.kept(1, self.paragraph_words))
-        if self.chance(0.3):
-            return f"<ul>{self.several(2, 6, lambda: f'<li>{self.kept(1, 25)}</li>')}</ul>"
+        if self.chance(0.65):
+            return self.prose()
         if self.chance(0.15):
+            return f"<ul>{self.several(2, 6, lambda: f'<li>{self.kept(1, 25)}</li>')}</ul>"
+        if self.chance(0.08):
             rows = self.several(2, 4, lambda: f"<tr><td>{self.kept(1, 4)}<td>{self.kept(1, 8)}")
             return f"<table>{rows}</table>"
-        tag, most = self.random.choice([("h2", 9), ("h3", 6), ("blockquote", 60), ("pre", 40)])
-        return f"<{tag}>{self.kept(1, most)}</{tag}>"
+        if self.chance(0.25):
+            tag = self.random.choice(["h2", "p"])
+            return f"<{tag}>{self.kept_link(1, 16)}</{tag}>{self.prose()}"
+        markup, most = self.random.choice(SET_APART)
+        return markup.format(self.kept(1, most)) + self.maybe(0.7, self.prose)
+
+    def marked(self) -> str:
+        """An advert, a notice or comments, in an element that only its name gives away."""
+        part = self.random.choice(["advert", "advert", "notice", "comments"])
+        tag = self.random.choice(["div", "div", "p", "p", "span", "ul"])
+        most = self.random.choice([8, 25, 90])
+        if tag == "ul":
+            return self.called(part, tag, self.several(1, 4, lambda: f"<li>{self.words(2, most)}"))
+        inner = self.blurb() if tag == "div" else self.words(2, most)
+        return self.called(part, tag, self.link(12) if self.chance(0.15) else inner)
 
     def comments(self) -> str:
         author = self.random.choice(["<b>{}</b>", "<div><a>{}</a></div>", "<h4>{}</h4>", ""])
@@ -177,7 +224,11 @@ class _Composer:
         return self.box("notice", self.blurb() + self.maybe(0.4, self.link))
 
     def form(self) -> str:
-        return f"<form>{self.maybe(0.6, self.blurb)}<label>{self.words(1, 6)}</label><input></form>"
+        tag = self.random.choice(["h1", "h2"])
+        title = self.maybe(0.4, lambda: f"<{tag}>{self.words(1, 4)}</{tag}>")
+        field = self.random.choice(["<label>{}</label><input>", "<p>{}<input></p>"])
+        fields = self.several(1, 3, lambda: field.format(self.words(1, 6)))
+        return f"<form>{title}{self.maybe(0.6, self.blurb)}{fields}</form>"
 
     def links(self, most_words: int = 2) -> str:
         if self.chance(0.3):
@@ -196,8 +247,8 @@ class _Composer:
         text = self.words(1, self.random.choice([8, 20, 60]))
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
-    def kept(self, least: int, most: int) -> str:
-        """The markup of one block of the main text."""
+    def kept(self, least: int, most: int, inserts: bool = False) -> str:
+        """The markup of one block of the main text, which ``inserts`` may interrupt."""
         text = self.words(least, self.random.randint(least, most))
         self.main_lines.append(text)
         words = text.split()
@@ -205,8 +256,18 @@ class _Composer:
         for tag in self.random.choices(["a", "b"], k=marked):
             place = self.random.randrange(len(words))
             words[place] = f"<{tag}>{words[place]}</{tag}>"
+        place = self.random.randrange(len(words))
+        if len(words) > 3 and self.chance(0.03):
+            words[place] = self.called("byline", "span", words[place])
+        elif inserts and self.chance(0.05):
+            part = self.random.choice(["advert", "notice", "comments"])
+            words.insert(place + self.chance(0.5), self.called(part, "span", self.words(2, 14)))
         return " ".join(words)
 
+    def kept_link(self, least: int, most: int) -> str:
+        self.main_lines.append(self.words(least, most))
+        return f"<a>{self.main_lines[-1]}</a>"
+
     def words(self, least: int, most: int) -> str:
         count = self.random.randint(least, most)
         words = self.random.choices(_made_up_words(), k=count)
@@ -227,6 +288,9 @@ class _Composer:
         tag, name = self.markings[part]
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def called(self, part: str, tag: str, inner: str) -> str:
+        return f'<{tag} class="{self.random.choice(PARTS[part][1].split())}">{inner}</{tag}>'
+
     def several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 

@@ -2,7 +2,8 @@
 
 import re
 from enum import IntEnum, IntFlag, auto
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 from zlib import crc32
 
 
@@ -10,6 +11,7 @@ class Kind(IntEnum):
     """The kinds of node. Those from ``BOX`` on are containers, which hold paragraphs and lists."""
 
     TEXT = 0
+    INLINE = auto()
     PARAGRAPH = auto()
     HEADLINE = auto()
     HEADING = auto()
@@ -30,6 +32,7 @@ class Hint(IntFlag):
     BANNER = auto()
     CHROME = auto()
     COMMENTS = auto()
+    INSERT = auto()
 
 
 # HTML elements that begin a new block of text, by kind.
@@ -61,11 +64,13 @@ HINT_WORDS = {
     Hint.CONTENT: "article body content entry main post prose story text",
     Hint.BANNER: "head header masthead top topbar",
     Hint.CHROME: """
-        ad ads advert advertisement aside author banner bottom breadcrumb breadcrumbs byline
-        complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal
-        links login menu meta modal more nav navbar navigation newsletter notice pagination popular
-        popup promo rail recommended related search share side sidebar signup social sponsor
-        sponsored subscribe tags teaser trending widget
+        aside author banner bottom breadcrumb breadcrumbs byline complementary contentinfo copyright
+        foot footer legal links login menu meta modal more nav navbar navigation pagination popular
+        rail recommended related search share side sidebar social tags teaser trending widget
+    """,
+    Hint.CHROME | Hint.INSERT: """
+        ad ads advert advertisement adverts consent cookie cookies disclaimer gdpr newsletter notice
+        popup promo signup sponsor sponsored subscribe
     """,
     Hint.COMMENTS: "comment comments discussion feedback replies reply respond responses thread",
 }
@@ -81,6 +86,6 @@ def read_attributes(source: str) -> tuple[int, int, bool]:
     """An element's hints, a hash of its class, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hints = sum({_HINTS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    hints = reduce(or_, (_HINTS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)), 0)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return hints, crc32(values.get("class", "").encode()), hidden
