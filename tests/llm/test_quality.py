@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra, word
 from tests.support.compare import assert_same_rows
 from weekone.llm import queries
 from weekone.llm.inputs import read_corpus_table
-from weekone.llm.quality import drop_low_quality, judge_quality
+from weekone.llm.quality import QualityRules, calibrated, drop_low_quality, judge_quality
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -78,6 +78,31 @@ def test_bands_reject_repetition_and_noise_and_keep_prose_of_every_length(spark)
     assert_same_rows(verdicts.select("doc_id", "ratio", "reason", "kept"), expected)
 
 
+def test_chunk_counts_and_verdicts_equal_a_plain_version(spark, sample_dir):
+    sample = read_corpus_table(spark, sample_dir, "documents")
+    made_up = [log_lines(30), noise(300), f"{noise(60)}\n{log_lines(60)}", "é" * 1024, "é" * 1025]
+    texts = [*(row.text for row in sample.collect()), *made_up, *ODD_TEXTS[:-1]]
+    rules = calibrated(sample)
+
+    verdicts = judge_quality(numbered(spark, texts), rules)
+
+    assert_same_rows(
+        verdicts.select("doc_id", "n_chunks", "repetitive_chunks", "incompressible_chunks", "kept"),
+        [(number, *plain.band_verdict(text, rules.bands)) for number, text in enumerate(texts)],
+    )
+
+
+def test_calibrated_bands_reject_padded_prose_that_the_general_ones_keep(spark):
+    texts = [prose(400, seed) for seed in range(400)]
+    documents = numbered(spark, [*texts, prose(250, 0).replace(" ", "#### "), None, ""])
+
+    kept = judge_quality(documents, calibrated(documents)).where("kept")
+
+    assert_same_rows(kept.select("doc_id"), [(number,) for number in range(len(texts))])
+    assert drop_low_quality(documents).count() == len(texts) + 1
+    assert calibrated(numbered(spark, [None, ""])) == QualityRules()
+
+
 def test_dropping_keeps_good_rows_with_all_their_columns(spark):
     good = [(1, prose(60, 5)), (None, prose(60, 6)), (None, prose(60, 6))]
     bad = [(1, noise(30)), (2, log_lines(30)), (3, None), (None, "")]

@@ -7,7 +7,7 @@ has an ordinary ratio as a whole.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,11 @@ BANDS = (
     (65536, 0.11, 0.55),
 )
 
+# Calibration puts texts into classes by length, this many for each doubling. In a class, the given
+# band counts for as much as this many texts, so that a few texts cannot narrow it.
+CLASSES_PER_DOUBLING = 2
+GIVEN_BAND_TEXTS = 10
+
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
@@ -51,7 +56,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    bands: tuple[tuple[int, float, float], ...] = BANDS
+    bands: tuple[tuple[float, float, float], ...] = BANDS
     level: int = 3
     chunk_chars: int = 1024
     max_bad_chunk_percent: int = 30
@@ -74,7 +79,8 @@ def judge_quality(
 
     Only ``text`` and ``keep`` are read. A null text is empty: all its counts are 0, its ratio is
     null and it is not kept. Each row is judged alone and whole, so null ids, repeated rows and
-    very long texts need no rule of their own. A value equal to a limit passes.
+    very long texts need no rule of their own. A value equal to a limit passes. An empty table gives
+    no rows.
     """
     measured = annotate(documents, lambda texts: _measures(texts, rules), MEASURES, keep)
     too_short = F.col("n_words") < rules.min_words
@@ -97,6 +103,39 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return judge_quality(packed, rules, keep=["row"]).where("kept").select("row.*")
 
 
+def calibrated(
+    documents: DataFrame, rules: QualityRules = QualityRules(), below: float = 2.5, above: float = 6
+) -> QualityRules:
+    """The rules with their bands drawn in around the usual ratio of each length in this corpus.
+
+    A band reaches so many interquartile ranges ``below`` and ``above`` the median, so most texts
+    must be prose, and of one script. All texts count, but only a histogram of their ratios is
+    shuffled. Null and empty texts have no ratio, and without any other the rules stay as they are.
+    """
+
+    def measure(texts: pa.Array) -> tuple:
+        compress = zstandard.ZstdCompressor(level=rules.level).compress
+        encoded = texts.cast(pa.binary()).to_pylist()
+        return pc.utf8_length(texts), [len(compress(text)) / len(text) for text in encoded]
+
+    filled = documents.where(F.col("text") != "").select("text", F.lit(1).alias("texts"))
+    length_class = F.round(CLASSES_PER_DOUBLING * F.log2("length")).alias("length_class")
+    classes = (
+        annotate(filled, measure, "length int, ratio double", keep=["texts"])
+        .groupBy(length_class, F.round("ratio", 3).alias("ratio"))
+        .agg(F.sum("texts").alias("texts"))
+        .groupBy("length_class")
+        .agg(F.sum("texts"), F.percentile("ratio", [0.25, 0.5, 0.75], F.col("texts")))
+    )
+    found, bands = {row.length_class: row[1:] for row in classes.collect()}, []
+    for number in range(31 * CLASSES_PER_DOUBLING + 1):
+        texts, (lower, median, upper) = found.get(number, (0, (0, 0, 0)))
+        length, spread = 2 ** (number / CLASSES_PER_DOUBLING), upper - lower
+        both = (median - below * spread, median + above * spread), rules.band(length)
+        bands.append((length, *np.average(both, 0, (texts, GIVEN_BAND_TEXTS)).tolist()))
+    return replace(rules, bands=tuple(bands)) if found else rules
+
+
 def _measures(texts: pa.Array, rules: QualityRules) -> tuple:
     words = Words.between_spaces(texts)
     encoded = texts.cast(pa.binary()).to_pylist()

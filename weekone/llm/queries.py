@@ -8,7 +8,7 @@ from weekone.llm.boilerplate import remove_boilerplate
 from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.llm.jaccard import Threshold, jaccard_groups
 from weekone.llm.phrases import find_collocations
-from weekone.llm.quality import judge_quality
+from weekone.llm.quality import calibrated, judge_quality
 from weekone.llm.sharding import Ring, assign_shards
 from weekone.scratch import materialize, scratch_folder
 
@@ -66,8 +66,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word and repetition counts, its compression ratios and the verdict."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents")).select(
+    """Each document's word and repetition counts, and its verdict by bands that suit the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return judge_quality(documents, calibrated(documents)).select(
         "doc_id",
         "n_words",
         "word_chars",
