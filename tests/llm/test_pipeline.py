@@ -7,6 +7,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, table, with_ex
 from tests.llm.plain import library_encoding
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stop_before_publishing
+from weekone.llm.pipeline import tokenize
 from weekone.scratch import materialize
 
 FOOTER, ITEM, ARTICLE = prose(8, 1000), prose(30, 1001), prose(200, 1002)
@@ -57,7 +58,7 @@ def test_each_stage_removes_its_own_faults_and_passes_extra_columns(spark, corpu
 
         assert docs.dtypes == columns
         assert_same_rows(docs, [(*row, *extra) for row in expected])
-    assert corpus_pipeline.tokenize(spark, docs, corpus_dir).count() == len(FINAL)
+    assert tokenize(spark, docs, corpus_dir).count() == len(FINAL)
 
 
 def test_a_run_ends_with_the_tokens_of_what_was_kept(spark, corpus_dir):
