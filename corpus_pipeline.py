@@ -1,80 +1,18 @@
-"""From raw documents to token ids: five stages, each working on all that the one before kept.
-
-A stage takes a session, documents and the corpus folder. All but the last return the columns that
-they were given. Null and empty texts pass the filters and end with no tokens, a null in any other
-column changes nothing, texts are never cut, and an empty table stays empty.
-"""
+"""From raw documents to token ids: five stages, each working on all that the one before kept."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from weekone.llm import bpe, decontamination, minhash, toxicity
-from weekone.llm.boilerplate import WHITE_SPACE, remove_boilerplate
-from weekone.llm.inputs import default_vocabulary, read_corpus_table
-from weekone.scratch import scratch_folder
-from weekone.sources.folders import Folder
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learnt from the folder's labelled documents."""
-    labelled = (read_corpus_table(spark, sf_dir, table) for table in ("documents", "labels"))
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*labelled))
-
-
-def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each cross-site line in its first document only, and drop the documents it empties.
-
-    The first stays so that a widely copied article keeps one whole copy. ``n_chars`` follows the
-    new text.
-    """
-    packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
-    cleaned = remove_boilerplate(packed, keep_first=True)
-    changed = F.col("removed_lines") > 0
-    kept = cleaned.where(~changed | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
-    updated = {
-        "text": F.col("text"),
-        "n_chars": F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")),
-    }
-    return kept.select([updated.get(name, kept["row"][name]).alias(name) for name in docs.columns])
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group, by five-word shingles at 0.8; repeated rows stay once."""
-    return minhash.drop_near_duplicates(docs)
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-
-
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number, with digests of them and their decoding."""
-    tokens = bpe.round_trip(docs, default_vocabulary(), keep=["doc_id", "lang", "source"])
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
+from weekone.llm import pipeline
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("line_dedup", drop_boilerplate),
-    ("near_dedup", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
-    ("byte_bpe", tokenize),
+    ("toxicity", pipeline.drop_toxic),
+    ("line_dedup", pipeline.drop_boilerplate),
+    ("near_dedup", pipeline.drop_near_duplicates),
+    ("decontamination", pipeline.drop_contaminated),
+    ("byte_bpe", pipeline.tokenize),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result under ``work_dir``.
-
-    That is by default a new place in the checkpoint folder. A result appears whole or not at all,
-    and a later run goes on after those that it finds, so other documents need another ``work_dir``.
-    """
-    results = Folder(spark, work_dir or scratch_folder(spark, "corpus"))
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if not results.has(name):
-            with results.staging() as staging:
-                stage(spark, docs, sf_dir).write.parquet(f"{staging}/rows")
-                results.adopt(f"{staging}/rows", name)
-        docs = spark.read.parquet(results / name)
-    return docs
+    """Apply the stages to the folder's documents; with a ``work_dir``, a stopped run can go on."""
+    return pipeline.run_stages(spark, STAGES, sf_dir, work_dir)
