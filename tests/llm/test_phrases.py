@@ -36,7 +36,8 @@ def test_the_query_gives_the_phrases_of_its_statement(spark, sample_dir):
     found = queries.phrase_collocations(spark, sample_dir).toArrow()
 
     expected = stated("phrase_collocations", sample_dir)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 

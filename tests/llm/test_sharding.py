@@ -48,6 +48,14 @@ def test_the_query_fills_forty_shards_evenly(spark, sample_dir):
     )
 
 
+def test_the_query_gives_a_null_text_no_bytes(spark, tmp_path):
+    table(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    placed = queries.shard_assignments(spark, str(tmp_path))
+
+    assert_same_rows(placed.select("doc_id", "size", "text_crc32"), [(1, 16, 0), (2, 16, 0)])
+
+
 @pytest.mark.parametrize("ring", [Ring(7), Ring(5, virtual_nodes=1), Ring(6, 3, slack=0.1)])
 def test_keys_overflow_clockwise_as_if_placed_one_at_a_time(shuffling_spark, ring):
     keys = shuffling_spark.range(2003).toDF("doc_id")

@@ -36,7 +36,8 @@ def remove_boilerplate(
     Blank lines always stay, and a null text stays null. A text that loses all its lines is empty.
     A row without a site counts for none, and a row without an id is never the first; both are
     cleaned like any other. Repeated rows count once and are all returned. Texts of any length are
-    cleaned whole. Other columns pass unchanged, except that a ``removed_lines`` is replaced.
+    cleaned whole. Other columns pass unchanged, except that a ``removed_lines`` is replaced. An
+    empty table gives no rows.
     """
     lines = materialize(document_lines(documents, site))
     widespread = materialize(widespread_lines(lines, site_sketches(lines), min_sites))

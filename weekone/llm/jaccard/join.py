@@ -33,7 +33,7 @@ SHINGLES_PER_AGREEMENT = 25
 
 @dataclass(frozen=True)
 class Threshold:
-    """Texts are linked if their sets of ``shingle_words`` words are at least ``percent`` similar."""
+    """Texts link if their sets of ``shingle_words`` words are at least ``percent`` similar."""
 
     shingle_words: int = 5
     percent: int = 80

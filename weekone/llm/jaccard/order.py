@@ -1,7 +1,7 @@
 """One order of all shingles of a corpus, from the rare to the common.
 
 Every shingle is counted, in a table of fixed size by the top bits of its hash, and those bits are
-then replaced by the rank of their count. That is one to one, so sets and overlaps stay as they were.
+then replaced by the rank of their count. That is one to one, so no set or overlap changes.
 Shingles that share a cell blur each other's counts, which can cost time but never a link.
 """
 

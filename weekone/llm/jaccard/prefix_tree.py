@@ -42,8 +42,8 @@ class PrefixTree:
     """
 
     def __init__(self, sets: list[np.ndarray]):
-        sizes = np.array([len(values) for values in sets])
-        _, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        sizes, values = np.array([len(one) for one in sets]), np.concatenate(sets)
+        _, places, holders = np.unique(values, return_inverse=True, return_counts=True)
         is_shared = (holders > 1)[places]
         numbers = (np.cumsum(holders > 1) - 1)[places[is_shared]]
         paths = np.split(numbers, bounds_of(is_shared)[bounds_of(sizes)[1:-1]])

@@ -61,7 +61,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )
-    packed = documents.select(key, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    packed = documents.select(key, text_hash, F.struct("*").alias("row"))
 
     def rows(how: str, ids: DataFrame) -> DataFrame:
         return skew_safe_join(packed, ids.select("key"), ["key"], how, None, F.spark_partition_id())

@@ -1,9 +1,9 @@
 """Exact counts of all frequent phrases, from the distinct chunks weighted by their frequencies.
 
 Nearly all distinct phrases are rare, and spelling them out would shuffle many times the corpus. So
-they are first counted in *cells* named by a few bytes of their hash. A cell's count is at least that
-of each phrase in it, and a phrase is never commoner than a part of it. Only phrases that neither
-fact rules out are spelt and counted exactly.
+they are first counted in *cells* named by a few bytes of their hash. A cell's count is at least
+that of each phrase in it, and a phrase is never commoner than a part of it. Only phrases that
+neither fact rules out are spelt and counted exactly.
 """
 
 from collections.abc import Iterator, Mapping
@@ -31,7 +31,7 @@ BATCH_BYTES = 3 * 2**20
 def frequent_phrases(
     documents: DataFrame, min_count: int, parsing: Parsing = Parsing()
 ) -> DataFrame:
-    """``lang``, ``phrase``, ``n_words`` and ``count`` of all that occur ``min_count`` times or more.
+    """``lang``, ``phrase``, ``n_words`` and ``count`` of all that reach ``min_count``.
 
     Single words are phrases too, and occurrences may overlap. The empty phrase, which starts at
     every word, gives each language's number of words.
@@ -59,7 +59,7 @@ class _Tally:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """Counts the phrases whose cells, and whose parts' cells, pass the ``filters`` of each width."""
+    """Counts the phrases whose cells, and whose parts' cells, pass each width's filter."""
 
     parsing: Parsing
     partitions: int

@@ -87,7 +87,8 @@ def _described(texts: pa.Array, rules: RunRules) -> tuple:
     owners = np.searchsorted(np.flatnonzero(symbols == END), places)
     firsts = places - owners
 
-    runs = pa.StructArray.from_arrays([firsts - words.bounds[owners], lengths, periods], _RUN_FIELDS)
+    starts = firsts - words.bounds[owners]
+    runs = pa.StructArray.from_arrays([starts, lengths, periods], _RUN_FIELDS)
     opened, closed = (
         np.bincount(firsts + offset, minlength=len(strings) + 1) for offset in (periods, lengths)
     )
