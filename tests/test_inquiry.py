@@ -62,7 +62,8 @@ def test_only_the_buckets_of_the_accounts_asked_for_are_opened(spark, tmp_path):
     table = ClusteredTable(spark, tmp_path / "the table", NUMBERED, buckets=8)
     extremes = [(-(2**63), 1), (-1, 2), (2**63 - 1, 3)]
     table.replace(literal_rows(spark, [(-1, 0)], NUMBERED))
-    table.replace(scattered(spark, 800).union(literal_rows(spark, [*extremes, (None, 4)], NUMBERED)))
+    odd_rows = literal_rows(spark, [*extremes, (None, 4)], NUMBERED)
+    table.replace(scattered(spark, 800).union(odd_rows))
 
     assert len({Path(file).parent for file in table.read_accounts([77]).inputFiles()}) == 1
     assert_same_rows(table.read_accounts([row[0] for row in extremes]), extremes)

@@ -271,7 +271,8 @@ def test_separate_daily_runs_never_copy_their_state_and_let_it_expire(spark, rig
         rig.run(spark, daily.emit_closed_weeks, f"{tmp_path}/set_aside")
 
     emitted = Table(spark, rig.target, FEATURES).read().select("account_id", "seventh_tran_date")
-    assert_same_rows(emitted, [(row.account, row.day + timedelta(6)) for row in rows[:3] + rows[4:5]])
+    starts = [*rows[:3], rows[4]]
+    assert_same_rows(emitted, [(row.account, row.day + timedelta(6)) for row in starts])
     dates = RecentRows(spark, f"{rig.feed.progress}/recent_use", daily.USE_DAYS)
     assert spark.read.parquet(dates.folder.location).count() == len(rows)
     assert_same_rows(dates.read(), [rows[-1][:2]])

@@ -76,5 +76,6 @@ def inquire(
         "before_lookback": day < first,
         "after_lookback": day > last,
     }
-    matched = null_safe_join(history, code_matches(read_lookup(spark, lookup), rules), CODES, "left")
+    qualifying = code_matches(read_lookup(spark, lookup), rules)
+    matched = null_safe_join(history, qualifying, CODES, "left")
     return matched.select(*history.columns, first_label(roles, "in_lookback").alias("role"))

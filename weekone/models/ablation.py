@@ -100,7 +100,8 @@ def cross_validate(
     _solve(_scaled(rows, profiles.where("NOT is_test").drop("is_test")), fits, max_steps)
 
     def result(fold: int, left_out: str) -> tuple:
-        sizes, losses = (sides[fold, n].accounts for n in (False, True)), fits[fold, left_out].losses
+        sizes = sides[fold, False].accounts, sides[fold, True].accounts
+        losses = fits[fold, left_out].losses
         return fold, left_out, *sizes, *losses, losses[1] / fits[fold, ALL_FEATURES].losses[1]
 
     return literal_rows(labelled.sparkSession, [result(*key) for key in fits], ABLATION)

@@ -45,7 +45,7 @@ def may_be_among(keys: DataFrame, *values: Column) -> Column:
 def reduce_by_period(
     rows: DataFrame, keys: DataFrame, add_up: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``add_up`` over the ledger rows that may be among the ``account_id`` and ``week`` of ``keys``.
+    """``add_up`` over the ledger rows whose ``account_id`` and ``week`` may be among ``keys``.
 
     Keys beyond the room of one filter are split into periods, each with a filter of its own that
     meets only that period's rows. Periods are worked off and stored one after the other, so only

@@ -323,11 +323,11 @@ class DatedTable(Table):
         periods = {load: own for load, own in self._periods().items() if own}
         covered = [load for load, own in periods.items() if first <= own[0] and own[1] <= last]
         periods[self._next_load()] = period
-        own_notes = {
-            "periods": {load: [day.isoformat() for day in own] for load, own in periods.items()},
+        own = {
+            "periods": {load: list(map(str, ends)) for load, ends in periods.items()},
             "rewritten_loads": [*self.noted("rewritten_loads", ()), *covered],
         }
-        return self.append(rows.where(self.day.between(first, last)), {**(notes or {}), **own_notes})
+        return self.append(rows.where(self.day.between(first, last)), {**(notes or {}), **own})
 
     def fold(self) -> None:
         if len(self._live_loads()) > self.max_loads:
