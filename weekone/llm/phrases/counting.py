@@ -27,6 +27,9 @@ from weekone.sources.folders import Folder
 # A task adds up the phrases of this many bytes of chunks before it emits any.
 BATCH_BYTES = 3 * 2**20
 
+# Even a small task meets most frequent phrases and sends each on, so they are spelt in large ones.
+CHUNKS_PER_TASK = 4_000_000
+
 
 def frequent_phrases(
     documents: DataFrame, min_count: int, parsing: Parsing = Parsing()
@@ -137,7 +140,9 @@ def _exact_counts(dictionary: DataFrame, sieve: _Sieve) -> DataFrame:
                     }
                 )
 
-    spelt = map_batches(dictionary, spell, "lang string, phrase string, n_words int, count long")
+    cores = dictionary.sparkSession.sparkContext.defaultParallelism
+    merged = dictionary.coalesce(max(dictionary.count() // CHUNKS_PER_TASK, cores))
+    spelt = map_batches(merged, spell, "lang string, phrase string, n_words int, count long")
     return spelt.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
 
 
