@@ -14,6 +14,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_extra
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_text
+from weekone.llm import queries
 from weekone.llm.inputs import read_corpus_table
 from weekone.llm.runs import RunRules, collapse_runs, find_runs, strongest_run
 from weekone.llm.runs.detection import runs_of
@@ -95,6 +96,15 @@ def test_the_sample_documents_are_searched_whole_without_a_shuffle(spark, sample
     assert "Exchange" not in plan_text(found)
 
 
+def test_the_query_gives_each_documents_runs_and_collapsed_text(spark, tmp_path):
+    rows = [(1, "so " + "on and " * 4 + "done"), (2, None)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.repeating_runs(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert found == [(1, 10, [(1, 8, 2)], "so on and done"), (2, 0, [], "")]
+
+
 def test_odd_rows_and_words_that_differ_only_slightly(spark):
     texts = [*ODD_TEXTS[:-1], "a " * 5, "a\t\n" * 6, "a A " * 3, "é e " * 4, "x y z " * 3 + "x y"]
     rows = [*enumerate(texts), (None, "b " * 9), (None, "b " * 9)]

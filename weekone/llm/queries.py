@@ -9,6 +9,7 @@ from weekone.llm.inputs import default_vocabulary, read_corpus_table
 from weekone.llm.jaccard import Threshold, jaccard_groups
 from weekone.llm.phrases import find_collocations
 from weekone.llm.quality import calibrated, judge_quality
+from weekone.llm.runs import find_runs
 from weekone.llm.sharding import Ring, assign_shards
 from weekone.scratch import materialize, scratch_folder
 
@@ -121,6 +122,11 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> D
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def repeating_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stretches of repeating words, and its text with those collapsed."""
+    return find_runs(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by an exact Jaccard similarity of 0.9 over three-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
