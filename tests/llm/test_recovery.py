@@ -52,6 +52,8 @@ def corpus_dir(spark, sample_dir, tmp_path_factory) -> str:
         queries.benchmark_contamination,
         queries.texts_without_boilerplate,
         queries.near_duplicate_groups,
+        queries.jaccard_components,
+        queries.phrase_collocations,
     ],
 )
 def test_lost_shuffle_outputs_change_no_row(shuffling_spark, corpus_dir, monkeypatch, query):
