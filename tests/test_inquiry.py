@@ -15,10 +15,15 @@ from tests.support.plans import plan_text, rows_scanned
 from tests.support.worked import charge, march
 from weekone.jobs import inquiry
 from weekone.operators.joins import BROADCAST_SETTING
-from weekone.operators.pruning import LISTED_SETTING, among_accounts, narrowing
+from weekone.operators.pruning import (
+    DEFAULT_LISTED_ACCOUNTS,
+    LISTED_SETTING,
+    among_accounts,
+    narrowing,
+)
 from weekone.plans import historical
 from weekone.schemas import SchemaError, schema_of
-from weekone.session import session_with
+from weekone.session import LOOKUP_SETTING, session_with
 from weekone.sources.clustered import ROWS_PER_PAGE, ClusteredTable, RecentRows
 from weekone.sources.columns import literal_rows
 from weekone.sources.inputs import Inputs
@@ -46,6 +51,21 @@ def test_a_few_accounts_cost_a_page_each_however_many_are_stored(spark, tmp_path
         assert_same_rows(found.select("account_id"), [(number,) for number in ids])
 
 
+def test_the_longest_list_of_accounts_still_skips_the_pages_between_them(spark, tmp_path):
+    count, places = 1_280_000, 256
+    together = DEFAULT_LISTED_ACCOUNTS // places
+    ids = [first + step for first in range(0, count, count // places) for step in range(together)]
+    ClusteredTable(spark, tmp_path, NUMBERED).append(scattered(spark, count))
+    by_ends = session_with(spark, {LOOKUP_SETTING: "10"})
+
+    found = ClusteredTable(spark, tmp_path, NUMBERED).read_accounts(ids)
+    found_by_ends = ClusteredTable(by_ends, tmp_path, NUMBERED).read_accounts(ids)
+
+    assert rows_scanned(found) <= 1.2 * places * ROWS_PER_PAGE
+    assert rows_scanned(found_by_ends) > 0.8 * count
+    assert_same_rows(found.select("account_id"), [(number,) for number in ids])
+
+
 def test_bloom_filters_skip_the_row_groups_whose_range_spans_an_absent_account(spark, tmp_path):
     table, loads = ClusteredTable(spark, tmp_path, NUMBERED), 4
     for load in range(loads):

@@ -12,8 +12,8 @@ from weekone.scratch import materialize
 LISTED_SETTING = "spark.weekone.listedAccounts"
 DEFAULT_LISTED_ACCOUNTS = 4096
 
-# Parquet looks a list of over ten values up in its indexes only by the list's two ends. So ids are
-# handed over in up to this many lists of neighbours.
+# Parquet looks a list up in its page index only by the two ends if it is longer than the session's
+# ``LOOKUP_SETTING``. So ids are handed over in up to this many lists of neighbours.
 ID_LISTS = 32
 
 Narrowing = Callable[[DataFrame], DataFrame]

@@ -6,6 +6,8 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+LOOKUP_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a stream generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parquet skips the pages between the values of a list only if it is at most this long.
+    LOOKUP_SETTING: "128",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
