@@ -3,7 +3,6 @@
 import base64
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +12,7 @@ import pyarrow.compute as pc
 from weekone.llm.bpe.pre_tokens import SPLIT_PATTERN, Splitter
 from weekone.llm.bpe.rank_queue import RankQueue
 from weekone.llm.common.arrays import bounds_of, list_array
+from weekone.llm.common.workers import held
 
 # A worker remembers the ids of the pre-tokens that it has met, in about this much memory.
 CACHE_BYTES = 80 * 2**20
@@ -124,7 +124,6 @@ class _PackedIds(dict[str, bytes]):
         return packed
 
 
-@lru_cache(maxsize=1)
 def worker_codec(vocabulary: Vocabulary) -> Codec:
-    """The codec of this Python worker, which its tasks hand on to each other."""
-    return Codec(vocabulary)
+    """The codec of this Python worker, which the tasks of a step hand on to each other."""
+    return held(vocabulary, lambda: Codec(vocabulary))

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 import weekone
 from weekone.llm.common.arrays import bounds_of, run_bounds
+from weekone.llm.common.workers import task_of
 from weekone.session import is_local
 
 # Working arrays take 10 to 30 times the size of their texts, and are fastest within the CPU cache.
@@ -84,7 +86,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library in its Python worker."""
     share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    step = uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with task_of(step):
+            yield from function(batches)
+
+    return rows.mapInArrow(run, schema)
 
 
 def share_library(spark: SparkSession) -> None:
