@@ -16,6 +16,7 @@ from weekone.llm import queries
 from weekone.llm.common.arrays import mix
 from weekone.llm.inputs import read_corpus_table
 from weekone.llm.pitman_yor import Model, Process, score_documents
+from weekone.llm.pitman_yor.packets import Post
 from weekone.llm.pitman_yor.seating import Chance, Parent
 from weekone.llm.pitman_yor.stirling import by_integral, log_stirling
 
@@ -47,6 +48,28 @@ def test_the_query_counts_like_brute_force_and_beats_unigrams_on_held_out_text(s
     assert plan_text(scores).partition("== Initial Plan ==")[0].count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("common", [0, 1, 5000])
+def test_packets_give_back_every_array_whichever_words_have_short_codes(common):
+    hashes = mix(KEYS + 1)
+    edges = np.array([0, 1, 3, 4, 2**64 - 1], np.uint64)
+    arrays = [hashes, hashes ^ KEYS % 8, hashes[::-3], edges, hashes[:0]]
+    arrays += [np.arange(0), np.arange(300) ** 7, KEYS % 3 == 0, np.float32([-0.25, 1e-30, 7])]
+    post = Post(hashes[:common])
+
+    unpacked = post.unpack(post.pack(arrays))
+
+    for found, array in zip(unpacked, arrays, strict=True):
+        np.testing.assert_array_equal(found, array, strict=True)
+
+
+def test_common_words_take_two_bytes_even_in_a_packet_that_repeats_none():
+    hashes = mix(KEYS[1:2001])
+    shuffled = np.random.default_rng(0).permutation(hashes)
+
+    assert len(Post(hashes).pack([shuffled])) < 2 * len(hashes)
+    assert len(Post(hashes[:0]).pack([shuffled])) > 8 * len(hashes)
+
+
 @pytest.mark.parametrize(("discount", "digits"), [(0.1, 8), (0.5, 8), (0.85, 8), (0.95, 5)])
 def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount, digits):
     tables = np.arange(1, 501)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from weekone.llm.common.arrays import GOLDEN, HashSet, run_bounds, sums_between
 from weekone.llm.common.tasks import chunks
 from weekone.llm.common.words import Words
-from weekone.llm.pitman_yor import packets
+from weekone.llm.pitman_yor.packets import Post, end_to_end, stretches
 
 # Ends every text, and is the context of every text's first token.
 END = GOLDEN
@@ -67,7 +67,7 @@ def tokens_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(counts)
 
 
-def ask(block: int, rows: pa.RecordBatch, placement: Placement) -> pa.Table:
+def ask(post: Post, block: int, rows: pa.RecordBatch, placement: Placement) -> pa.Table:
     """A packet to each shard with its pairs and their training counts, and a memo to the block.
 
     The memo says in which documents each pair occurs.
@@ -97,17 +97,15 @@ def ask(block: int, rows: pa.RecordBatch, placement: Placement) -> pa.Table:
         np.diff(pairs),
         np.diff(pairs[run_bounds(shards, contexts)]),
     ]
-    questions = [(shard, question(own)) for shard, own in packets.stretches(shards)]
-    return packets.send(block, [*questions, (block, memo)])
+    questions = [(shard, question(own)) for shard, own in stretches(shards)]
+    return post.send(block, [*questions, (block, memo)])
 
 
-def add_up(key: tuple[pa.Scalar, ...], memos: pa.Table, answers: pa.Table) -> pa.Table:
-    """The ``SCORES`` of a block's documents; nothing for a shard's address."""
-    if key[0].as_py() >= 0:
-        return SCORES.empty_table()
-    [memo] = packets.receive(memos).values()
-    doc_ids, no_id, trained_on, owners, pair_uses, context_uses = memo
-    logs, word_counts, corpus = packets.end_to_end(packets.receive(answers))
+def add_up(post: Post, block: int, packets: pa.Table) -> pa.Table:
+    """The ``SCORES`` of a block's documents, from its own memo and the shards' answers."""
+    received = post.receive(packets)
+    doc_ids, no_id, trained_on, owners, pair_uses, context_uses = received.pop(block)
+    logs, word_counts, corpus = end_to_end(received)
     train_tokens, vocabulary = corpus[:2]
 
     def by_document(values: np.ndarray, uses: np.ndarray) -> np.ndarray:

@@ -13,39 +13,68 @@ from weekone.llm.common.arrays import run_bounds
 
 PACKETS = "to long, sender long, data binary"
 
-_SCHEMA = pa.schema({"to": pa.int64(), "sender": pa.int64(), "data": pa.binary()})
-
-
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """The arrays, compressed. Signed integers must not be negative; they are stored narrowly."""
-    narrow = [_narrowed(array) if array.dtype.kind == "i" else array for array in arrays]
-    shapes = [number for array in narrow for number in (ord(array.dtype.char), len(array))]
-    header = np.array([len(narrow), *shapes], np.uint32)
-    return zstandard.compress(b"".join(array.tobytes() for array in [header, *narrow]), 1)
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    """The arrays of ``pack``, with signed integers in 64 bits."""
-    raw = zstandard.decompress(data)
-    [count] = np.frombuffer(raw, np.uint32, 1).tolist()
-    arrays, offset = [], 4 + 8 * count
-    for code, length in np.frombuffer(raw, np.uint32, 2 * count, 4).reshape(-1, 2).tolist():
-        array = np.frombuffer(raw, chr(code), length, offset)
-        offset += array.nbytes
-        arrays.append(array.astype(np.int64) if array.dtype.kind == "i" else array)
-    return arrays
-
-
-def send(sender: int, packets: Iterable[tuple[int, Sequence[np.ndarray]]] = ()) -> pa.Table:
-    """A row for each pair of an addressee and arrays."""
-    rows = [{"to": to, "sender": sender, "data": pack(arrays)} for to, arrays in packets]
-    return pa.Table.from_pylist(rows, _SCHEMA)
-
-
-def receive(packets: pa.Table) -> dict[int, list[np.ndarray]]:
-    """The arrays of one addressee's rows, by sender in rising order."""
-    rows = sorted(zip(packets["sender"].to_pylist(), packets["data"].to_pylist()))
-    return {sender: unpack(data) for sender, data in rows}
+SCHEMA = pa.schema({"to": pa.int64(), "sender": pa.int64(), "data": pa.binary()})
+
+# Of the words whose hashes begin with the same so many bits, one can have a short code.
+SLOT_BITS = 18
+
+
+class Post:
+    """Packs and unpacks arrays without loss.
+
+    Unsigned 64-bit numbers are taken for hashes. One that equals a word of ``common`` apart from
+    its lowest two bits travels as that word's rank, and any other whole.
+    """
+
+    def __init__(self, common: np.ndarray):
+        self._words = np.append(np.uint64(0), common)
+        self._ranks = np.zeros(2**SLOT_BITS, np.int32)
+        self._ranks[common >> 64 - SLOT_BITS] = np.arange(1, len(self._words))
+
+    def send(self, sender: int, packets: Iterable[tuple[int, Sequence[np.ndarray]]]) -> pa.Table:
+        """A row for each pair of an addressee and arrays."""
+        rows = [{"to": to, "sender": sender, "data": self.pack(arrays)} for to, arrays in packets]
+        return pa.Table.from_pylist(rows, SCHEMA)
+
+    def receive(self, packets: pa.Table) -> dict[int, list[np.ndarray]]:
+        """The arrays of one addressee's rows, by sender in rising order."""
+        rows = sorted(zip(packets["sender"].to_pylist(), packets["data"].to_pylist()))
+        return {sender: self.unpack(data) for sender, data in rows}
+
+    def pack(self, arrays: Sequence[np.ndarray]) -> bytes:
+        """The arrays, compressed. Signed integers must not be negative."""
+        coded = [part for array in arrays for part in self._coded(array)]
+        narrow = [_narrowed(array) if array.dtype.kind == "i" else array for array in coded]
+        shapes = [number for array in narrow for number in (ord(array.dtype.char), len(array))]
+        header = np.array([len(narrow), *shapes], np.uint32).tobytes()
+        return _compressed([header, *(plane for array in narrow for plane in _planes(array))])
+
+    def unpack(self, data: bytes) -> list[np.ndarray]:
+        """The arrays of ``pack``, with signed integers in 64 bits."""
+        raw = zstandard.decompress(data)
+        [count] = np.frombuffer(raw, np.uint32, 1).tolist()
+        arrays, offset = [], 4 + 8 * count
+        for code, length in np.frombuffer(raw, np.uint32, 2 * count, 4).reshape(-1, 2).tolist():
+            stored = np.frombuffer(raw, chr(code), length, offset)
+            offset += stored.nbytes
+            is_hashes = stored.dtype == np.uint64
+            array = self._decoded(arrays.pop(), stored) if is_hashes else _from_planes(stored)
+            arrays.append(array.astype(np.int64) if array.dtype.kind == "i" else array)
+        return arrays
+
+    def _coded(self, array: np.ndarray) -> list[np.ndarray]:
+        """For hashes, their codes and those of them whose code is 0."""
+        if array.dtype != np.uint64:
+            return [array]
+        ranks = self._ranks[array >> 64 - SLOT_BITS]
+        differing = array ^ self._words[ranks]
+        codes = (ranks << 2 | differing.astype(np.int32)) * (differing < 4)
+        return [codes, array[codes == 0]]
+
+    def _decoded(self, codes: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        hashes = self._words[codes >> 2] ^ (codes & 3).view(np.uint64)
+        hashes[codes == 0] = whole
+        return hashes
 
 
 def end_to_end(received: dict[int, list[np.ndarray]]) -> list[np.ndarray]:
@@ -62,3 +91,24 @@ def stretches(addresses: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
+
+
+def _planes(array: np.ndarray) -> list[bytes]:
+    """All first bytes of the numbers, all second ones, and so on. Hashes gain nothing by that."""
+    raw, width = array.tobytes(), 1 if array.dtype == np.uint64 else array.itemsize
+    return [raw[place::width] for place in range(width)]
+
+
+def _from_planes(stored: np.ndarray) -> np.ndarray:
+    if stored.itemsize == 1:
+        return stored
+    planes = stored.view(np.uint8).reshape(stored.itemsize, len(stored))
+    return np.stack(planes, axis=1).ravel().view(stored.dtype)
+
+
+def _compressed(parts: Sequence[bytes]) -> bytes:
+    """One frame with a block for each part, so that each is coded by its own byte frequencies."""
+    frame, blocks = zstandard.ZstdCompressor(1).compressobj(sum(map(len, parts))), []
+    for part in parts:
+        blocks += frame.compress(part), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*blocks, frame.flush()])

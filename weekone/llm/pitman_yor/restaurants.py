@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from weekone.llm.common.arrays import GOLDEN, bounds_of, mix
-from weekone.llm.pitman_yor import packets
 from weekone.llm.pitman_yor.blocks import Placement
+from weekone.llm.pitman_yor.packets import Post, end_to_end
 from weekone.llm.pitman_yor.seating import Chance, Draw, Model
 from weekone.llm.pitman_yor.tallies import (
     CUSTOMERS,
@@ -54,25 +55,28 @@ class Crowds(NamedTuple):
 
 
 def report(
-    shard: int, stored: pa.Table, replies: pa.Table, model: Model, groups: int, sweep: int
+    post: Post, shard: int, kept: pa.Table, replies: pa.Table, model: Model, groups: int, sweep: int
 ) -> pa.Table:
-    """A shard's sums after one more sweep over its ``stored`` crowds."""
-    crowds = Crowds(*packets.receive(stored)[shard])
+    """A shard's sums after one more sweep over the crowds that it sent itself, in ``kept``."""
+    is_own = pc.field("sender") == shard
+    crowds = Crowds(*post.receive(kept.filter(is_own))[shard])
     tally = Tally(crowds.keys(), groups)
-    before = tally.totals(*packets.end_to_end(packets.receive(replies)))
+    before = tally.totals(*end_to_end(post.receive(replies.filter(~is_own))))
     sums = tally.dealt(crowds.sums(crowds.reseat(model, before, sweep)))
-    return packets.send(shard, ((to, [*own, np.array(before.parent)]) for to, own in sums.items()))
+    return post.send(shard, ((to, [*own, np.array(before.parent)]) for to, own in sums.items()))
 
 
 class Shard:
     """The distinct pairs of a context and a dish that the blocks asked about, with their counts."""
 
-    def __init__(self, number: int, questions: pa.Table, model: Model, placement: Placement):
-        self._number, self._model = number, model
-        received = packets.receive(questions)
+    def __init__(
+        self, post: Post, number: int, questions: pa.Table, model: Model, placement: Placement
+    ):
+        self._post, self._number, self._model = post, number, model
+        received = post.receive(questions)
         self._blocks = list(received)
         self._run_bounds = bounds_of([len(arrays[0]) for arrays in received.values()])
-        contexts, run_lengths, dishes, counts = packets.end_to_end(received)
+        contexts, run_lengths, dishes, counts = end_to_end(received)
         received.clear()
         self._entry_bounds = bounds_of(run_lengths)[self._run_bounds]
 
@@ -117,7 +121,7 @@ class Shard:
         tables = self._model.contexts.first_tables(self._crowds.counts)
         moving = self._moving.dealt(self._crowds.sums(tables))
         reports = [(to, fixed[to] + moving[to]) for to in fixed]
-        return packets.send(self._number, [*reports, (self._number, self._crowds)])
+        return self._post.send(self._number, [*reports, (self._number, self._crowds)])
 
     def answer(self, replies: pa.Table) -> pa.Table:
         """To each block: its pairs' log10 probabilities, its contexts' counts and corpus sizes.
@@ -125,7 +129,7 @@ class Shard:
         ``replies`` are about the last sweep of the burn-in and all after it. Those are replayed,
         and their predictive probabilities are averaged.
         """
-        model, arrays = self._model, packets.end_to_end(packets.receive(replies))
+        model, arrays = self._model, end_to_end(self._post.receive(replies))
         before, chances = self._moving.totals(*arrays[:3]), np.zeros(len(self._counts))
         for sample in range(1, model.samples + 1):
             tables = np.minimum(self._counts, 1)
@@ -138,7 +142,7 @@ class Shard:
         logs = np.split(asked, self._entry_bounds[1:-1])
         counts = np.split(self._restaurants(totals)[1][self._run_context], self._run_bounds[1:-1])
         corpus = [np.array([totals.sums[-1], totals.parent.words])] * len(self._blocks)
-        return packets.send(self._number, zip(self._blocks, zip(logs, counts, corpus)))
+        return self._post.send(self._number, zip(self._blocks, zip(logs, counts, corpus)))
 
     def _predicted(self, tables: np.ndarray, totals: Totals) -> np.ndarray:
         model, process, words = self._model, self._model.contexts, totals[: len(self._words)]

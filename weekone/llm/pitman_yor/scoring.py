@@ -14,23 +14,26 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekone.llm.common.tasks import chunks, map_batches, valid_text
-from weekone.llm.pitman_yor import blocks, packets, restaurants, tallies
+from weekone.llm.pitman_yor import blocks, restaurants, tallies
 from weekone.llm.pitman_yor.blocks import Placement
-from weekone.llm.pitman_yor.packets import PACKETS
+from weekone.llm.pitman_yor.packets import PACKETS, SCHEMA, SLOT_BITS, Post
 from weekone.llm.pitman_yor.restaurants import Shard
 from weekone.llm.pitman_yor.seating import Model
+from weekone.scratch import materialize
 from weekone.session import shuffle_partitions
 
 BLOCK_BYTES = 9 * 2**20
 SHARD_TOKENS = 1_200_000
 
-# The placement is planned from this many sampled tokens for each shard. It changes no result.
+# The placement and the words' short codes are planned from this share of the tokens, and from at
+# least so many for each shard. Neither changes a result.
+SAMPLED_SHARE = 1 / 32
 SAMPLES_PER_SHARD = 256
 PARTS_PER_SHARD = 8
 MAX_SPLIT_CONTEXTS = 500_000
@@ -60,42 +63,49 @@ def score_documents(
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), learns.alias("trained_on"), valid_text("text")
     )
-    placement = _placement(rows, shard_tokens)
+    share = min(max(SAMPLED_SHARE, SAMPLES_PER_SHARD / shard_tokens), 1)
+    sample = materialize(_sampled_counts(rows, share))
+    placement = _placement(sample, share * shard_tokens)
+    post = rows.sparkSession.sparkContext.broadcast(Post(_common_words(sample)))
+    at_shards, at_groups = partial(_at_each, post, _SHARD), partial(_at_each, post, _GROUP)
 
     def delivered(sent: DataFrame) -> DataFrame:
         """Addresses that differ only in their low half go to the tasks in turn."""
         task = F.pmod(F.col("to") + F.hash(F.shiftright("to", 32)), F.lit(placement.shards))
         return sent.withColumn("task", task.cast("int")).repartitionById(placement.shards, "task")
 
-    def first_report(shard: int, asked: pa.Table) -> pa.Table:
-        return Shard(shard, asked, model, placement).first_report()
+    def first_report(post: Post, shard: int, asked: pa.Table) -> pa.Table:
+        return Shard(post, shard, asked, model, placement).first_report()
 
-    def answer(shard: int, asked: pa.Table, replies: pa.Table) -> pa.Table:
-        return Shard(shard, asked, model, placement).answer(replies)
+    def answer(post: Post, shard: int, asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return Shard(post, shard, asked, model, placement).answer(replies)
+
+    def add_up(key: tuple[pa.Scalar, ...], answers: pa.Table) -> pa.Table:
+        return blocks.add_up(post.value, key[0].as_py(), answers)
 
     # Questions and memos share one shuffle, so that they come from the same reading of the rows.
-    questions = delivered(_questions(rows, placement))
-    firsts = delivered(_at_each(_SHARD, first_report, questions))
+    questions = delivered(_questions(rows, placement, post))
+    firsts = delivered(at_shards(first_report, questions))
     reply = partial(tallies.reply, model=model)
     report = partial(restaurants.report, model=model, groups=placement.groups)
-    replies, reports = _at_each(_GROUP, partial(reply, reports=None, sweeps=[0]), firsts), []
+    first_reply = partial(reply, reports=None, sweeps=[0])
+    crowds = replies = delivered(at_groups(first_reply, firsts, pass_on=True))
+    reports = []
     for sweep in range(1, model.sweeps + 1):
-        sums = _at_each(_SHARD, partial(report, sweep=sweep), firsts, delivered(replies))
+        sums = at_shards(partial(report, sweep=sweep), crowds, replies)
         reports.append(delivered(sums.withColumn("sweep", F.lit(sweep))))
-        replies = _at_each(_GROUP, partial(reply, sweeps=[sweep]), firsts, reports[-1])
+        replies = delivered(at_groups(partial(reply, sweeps=[sweep]), firsts, reports[-1]))
 
     sampled = range(model.burn_in, model.sweeps + 1)
     latest = delivered(reduce(DataFrame.union, reports[-len(sampled) :]))
-    replies = _at_each(_GROUP, partial(reply, sweeps=sampled), firsts, latest)
-    answers = delivered(_at_each(_SHARD, answer, questions, delivered(replies)))
-    by_block = _by_address(questions).cogroup(_by_address(answers))
-    scores = by_block.applyInArrow(blocks.add_up, from_arrow_schema(blocks.SCORES))
+    replies = delivered(at_groups(partial(reply, sweeps=sampled), firsts, latest))
+    answers = delivered(at_shards(answer, questions, replies, pass_on=True))
+    scores = _by_address(answers).applyInArrow(add_up, from_arrow_schema(blocks.SCORES))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _placement(rows: DataFrame, shard_tokens: int) -> Placement:
-    """Enough shards for the corpus, and the contexts that are too frequent to lie in one."""
-    share = min(SAMPLES_PER_SHARD / shard_tokens, 1)
+def _sampled_counts(rows: DataFrame, share: float) -> DataFrame:
+    """Each ``token`` with its ``count`` in a random share of all."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
@@ -104,37 +114,58 @@ def _placement(rows: DataFrame, shard_tokens: int) -> Placement:
             drawn = random.choice(tokens, random.binomial(len(tokens), share))
             yield pa.record_batch({"token": drawn.view(np.int64)})
 
-    # The rollup's row without a token counts the whole sample, so it is among the largest.
-    counted = map_batches(rows.select("text"), sample, "token long").rollup("token").count()
-    per_part = SAMPLES_PER_SHARD // PARTS_PER_SHARD
-    frequent = counted.where(F.col("count") > per_part).orderBy(F.desc("count"))
-    counts = dict(frequent.limit(MAX_SPLIT_CONTEXTS + 1).collect())
-    needed = ceil(counts.pop(None, 0) / SAMPLES_PER_SHARD)
-    shards = max(needed, shuffle_partitions(rows.sparkSession))
+    return map_batches(rows.select("text"), sample, "token long").groupBy("token").count()
+
+
+def _placement(sample: DataFrame, per_shard: float) -> Placement:
+    """Enough shards for the corpus, and the contexts that are too frequent to lie in one."""
+    needed = ceil((sample.agg(F.sum("count")).first()[0] or 0) / per_shard)
+    shards = max(needed, shuffle_partitions(sample.sparkSession))
+    per_part = per_shard / PARTS_PER_SHARD
+    frequent = sample.where(F.col("count") > per_part).orderBy(F.desc("count"))
+    counts = dict(frequent.limit(MAX_SPLIT_CONTEXTS).collect())
     contexts = np.array(list(counts), np.int64).view(np.uint64)
     parts = np.array([ceil(count / per_part) for count in counts.values()], np.uint64)
     return Placement(shards, np.sort(contexts), parts[np.argsort(contexts)])
 
 
-def _questions(rows: DataFrame, placement: Placement) -> DataFrame:
+def _common_words(sample: DataFrame) -> np.ndarray:
+    """The commonest word of each slot, by falling count. A post with all slots takes 3 MB."""
+    slot = F.shiftrightunsigned("token", 64 - SLOT_BITS)
+    commonest = sample.groupBy(slot).agg(F.max(F.struct("count", "token")).alias("word"))
+    words = commonest.select("word.*").toArrow().sort_by([("count", "descending")])
+    return words["token"].to_numpy().view(np.uint64)
+
+
+def _questions(rows: DataFrame, placement: Placement, post: Broadcast[Post]) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(chunks(batches, BLOCK_BYTES), first):
-            yield from blocks.ask(-1 - number, block, placement).to_batches()
+            yield from blocks.ask(post.value, -1 - number, block, placement).to_batches()
 
     # Sorted rows fall into the same blocks when their task is retried.
     return map_batches(rows.sortWithinPartitions(*rows.columns), ask, PACKETS)
 
 
 def _at_each(
-    is_shard: bool, work: Callable[..., pa.Table], own: DataFrame, more: DataFrame | None = None
+    post: Broadcast[Post],
+    is_shard: bool,
+    work: Callable[..., pa.Table],
+    own: DataFrame,
+    more: DataFrame | None = None,
+    pass_on: bool = False,
 ) -> DataFrame:
-    """The packets that ``work`` sends for each shard or group, given its address and packets."""
+    """The packets that ``work`` sends for each shard or group, given its address and packets.
+
+    A shuffle is always read whole. With ``pass_on``, what ``own`` holds for other addressees is
+    sent on too, so that they need not read that large shuffle for their small part of it.
+    """
 
     def run(key: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
         address = key[0].as_py()
-        is_meant = (address >= 0) == is_shard and len(tables[0])
-        return work(address, *tables) if is_meant else packets.send(address)
+        if (address >= 0) == is_shard and len(tables[0]):
+            return work(post.value, address, *tables)
+        return tables[0].select(SCHEMA.names) if pass_on else SCHEMA.empty_table()
 
     if more is None:
         return _by_address(own).applyInArrow(lambda key, table: run(key, table), PACKETS)

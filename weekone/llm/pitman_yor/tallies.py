@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from weekone.llm.common.arrays import bounds_of
-from weekone.llm.pitman_yor import packets
+from weekone.llm.pitman_yor.packets import Post, end_to_end
 from weekone.llm.pitman_yor.seating import Model, Parent
 
 # The lowest two bits of a key say what it counts: the tables that serve a word, which are its
@@ -58,6 +58,7 @@ class Tally:
 
 
 def reply(
+    post: Post,
     group: int,
     first_reports: pa.Table,
     reports: pa.Table | None,
@@ -68,15 +69,15 @@ def reply(
 
     They cover the keys that move for the first of the ``sweeps``, and all keys for the others.
     """
-    firsts = packets.receive(first_reports)
-    keys, settled, moves, moving = packets.end_to_end(firsts)
+    firsts = post.receive(first_reports)
+    keys, settled, moves, moving = end_to_end(firsts)
     distinct, places = np.unique(keys, return_inverse=True)
     cuts = bounds_of([len(arrays[0]) for arrays in firsts.values()])[1:-1]
     fixed, parent, columns = np.bincount(places, settled), None, []
     for sweep in sweeps:
         if sweep:
-            received = packets.receive(reports.filter(pc.field("sweep") == sweep))
-            moving, parent_sizes = packets.end_to_end(received)
+            received = post.receive(reports.filter(pc.field("sweep") == sweep))
+            moving, parent_sizes = end_to_end(received)
             parent = Parent(*parent_sizes[:3].tolist())
         sums = (fixed + np.bincount(places[moves], moving, len(distinct))).astype(np.int64)
         customers = sums * (distinct & np.uint64(3) == SERVING)
@@ -85,4 +86,4 @@ def reply(
         asked = moves | (sweep != sweeps[0])
         parts = (np.split(own[places[asked]], bounds_of(asked)[cuts]) for own in (sums, tables))
         columns += [[sizes] * len(firsts), *parts]
-    return packets.send(group, zip(firsts, zip(*columns)))
+    return post.send(group, zip(firsts, zip(*columns)))
