@@ -102,14 +102,14 @@ def test_a_flood_of_one_row_is_written_by_many_tasks(shuffling_spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("settings", "step", "kept"),
+    ("settings", "step"),
     [
-        ({}, "PushedFilters: [Or(", 3),
-        ({LISTED_SETTING: "2"}, "BroadcastHashJoin", 3),
-        ({LISTED_SETTING: "2", BROADCAST_SETTING: "0"}, "Scan parquet", 100),
+        ({}, "PushedFilters: [Or("),
+        ({LISTED_SETTING: "2"}, "BroadcastHashJoin"),
+        ({LISTED_SETTING: "2", BROADCAST_SETTING: "0"}, "bloom_filter"),
     ],
 )
-def test_ids_are_listed_or_broadcast_only_while_they_are_few(spark, tmp_path, settings, step, kept):
+def test_ids_are_listed_or_broadcast_only_while_they_are_few(spark, tmp_path, settings, step):
     session = session_with(spark, settings)
     table = Table(session, tmp_path, NUMBERED)
     table.append(scattered(session, 100))
@@ -118,7 +118,18 @@ def test_ids_are_listed_or_broadcast_only_while_they_are_few(spark, tmp_path, se
     narrowed = narrowing(batch)(table.read())
 
     assert step in plan_text(narrowed)
-    assert narrowed.count() == kept
+    assert narrowed.count() == 3
+
+
+def test_too_many_ids_to_broadcast_still_keep_nearly_all_other_accounts_out(shuffling_spark):
+    batch = scattered(shuffling_spark, 5000, step=40)
+    theirs, table = narrowing(batch), scattered(shuffling_spark, 200_000)
+
+    kept = set(theirs(table).toArrow()["account_id"].to_pylist())
+
+    assert kept >= set(range(0, 200_000, 40))
+    assert len(kept) < 5000 + 0.01 * 195_000
+    assert "Exchange" not in plan_text(theirs(table))
 
 
 def test_recent_rows_expire_by_whole_loads_but_rows_dated_ahead_stay(spark, tmp_path):

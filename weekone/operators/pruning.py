@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekone.operators.bloom import may_be_among
 from weekone.operators.joins import fits_broadcast
 from weekone.scratch import materialize
 
@@ -31,8 +32,9 @@ def narrowing(rows: DataFrame) -> Narrowing:
     """A function that cuts a table down to the accounts of ``rows``, as far as that saves work.
 
     Up to ``LISTED_SETTING`` ids go into the table's scan, which then skips all other accounts if it
-    is stored by account. More are broadcast if they fit. Beyond that the table stays whole, so the
-    plan that follows must be right on whole tables too.
+    is stored by account. More are broadcast if they fit. Beyond that a Bloom filter keeps nearly
+    all others out of the shuffles. The few that it lets pass keep all their rows in every table,
+    and the plan that follows must be right with them too.
     """
     most = int(rows.sparkSession.conf.get(LISTED_SETTING, str(DEFAULT_LISTED_ACCOUNTS)))
     wanted = materialize(rows.select("account_id").distinct())
@@ -42,4 +44,5 @@ def narrowing(rows: DataFrame) -> Narrowing:
         return lambda table: table.where(listed)
     if fits_broadcast(wanted):
         return lambda table: table.join(F.broadcast(wanted), "account_id", "left_semi")
-    return lambda table: table
+    likely = may_be_among(wanted.dropna(), F.col("account_id"))
+    return lambda table: table.where(likely)
