@@ -1,10 +1,14 @@
 """Looking at the plans that Spark chooses."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 
+import pytest
 from pyspark.sql import DataFrame
 
+from weekone.operators.pruning import Narrowing, narrowing
+
 
 def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
@@ -18,3 +22,22 @@ def rows_scanned(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(place) for place in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def narrowed_scans(job: Callable, having: str = "account_id") -> Iterator[list[int]]:
+    """The ``rows_scanned`` of each table with some column that ``job`` cuts down by account."""
+    scanned = []
+
+    def watched(rows: DataFrame) -> Narrowing:
+        def narrow(table: DataFrame) -> DataFrame:
+            if having in table.columns:
+                scanned.append(rows_scanned(theirs(table)))
+            return theirs(table)
+
+        theirs = narrowing(rows)
+        return narrow
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(f"{job.__module__}.narrowing", watched)
+        yield scanned

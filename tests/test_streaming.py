@@ -19,9 +19,8 @@ from tests.support.build import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stop_before_publishing
-from tests.support.plans import rows_scanned
+from tests.support.plans import narrowed_scans
 from weekone.jobs import inquiry, upkeep
-from weekone.operators.pruning import narrowing
 from weekone.plans.alerts import ALERTS
 from weekone.schemas import (
     FEATURES,
@@ -279,6 +278,16 @@ def test_separate_daily_runs_never_copy_their_state_and_let_it_expire(spark, rig
     assert len(dates.superseded()) == 3
 
 
+def for_each_account(rows):
+    return rows.limit(1).withColumn("account_id", F.explode(F.expr("sequence(1L, 30000L)")))
+
+
+def open_many_accounts(spark, rig, folder) -> None:
+    for_each_account(spark.read.parquet(rig.accounts)).write.parquet(f"{folder}/many")
+    rig.accounts = f"{folder}/stored_accounts"
+    inquiry.store_accounts(spark, f"{folder}/many", rig.accounts)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -289,28 +298,29 @@ def test_separate_daily_runs_never_copy_their_state_and_let_it_expire(spark, rig
     ],
 )
 def test_a_small_batch_reads_a_page_of_the_accounts_and_of_the_state(spark, rig, tmp_path, job):
-    def for_each_account(rows):
-        return rows.limit(1).withColumn("account_id", F.explode(F.expr("sequence(1L, 30000L)")))
-
-    def watched_narrowing(rows):
-        def narrow(table):
-            scanned.append(rows_scanned(theirs(table)))
-            return theirs(table)
-
-        theirs = narrowing(rows)
-        return narrow
-
-    scanned, more = [], [f"{tmp_path}/set_aside"] * (job is daily.emit_closed_weeks)
+    more = [f"{tmp_path}/set_aside"] * (job is daily.emit_closed_weeks)
     first = write_parquet(tmp_path / "first.parquet", [posting(1, 1, "2024-03-01")], LEDGER)
     for_each_account(spark.read.parquet(first)).write.parquet(f"{rig.feed.inbox}/first")
-    for_each_account(spark.read.parquet(rig.accounts)).write.parquet(f"{tmp_path}/many")
-    rig.accounts = f"{tmp_path}/stored_accounts"
-    inquiry.store_accounts(spark, f"{tmp_path}/many", rig.accounts)
+    open_many_accounts(spark, rig, tmp_path)
     rig.run(spark, job, *more)
     rig.deliver(posting(2, 12_345, "2024-03-02"))
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(f"{job.__module__}.narrowing", watched_narrowing)
+    with narrowed_scans(job) as scanned:
         rig.run(spark, job, *more)
 
     assert 0 < max(scanned) <= ROWS_PER_PAGE
+
+
+def test_a_large_daily_batch_reads_only_the_accounts_whose_week_closes(spark, rig, tmp_path):
+    busy = write_parquet(tmp_path / "busy.parquet", [posting(2, 1, "2024-03-12")], LEDGER)
+    for_each_account(spark.read.parquet(busy)).write.parquet(f"{rig.feed.inbox}/busy")
+    rig.deliver(posting(1, 12_345, "2024-03-01"))
+    rig.feed = replace(rig.feed, files_per_batch=None)
+    open_many_accounts(spark, rig, tmp_path)
+
+    with narrowed_scans(daily.emit_closed_weeks, having="date_open") as scanned:
+        rig.run(spark, daily.emit_closed_weeks, f"{tmp_path}/set_aside")
+
+    assert 0 < sum(scanned) <= ROWS_PER_PAGE
+    emitted = Table(spark, rig.target, FEATURES).read()
+    assert_same_rows(emitted, [feature_row(12_345, "2024-03-07", 10, 10, 1, 0, 0)])

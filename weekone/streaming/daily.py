@@ -3,7 +3,8 @@
 The clock is the newest posting day seen. The state is two tables that are stored by account: the
 dates of recent card use, and the whole rows of first weeks that are still open. A batch reads them
 for its own accounts and for those whose week has become due, and adds only its own rows to them.
-Whole loads expire as the clock moves on, so the state is never copied.
+Whole loads expire as the clock moves on, so the state is never copied. The account table is read
+only for the weeks that close, which are far fewer than the accounts in use.
 """
 
 from datetime import date, timedelta
@@ -65,7 +66,8 @@ def emit_closed_weeks(
         pending = materialize(starts.where(F.col("first_date") >= due_from))
 
         def emit() -> None:
-            terms = theirs(read_accounts(spark, accounts))
+            closing = narrowing(pending.where(F.col("first_date") < open_from))
+            terms = closing(read_accounts(spark, accounts))
             portfolio = Portfolio(waiting.unionByName(arrived), terms, codes)
             closed = days_of_weeks(portfolio, pending, first_run, next_run - _ONE_DAY, DAILY)
             features.append_any(week_features(closed, DAILY), batch.notes())
