@@ -39,6 +39,7 @@ JOBS = {
     "build-stored": refresh.build,
     "refresh": refresh.refresh,
     "reclassify": refresh.reclassify,
+    "correct-accounts": refresh.correct_accounts,
     "store-history": history.store_history,
     "as-of": history.features_as_of,
     "load-lookup": files.load_lookup,

@@ -63,6 +63,7 @@ HELP = {
     "moving_anchor": "count the week from the first use after opening",
     "multiline": "allow line breaks inside cells; each file is then read by one task",
     "must_share": "every account with this share of the rows is listed",
+    "new_accounts": "the new edition of the account table",
     "new_lookup": "the new edition: a CSV file, or a .parquet table of its raw lines",
     "observed_until": "last day that the ledger covers",
     "outcomes": "the account outcomes",

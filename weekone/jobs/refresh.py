@@ -1,7 +1,7 @@
-"""Keeping stored historical features true when postings arrive or the lookup changes.
+"""Keeping stored historical features true when postings arrive, or the lookup or accounts change.
 
-Both updates first find the accounts that can be affected, recompute those and merge only the
-rows that differ.
+Each update first finds the accounts that can be affected, recomputes those and merges only the
+rows that differ. Of a ledger that is stored by account, few accounts cost only their own pages.
 """
 
 from dataclasses import replace
@@ -14,22 +14,23 @@ from weekone.functions.dates import instant
 from weekone.functions.measures import has_account_and_date
 from weekone.jobs.files import load_lookup
 from weekone.operators.accounts import account_profiles
-from weekone.operators.changes import with_changes
-from weekone.operators.joins import narrowed_if_few, null_safe_join
+from weekone.operators.changes import differing_rows, with_changes
+from weekone.operators.joins import null_safe_join
 from weekone.operators.lookup import card_use, ready_for_joins
+from weekone.operators.pruning import narrowing
 from weekone.plans import historical
 from weekone.portfolio import Portfolio
 from weekone.rules import HISTORICAL
 from weekone.schemas import CODES, FEATURES, LOOKUP
 from weekone.scratch import materialize
-from weekone.sources.inputs import Inputs
+from weekone.sources.inputs import Inputs, Location, read_accounts
 from weekone.sources.tables import KeyedTable
 
 POSTING_TIME_REACHED = "posting_time_reached"
 
 
 def stored_features(spark: SparkSession, location: str) -> KeyedTable:
-    """The table that :func:`build` writes and the two updates keep current."""
+    """The table that :func:`build` writes and the updates keep current."""
     return KeyedTable(spark, location, FEATURES)
 
 
@@ -80,22 +81,40 @@ def reclassify(
     return changes
 
 
+def correct_accounts(
+    spark: SparkSession, inputs: Inputs, new_accounts: Location, target: str
+) -> DataFrame:
+    """Apply a new edition of the account table to features that were built with the old one.
+
+    An account row that comes after the account's postings, a corrected opening date or limit, and
+    a removed copy all change features without any new posting, so a refresh does not see them.
+    Returns the changed rows. Running it again changes nothing.
+    """
+    table, old = _existing(spark, target), inputs.read(spark)
+    edition = read_accounts(spark, new_accounts, inputs.account_dates)
+    corrected = differing_rows(old.accounts, edition).select("account_id").distinct()
+    changes = _recomputed(table.read(), replace(old, accounts=edition), corrected)
+    table.merge(changes, delete=F.col("change") == "deleted")
+    return changes
+
+
 def regrouped_codes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The code triples that two editions put in a qualifying group a different number of times."""
-    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
-    return (
-        both.where(F.col("tran_group").isin(*HISTORICAL.qualifying_groups))
-        .groupBy(LOOKUP.names)
-        .agg(F.sum("side").alias("gained"))
-        .where("gained != 0")
-        .select(*CODES)
-    )
+    qualifies = F.col("tran_group").isin(*HISTORICAL.qualifying_groups)
+    return differing_rows(old.where(qualifies), new.where(qualifies)).select(*CODES)
 
 
 def _changes(stored: DataFrame, portfolio: Portfolio, changed_rows: DataFrame) -> DataFrame:
     """How the portfolio's features differ from the stored ones, given the ledger rows at issue."""
-    affected = materialize(_affected_accounts(changed_rows, stored, portfolio.accounts))
-    ledger, accounts = narrowed_if_few(affected, portfolio.ledger, portfolio.accounts)
+    affected = _affected_accounts(changed_rows, stored, portfolio.accounts)
+    return _recomputed(stored, portfolio, affected)
+
+
+def _recomputed(stored: DataFrame, portfolio: Portfolio, affected: DataFrame) -> DataFrame:
+    """The features of the ``affected`` accounts that differ from the stored ones."""
+    affected = materialize(affected)
+    theirs = narrowing(affected)
+    ledger, accounts, stored = map(theirs, (portfolio.ledger, portfolio.accounts, stored))
     current = historical.features(Portfolio(ledger, accounts, portfolio.lookup))
     before, after = (rows.join(affected, "account_id", "left_semi") for rows in (stored, current))
     return materialize(with_changes(before, after).where(F.col("change") != "unchanged"))

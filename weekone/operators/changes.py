@@ -22,6 +22,13 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that two editions of a table hold a different number of times."""
+    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
+    gains = both.groupBy(old.columns).agg(F.sum("side").alias("gained"))
+    return gains.where("gained != 0").drop("gained")
+
+
 def with_changes(old: DataFrame, new: DataFrame, key: str = "account_id") -> DataFrame:
     """Each key's new row, or its old one if it was deleted, with its ``change``.
 
