@@ -18,6 +18,7 @@ from weekone.llm.inputs import read_corpus_table
 from weekone.llm.pitman_yor import Model, Process, score_documents
 from weekone.llm.pitman_yor.packets import Post
 from weekone.llm.pitman_yor.seating import Chance, Parent
+from weekone.llm.pitman_yor.sorting import number_distinct, sort_with_order
 from weekone.llm.pitman_yor.stirling import by_integral, log_stirling
 
 BASE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
@@ -70,6 +71,17 @@ def test_common_words_take_two_bytes_even_in_a_packet_that_repeats_none():
     assert len(Post(hashes[:0]).pack([shuffled])) > 8 * len(hashes)
 
 
+@pytest.mark.parametrize("keys", [mix(KEYS % 700), mix(KEYS % 50) ^ KEYS % 3, ~KEYS, KEYS[:0]])
+def test_hashes_are_ordered_and_numbered_exactly_even_if_only_their_low_bits_differ(keys):
+    ordered, order = sort_with_order(keys)
+    firsts, numbers = number_distinct(keys)
+
+    np.testing.assert_array_equal(order, np.argsort(keys, kind="stable"))
+    np.testing.assert_array_equal(ordered, np.sort(keys))
+    np.testing.assert_array_equal(keys[firsts][numbers], keys)
+    assert sorted(firsts) == sorted(np.unique(keys, return_index=True)[1])
+
+
 @pytest.mark.parametrize(("discount", "digits"), [(0.1, 8), (0.5, 8), (0.85, 8), (0.95, 5)])
 def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount, digits):
     tables = np.arange(1, 501)

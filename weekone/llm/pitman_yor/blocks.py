@@ -14,6 +14,7 @@ from weekone.llm.common.arrays import GOLDEN, HashSet, run_bounds, sums_between
 from weekone.llm.common.tasks import chunks
 from weekone.llm.common.words import Words
 from weekone.llm.pitman_yor.packets import Post, end_to_end, stretches
+from weekone.llm.pitman_yor.sorting import sort_with_order
 
 # Ends every text, and is the context of every text's first token.
 END = GOLDEN
@@ -21,6 +22,9 @@ END = GOLDEN
 # A shard has a key to add up for about every seventh token, so one group can serve several.
 SHARDS_PER_GROUP = 4
 
+# Pairs are sorted by this many bits, which leaves room for the places of a block's tokens.
+_ORDER_BITS = 42
+
 SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -75,8 +79,7 @@ def ask(post: Post, block: int, rows: pa.RecordBatch, placement: Placement) -> p
     dishes, n_tokens = tokens_of(rows)
     contexts = np.roll(dishes, 1)
     shards = placement.shards_of(contexts, dishes)
-    # Parts of the hashes bring equal pairs together; one that is torn apart is merely asked twice.
-    order = np.argsort(shards << 38 | contexts >> 45 << 19 | dishes >> 45, kind="stable")
+    order = _pair_order(shards, contexts, dishes)
     shards, contexts, dishes = shards[order], contexts[order], dishes[order]
     owners = np.repeat(np.arange(len(rows), dtype=np.int32), n_tokens)[order]
 
@@ -123,3 +126,11 @@ def add_up(post: Post, block: int, packets: pa.Table) -> pa.Table:
         by_document(logs, pair_uses),
     ]
     return pa.table(columns, schema=SCORES)
+
+
+def _pair_order(shards: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+    """By shard, and then by parts of the hashes. A pair that those tear apart is asked twice."""
+    hash_bits = _ORDER_BITS - int(shards.max()).bit_length()
+    dish_bits = hash_bits * 3 // 7
+    pairs = contexts >> 64 - hash_bits + dish_bits << dish_bits | dishes >> 64 - dish_bits
+    return sort_with_order((shards << hash_bits | pairs) << 64 - _ORDER_BITS)[1]

@@ -15,6 +15,7 @@ from weekone.llm.common.arrays import GOLDEN, bounds_of, mix
 from weekone.llm.pitman_yor.blocks import Placement
 from weekone.llm.pitman_yor.packets import Post, end_to_end
 from weekone.llm.pitman_yor.seating import Chance, Draw, Model
+from weekone.llm.pitman_yor.sorting import number_distinct
 from weekone.llm.pitman_yor.tallies import (
     CUSTOMERS,
     SERVING,
@@ -80,18 +81,17 @@ class Shard:
         received.clear()
         self._entry_bounds = bounds_of(run_lengths)[self._run_bounds]
 
-        self._contexts, self._run_context = np.unique(contexts, return_inverse=True)
+        context_run, self._run_context = number_distinct(contexts)
         keys = _pair_hashes(np.repeat(contexts, run_lengths), dishes)
-        pairs, self._entry_pair = np.unique(keys, return_inverse=True)
-        entry = np.empty(len(pairs), np.int64)
-        entry[self._entry_pair] = np.arange(len(keys))
-        self._pair_context = np.repeat(self._run_context, run_lengths)[entry]
-        self._words, self._pair_word = np.unique(dishes[entry], return_inverse=True)
+        pair_entry, self._entry_pair = number_distinct(keys)
+        self._pair_context = np.repeat(self._run_context, run_lengths)[pair_entry]
+        word_pair, self._pair_word = number_distinct(dishes[pair_entry])
+        self._contexts, self._words = contexts[context_run], dishes[pair_entry[word_pair]]
         self._counts = _sums(self._entry_pair, counts)
         self._customers = _sums(self._pair_context, self._counts)
 
         crowded = np.flatnonzero(self._counts > 1)
-        self._crowded = crowded[np.argsort(self._pair_context[crowded], kind="stable")]
+        self._crowded = np.sort(self._pair_context[crowded] << 32 | crowded) & 0xFFFFFFFF
         words, word_of = np.unique(self._pair_word[self._crowded], return_inverse=True)
         busy, context_of = np.unique(self._pair_context[self._crowded], return_inverse=True)
         dishes, counts = self._words[words], self._counts[self._crowded]

@@ -68,11 +68,8 @@ def score_documents(
     placement = _placement(sample, share * shard_tokens)
     post = rows.sparkSession.sparkContext.broadcast(Post(_common_words(sample)))
     at_shards, at_groups = partial(_at_each, post, _SHARD), partial(_at_each, post, _GROUP)
-
-    def delivered(sent: DataFrame) -> DataFrame:
-        """Addresses that differ only in their low half go to the tasks in turn."""
-        task = F.pmod(F.col("to") + F.hash(F.shiftright("to", 32)), F.lit(placement.shards))
-        return sent.withColumn("task", task.cast("int")).repartitionById(placement.shards, "task")
+    to_shards = partial(_delivered, tasks=placement.shards)
+    to_groups = partial(_delivered, tasks=placement.groups)
 
     def first_report(post: Post, shard: int, asked: pa.Table) -> pa.Table:
         return Shard(post, shard, asked, model, placement).first_report()
@@ -84,22 +81,22 @@ def score_documents(
         return blocks.add_up(post.value, key[0].as_py(), answers)
 
     # Questions and memos share one shuffle, so that they come from the same reading of the rows.
-    questions = delivered(_questions(rows, placement, post))
-    firsts = delivered(at_shards(first_report, questions))
+    questions = to_shards(_questions(rows, placement, post))
+    firsts = to_groups(at_shards(first_report, questions))
     reply = partial(tallies.reply, model=model)
     report = partial(restaurants.report, model=model, groups=placement.groups)
     first_reply = partial(reply, reports=None, sweeps=[0])
-    crowds = replies = delivered(at_groups(first_reply, firsts, pass_on=True))
+    crowds = replies = to_shards(at_groups(first_reply, firsts, pass_on=True))
     reports = []
     for sweep in range(1, model.sweeps + 1):
         sums = at_shards(partial(report, sweep=sweep), crowds, replies)
-        reports.append(delivered(sums.withColumn("sweep", F.lit(sweep))))
-        replies = delivered(at_groups(partial(reply, sweeps=[sweep]), firsts, reports[-1]))
+        reports.append(to_groups(sums.withColumn("sweep", F.lit(sweep))))
+        replies = to_shards(at_groups(partial(reply, sweeps=[sweep]), firsts, reports[-1]))
 
     sampled = range(model.burn_in, model.sweeps + 1)
-    latest = delivered(reduce(DataFrame.union, reports[-len(sampled) :]))
-    replies = delivered(at_groups(partial(reply, sweeps=sampled), firsts, latest))
-    answers = delivered(at_shards(answer, questions, replies, pass_on=True))
+    latest = to_groups(reduce(DataFrame.union, reports[-len(sampled) :]))
+    replies = to_shards(at_groups(partial(reply, sweeps=sampled), firsts, latest))
+    answers = _delivered(at_shards(answer, questions, replies, pass_on=True), placement.shards)
     scores = _by_address(answers).applyInArrow(add_up, from_arrow_schema(blocks.SCORES))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -147,6 +144,12 @@ def _questions(rows: DataFrame, placement: Placement, post: Broadcast[Post]) ->
     return map_batches(rows.sortWithinPartitions(*rows.columns), ask, PACKETS)
 
 
+def _delivered(sent: DataFrame, tasks: int) -> DataFrame:
+    """Addresses that differ only in their low half go to the tasks in turn."""
+    task = F.pmod(F.col("to") + F.hash(F.shiftright("to", 32)), F.lit(tasks))
+    return sent.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
+
+
 def _at_each(
     post: Broadcast[Post],
     is_shard: bool,

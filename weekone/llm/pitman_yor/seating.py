@@ -85,8 +85,11 @@ class Process:
         def log_chance(some: np.ndarray, counts: np.ndarray) -> np.ndarray:
             return log_stirling(self.discount, customers[some], counts) + counts * log_rates[some]
 
-        # These arrays have a row for the left line and a row for the right one.
-        touches, waiting = self._around_peak(customers, rates[free]), np.arange(len(free))
+        # These arrays have a row for the left line and a row for the right one. Up to three
+        # customers leave no choice of lines.
+        touches, wide = np.array([np.ones_like(customers), customers - 1]), customers > 3
+        touches[:, wide] = self._around_peak(customers[wide], rates[free[wide]])
+        waiting = np.arange(len(free))
         heights, above = (np.array([log_chance(waiting, at + n) for at in touches]) for n in (0, 1))
         slopes, apart = above - heights, touches[1] - touches[0]
         gap = heights[1] - heights[0] - slopes[1] * apart

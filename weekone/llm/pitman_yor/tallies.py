@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from weekone.llm.common.arrays import bounds_of
 from weekone.llm.pitman_yor.packets import Post, end_to_end
 from weekone.llm.pitman_yor.seating import Model, Parent
+from weekone.llm.pitman_yor.sorting import number_distinct, sort_with_order
 
 # The lowest two bits of a key say what it counts: the tables that serve a word, which are its
 # customers in the parent; a context's customers; its tables; or all tokens.
@@ -42,7 +43,7 @@ class Tally:
 
     def __init__(self, keys: np.ndarray, groups: int):
         numbers = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        self._order, self._addresses = np.argsort(numbers, kind="stable"), range(-groups, 0)
+        self._order, self._addresses = sort_with_order(numbers << 32)[1], range(-groups, 0)
         self._cuts = np.searchsorted(numbers[self._order], np.arange(1, groups, dtype=np.uint64))
 
     def dealt(self, *columns: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
@@ -71,7 +72,8 @@ def reply(
     """
     firsts = post.receive(first_reports)
     keys, settled, moves, moving = end_to_end(firsts)
-    distinct, places = np.unique(keys, return_inverse=True)
+    first_places, places = number_distinct(keys)
+    distinct = keys[first_places]
     cuts = bounds_of([len(arrays[0]) for arrays in firsts.values()])[1:-1]
     fixed, parent, columns = np.bincount(places, settled), None, []
     for sweep in sweeps:
