@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from weekone.operators.pruning import Narrowing, narrowing
 
@@ -24,6 +25,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def feed_reads() -> Iterator[list[int]]:
+    """How many rows each batch of a stream reads from its feed, over all its passes."""
+    read, stop = [], StreamingQuery.stop
+
+    def counted(query: StreamingQuery) -> None:
+        read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamingQuery, "stop", counted)
+        yield read
+
+
 @contextmanager
 def narrowed_scans(job: Callable, having: str = "account_id") -> Iterator[list[int]]:
     """The ``rows_scanned`` of each table with some column that ``job`` cuts down by account."""

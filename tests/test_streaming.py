@@ -19,7 +19,7 @@ from tests.support.build import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stop_before_publishing
-from tests.support.plans import narrowed_scans
+from tests.support.plans import feed_reads, narrowed_scans
 from weekone.jobs import inquiry, upkeep
 from weekone.plans.alerts import ALERTS
 from weekone.schemas import (
@@ -196,6 +196,23 @@ def test_ingestion_drops_copies_across_batches_even_out_of_order(spark, rig):
     assert_same_rows(stored, [january, march, untimed, blank, padded, overdue])
 
 
+def test_ingestion_reads_a_batch_twice_and_keeps_odd_rows(spark, rig):
+    timed, blank = posting(1, 1, "2024-03-01"), (None,) * len(LEDGER)
+    untimed = posting(2, 2, "2024-03-01")._replace(posted=None)
+    rows = [timed, timed._replace(account=None), untimed, untimed._replace(day=None), blank]
+    rig.deliver(*rows, *rows)
+    rig.deliver()
+    rig.deliver(*rows)
+
+    with feed_reads() as read:
+        rig.run(spark, ledger.ingest)
+
+    assert 0 < sum(read) <= 2 * 3 * len(rows)
+    stored = Table(spark, rig.target, LEDGER_WITH_GROUPS).read()
+    assert_same_rows(stored.select(WORKING_LEDGER.names), rows)
+    assert stored.where("date_open IS NOT NULL").count() == 3
+
+
 def test_totals_are_corrected_by_late_rows_after_a_stop(spark, rig):
     first = posting(1, 1, "2024-03-01", amount=5, merchant=FUEL_STATION)
     rig.deliver(first, posting(2, None, "2024-03-01", "unlisted"), first._replace(day=None))

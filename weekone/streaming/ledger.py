@@ -47,8 +47,8 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
     table = Table(spark, target, LEDGER_WITH_GROUPS)
     untimed = Table(spark, f"{feed.progress}/untimed_rows", WORKING_LEDGER)
 
-    def enriched(rows: DataFrame, batch: Batch) -> DataFrame:
-        theirs = narrowing(batch.rows)(read_accounts(spark, accounts))
+    def enriched(rows: DataFrame, batch: Batch, outline: DataFrame) -> DataFrame:
+        theirs = narrowing(outline)(read_accounts(spark, accounts))
         joined = with_accounts(rows, materialize(theirs.distinct()), skewed_like=batch.rows)
         return with_groups(joined, groups)
 
@@ -56,12 +56,14 @@ def ingest(spark: SparkSession, feed: Feed, accounts: Location, lookup: str, tar
         # The untimed rows are written last, so a batch that they lack can be done again.
         if not batch.missing_from(untimed):
             return
+        outline = materialize(_outline(batch.rows))
         if batch.missing_from(table):
-            extent = _extent(batch.rows)
+            extent = _extent(outline)
             rows = unseen_rows(batch.rows, _possible_originals(extent, table, untimed))
             newest = max(table.noted(_NEWEST_POSTING, ""), str(extent.newest or ""))
-            table.append_any(enriched(rows, batch), {**batch.notes(), _NEWEST_POSTING: newest})
-        without_time = batch.rows.where(F.isnull("time_post")).distinct()
+            notes = {**batch.notes(), _NEWEST_POSTING: newest}
+            table.append_any(enriched(rows, batch, outline), notes)
+        without_time = outline.where(F.isnotnull("untimed")).select("untimed.*")
         untimed.append_any(without_time.sortWithinPartitions("transaction_date"), batch.notes())
 
     feed.run(feed.read(spark), handle, [table, untimed])
@@ -89,14 +91,24 @@ def keep_group_totals(spark: SparkSession, feed: Feed, lookup: str, target: str)
     feed.run(totals, lambda batch: table.replace(batch.rows), [table], mode="complete")
 
 
-def _extent(rows: DataFrame) -> Row:
+def _outline(rows: DataFrame) -> DataFrame:
+    """Each account's span of posting times, and in ``untimed`` each distinct row without one.
+
+    Every action on a batch reads all its columns again, so one pass gathers these together.
+    """
+    untimed = F.when(F.isnull("time_post"), F.struct(*rows.columns)).alias("untimed")
+    return rows.groupBy("account_id", untimed).agg(
+        F.min("time_post").alias("oldest"), F.max("time_post").alias("newest")
+    )
+
+
+def _extent(outline: DataFrame) -> Row:
     """The span of a batch's posting times, and that of the dates of its rows without one."""
-    untimed_day = F.when(F.isnull("time_post"), F.col("transaction_date"))
-    return rows.agg(
-        F.min("time_post").alias("oldest"),
-        F.max("time_post").alias("newest"),
-        F.min(untimed_day).alias("first_untimed"),
-        F.max(untimed_day).alias("last_untimed"),
+    return outline.agg(
+        F.min("oldest").alias("oldest"),
+        F.max("newest").alias("newest"),
+        F.min("untimed.transaction_date").alias("first_untimed"),
+        F.max("untimed.transaction_date").alias("last_untimed"),
     ).first()
 
 
