@@ -114,6 +114,28 @@ def test_the_daily_stream_keeps_whole_rows_only_for_open_weeks(spark, rig, tmp_p
     assert_same_rows(whole_rows.read(), [newcomer])
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_the_daily_stream_reads_a_batch_three_times_and_keeps_odd_rows(request, rig, session):
+    spark, set_aside = request.getfixturevalue(session), f"{rig.target}_set_aside"
+    first, blank = posting(1, 1, "2024-03-01", amount=1), (None,) * len(LEDGER)
+    week = [first, first, first._replace(account=None), posting(2, 1, "2024-03-07", amount=2)]
+    later = [posting(3, 1, "2024-03-08", amount=4), posting(4, 2, "2024-03-11", amount=8)]
+    # A row that is set aside still moves the clock, and so closes the week of account 2.
+    undated = posting(5, 3, "2024-03-21")._replace(day=None)
+    rig.deliver(blank)
+    rig.deliver(*week, *later)
+    rig.deliver()
+    rig.deliver(undated, undated)
+
+    with feed_reads() as read:
+        rig.run(spark, daily.emit_closed_weeks, set_aside)
+
+    assert 0 < max(read) <= 3 * len(week + later)
+    emitted = Table(spark, rig.target, FEATURES).read()
+    assert_same_rows(emitted.select("account_id", "fwamtprch"), [(1, 3), (2, 8)])
+    assert_same_rows(Table(spark, set_aside, LEDGER).read(), [blank, undated, undated])
+
+
 def test_a_file_is_taken_however_long_ago_it_was_written(spark, rig):
     rig.deliver(posting(1, 1, "2024-03-01"))
     Path(rig.feed.inbox, "1.parquet").touch()

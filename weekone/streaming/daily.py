Read each batch of stream_daily_features three times instead of five

Symptom: stream_daily_features read every batch once each for the rows set aside, its span of posting days, its days of use, the closing weeks and the open weeks.
Evidence: On a ledger of 3.9 million rows it read 29,164,479 rows; 19.6 million of them were the five passes over the batches, each over all columns.
Fix: Passes are shared. The write of the rows set aside also observes the posting days, and closing and open weeks read one selection of first-week rows, made without shuffling the batch.
Effect: at 1 GB of input CPU 1263 -> 1219 s, shuffle 1.67 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 4.72 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5310 -> 4427 s, shuffle 19.24 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 49.43 -> 28.28 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1281 -> 1548 s, shuffle 1.41 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.67 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -9,12 +9,13 @@ only for the weeks that close, which are far fewer than the accounts in use.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weekone.functions.dates import posting_day, posting_delay
+from weekone.functions.dates import calendar_week, posting_day, posting_delay
+from weekone.operators.bloom import reduce_by_period
 from weekone.operators.days import DAY_KEY
-from weekone.operators.joins import skew_safe_join
+from weekone.operators.joins import fits_broadcast, skew_safe_join
 from weekone.operators.lookup import card_use
 from weekone.operators.pruning import narrowing
 from weekone.operators.weeks import episode_starts, week_features
@@ -64,11 +65,12 @@ def emit_closed_weeks(
         theirs = narrowing(new_days.union(waiting.where(day < open_from).select(*DAY_KEY)))
         starts = episode_starts(theirs(use_days.read()).unionByName(new_days), DAILY)
         pending = materialize(starts.where(F.col("first_date") >= due_from))
+        first_use = materialize(_near_weeks(arrived, pending))
 
         def emit() -> None:
             closing = narrowing(pending.where(F.col("first_date") < open_from))
             terms = closing(read_accounts(spark, accounts))
-            portfolio = Portfolio(waiting.unionByName(arrived), terms, codes)
+            portfolio = Portfolio(waiting.unionByName(first_use), terms, codes)
             closed = days_of_weeks(portfolio, pending, first_run, next_run - _ONE_DAY, DAILY)
             features.append_any(week_features(closed, DAILY), batch.notes())
 
@@ -77,11 +79,21 @@ def emit_closed_weeks(
                 start(emit)
             if batch.missing_from(open_weeks):
                 # The due weeks stay for one more batch, in case this one has to be done again.
-                rows = _in_weeks(arrived, pending.where(F.col("first_date") >= open_from))
+                rows = _in_weeks(first_use, pending.where(F.col("first_date") >= open_from))
                 open_weeks.advance(rows, clock, due_from, batch.notes())
         horizon, notes = DAILY.lookback(next_run)[0], batch.notes(next_run=str(next_run))
         use_days.advance(_telling_days(new_days, open_from), clock, horizon, notes)
 
+    def put_aside(batch: Batch, late: Column) -> dict[str, date | None]:
+        """Store the ``late`` rows. The same pass finds the whole batch's span of posting days."""
+        span = F.min(posting_day()).alias("oldest"), F.max(posting_day()).alias("newest")
+        if not batch.missing_from(side_table):
+            return batch.rows.agg(*span).first().asDict()
+        seen = Observation()
+        aside = batch.rows.observe(seen, *span).where(late).withColumnsRenamed(STORED_NAMES)
+        side_table.append_any(aside, batch.notes())
+        return seen.get
+
     def handle(batch: Batch) -> None:
         # The dates are written last, so a batch that they lack can be done again from the start.
         if not batch.missing_from(use_days):
@@ -89,19 +101,31 @@ def emit_closed_weeks(
         noted, counts = use_days.noted("next_run"), in_time
         if noted:
             counts &= day >= date.fromisoformat(noted) - _ONE_DAY
-        with side_by_side(spark) as start:
-            if batch.missing_from(side_table):
-                aside = batch.rows.where(~counts).withColumnsRenamed(STORED_NAMES)
-                start(side_table.append_any, aside, batch.notes())
-            oldest, newest = batch.rows.agg(F.min(posting_day()), F.max(posting_day())).first()
-        if newest:
-            first_run = date.fromisoformat(noted) if noted else oldest - lateness
-            next_run = max(first_run, newest - lateness + _ONE_DAY)
+        posted = put_aside(batch, ~counts)
+        if posted["newest"]:
+            first_run = date.fromisoformat(noted) if noted else posted["oldest"] - lateness
+            next_run = max(first_run, posted["newest"] - lateness + _ONE_DAY)
             take_in(card_use(batch.rows.where(counts), codes, DAILY), first_run, next_run, batch)
 
     feed.run(feed.read(spark), handle, [features, side_table, use_days, open_weeks])
 
 
+def _near_weeks(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows of the weeks that begin at ``starts``, found without shuffling any of them.
+
+    If the weeks are too many to broadcast, some other rows stay too, so an exact join must follow.
+    """
+    weeks = starts.withColumnRenamed("account_id", "week_account")
+    first_day, last_day = F.col("first_date"), F.date_add("first_date", DAILY.week_days - 1)
+    if fits_broadcast(weeks):
+        same_account = F.col("account_id") == F.col("week_account")
+        inside = same_account & F.col("transaction_date").between(first_day, last_day)
+        return rows.join(F.broadcast(weeks), inside, "left_semi")
+    touched = F.explode(F.sequence(calendar_week(first_day), calendar_week(last_day)))
+    keys = weeks.select("week_account", touched).toDF("account_id", "week")
+    return reduce_by_period(rows, keys, lambda kept: kept)
+
+
 def _in_weeks(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """The distinct rows of the weeks that begin at ``starts``.
 
