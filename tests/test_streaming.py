@@ -202,6 +202,20 @@ def test_an_alert_is_raised_once_at_the_first_high_moment(spark, rig):
     )
 
 
+def test_alerts_read_a_batch_twice_and_count_odd_rows_as_ever(spark, rig):
+    watched = posting(1, 1, "2024-03-01", merchant=FUEL_STATION, posted="2024-03-01 10:00")
+    rows = [watched, watched, watched._replace(account=None), watched._replace(day=None)]
+    rig.deliver(*rows)
+    rig.deliver(posting(2, 1, "2024-03-02", "unlisted"), watched._replace(posted=None))
+
+    with feed_reads() as read:
+        rig.run(spark, historical.raise_early_alerts, 2)
+
+    assert 0 < max(read) <= 2 * len(rows)
+    alerts = ClusteredTable(spark, rig.target, ALERTS).read()
+    assert_same_rows(alerts, [(1, datetime(2024, 3, 1, 10), 2, money(20))])
+
+
 def test_ingestion_drops_copies_across_batches_even_out_of_order(spark, rig):
     january, march = posting(1, 1, "2024-01-01"), posting(2, 1, "2024-03-01")
     untimed, blank = march._replace(posted=None), (None,) * len(LEDGER)

@@ -42,7 +42,7 @@ def keep_features_current(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        known = memory.days_with(batch, narrowing(batch.rows))
+        known = memory.days_with(memory.new_days(batch), narrowing(batch.rows))
         anchored = with_anchors(known, HISTORICAL).where(can_count(HISTORICAL))
         days = materialize(anchored.withColumn("revised", got_news).where("revised"))
         if batch.missing_from(table):
@@ -72,8 +72,10 @@ def raise_early_alerts(
     def handle(batch: Batch) -> None:
         if memory.has(batch):
             return
-        theirs = narrowing(batch.rows)
-        anchored = with_anchors(with_exits(memory.days_with(batch, theirs), threshold), HISTORICAL)
+        # Only an account with a new day can alert, so its ids need no pass over the batch.
+        new = materialize(memory.new_days(batch))
+        theirs = narrowing(new)
+        anchored = with_anchors(with_exits(memory.days_with(new, theirs), threshold), HISTORICAL)
         days = materialize(anchored.where(can_count(HISTORICAL) | F.col("may_alert")))
         if batch.missing_from(table):
             alerts = first_alerts(days, memory.postings(batch), threshold)
@@ -105,17 +107,17 @@ class _WeekMemory:
         rows = qualifying_rows(batch.rows, self.lookup, HISTORICAL).withColumns(self.measures)
         return rows.select(*DAY_KEY, "time_post", *NET_MEASURES)
 
-    def days_with(self, batch: Batch, theirs: Narrowing) -> DataFrame:
-        """The batch's day totals beside the remembered ones, with their account terms.
-
-        New days have ``is_new`` set, and the ``arrived`` and ``rise`` that alerts need.
-        """
-        new = self.postings(batch).groupBy(*DAY_KEY).agg(
+    def new_days(self, batch: Batch) -> DataFrame:
+        """The batch's day totals, with ``is_new`` and the ``arrived`` and ``rise`` for alerts."""
+        return self.postings(batch).groupBy(*DAY_KEY).agg(
             *self.totals,
             F.min("time_post").alias("arrived"),
             F.sum(F.greatest(high_count(), F.lit(0))).alias("rise"),
             F.lit(True).alias("is_new"),
         )
+
+    def days_with(self, new: DataFrame, theirs: Narrowing) -> DataFrame:
+        """The ``new`` days beside the remembered ones, with their account terms."""
         accounts = theirs(read_accounts(self.table.spark, self.accounts))
         days = new.unionByName(theirs(self.table.read()), allowMissingColumns=True)
         terms = ["factor", "max_limit", "last_open", "early_open"]
